@@ -1,0 +1,58 @@
+"""Running a stored feed through a streaming job, delivery by delivery, for backfills and comparisons."""
+
+from collections.abc import Callable, Sequence
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tricorne.functions.text import as_file_line
+from tricorne.plans.materialize import scratch_path
+from tricorne.sources.edge_list import stream_lines
+from tricorne.sources.filesystem import Folder
+
+
+class Replay:
+    """A table, written out as one folder of files per delivery, and a file stream over the folder where they land.
+
+    A delivery may be any number of files, so the limits of the file source cannot mark where one ends. Each is moved
+    into the watched folder in turn, and the job then runs until it has caught up.
+    """
+
+    def __init__(self, folder: Folder, stream: DataFrame):
+        self._folder = folder
+        self.stream = stream
+        staged = (name.partition("=") for name in folder.names("staged"))
+        self.deliveries = sorted(int(number) for key, _, number in staged if key == "delivery")
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame, delivery: Column | str = "batch_id") -> Self:
+        """Replay typed rows as Parquet files, grouped by a non-null whole number."""
+        folder = _new_folder(rows)
+        staged = rows.withColumn("delivery", F.col(delivery) if isinstance(delivery, str) else delivery)
+        staged.write.partitionBy("delivery").parquet(folder.child("staged"))
+        reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        return cls(folder, reader.parquet(folder.child("landed")))
+
+    @classmethod
+    def of_lines(cls, lines: DataFrame, delivery: Column, order_by: str) -> Self:
+        """Replay ``line_text`` as text files, whose names and lines follow ``order_by`` within each delivery."""
+        folder = _new_folder(lines)
+        order = ["delivery", order_by]
+        text = lines.select(delivery.alias("delivery"), order_by, as_file_line(F.col("line_text")).alias("value"))
+        in_order = text.repartitionByRange(*order).sortWithinPartitions(*order).drop(order_by)
+        in_order.write.partitionBy("delivery").text(folder.child("staged"))
+        return cls(folder, stream_lines(lines.sparkSession, folder.child("landed")))
+
+    def feed(self, start: Callable[[DataFrame], StreamingQuery], deliveries: Sequence[int] | None = None) -> None:
+        """Land the given deliveries, or all. ``start`` begins a query on the stream that ends when it has caught up."""
+        for delivery in self.deliveries if deliveries is None else deliveries:
+            self._folder.rename(f"staged/delivery={delivery}", f"landed/delivery_{delivery}")
+            start(self.stream).awaitTermination()
+
+
+def _new_folder(rows: DataFrame) -> Folder:
+    folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "replay"))
+    folder.create("landed")
+    return folder
