@@ -29,16 +29,17 @@ def assign_roles(graph: Graph, output: str, roles: int = 5, restarts: int = 8, s
         **{f"{name}_mean": f"avg({sql})" for name, sql in FEATURES.items()},
         **{f"{name}_spread": f"if(min({sql}) < max({sql}), stddev_pop({sql}), 0D)" for name, sql in FEATURES.items()},
     )
-    if not vertices.rows:
-        return vertices.df.selectExpr("vertex", "0 AS role")
     features = _standardized(vertices.metrics)
-    points = materialize(vertices.df.groupBy("degree", "triangles", "clustering").count()).df
-    model = _best_fit(points.withColumn("features", features), roles, range(seed, seed + restarts))
-
-    centers = [center.tolist() for center in model.clusterCenters()]
+    points = materialize(vertices.df.groupBy("degree", "triangles", "clustering").count())
+    if points.rows > 1:
+        model = _best_fit(points.df.withColumn("features", features), roles, range(seed, seed + restarts))
+        centers = [center.tolist() for center in model.clusterCenters()]
+        assigned = model.transform(vertices.df.withColumn("features", features))
+    else:
+        centers, assigned = [[0.0] * len(FEATURES)], vertices.df.withColumn("role", F.lit(0))
     description = {"features": FEATURES, "scaling": vertices.metrics, "centers": centers}
     Folder(graph.spark, output).write_text("roles.json", json.dumps(description))
-    return model.transform(vertices.df.withColumn("features", features)).select("vertex", "role")
+    return assigned.select("vertex", "role")
 
 
 def _standardized(scaling: dict[str, float]) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tricorne.operators.edges import canonical_edges, symmetrize
 from tricorne.operators.graph import Graph
 from tricorne.operators.triangles import vertex_counts
-from tricorne.plans.joins import fits_broadcast, lookup
+from tricorne.plans.joins import lookup, with_useful_size
 from tricorne.plans.materialize import Stored, materialize
 
 
@@ -42,8 +42,7 @@ def flatten_merges(merges: Sequence[Stored], name: str) -> DataFrame:
     """
     labels, size = merges[-1].df.select("vertex", "label"), merges[-1].rows
     for merge in reversed(merges[:-1]):
-        if not fits_broadcast(labels.sparkSession, size):
-            labels = materialize(labels).df
+        labels, size = with_useful_size(labels, size)
         onward = lookup(merge.df.select("vertex", "label"), labels.toDF("label", "final"), ["label"], "left", table_size=size)
         labels, size = onward.selectExpr("vertex", "coalesce(final, label) AS label"), merge.rows
     labels = materialize(labels).df

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tricorne.plans.materialize import materialize
+
 BROADCAST_ROWS_SETTING = "spark.tricorne.broadcastRows"
 HOT_KEY_ROWS_SETTING = "spark.tricorne.hotKeyRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -25,6 +27,8 @@ _MAX_PARTS = 10_000
 _PROBES_PER_PART = 200
 # Where both sides repeat a key, a task emits the product of two parts, so parts are this many times smaller.
 _MANY_TO_MANY_SHRINK = 25
+# A table that is this many times larger than another is worth cutting down to the other's keys before any shuffle.
+_LOPSIDED = 20
 
 
 def fits_broadcast(spark: SparkSession, rows: int | None) -> bool:
@@ -39,6 +43,26 @@ def broadcast_if_small(df: DataFrame, rows: int | None) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df.sparkSession, rows) else df
 
 
+def with_useful_size(df: DataFrame, upper_bound: int) -> tuple[DataFrame, int]:
+    """A table and a bound on its rows. If the known bound is too loose to allow a broadcast, it is stored and counted."""
+    if fits_broadcast(df.sparkSession, upper_bound):
+        return df, upper_bound
+    stored = materialize(df)
+    return stored.df, stored.rows
+
+
+def is_lopsided(large_rows: int, small_rows: int) -> bool:
+    """Whether one table dwarfs another, so that work should follow the small one instead of going over both."""
+    return large_rows > _LOPSIDED * small_rows
+
+
+def narrow(rows: DataFrame, rows_size: int, keys: DataFrame, keys_size: int, on: Sequence[str]) -> DataFrame:
+    """Drop the rows that match none of ``keys`` during their scan, where that pays off; otherwise keep all."""
+    if is_lopsided(rows_size, keys_size) and fits_broadcast(rows.sparkSession, keys_size):
+        return rows.join(F.broadcast(keys.select(*on)), list(on), "left_semi")
+    return rows
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task should get."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -1,0 +1,20 @@
+"""Shuffles ahead of steps whose cost does not show in the size of their input."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+_MIN_TASK_ROWS = 10_000
+_MAX_TASK_ROWS = 1_000_000
+
+
+def spread(df: DataFrame, rows: int, on: Sequence[str]) -> DataFrame:
+    """Hash-partition a table of about ``rows`` rows so that it keeps all cores busy.
+
+    Adaptive execution merges partitions by their bytes, and would leave a modest table to a few tasks. A table that is
+    large for the cluster is partitioned as the session's settings say.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if rows > cores * _MAX_TASK_ROWS:
+        return df.repartition(*on)
+    return df.repartition(min(cores, rows // _MIN_TASK_ROWS + 2), *on)

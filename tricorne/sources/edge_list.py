@@ -1,12 +1,15 @@
 """Edge-list text: reading it at rest or as a stream, parsing it, and writing it back."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tricorne.functions.text import MALFORMED, edge_ends, format_edge, line_status
+from tricorne.plans.joins import broadcast_if_small, with_useful_size
+from tricorne.plans.materialize import Stored, materialize
 
 LINE_SCHEMA = "value STRING"
 
@@ -17,8 +20,7 @@ _LINE_COLUMNS = ("value AS line_text", "_metadata.file_path AS file_path", "_met
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_text`` of a file, folder or glob, with the ``file_path`` and ``block_start`` of the split it was read in."""
-    text = spark.read.options(**_TEXT_OPTIONS).text(path)
-    return text.selectExpr(*_LINE_COLUMNS, *text.columns[1:])
+    return spark.read.options(**_TEXT_OPTIONS).text(path).selectExpr(*_LINE_COLUMNS)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -29,22 +31,29 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.text(folder).selectExpr(*_LINE_COLUMNS)
 
 
-def number_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, from 0, to lines that come straight from a file scan; files count in natural name order.
+def number_lines(lines: DataFrame, within: Sequence[str] = (), **metrics: str) -> Stored:
+    """``materialize`` lines that come from a file scan with no shuffle in between, and add their ``position`` from 0.
 
-    No line is shuffled. A task reads a split in order, so each line's place in its split is known, and the splits'
-    sizes give the rest. There is one row per split, as in the plan of the scan itself. Numbering starts again for each
-    value of the partition columns ``within``.
+    Files count in natural name order, and numbering starts again for each value of the partition columns ``within``. No
+    line is sorted: a task reads a split in order, and the splits' sizes give the rest. The window over them has one row
+    per split, like the plan of the scan itself.
     """
     split = ["file_path", "block_start"]
-    in_order = lines.withColumn("_row", F.monotonically_increasing_id())
+    stored = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS _row"), **metrics)
     earlier = Window.partitionBy(*within).orderBy(F.length("file_path"), *split)
-    shifts = (
-        in_order.groupBy(*within, *split)
-        .agg(F.expr("count(*) AS size"), F.expr("max(_row) AS last_row"))
-        .select(*split, (F.sum("size").over(earlier) - 1 - F.col("last_row")).alias("_shift"))
+    shifts, split_count = with_useful_size(
+        stored.df.groupBy(*within, *split)
+        .agg(F.expr("count(*) AS size"), F.expr("max(_row) + 1 AS next_row"))
+        .select(*split, (F.sum("size").over(earlier) - F.col("next_row")).alias("_shift")),
+        stored.rows,
     )
-    return in_order.join(F.broadcast(shifts), split, "left").selectExpr(*lines.columns, "_row + _shift AS position")
+    placed = stored.df.join(broadcast_if_small(shifts, split_count), split, "left")
+    return replace(stored, df=placed.selectExpr(*lines.columns, "_row + _shift AS position"))
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no, line_text`` of a file, folder or glob, numbered from 1."""
+    return number_lines(read_lines(spark, path)).df.selectExpr("position + 1 AS line_no", "line_text")
 
 
 def classify_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
@@ -87,8 +96,8 @@ def write_edge_batches(rows: DataFrame, folder: str, row_id: str) -> None:
 
 def read_edge_batches(spark: SparkSession, folder: str) -> DataFrame:
     """``batch_id, position, src, dst`` of an export; ``position`` is the line's place in its batch, from 0."""
-    text = spark.read.schema(f"{LINE_SCHEMA}, batch_id BIGINT").options(**_TEXT_OPTIONS).text(folder)
-    if not text.inputFiles():
-        return spark.range(0).selectExpr("id AS batch_id", "id AS position", "id AS src", "id AS dst")
-    numbered = number_lines(text.selectExpr(*_LINE_COLUMNS, "batch_id"), within=["batch_id"])
-    return classify_lines(numbered).select("batch_id", "position", "src", "dst")
+    text = spark.read.options(**_TEXT_OPTIONS).text(folder)
+    # An export of no rows has no subfolder from which the column could be discovered.
+    batch_id = "batch_id" if "batch_id" in text.columns else "NULL"
+    edges = classify_lines(text.selectExpr(*_LINE_COLUMNS, f"bigint({batch_id}) AS batch_id")).drop("line_text", "status")
+    return number_lines(edges, within=["batch_id"]).df.select("batch_id", "position", "src", "dst")

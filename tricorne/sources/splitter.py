@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tricorne.plans.materialize import materialize
 from tricorne.plans.ordering import with_position
-from tricorne.sources.edge_list import number_lines, read_lines
+from tricorne.sources.edge_list import read_numbered_lines
 from tricorne.sources.filesystem import Folder
 
 DEFAULT_LINES_PER_FILE = 40_000
@@ -19,7 +19,7 @@ _RENAME_THREADS = 16
 
 def split_file(spark: SparkSession, path: str, output: str, lines_per_file: int = DEFAULT_LINES_PER_FILE) -> DataFrame:
     """``split_lines`` for a text file, whose lines are numbered from 1."""
-    lines = number_lines(read_lines(spark, path)).selectExpr("position", "position + 1 AS line_no", "line_text")
+    lines = read_numbered_lines(spark, path).selectExpr("*", "line_no - 1 AS position")
     return _write_pieces(lines, output, lines_per_file)
 
 

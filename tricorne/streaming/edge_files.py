@@ -12,8 +12,8 @@ from tricorne.functions.text import EDGE, MALFORMED
 from tricorne.operators.edges import canonical_edges
 from tricorne.operators.graph import Graph
 from tricorne.operators.sampling import bernoulli_sample, evict
-from tricorne.operators.triangles import count_triangles
-from tricorne.plans.materialize import materialize
+from tricorne.operators.triangles import find_triangles
+from tricorne.plans.materialize import Stored
 from tricorne.plans.ordering import with_position
 from tricorne.sources.edge_list import classify_lines, number_lines
 from tricorne.streaming.job import Batch, StreamJob
@@ -22,6 +22,9 @@ from tricorne.streaming.state import Table
 
 POLICIES = ("phased", "uniform")
 
+_IS_EDGE = f"status = '{EDGE}'"
+_IS_MALFORMED = f"status IN {MALFORMED}"
+
 log = logging.getLogger(__name__)
 
 
@@ -68,12 +71,13 @@ class EdgeFileEstimate(StreamJob):
 
     def _apply(self, batch: Batch) -> None:
         started_at = wall_clock("batch started")
-        edges, batch_edges = self._parse(batch)
+        lines = self._parse(batch.rows)
+        batch_edges = lines.metrics["edges"]
         if not batch_edges:
             log.info("batch had no edges")
             return
-        first_row_no = self._count("lines_seen", batch.size) - batch.size
-        rows = edges.selectExpr(f"position + {first_row_no} AS row_no", "src", "dst")
+        first_row_no = self._count("lines_seen", lines.rows) - lines.rows
+        rows = lines.df.where(_IS_EDGE).selectExpr(f"position + {first_row_no} AS row_no", "src", "dst")
         seen = self._count("edges_seen", batch_edges)
 
         if seen <= self.capacity:
@@ -87,23 +91,18 @@ class EdgeFileEstimate(StreamJob):
             admitted = self._replace(rows, seen)
         sampled_at = wall_clock("batch sampled")
 
-        (triangles,) = count_triangles(Graph.from_pairs(canonical_edges(self.sample()))).first()
+        triangles = find_triangles(Graph(canonical_edges(self.sample()), self.state.size("sample"))).count()
         row = estimate_row(self._count("batches", 1) - 1, batch_edges, seen, self.capacity, admitted, triangles)
         times = {"started_at": started_at, "sampled_at": sampled_at, "finished_at": wall_clock("batch finished")}
         self.state.write_report(row | times)
 
-    def _parse(self, batch: Batch) -> tuple[DataFrame, int]:
-        """Set the malformed lines aside, and return the edge lines and their number."""
-        is_edge, is_malformed = f"status = '{EDGE}'", f"status IN {MALFORMED}"
-        evidence = (f"if({is_malformed}, {column}, NULL) AS {column}" for column in ("file_path", "line_text"))
-        lines = materialize(
-            classify_lines(number_lines(batch.rows)).selectExpr("position", "src", "dst", "status", *evidence),
-            edges=f"count_if({is_edge})",
-            malformed=f"count_if({is_malformed})",
-        )
+    def _parse(self, text: DataFrame) -> Stored:
+        """Parse and number a batch's lines, count its ``edges``, and set the malformed lines aside."""
+        parsed = classify_lines(text).withColumn("line_text", F.expr(f"if({_IS_MALFORMED}, line_text, NULL)"))
+        lines = number_lines(parsed, edges=f"count_if({_IS_EDGE})", malformed=f"count_if({_IS_MALFORMED})")
         if lines.metrics["malformed"]:
-            self.state.publish("malformed", lines.df.where(is_malformed).select("file_path", "line_text", "status"))
-        return lines.df.where(is_edge), lines.metrics["edges"]
+            self.state.publish("malformed", lines.df.where(_IS_MALFORMED).select("file_path", "line_text", "status"))
+        return lines
 
     def _top_up(self, rows: DataFrame) -> int:
         room = self.capacity - self.state.size("sample")

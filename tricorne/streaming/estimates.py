@@ -106,7 +106,8 @@ class LowVarianceEstimate(_DistinctSampleJob):
         if not new.size:
             return
         sample = self.sample()
-        found = new_triangles(sample, new).selectExpr(*(f"count_if(new_sides = {3 - n})" for n in range(3))).first()
+        sampled_sides = "int(NOT ab_is_new) + int(NOT ac_is_new) + int(NOT bc_is_new)"
+        found = new_triangles(sample, new).selectExpr(*(f"count_if({sampled_sides} = {n})" for n in range(3))).first()
         gain = sum(
             triangles * perm(old.size, old_sides) / perm(sample.size, old_sides)
             for old_sides, triangles in enumerate(found)
@@ -145,7 +146,7 @@ class WindowEstimate(_SamplingJob):
 
         unexpired = self.state.read("samples").where(f"batch_id >= {first_batch}L")
         kept = self.state.replace("samples", unexpired.unionByName(edges.df.where(f"priority < {cutoff}")))
-        sample = Graph.from_pairs(kept.df.where(f"priority < {limit}").select("u", "v").distinct())
+        sample = Graph(kept.df.where(f"priority < {limit}").select("u", "v").distinct(), kept.rows)
         self.state.write_report(
             {"batch_id": batch.batch_id, "first_batch": first_batch, "estimate": _scale_up(sample, limit)}
         )

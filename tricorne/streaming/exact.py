@@ -1,6 +1,6 @@
 """Exact jobs on a growing graph, fed with ``batch_id, src, dst`` rows.
 
-They remember every distinct edge in an append-only table. A batch writes only its new edges, and looks only for the
+They remember every distinct edge in an append-only table. A batch writes only its new edges, and adds only the
 triangles through them.
 """
 
@@ -13,7 +13,7 @@ from tricorne.operators.edges import canonical_edges
 from tricorne.operators.graph import Graph
 from tricorne.operators.neighbors import new_triangles
 from tricorne.operators.triangles import corners, sort_corners
-from tricorne.plans.joins import fits_broadcast
+from tricorne.plans.joins import narrow
 from tricorne.plans.materialize import materialize
 from tricorne.streaming.job import Batch, FeedJob
 from tricorne.streaming.state import JobState, Table
@@ -21,18 +21,16 @@ from tricorne.streaming.state import JobState, Table
 EDGES = Table("u BIGINT, v BIGINT")
 
 
-def unseen(edges: DataFrame, edge_count: int, known: DataFrame, key: Sequence[str] = ("u", "v")) -> DataFrame:
-    """The edges that ``known`` lacks. While the edges are few, the much larger ``known`` is scanned but not shuffled."""
-    key = list(key)
-    if fits_broadcast(edges.sparkSession, edge_count):
-        known = F.broadcast(known.join(F.broadcast(edges), key, "left_semi"))
-    return edges.join(known, key, "left_anti")
+def unseen(edges: DataFrame, edge_count: int, known: Graph) -> DataFrame:
+    """Those of at most ``edge_count`` edges that a graph lacks. A graph that dwarfs them is scanned but not shuffled."""
+    key = [*known.by, "u", "v"]
+    return edges.join(narrow(known.pairs, known.size, edges, edge_count, key).hint("merge"), key, "left_anti")
 
 
 def grow(state: JobState, edges: DataFrame, edge_count: int, by: Sequence[str] = ()) -> tuple[Graph, Graph]:
-    """Add the unseen ones of at most ``edge_count`` edges to the table ``edges``; return the old graph and the new edges."""
+    """Add the ``unseen`` edges to the table ``edges``; return the graph as it was, and the new edges."""
     old = Graph(state.read("edges"), state.size("edges"), by)
-    added = state.add("edges", unseen(edges, edge_count, old.pairs, [*by, "u", "v"]))
+    added = state.add("edges", unseen(edges, edge_count, old))
     return old, Graph(added.df, added.rows, by)
 
 
@@ -46,7 +44,8 @@ class DistinctEdges(FeedJob):
 
     def _apply(self, batch: Batch) -> None:
         offered = canonical_edges(batch.rows, batch_id=f"{batch.batch_id}L", arrival_no="min(arrival_no)")
-        self.state.keep("edges", self.state.publish("edges", unseen(offered, batch.size, self.state.read("edges"))))
+        known = Graph(self.state.read("edges"), self.state.size("edges"))
+        self.state.keep("edges", self.state.publish("edges", unseen(offered, batch.size, known)))
 
 
 class ExactTriangles(FeedJob):
@@ -73,7 +72,7 @@ class ClosedTriangles(FeedJob):
     """Emits each triangle once, to the ``triangles`` output, with the row that closed it and the ``apex`` facing that row."""
 
     tables = {
-        "edges": Table("u BIGINT, v BIGINT"),
+        "edges": Table("u BIGINT, v BIGINT, arrival BIGINT"),
         "triangles": Table("a BIGINT, b BIGINT, c BIGINT, batch_id BIGINT, arrival_no BIGINT, apex BIGINT"),
     }
 
@@ -82,14 +81,13 @@ class ClosedTriangles(FeedJob):
 
     def _apply(self, batch: Batch) -> None:
         old, new = grow(self.state, canonical_edges(batch.rows, arrival="min(arrival_no)"), batch.size)
-        # Sides from earlier batches are never the last to arrive, and ``greatest`` passes over their nulls.
-        undated = Graph(old.pairs.selectExpr("u", "v", "bigint(NULL) AS arrival"), old.size)
-        last = "greatest(ab_arrival, ac_arrival, bc_arrival)"
+        ab, ac, bc = (f"if({side}_is_new, {side}_arrival, NULL)" for side in ("ab", "ac", "bc"))
+        last = f"greatest({ab}, {ac}, {bc})"
         events = sort_corners(
-            new_triangles(undated, new, "arrival"),
+            new_triangles(old, new, "arrival"),
             f"{batch.batch_id}L AS batch_id",
             f"{last} AS arrival_no",
-            f"CASE {last} WHEN ab_arrival THEN c WHEN ac_arrival THEN b ELSE a END AS apex",
+            f"CASE {last} WHEN {ab} THEN c WHEN {ac} THEN b ELSE a END AS apex",
         )
         self.state.publish("triangles", events)
 
@@ -110,7 +108,7 @@ class LocalTriangles(FeedJob):
     def _apply(self, batch: Batch) -> None:
         old, new = grow(self.state, canonical_edges(batch.rows), batch.size)
         gains = materialize(corners(new_triangles(old, new)).groupBy("vertex").agg(F.expr("count(*) AS gain")))
-        changed = gains.df.join(self.state.read("counts", among=gains), "vertex", "left").selectExpr(
+        changed = self.state.match("counts", gains.df, gains.rows).selectExpr(
             "vertex",
             "coalesce(triangles, 0) + gain AS triangles",
             f"coalesce(first_batch, {batch.batch_id}L) AS first_batch",

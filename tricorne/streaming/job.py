@@ -3,6 +3,7 @@
 import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,17 @@ DEFAULT_INTERVAL_SECONDS = 4
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Batch:
-    """The rows that a job is given in one step, and how many they are."""
+    """The rows that a job is given in one step."""
 
     batch_id: int
     rows: DataFrame
-    size: int
+    known_size: int | None = None
+
+    @cached_property
+    def size(self) -> int:
+        return self.rows.count() if self.known_size is None else self.known_size
 
 
 class StreamJob(ABC):
@@ -48,7 +53,7 @@ class StreamJob(ABC):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one batch without a stream. Ids must ascend; a batch that was applied before is skipped."""
-        self._apply_once(Batch(batch_id, rows, rows.count()))
+        self._apply_once(Batch(batch_id, rows))
 
     def report(self) -> DataFrame:
         """The report rows written so far."""

@@ -22,7 +22,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tricorne.plans.joins import broadcast_if_small
+from tricorne.plans.joins import narrow
 from tricorne.plans.materialize import Stored, scratch_scope, store
 from tricorne.sources.filesystem import Folder
 
@@ -87,6 +87,7 @@ class JobState:
         try:
             with scratch_scope():
                 yield
+            before_compaction = _entries(self._commit)
             for name in [name for name, parts in self._commit.parts.items() if len(parts) > _MAX_PARTS]:
                 self.replace(name, self.read(name))
             self._folder.write_text(_record_name(self._commit), json.dumps(asdict(self._commit)))
@@ -96,18 +97,21 @@ class JobState:
         # What a commit supersedes stays for one more, for readers that are under way. Earlier runs' files are left alone.
         for name in filter(self._folder.owns, self._superseded):
             self._folder.remove(name)
-        self._superseded = _entries(before) - _entries(self._commit)
+        self._superseded = (_entries(before) | before_compaction) - _entries(self._commit)
 
     def size(self, name: str) -> int:
         """The rows stored for a table, superseded versions included."""
         return sum(self._commit.parts.get(name, {}).values())
 
-    def read(self, name: str, among: Stored | None = None) -> DataFrame:
-        """The current rows of a table. For a keyed table, ``among`` narrows them to the keys of the given rows."""
-        rows, key = self.versions(name), list(self._tables[name].key)
-        if among is not None:
-            rows = rows.join(broadcast_if_small(among.df.select(*key), among.rows), key, "left_semi")
-        return self.newest(name, rows) if key else rows
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
+        return self.newest(name, self.versions(name)) if self._tables[name].key else self.versions(name)
+
+    def match(self, name: str, rows: DataFrame, row_count: int) -> DataFrame:
+        """Add a keyed table's current values, or nulls, to at most ``row_count`` rows that have each key once."""
+        key = list(self._tables[name].key)
+        wanted = narrow(self.versions(name), self.size(name), rows, row_count, key)
+        return rows.join(self.newest(name, wanted).hint("merge"), key, "left")
 
     def versions(self, name: str) -> DataFrame:
         """All stored rows of a table. Filtering them by key before ``newest`` saves shuffling the whole table."""

@@ -7,7 +7,7 @@ from tricorne.operators.edges import canonical_edges
 from tricorne.operators.graph import Graph
 from tricorne.operators.neighbors import edges_near, new_triangles
 from tricorne.operators.triangles import find_triangles
-from tricorne.plans.materialize import Stored, materialize
+from tricorne.plans.materialize import Stored
 from tricorne.streaming.job import Batch, FeedJob
 from tricorne.streaming.state import Table
 
@@ -26,8 +26,8 @@ class EdgeStore(FeedJob):
         return self.state.read("edges")
 
     def _apply(self, batch: Batch) -> None:
-        arrivals = materialize(canonical_edges(batch.rows, new_copies="count(*)", earliest="min(created_at)"))
-        merged = arrivals.df.join(self.state.read("edges", among=arrivals), ["u", "v"], "left").selectExpr(
+        arrivals = canonical_edges(batch.rows, new_copies="count(*)", earliest="min(created_at)")
+        merged = self.state.match("edges", arrivals, batch.size).selectExpr(
             "u",
             "v",
             f"coalesce(first_batch, {batch.batch_id}L) AS first_batch",
@@ -72,12 +72,13 @@ class ChangingGraph(FeedJob):
     def _merge(self, batch: Batch) -> Stored:
         """Upsert the pairs that a batch decides anew. Their ``flip`` is 1 if they appear, -1 if they go, else 0."""
         self.state.publish("quarantine", invalid_changes(batch.rows.select("change_no", "op", "src", "dst")))
-        latest = materialize(latest_changes(batch.rows))
-        known = self.state.read("pairs", among=latest).toDF("u", "v", "known_change_no", "was_present")
+        latest = latest_changes(batch.rows).toDF("u", "v", "change_no", "adds")
         decided = (
-            latest.df.join(known, ["u", "v"], "left")
-            .where("known_change_no IS NULL OR last_change_no > known_change_no")
-            .selectExpr("u", "v", "last_change_no", "present", "int(present) - int(was_present <=> true) AS flip")
+            self.state.match("pairs", latest, batch.size)
+            .where("last_change_no IS NULL OR change_no > last_change_no")
+            .selectExpr(
+                "u", "v", "change_no AS last_change_no", "adds AS present", "int(adds) - int(present <=> true) AS flip"
+            )
         )
         return self.state.add("pairs", decided, flips="count_if(flip <> 0)", growth="coalesce(sum(flip), 0)")
 
@@ -99,7 +100,8 @@ class DynamicTriangles(ChangingGraph):
     def _apply(self, batch: Batch) -> None:
         decided = self._merge(batch)
         flipped = Graph(decided.df.where("flip <> 0"), decided.metrics["flips"])
-        nearby = self.state.newest("pairs", edges_near(self.state.versions("pairs"), flipped.pairs, flipped.size))
+        versions = edges_near(self.state.versions("pairs"), self.state.size("pairs"), flipped.pairs, flipped.size)
+        nearby = self.state.newest("pairs", versions)
         steady = nearby.where("present").join(flipped.pairs, ["u", "v"], "left_anti").selectExpr("u", "v", "0 AS flip")
         flips = "ab_flip, ac_flip, bc_flip"
         gained, lost = (
