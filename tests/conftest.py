@@ -1,11 +1,23 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
 from tests import datasets
+from tricorne.operators.listing.colors import CELL_EDGES_SETTING
 from tricorne.plans.joins import HOT_KEY_ROWS_SETTING
 from tricorne.session import build_session
 
+# Nothing is broadcast, a few rows make a key hot, and triangles are found by joining neighbour lists.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "8", CELL_EDGES_SETTING: "1"}
+
+
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list[tuple]
+    data_dir: str
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -45,8 +57,38 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Makes small tables take the paths meant for large ones: nothing is broadcast, and a few rows make a key hot."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "8"})
+    """Makes small tables take the paths meant for large ones."""
+    settings(AS_IF_LARGE)
+
+
+@pytest.fixture(scope="module")
+def query_runs(request, spark):
+    """Starts all runs that the selected tests of a module ask for through ``result``.
+
+    Small runs mostly wait for Spark to plan them, so several side by side take little longer than one.
+    """
+    as_large = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        as_large.conf.set(key, value)
+
+    def run(query, session, data_dir):
+        df = query(session, data_dir)
+        return Result(df.columns, datasets.rows_of(df), data_dir)
+
+    pool, runs = ThreadPoolExecutor(6), {}
+    for test in request.session.items:
+        if test.module is request.module and "result" in test.fixturenames:
+            query, data = (test.callspec.params[name] for name in ("query", "data"))
+            session = as_large if data.endswith(" as if large") else spark
+            runs[test.nodeid] = pool.submit(run, query, session, request.getfixturevalue(f"{data.split()[0]}_dir"))
+    yield runs
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, query_runs, query, data):
+    """The outcome of a test's parameters: a ready-made ``query`` on ``data`` such as "small" or "odd as if large"."""
+    return query_runs[request.node.nodeid].result()
 
 
 @pytest.fixture(scope="session")

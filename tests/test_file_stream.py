@@ -14,9 +14,9 @@ from tricorne import cli, jobs
 from tricorne.functions.times import interval_number
 from tricorne.queries import files, streams
 from tricorne.sources.edge_list import parse_edges, read_lines
-from tricorne.sources.replay import Replay
 from tricorne.sources.tables import read_table
 from tricorne.streaming.edge_files import EdgeFileEstimate
+from tricorne.streaming.replay import Replay
 
 
 def write_edges(path, links):
@@ -56,10 +56,10 @@ def test_three_phases(spark, settings, small_dir, tmp_path):
     replay = Replay.of_lines(lines, interval_number(F.col("landed_at"), 4), "line_id")
     job = EdgeFileEstimate(spark, str(tmp_path), capacity)
 
-    replay.feed(job.start, replay.deliveries[:2])
+    replay.feed(job, replay.deliveries[:2])
     assert sampled_links(job) == (batches[0] + batches[1])[:capacity]
     before = set(rows_of(job.sample()))
-    replay.feed(job.start, replay.deliveries[2:3])
+    replay.feed(job, replay.deliveries[2:3])
     after = set(rows_of(job.sample()))
 
     fill, top_up, replace = sorted(job.report().collect())

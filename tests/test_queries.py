@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from tests.datasets import rows_of, sort_rows
+from tests.datasets import sort_rows
 from tricorne.queries import feeds_sql, files_sql, sampling_sql, streams_sql, triangles_sql
 from tricorne.queries.catalog import QUERIES
 from tricorne.sources.tables import SCHEMAS
@@ -25,32 +25,29 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-def assert_matches_sql(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
+def assert_matches_sql(result, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            database.read_parquet(f"{result.data_dir}/{table}.parquet").create_view(table)
         statement = database.sql(STATEMENTS[name])
         columns, expected = statement.columns, sort_rows(statement.fetchall())
     assert result.columns == columns
-    assert rows_of(result) == [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row) for row in expected
+    assert result.rows == [
+        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+        for row in expected
     ]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql(spark, small_dir, name):
-    assert_matches_sql(spark, name, small_dir)
+@pytest.mark.parametrize("query", [QUERIES[name] for name in STATEMENTS])
+@pytest.mark.parametrize("data", ["small", "odd", "odd as if large"])
+def test_matches_sql(result, query):
+    assert_matches_sql(result, query.__name__)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_odd_rows_with_split_keys(spark, as_if_large, odd_dir, name):
-    assert_matches_sql(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    if name in STATEMENTS:
-        assert_matches_sql(spark, name, empty_dir)
+@pytest.mark.parametrize("query", QUERIES.values())
+@pytest.mark.parametrize("data", ["empty"])
+def test_empty_tables(result, query):
+    if query.__name__ in STATEMENTS:
+        assert_matches_sql(result, query.__name__)
     else:
-        assert rows_of(QUERIES[name](spark, empty_dir)) == ROWS_WITHOUT_INPUT.get(name, [])
+        assert result.rows == ROWS_WITHOUT_INPUT.get(query.__name__, [])

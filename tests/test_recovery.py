@@ -5,10 +5,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.datasets import clique, frame, rows_of
 from tricorne.sources.filesystem import Folder
-from tricorne.sources.replay import Replay
 from tricorne.streaming import state
 from tricorne.streaming.estimates import DistinctEdgeEstimate
 from tricorne.streaming.exact import DistinctEdges, ExactTriangles, LocalTriangles
+from tricorne.streaming.replay import Replay
 from tricorne.streaming.stores import EdgeStore
 
 FEED = "arrival_no BIGINT, batch_id BIGINT, src BIGINT, dst BIGINT"
@@ -33,13 +33,13 @@ def crash_at_commit(monkeypatch, after_writing):
 def test_a_batch_that_crashes_is_counted_once(spark, tmp_path, monkeypatch, after_writing):
     replay = Replay.of_rows(frame(spark, GROWING_CLIQUE, FEED))
     job = ExactTriangles(spark, str(tmp_path))
-    replay.feed(job.start, [3])
+    replay.feed(job, [3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
         crash_at_commit(patch, after_writing)
-        replay.feed(job.start, [4])
+        replay.feed(job, [4])
 
     resumed = ExactTriangles(spark, str(tmp_path))
-    replay.feed(resumed.start, [5])
+    replay.feed(resumed, [5])
     assert rows_of(resumed.report()) == TOTALS
     assert not (tmp_path / "late").exists()
 
@@ -66,7 +66,7 @@ def test_a_backlog_is_applied_in_order_and_stragglers_are_kept(spark, tmp_path):
     straggler = (999, 4, 8, 9)
     rows = frame(spark, [*GROWING_CLIQUE, straggler], FEED)
     job = ExactTriangles(spark, str(tmp_path))
-    Replay.of_rows(rows, delivery=(rows.arrival_no == straggler[0]).cast("int")).feed(job.start)
+    Replay.of_rows(rows, delivery=(rows.arrival_no == straggler[0]).cast("int")).feed(job)
     assert rows_of(job.report()) == TOTALS
     assert rows_of(spark.read.parquet(str(tmp_path / "late")).drop("epoch")) == [straggler]
 

@@ -14,30 +14,31 @@ from tricorne.operators.modularity import triangle_partition
 from tricorne.queries import structure
 
 
-@pytest.fixture(params=["small_dir", "odd_dir"])
-def case(request):
-    """A data folder and its raw links. The odd rows also take the paths meant for large tables."""
-    if request.param == "odd_dir":
-        request.getfixturevalue("as_if_large")
-    data_dir = request.getfixturevalue(request.param)
-    return data_dir, read_rows(data_dir, "raw_edges", "src", "dst")
+def on_each_data_set(query):
+    """Run a test on a query's result for the small tables, and for odd rows on the paths for small and large tables."""
+    return pytest.mark.parametrize(("query", "data"), [(query, data) for data in ("small", "odd", "odd as if large")])
 
 
-def test_core_numbers(spark, case):
-    data_dir, links = case
-    assert rows_of(structure.core_numbers(spark, data_dir)) == sorted(brute_force.core_numbers(links).items())
+@pytest.fixture
+def links(result):
+    return read_rows(result.data_dir, "raw_edges", "src", "dst")
 
 
-def test_truss_numbers(spark, case):
-    data_dir, links = case
+@on_each_data_set(structure.core_numbers)
+def test_core_numbers(result, links):
+    assert result.rows == sorted(brute_force.core_numbers(links).items())
+
+
+@on_each_data_set(structure.truss_decomposition)
+def test_truss_numbers(result, links):
     expected = sorted((*edge, k) for edge, k in brute_force.truss_numbers(links).items())
-    assert rows_of(structure.truss_decomposition(spark, data_dir)) == expected
+    assert result.rows == expected
 
 
-def test_four_truss(spark, case):
-    data_dir, links = case
+@on_each_data_set(structure.k_truss)
+def test_four_truss(result, links):
     expected = sorted((*edge, support) for edge, support in brute_force.truss(links, 4).items())
-    assert rows_of(structure.k_truss(spark, data_dir)) == expected
+    assert result.rows == expected
 
 
 @pytest.mark.parametrize("k", [3, 6, 9])
@@ -46,13 +47,13 @@ def test_other_trusses(spark, k):
     assert rows_of(peeling.k_truss(graph_of(spark, odd_links()), k)) == expected
 
 
-def test_component_triangles(spark, case):
-    data_dir, links = case
+@on_each_data_set(structure.component_triangles)
+def test_component_triangles(result, links):
     names = brute_force.components(links)
     edges = Counter(names[u] for u, _ in brute_force.simple_edges(links))
     triangles = Counter(names[a] for a, _, _ in brute_force.triangles(links))
     expected = sorted((name, size, edges[name], triangles[name]) for name, size in Counter(names.values()).items())
-    assert rows_of(structure.component_triangles(spark, data_dir)) == expected
+    assert result.rows == expected
 
 
 def test_a_long_path_is_one_component(spark):
@@ -60,16 +61,16 @@ def test_a_long_path_is_one_component(spark):
     assert rows_of(connected_components(path)) == [(vertex, 1) for vertex in range(1, 501)]
 
 
-def test_triangle_communities(spark, case):
-    data_dir, links = case
+@on_each_data_set(structure.triangle_communities)
+def test_triangle_communities(result, links):
     triangles = brute_force.triangles(links)
     names = brute_force.components([pair for triangle in triangles for pair in pairwise(combinations(triangle, 2))])
     members = Counter((*names[triangle[:2]], corner) for triangle in triangles for corner in triangle)
-    assert rows_of(structure.triangle_communities(spark, data_dir)) == sorted((*key, n) for key, n in members.items())
+    assert result.rows == sorted((*key, n) for key, n in members.items())
 
 
-def test_structural_clusters(spark, case):
-    data_dir, links = case
+@on_each_data_set(structure.structural_clusters)
+def test_structural_clusters(result, links):
     around = brute_force.neighbors(links)
     strong = brute_force.neighbors(
         (u, v)
@@ -89,19 +90,19 @@ def test_structural_clusters(spark, case):
 
     expected = [(vertex, kind(vertex), clusters.get(vertex)) for vertex in sorted(brute_force.vertices(links))]
     assert {kind for _, kind, _ in expected} == {"core", "border", "bridge", "outlier"}
-    assert rows_of(structure.structural_clusters(spark, data_dir)) == expected
+    assert result.rows == expected
 
 
-def test_pagerank_is_within_one_percent_everywhere(spark, case):
-    data_dir, links = case
-    scores = dict(rows_of(structure.triangle_pagerank(spark, data_dir)))
+@on_each_data_set(structure.triangle_pagerank)
+def test_pagerank_is_within_one_percent_everywhere(result, links):
+    scores = dict(result.rows)
     assert scores == pytest.approx(brute_force.pagerank(brute_force.edge_triangles(links)), rel=0.01)
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_densest_subgraph_reports_its_own_triangles(spark, case):
-    data_dir, links = case
-    found = rows_of(structure.triangle_densest_subgraph(spark, data_dir))
+@on_each_data_set(structure.triangle_densest_subgraph)
+def test_densest_subgraph_reports_its_own_triangles(result, links):
+    found = result.rows
     inside = {vertex for vertex, _, _ in found}
     counts = brute_force.vertex_triangles([link for link in links if inside.issuperset(link)])
     density = pytest.approx(counts.total() / 3 / len(inside))
@@ -122,9 +123,9 @@ def test_partition_recovers_a_ring_of_cliques(spark):
     assert rows_of(triangle_partition(graph_of(spark, links))) == expected
 
 
-def test_partition_comes_close_to_greedy_merging(spark, case):
-    data_dir, links = case
-    found = rows_of(structure.triangle_weighted_partition(spark, data_dir))
+@on_each_data_set(structure.triangle_weighted_partition)
+def test_partition_comes_close_to_greedy_merging(result, links):
+    found = result.rows
     assert [vertex for vertex, _ in found] == sorted(brute_force.vertices(links))
     weights = brute_force.edge_triangles(links)
     assert brute_force.modularity(weights, dict(found)) > brute_force.modularity(weights, greedy_merging(weights)) - 0.03

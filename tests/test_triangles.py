@@ -12,7 +12,15 @@ from tricorne import Graph
 from tricorne.operators import triangles
 from tricorne.operators.edges import adjacency_lists, canonical_edges
 from tricorne.operators.links import suggest_links
+from tricorne.operators.listing import colors
 from tricorne.operators.neighbors import new_triangles
+from tricorne.plans.joins import BROADCAST_ROWS_SETTING
+
+
+@pytest.fixture(params=["colors", "lists"])
+def either_join(request, monkeypatch):
+    """Runs a test once with each of the two triangle joins."""
+    monkeypatch.setattr(colors, "fits", lambda graph: request.param == "colors")
 
 
 @pytest.mark.parametrize(
@@ -24,7 +32,7 @@ from tricorne.operators.neighbors import new_triangles
         pytest.param([(1, 2), (2, 1), (2, 3), (3, 1), (3, 1), (3, 3), (None, 1)], 1, id="dirty"),
     ],
 )
-def test_known_counts(spark, links, expected):
+def test_known_counts(spark, either_join, links, expected):
     assert rows_of(triangles.count_triangles(graph_of(spark, links))) == [(expected,)]
 
 
@@ -33,13 +41,21 @@ def test_wheel_counts_per_vertex(spark):
     assert rows_of(counts) == [(0, 5, 5), *((vertex, 3, 2) for vertex in range(1, 6)), (9, 0, 0)]
 
 
-def test_hubs_with_billions_of_paths_are_cheap(spark):
+def test_hubs_with_billions_of_paths_are_cheap(spark, either_join):
     leaves = 100_000
     spokes = spark.range(10, 10 + leaves).selectExpr("explode(array(1L, 2L, 3L)) AS src", "id AS dst")
     graph = Graph.from_rows(spokes.unionByName(frame(spark, clique([1, 2, 3]))))
     assert rows_of(triangles.count_triangles(graph)) == [(3 * leaves + 1,)]
 
 
+@pytest.mark.parametrize("cell_edges", [10**6, 80])
+def test_raw_rows_give_each_triangle_once_with_any_number_of_colors(spark, settings, cell_edges):
+    settings({colors.CELL_EDGES_SETTING: str(cell_edges), "spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    graph = Graph.view(frame(spark, odd_links()))
+    assert colors.fits(graph)
+    assert rows_of(triangles.list_triangles(graph)) == brute_force.triangles(odd_links())
+
+
 def test_canonical_edges_are_a_fixed_point(spark):
     once = canonical_edges(frame(spark, odd_links()))
     assert rows_of(canonical_edges(once.toDF("dst", "src"))) == sorted(brute_force.simple_edges(odd_links()))
@@ -47,7 +63,8 @@ def test_canonical_edges_are_a_fixed_point(spark):
 
 @pytest.mark.parametrize("large", [False, True], ids=["broadcast", "split"])
 @pytest.mark.parametrize("step", [3, 60], ids=["many new", "few new"])
-def test_new_triangles_come_once_with_the_attributes_of_their_sides(spark, request, step, large):
+def test_new_triangles_come_once_with_the_attributes_of_their_sides(spark, request, settings, step, large):
+    settings({BROADCAST_ROWS_SETTING: "200"})
     if large:
         request.getfixturevalue("as_if_large")
     tags = {edge: tag for tag, edge in enumerate(sorted(brute_force.simple_edges(odd_links())))}

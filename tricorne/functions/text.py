@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 EDGE = "edge"
 MALFORMED = ("one_token", "not_integer", "out_of_range")
 
-_TWO_INTEGERS = r"\A\s*+([+-]?[0-9]++)\s++([+-]?[0-9]++)(?!\S)"
+_NEXT_INTEGER = r"\G\s*+([+-]?[0-9]++)(?!\S)"
 _NO_TOKEN = r"\A\s*+\z"
 _COMMENT = r"\A\s*+#"
 _ONE_TOKEN = r"\A\s*+\S++\s*+\z"
@@ -19,10 +19,14 @@ _INDENT = r"\A\s"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def edge_ends(line: Column) -> tuple[Column, Column]:
-    """The two ids of a line. The line is an edge if neither is null."""
-    src, dst = (F.nullif(F.regexp_extract(line, _TWO_INTEGERS, group), F.lit("")) for group in (1, 2))
-    return src.try_cast("bigint"), dst.try_cast("bigint")
+def leading_integers(line: Column) -> Column:
+    """The tokens of a line up to the first that is no decimal integer, as an array of text."""
+    return F.regexp_extract_all(line, F.lit(_NEXT_INTEGER), 1)
+
+
+def edge_ends(integers: Column) -> tuple[Column, Column]:
+    """The two ids among a line's ``leading_integers``. The line is an edge if neither is null."""
+    return F.get(integers, 0).try_cast("bigint"), F.get(integers, 1).try_cast("bigint")
 
 
 def line_status(line: Column, src: Column, dst: Column) -> Column:
@@ -32,14 +36,13 @@ def line_status(line: Column, src: Column, dst: Column) -> Column:
         .when(line.isNull() | line.rlike(_NO_TOKEN), "blank")
         .when(line.rlike(_COMMENT), "comment")
         .when(line.rlike(_ONE_TOKEN), "one_token")
-        .when(line.rlike(_TWO_INTEGERS), "out_of_range")
+        .when(F.size(leading_integers(line)) >= 2, "out_of_range")
         .otherwise("not_integer")
     )
 
 
-def is_strict_edge(line: Column) -> Column:
+def is_strict_edge(line: Column, src: Column, dst: Column) -> Column:
     """Whether a reader that allows no indents, comments or blank lines would accept the line. Never null."""
-    src, dst = edge_ends(line)
     return src.isNotNull() & dst.isNotNull() & ~line.rlike(_INDENT)
 
 

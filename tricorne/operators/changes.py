@@ -12,11 +12,12 @@ _FAULT = """CASE
     WHEN src IS NULL OR dst IS NULL THEN 'null_end'
     WHEN src = dst THEN 'loop'
 END"""
+IS_VALID_CHANGE = f"{_FAULT} IS NULL"
 
 
 def valid_changes(changes: DataFrame) -> DataFrame:
     """The changes that count: ``op`` is exactly ``add`` or ``remove``, and the ends are present and differ."""
-    return changes.where(f"{_FAULT} IS NULL")
+    return changes.where(IS_VALID_CHANGE)
 
 
 def invalid_changes(changes: DataFrame) -> DataFrame:
@@ -39,8 +40,8 @@ def snapshot_diff(rows: DataFrame, changes: DataFrame) -> DataFrame:
     history = rows.select("src", "dst").unionByName(
         valid_changes(changes).selectExpr("src", "dst", "change_no", "op = 'add' AS adds"), allowMissingColumns=True
     )
-    edges = canonical_edges(history, old="bool_or(change_no IS NULL)", new="coalesce(max_by(adds, change_no), true)")
-    triangles = find_triangles(Graph.from_pairs(edges.where("old OR new")), "old", "new")
+    graph = Graph.view(history, old="bool_or(change_no IS NULL)", new="coalesce(max_by(adds, change_no), true)")
+    triangles = find_triangles(graph, "old", "new")
     return (
         corners(triangles, "ab_old AND ac_old AND bc_old AS old", "ab_new AND ac_new AND bc_new AS new")
         .groupBy("vertex")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tricorne.functions.draws import DEFAULT_SEED, PRIORITY_RANGE, priority
 from tricorne.operators.graph import Graph
 from tricorne.operators.triangles import edge_triangles, vertex_counts
-from tricorne.plans.joins import broadcast_if_small
+from tricorne.plans.joins import as_build_side
 from tricorne.plans.materialize import materialize
 from tricorne.plans.ordering import top_places, with_position
 
@@ -97,7 +97,7 @@ def approx_clustering(
     )
     fair_share = F.expr(f"own_wedges / wedges * {draws_per_band}")
     chosen = materialize(
-        centers.join(broadcast_if_small(bands.df, bands.rows), "band_start")
+        centers.join(as_build_side(bands.df, bands.rows), "band_start")
         .withColumn("draws", F.floor(fair_share + priority(seed, "vertex") / PRIORITY_RANGE))
         .where("draws > 0"),
         draws="coalesce(sum(draws), 0)",
@@ -112,11 +112,11 @@ def approx_clustering(
     arcs = graph.attach(graph.arcs(), "vertex", chosen.df.select("vertex"), chosen.rows, "left_semi")
     wedges = (
         with_position(arcs, ["neighbor"], within=["vertex"])
-        .join(broadcast_if_small(picks, 2 * draw_count), ["vertex", "position"])
+        .join(as_build_side(picks, 2 * draw_count), ["vertex", "position"])
         .groupBy("band_start", "vertex", "draw")
         .agg(F.expr("min(neighbor) AS u"), F.expr("max(neighbor) AS v"))
     )
-    closed = graph.edges.join(broadcast_if_small(wedges, draw_count), ["u", "v"])
+    closed = graph.edges.join(as_build_side(wedges, draw_count), ["u", "v"])
     shares = (
         closed.selectExpr("band_start", "1L AS closed", "0L AS draws")
         .unionByName(chosen.df.selectExpr("band_start", "0L AS closed", "draws"))

@@ -1,16 +1,19 @@
 """Connected components by randomised contraction (Boegeholz et al., ICDE 2020).
 
-In each pass every vertex merges into the member of its closed neighbourhood with the lowest hash. A constant share of
-the vertices disappears whatever the shape of the graph, so even a long path takes a logarithmic number of passes, each
-on a smaller table than the one before.
+In each pass every vertex merges into the vertex of lowest hash that it is known to be connected to. Its neighbours
+alone make a constant share of the vertices disappear whatever the shape of the graph, so even a long path takes a
+logarithmic number of passes, each on a smaller table than the one before. Tasks also follow the paths within their own
+rows before the shuffle, which usually cuts that number to three or four.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorne.operators.edges import canonical_edges, symmetrize
+from tricorne.functions.edge_arrays import LEADER_SCHEMA, local_leaders
+from tricorne.operators.edges import canonical_edges
 from tricorne.operators.graph import Graph
 from tricorne.operators.triangles import vertex_counts
 from tricorne.plans.joins import lookup, with_useful_size
@@ -43,7 +46,8 @@ def flatten_merges(merges: Sequence[Stored], name: str) -> DataFrame:
     labels, size = merges[-1].df.select("vertex", "label"), merges[-1].rows
     for merge in reversed(merges[:-1]):
         labels, size = with_useful_size(labels, size)
-        onward = lookup(merge.df.select("vertex", "label"), labels.toDF("label", "final"), ["label"], "left", table_size=size)
+        finals = labels.toDF("label", "final")
+        onward = lookup(merge.df.select("vertex", "label"), finals, ["label"], "left", table_size=size)
         labels, size = onward.selectExpr("vertex", "coalesce(final, label) AS label"), merge.rows
     labels = materialize(labels).df
     groups = materialize(labels.groupBy("label").agg(F.expr(f"min(vertex) AS {name}"), F.expr("count(*) AS count")))
@@ -66,6 +70,5 @@ def component_triangles(graph: Graph) -> DataFrame:
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """``vertex, label, count``: the vertex to merge into, and the number of edges at the vertex."""
-    own, theirs = f"xxhash64({seed}, vertex)", f"xxhash64({seed}, neighbor)"
-    leader = f"if(min({theirs}) < {own}, min_by(neighbor, {theirs}), vertex)"
-    return symmetrize(edges, ends=("u", "v")).groupBy("vertex").agg(F.expr(f"{leader} AS label"), F.expr("count(*) AS count"))
+    offers = edges.select("u", "v").mapInArrow(partial(local_leaders, seed=seed), LEADER_SCHEMA)
+    return offers.groupBy("vertex").agg(F.expr("min_by(leader, draw) AS label"), F.expr("sum(count) AS count"))

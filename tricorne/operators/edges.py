@@ -20,12 +20,17 @@ def complete_rows(rows: DataFrame) -> DataFrame:
     return rows.where("src IS NOT NULL AND dst IS NOT NULL")
 
 
+def with_ordered_ends(rows: DataFrame) -> DataFrame:
+    """Add the smaller end as ``u`` and the larger as ``v``."""
+    return rows.selectExpr("*", "least(src, dst) AS u", "greatest(src, dst) AS v")
+
+
 def undirected_pairs(rows: DataFrame, by: Sequence[str] = (), **attributes: str) -> DataFrame:
     """One row per unordered pair ``u <= v`` and value of ``by``; loops are kept.
 
     ``attributes`` are SQL aggregates over the rows of a pair, such as ``copies="count(*)"``.
     """
-    ordered = complete_rows(rows).selectExpr("*", "least(src, dst) AS u", "greatest(src, dst) AS v")
+    ordered = with_ordered_ends(complete_rows(rows))
     if not attributes:
         return ordered.select(*by, "u", "v").distinct()
     return ordered.groupBy(*by, "u", "v").agg(*(F.expr(f"{sql} AS {name}") for name, sql in attributes.items()))

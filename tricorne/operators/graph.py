@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorne.operators.edges import symmetrize, undirected_pairs
+from tricorne.operators.edges import symmetrize, undirected_pairs, with_ordered_ends
 from tricorne.plans.joins import fits_broadcast, lookup
 from tricorne.plans.materialize import Stored, materialize
 
@@ -16,19 +16,20 @@ class Graph:
     """A simple undirected graph, or many separate ones that are told apart by the non-null columns ``by``.
 
     ``pairs`` has one row per ``(*by, u, v)`` with ``u <= v``; further columns are edge attributes. A pair with
-    ``u = v`` stands for a vertex and is no edge. Operators read ``pairs`` several times, so it should be cheap to scan.
-    ``size`` is an upper bound on its rows, from which they bound what they broadcast.
+    ``u = v`` stands for a vertex and is no edge. ``size`` is an upper bound on the rows, from which operators choose
+    their joins. ``edge_rows`` is a cheaper form of ``edges`` that may repeat an edge, for readers that do not mind.
     """
 
-    def __init__(self, pairs: DataFrame, size: int, by: Sequence[str] = ()):
+    def __init__(self, pairs: DataFrame, size: int, by: Sequence[str] = (), edge_rows: DataFrame | None = None):
         self.spark = pairs.sparkSession
         self.pairs = pairs
         self.size = size
         self.by = list(by)
+        self._edge_rows = edge_rows
 
     @classmethod
     def from_rows(cls, rows: DataFrame, by: Sequence[str] = (), **attributes: str) -> Self:
-        """The graph of raw ``src``, ``dst`` rows. ``attributes`` are SQL aggregates over the rows of an edge."""
+        """The graph of raw ``src, dst`` rows, stored. ``attributes`` are SQL aggregates over the rows of an edge."""
         return cls.from_pairs(undirected_pairs(rows, by, **attributes), by)
 
     @classmethod
@@ -37,10 +38,20 @@ class Graph:
         stored = materialize(pairs)
         return cls(stored.df, stored.rows, by)
 
+    @classmethod
+    def view(cls, rows: DataFrame, by: Sequence[str] = (), size: int | None = None, **attributes: str) -> Self:
+        """``from_rows`` without storing anything, which is quicker for one search of rows that are cheap to read."""
+        edge_rows = None if attributes else with_ordered_ends(rows.where("src <> dst"))
+        return cls(undirected_pairs(rows, by, **attributes), rows.count() if size is None else size, by, edge_rows)
+
     @cached_property
     def edges(self) -> DataFrame:
         return self.pairs.where("u < v")
 
+    @property
+    def edge_rows(self) -> DataFrame:
+        return self.edges if self._edge_rows is None else self._edge_rows
+
     @cached_property
     def degrees(self) -> Stored:
         """``count_degrees``, computed on first use and stored."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tricorne.operators.edges import canonical_edges
 from tricorne.operators.graph import Graph
 from tricorne.operators.neighbors import common_neighbors
-from tricorne.plans.joins import broadcast_if_small, lookup, many_to_many
+from tricorne.plans.joins import as_build_side, lookup, many_to_many
 from tricorne.plans.materialize import Stored, materialize
 
 # Sums of fractions that equal a threshold on paper may fall just short of it in floating point.
@@ -20,7 +20,7 @@ def score_pairs(graph: Graph, candidates: DataFrame) -> DataFrame:
     are null where an end is null or both are equal. A vertex outside the graph has no neighbours.
     """
     pairs = materialize(canonical_edges(candidates))
-    linked = graph.edges.join(broadcast_if_small(pairs.df, pairs.rows), ["u", "v"], "left_semi")
+    linked = graph.edges.join(as_build_side(pairs.df, pairs.rows), ["u", "v"], "left_semi")
     facts = pairs.df
     for end in "uv":
         degrees = graph.degrees.df.toDF(end, f"{end}_degree")

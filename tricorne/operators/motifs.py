@@ -18,7 +18,7 @@ _MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 def closing_edge_counts(rows: DataFrame) -> DataFrame:
     """``vertex, closing_rows``: the raw rows, repeats included, that join two neighbours of a vertex. Never 0."""
     return (
-        find_triangles(Graph.from_rows(rows, copies="count(*)"), "copies")
+        find_triangles(Graph.view(rows, copies="count(*)"), "copies")
         .selectExpr("stack(3, a, bc_copies, b, ac_copies, c, ab_copies) AS (vertex, copies)")
         .groupBy("vertex")
         .agg(F.expr("sum(copies) AS closing_rows"))
@@ -27,7 +27,7 @@ def closing_edge_counts(rows: DataFrame) -> DataFrame:
 
 def strongest_triangles(rows: DataFrame, count: int = 100) -> DataFrame:
     """``place, a, b, c, weight`` for the triangles with the greatest product of their edges' numbers of rows."""
-    triangles = find_triangles(Graph.from_rows(rows, copies="count(*)"), "copies")
+    triangles = find_triangles(Graph.view(rows, copies="count(*)"), "copies")
     weighted = sort_corners(triangles, "ab_copies * ac_copies * bc_copies AS weight")
     return top_places(weighted, [F.desc("weight"), "a", "b", "c"], count)
 
@@ -38,7 +38,7 @@ def directed_census(rows: DataFrame) -> DataFrame:
     A one-way link has a flow of 1 out of its source, and a mutual link none. The number of one-way links and the net
     flows of the corners tell all seven patterns apart.
     """
-    graph = Graph.from_rows(rows, flow="int(bool_or(src < dst)) - int(bool_or(src > dst))")
+    graph = Graph.view(rows, flow="int(bool_or(src < dst)) - int(bool_or(src > dst))")
     flows = find_triangles(graph, "flow").selectExpr(
         *(f"if({x} < {y}, {x}{y}_flow, -{x}{y}_flow) AS {x}{y}" for x, y in ("ab", "ac", "bc"))
     )
@@ -80,7 +80,7 @@ def closure_times(rows: DataFrame, time: str = "created_at") -> DataFrame:
     last = "greatest(ab_time, ac_time, bc_time)"
     middle = "greatest(least(ab_time, ac_time), least(greatest(ab_time, ac_time), bc_time))"
     waits = materialize(
-        find_triangles(Graph.from_rows(timed, time="min(micros)"), "time").selectExpr(
+        find_triangles(Graph.view(timed, time="min(micros)"), "time").selectExpr(
             f"date_from_unix_date(int(({last} - pmod({last}, {_MICROS_PER_DAY})) div {_MICROS_PER_DAY})) AS closed_on",
             f"({last} - {middle}) / {MICROS_PER_SECOND} AS wait",
             "hash(a, b, c) AS tie_breaker",

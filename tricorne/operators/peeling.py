@@ -1,28 +1,23 @@
 """Dense subgraphs, found by peeling away what is weakly attached: cores, trusses and the triangle-densest set."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tricorne.operators.depths import peeling_depths
 from tricorne.operators.graph import Graph
 from tricorne.operators.triangles import corners, find_triangles, number_edges, triangle_sides
-from tricorne.plans.joins import fits_broadcast, lookup
-from tricorne.plans.materialize import Stored, materialize
-
-_UNLIMITED = 2**31 - 1
-# Lowered levels are kept beside the table of units until they number this share of its rows, and then folded into it.
-_FOLD_SHARE = 0.05
+from tricorne.plans.joins import as_build_side, lookup
+from tricorne.plans.materialize import materialize
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``vertex, core_number``: the greatest k for which the vertex lies in a subgraph of minimum degree k."""
-    levels = _settle(graph.edges.select("u", "v"), graph.size)
-    loops = graph.pairs.where("u = v").selectExpr("u AS item", "0 AS level")
+    depths = peeling_depths(graph.edges.select("u", "v"), graph.size)
+    loops = graph.pairs.where("u = v").selectExpr("u AS item", "0 AS depth")
     return (
-        levels.unionByName(loops)
+        depths.unionByName(loops)
         .groupBy(F.col("item").alias("vertex"))
-        .agg(F.expr("bigint(max(level)) AS core_number"))
+        .agg(F.expr("bigint(max(depth)) AS core_number"))
     )
 
 
@@ -30,28 +25,29 @@ def truss_numbers(graph: Graph) -> DataFrame:
     """``u, v, truss_number``: the greatest k for which the edge lies in the ``k_truss``."""
     numbered = number_edges(graph)
     triangles = materialize(triangle_sides(numbered))
-    levels = _settle(triangles.df, triangles.rows).groupBy(F.col("item").alias("edge_id")).max("level")
-    return numbered.edges.join(levels, "edge_id", "left").selectExpr(
-        "u", "v", "coalesce(`max(level)`, 0) + 2L AS truss_number"
+    sides = peeling_depths(triangles.df, triangles.rows)
+    depths = sides.groupBy(F.col("item").alias("edge_id")).agg(F.expr("max(depth) AS depth"))
+    return numbered.edges.join(as_build_side(depths, numbered.size), "edge_id", "left").selectExpr(
+        "u", "v", "coalesce(depth, 0) + 2L AS truss_number"
     )
 
 
 def k_truss(graph: Graph, k: int = 4) -> DataFrame:
-    """``u, v, triangles`` for the largest edge set in which every edge lies in at least ``k - 2`` triangles of the set."""
+    """``u, v, triangles`` for the largest edge set in which each edge lies in ``k - 2`` or more of its triangles."""
     if k < 3:
         raise ValueError(f"k must be at least 3, got {k}")
     numbered = number_edges(graph)
     triangles = materialize(triangle_sides(numbered))
-    sides = _settle(triangles.df, triangles.rows, only_level=k - 2)
+    sides = peeling_depths(triangles.df, triangles.rows, only_depth=k - 2)
     support = sides.groupBy(F.col("item").alias("edge_id")).agg(F.expr("count(*) AS triangles"))
-    return numbered.edges.join(support, "edge_id").select("u", "v", "triangles")
+    return numbered.edges.join(as_build_side(support, numbered.size), "edge_id").select("u", "v", "triangles")
 
 
 def densest_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:
     """``vertex, inner_triangles, density`` for a vertex set with many triangles per vertex.
 
-    Each pass drops all vertices with at most ``3 * (1 + slack)`` times the best density so far. That takes a logarithmic
-    number of passes, and the best set met is within the same factor of the densest (Tsourakakis, WWW 2015).
+    Each pass drops all vertices with at most ``3 * (1 + slack)`` times the best density so far. That takes a
+    logarithmic number of passes, and the best set met is within the same factor of the densest (Tsourakakis, WWW 2015).
     """
     triangles = materialize(find_triangles(graph))
     best, best_density = None, 0.0
@@ -68,89 +64,3 @@ def densest_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:
         previous, triangles = triangles, materialize(kept)
         previous.release()
     return best.df.select("vertex", F.col("count").alias("inner_triangles"), F.lit(best_density).alias("density"))
-
-
-def _settle(units: DataFrame, unit_count: int, only_level: int | None = None) -> DataFrame:
-    """``item, level``, once for every item of every unit: the peeling depth of units such as edges or triangles.
-
-    The columns of ``units`` hold its items: the vertices of an edge, or the edges of a triangle. A unit's level is the
-    greatest k such that it lies in a set of units in which every item occurs k times or more. With ``only_level``, just
-    the set for that k is returned.
-
-    All levels are peeled at once (Sariyuce et al., VLDB 2018). An item supports no more than the h-index of its units'
-    levels, and a unit's level is the least that its items support; both are lowered until nothing changes. The long
-    tail of passes that change little scans the units but shuffles only those around the last change.
-    """
-    slots = units.columns
-    floor = only_level or 1
-    current = units = units.withColumn("level", F.lit(only_level or _UNLIMITED))
-    suspects: DataFrame | None = None
-    folded: Stored | None = None
-    pending: Stored | None = None
-    while True:
-        lowered = _overrated_items(_by_item(current, slots), suspects, floor)
-        previous, pending = pending, materialize(_merge_lowered(lowered, pending), hits="sum(units_hit)")
-        if not pending.metrics["hits"]:
-            return _by_item(current, slots)
-        if previous:
-            previous.release()
-
-        spark, suspect_count = units.sparkSession, len(slots) * pending.metrics["hits"]
-        capped = _cap_levels(units, slots, pending)
-        current = capped.where(f"level >= {floor}").drop("just_lowered")
-        if pending.rows > _FOLD_SHARE * unit_count or not fits_broadcast(spark, pending.rows):
-            previous, folded = folded, materialize(current)
-            for superseded in filter(None, (previous, pending)):
-                superseded.release()
-            current = units = folded.df
-            pending = suspects = None
-        elif fits_broadcast(spark, suspect_count):
-            suspects = F.broadcast(_by_item(capped.where("just_lowered"), slots).select("item"))
-        else:
-            suspects = None
-
-
-def _by_item(units: DataFrame, slots: Sequence[str]) -> DataFrame:
-    return units.selectExpr(f"explode(array({', '.join(slots)})) AS item", "level")
-
-
-def _overrated_items(levels: DataFrame, suspects: DataFrame | None, floor: int) -> DataFrame:
-    """The items whose highest unit level, ``old_cap``, is above the h-index of their units' levels, ``cap``.
-
-    Levels are counted first, so that even a hub brings only one row per distinct level into the window.
-    """
-    if suspects is not None:
-        levels = levels.join(suspects, "item", "left_semi")
-    at_or_above = "sum(count) OVER (PARTITION BY item ORDER BY level DESC ROWS UNBOUNDED PRECEDING)"
-    return (
-        levels.groupBy("item", "level")
-        .count()
-        .selectExpr("*", f"int(least(level, {at_or_above})) AS supported")
-        .groupBy("item")
-        .agg(
-            F.expr(f"max(if(supported < {floor}, 0, supported)) AS cap"),
-            F.expr("max(level) AS old_cap"),
-            F.expr("sum(if(supported < level, count, 0)) AS units_hit"),
-        )
-        .where("cap < old_cap")
-    )
-
-
-def _merge_lowered(lowered: DataFrame, earlier: Stored | None) -> DataFrame:
-    if earlier is None:
-        return lowered
-    return (
-        lowered.unionByName(earlier.df.selectExpr("item", "cap", "cap AS old_cap", "0L AS units_hit"))
-        .groupBy("item")
-        .agg(F.expr("min(cap) AS cap"), F.expr("min(old_cap) AS old_cap"), F.expr("max(units_hit) AS units_hit"))
-    )
-
-
-def _cap_levels(units: DataFrame, slots: Sequence[str], caps: Stored) -> DataFrame:
-    """Lower each unit to the caps of its items, and mark whether the latest pass is what lowered it."""
-    capped = units
-    for slot in slots:
-        table = caps.df.selectExpr(f"item AS {slot}", f"cap AS {slot}_cap", f"old_cap AS {slot}_old_cap")
-        capped = lookup(capped, table, [slot], "left", table_size=caps.rows, key_counts=units.groupBy(slot).count())
-    new, old = (f"least(level, {', '.join(f'{slot}_{cap}' for slot in slots)})" for cap in ("cap", "old_cap"))
-    return capped.selectExpr(*slots, f"{new} AS level", f"{new} < {old} AS just_lowered")

@@ -1,43 +1,19 @@
-"""Exact triangle listing and counting.
-
-Each edge points from its end of lower degree to the other, and a triangle is found once, where the out-lists of its
-two lowest vertices meet (Suri and Vassilvitskii, WWW 2011). A vertex with k out-neighbours needs k neighbours of about
-its own degree or more, so out-lists stay within the order of ``sqrt(edges)`` entries, and a hub's is nearly empty. The
-paths through a hub are never listed. The edges are shuffled twice.
-"""
-
-from collections.abc import Sequence
+"""Exact triangle listing and counting."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorne.operators.graph import Graph
-from tricorne.plans.joins import hot_key_rows, lookup, part_count_sql, with_useful_size
-from tricorne.plans.partitioning import spread
-
-# Any order of the vertices gives the same triangles, so the degrees behind it are estimated from one edge in this many.
-_DEGREE_STRIDE = 8
-# Vertices seen less often than this in that estimate are ordered by id alone. Their lists are short either way, and
-# leaving them out makes the table that is joined to the edges many times smaller.
-_MIN_SIGHTINGS = 5
+from tricorne.operators.listing import colors, out_lists
 
 
 def find_triangles(graph: Graph, *attributes: str) -> DataFrame:
     """One row per triangle: ``*by, a, b, c``, with the corners in no particular order.
 
-    Each named edge attribute ``x``, which must not be null, adds the columns ``ab_x``, ``ac_x`` and ``bc_x``.
+    Each named edge attribute ``x`` adds the columns ``ab_x``, ``ac_x`` and ``bc_x``.
     """
-    met = _meet_at_heads(_with_out_lists(_orient(graph, attributes), graph, attributes), graph)
-    closed = met.selectExpr("*", "explode(array_intersect(head_list.head, out_list.head)) AS c")
-    sides = (
-        (
-            f"{x} AS ab_{x}",
-            f"element_at(out_list.{x}, int(array_position(out_list.head, c))) AS ac_{x}",
-            f"element_at(head_list.{x}, int(array_position(head_list.head, c))) AS bc_{x}",
-        )
-        for x in attributes
-    )
-    return closed.selectExpr(*graph.by, "tail AS a", "head AS b", "c", *(column for three in sides for column in three))
+    join = colors if colors.fits(graph) else out_lists
+    return join.find_triangles(graph, attributes)
 
 
 def sort_corners(triangles: DataFrame, *keep: str) -> DataFrame:
@@ -81,7 +57,7 @@ def edge_triangles(graph: Graph, include_zero: bool = True) -> DataFrame:
     """``*by, u, v, triangles``: how many triangles each edge lies in."""
     sides = list_triangles(graph).selectExpr(*graph.by, "stack(3, a, b, a, c, b, c) AS (u, v)", "true AS is_side")
     if include_zero:
-        sides = sides.unionByName(graph.edges.selectExpr(*graph.by, "u", "v", "false AS is_side"))
+        sides = sides.unionByName(graph.edge_rows.selectExpr(*graph.by, "u", "v", "false AS is_side"))
     return sides.groupBy(*graph.by, "u", "v").agg(F.expr("count_if(is_side) AS triangles"))
 
 
@@ -94,67 +70,3 @@ def triangle_sides(numbered: Graph, *keep: str) -> DataFrame:
     """``ab, ac, bc``: each triangle as the ids that ``number_edges`` gave its sides, after the expressions in ``keep``."""
     sides = (f"{side}_edge_id AS {side}" for side in ("ab", "ac", "bc"))
     return find_triangles(numbered, "edge_id").selectExpr(*keep, *sides)
-
-
-def _orient(graph: Graph, attributes: Sequence[str]) -> DataFrame:
-    """Every edge from its lower ``tail`` to its higher ``head``, in the order of (rank, id); a rank is a rough degree."""
-    ranks = (
-        graph.edges.where(f"pmod(hash(v, u), {_DEGREE_STRIDE}) = 0")
-        .selectExpr(*graph.by, "explode(array(u, v)) AS vertex")
-        .groupBy(*graph.by, "vertex")
-        .agg(F.expr(f"count(*) * {_DEGREE_STRIDE} AS count"))
-        .where(f"count >= {_MIN_SIGHTINGS * _DEGREE_STRIDE}")
-    )
-    ranks, rank_count = with_useful_size(ranks, 2 * graph.size // _MIN_SIGHTINGS)
-    edges = graph.edges.selectExpr(*graph.by, "u", "v", *attributes)
-    for end in "uv":
-        on = [*graph.by, end]
-        table, counts = ranks.toDF(*on, f"{end}_rank"), ranks.toDF(*on, "count")
-        edges = lookup(edges, table, on, "left", table_size=rank_count, key_counts=counts)
-    u_rank, v_rank = "coalesce(u_rank, 0)", "coalesce(v_rank, 0)"
-    return edges.selectExpr(
-        *graph.by,
-        *attributes,
-        f"if({u_rank} <= {v_rank}, u, v) AS tail",
-        f"if({u_rank} <= {v_rank}, v, u) AS head",
-        f"least({u_rank}, {v_rank}) AS tail_rank",
-        f"greatest({u_rank}, {v_rank}) AS head_rank",
-    )
-
-
-def _with_out_lists(arcs: DataFrame, graph: Graph, attributes: Sequence[str]) -> DataFrame:
-    """Add ``out_list``: the tail's heads from this one upwards, with their attributes. One arc of a tail has all."""
-    tail = [*graph.by, "tail"]
-    downwards = f"PARTITION BY {', '.join(tail)} ORDER BY head_rank DESC, head DESC"
-    arrays = (f"collect_list({x}) OVER ({downwards} ROWS UNBOUNDED PRECEDING) AS {x}" for x in ("head", *attributes))
-    return spread(arcs, graph.size, tail).selectExpr(
-        "*", f"struct({', '.join(arrays)}) AS out_list", f"lead(head) OVER ({downwards}) IS NULL AS has_all"
-    )
-
-
-def _meet_at_heads(arcs: DataFrame, graph: Graph) -> DataFrame:
-    """Add ``head_list``, the whole out-list of an arc's head, to the arcs that may close a triangle.
-
-    This is a join of the arcs with the lists. Both come out of the same pass, so they travel in one shuffle and a window
-    hands each list to the arcs behind it. A hub is the head of many arcs: they are dealt out over a number of parts that
-    follows from its rank, and its list is sent to each part.
-    """
-    rows_per_part = hot_key_rows(graph.spark)
-    tail_parts, head_parts = (part_count_sql(rank, rows_per_part) for rank in ("tail_rank", "head_rank"))
-    # Message 0 is the arc itself; the others carry the tail's whole list to its parts.
-    messages = (
-        arcs.selectExpr("*", f"explode(sequence(0L, if(has_all, {tail_parts}, 0))) AS message")
-        .where("message > 0 OR size(out_list.head) > 1")
-        .selectExpr(
-            "*",
-            "if(message = 0, head, tail) AS vertex",
-            f"if(message = 0, 1 + pmod(xxhash64(tail), {head_parts}), message) AS part",
-        )
-    )
-    address = [*graph.by, "vertex", "part"]
-    list_first = f"PARTITION BY {', '.join(address)} ORDER BY message DESC ROWS UNBOUNDED PRECEDING"
-    return (
-        spread(messages, graph.size, address)
-        .selectExpr("*", f"nth_value(if(message > 0, out_list, NULL), 1) OVER ({list_first}) AS head_list")
-        .where("message = 0")
-    )

@@ -17,7 +17,7 @@ from tricorne.plans.materialize import materialize
 
 BROADCAST_ROWS_SETTING = "spark.tricorne.broadcastRows"
 HOT_KEY_ROWS_SETTING = "spark.tricorne.hotKeyRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds less than 1/50,000 of the rows.
@@ -29,6 +29,8 @@ _PROBES_PER_PART = 200
 _MANY_TO_MANY_SHRINK = 25
 # A table that is this many times larger than another is worth cutting down to the other's keys before any shuffle.
 _LOPSIDED = 20
+# A hash join cannot spill, so it is chosen only if a task's share of the hashed side stays below this many rows.
+_MAX_HASHED_ROWS = 2_000_000
 
 
 def fits_broadcast(spark: SparkSession, rows: int | None) -> bool:
@@ -38,9 +40,15 @@ def fits_broadcast(spark: SparkSession, rows: int | None) -> bool:
     return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def broadcast_if_small(df: DataFrame, rows: int | None) -> DataFrame:
-    """Mark a join side for broadcast if its size allows. For joins that have no hot keys."""
-    return F.broadcast(df) if fits_broadcast(df.sparkSession, rows) else df
+def as_build_side(df: DataFrame, rows: int | None) -> DataFrame:
+    """Mark a join side without hot keys for the cheapest join that its size allows: broadcast, hash or sort-merge."""
+    return F.broadcast(df) if fits_broadcast(df.sparkSession, rows) else as_shuffled_side(df, rows)
+
+
+def as_shuffled_side(df: DataFrame, rows: int | None) -> DataFrame:
+    """``as_build_side`` where the other side is partitioned by the key already, so that a broadcast gains nothing."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.hint("shuffle_hash" if rows is not None and rows <= partitions * _MAX_HASHED_ROWS else "merge")
 
 
 def with_useful_size(df: DataFrame, upper_bound: int) -> tuple[DataFrame, int]:
@@ -63,16 +71,6 @@ def narrow(rows: DataFrame, rows_size: int, keys: DataFrame, keys_size: int, on:
     return rows
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task should get."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def part_count_sql(rows_sql: str, rows_per_part: int) -> str:
-    """SQL for the number of parts into which a key with that many rows is cut."""
-    return f"least({rows_sql} div {rows_per_part} + 1, {_MAX_PARTS})"
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -82,23 +80,26 @@ def lookup(
     table_size: int | None = None,
     rows_size: int | None = None,
     key_counts: DataFrame | None = None,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join distinct ``rows``, in which a key may be hot, to a ``table`` that has each key once.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The sizes are upper bounds on row counts.
-    ``key_counts`` (the key columns and ``count``) saves a pass over ``rows`` if their frequencies are known already.
+
+    Spotting the hot keys takes a pass over ``rows``. It goes over ``probe`` instead, if that is a cheaper table with the
+    same keys, and is saved if ``key_counts`` (the key columns and ``count``) gives their frequencies already.
     """
     spark, on = rows.sparkSession, list(on)
     if how == "inner" and _is_smaller(rows_size, table_size) and fits_broadcast(spark, rows_size):
         return F.broadcast(rows).join(table, on)
     if fits_broadcast(spark, table_size):
         return rows.join(F.broadcast(table), on, how)
-    rows_per_part = hot_key_rows(spark)
+    rows_per_part = _hot_key_rows(spark)
     if key_counts is None:
-        key_counts = _estimate_key_counts(rows, on, rows_per_part)
+        key_counts = _estimate_key_counts(rows if probe is None else probe, on, rows_per_part)
     hot = _hot_keys(key_counts, on, rows_per_part)
     dealt, copied = _deal(rows, hot, on, "_part"), _copy(table, hot, on, "_part")
-    return dealt.join(copied, [*on, "_part"], how).drop("_part")
+    return dealt.join(as_shuffled_side(copied, table_size), [*on, "_part"], how).drop("_part")
 
 
 def many_to_many(
@@ -112,7 +113,7 @@ def many_to_many(
     spark, on = left.sparkSession, list(on)
     if fits_broadcast(spark, left_size):
         return F.broadcast(left).join(right, on)
-    rows_per_part = max(2, hot_key_rows(spark) // _MANY_TO_MANY_SHRINK)
+    rows_per_part = max(2, _hot_key_rows(spark) // _MANY_TO_MANY_SHRINK)
     hot_left, hot_right = (
         _hot_keys(_estimate_key_counts(side, on, rows_per_part), on, rows_per_part) for side in (left, right)
     )
@@ -121,6 +122,11 @@ def many_to_many(
     return left.join(right, [*on, "_left_part", "_right_part"]).drop("_left_part", "_right_part")
 
 
+def _hot_key_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a single task should get."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _is_smaller(size: int | None, other: int | None) -> bool:
     return size is not None and (other is None or size < other)
 
@@ -133,7 +139,7 @@ def _estimate_key_counts(rows: DataFrame, on: list[str], rows_per_part: int) ->
 
 def _hot_keys(key_counts: DataFrame, on: list[str], rows_per_part: int) -> DataFrame:
     hottest = key_counts.where(f"count >= {rows_per_part}").orderBy(F.desc("count"), *on).limit(_MAX_HOT_KEYS)
-    return F.broadcast(hottest.selectExpr(*on, f"{part_count_sql('count', rows_per_part)} AS _parts"))
+    return F.broadcast(hottest.selectExpr(*on, f"least(count div {rows_per_part} + 1, {_MAX_PARTS}) AS _parts"))
 
 
 def _deal(rows: DataFrame, hot: DataFrame, on: list[str], part: str) -> DataFrame:

@@ -15,9 +15,9 @@ from typing import Any
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tricorne.sources.filesystem import Folder
+from tricorne.sources.tables import parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,10 +45,7 @@ def store(df: DataFrame, folder: Folder, name: str, **metrics: str) -> Stored:
     """Write a table and read it back. ``metrics`` are SQL aggregates to evaluate during the write."""
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS {key}") for key, sql in {"row_count": "count(*)", **metrics}.items()]
-    # Dictionaries only slow down the writing of vertex ids, which rarely repeat within a page.
-    has_text = any(isinstance(field.dataType, StringType) for field in df.schema)
-    writer = df.observe(observation, *aggregates).write.option("parquet.enable.dictionary", has_text)
-    writer.parquet(folder.child(name), "overwrite")
+    parquet_writer(df.observe(observation, *aggregates)).save(folder.child(name), mode="overwrite")
     observed = observation.get
     rows = observed.pop("row_count")
     return Stored(df.sparkSession.read.schema(df.schema).parquet(folder.child(name)), rows, observed, folder, name)

@@ -13,10 +13,15 @@ def feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def feed_graph(spark: SparkSession, data_dir: str) -> Graph:
-    """The simple undirected graph of the raw edge feed."""
+    """The simple undirected graph of the raw edge feed, stored for a query that reads it many times."""
     return Graph.from_rows(feed(spark, data_dir))
 
 
+def feed_view(spark: SparkSession, data_dir: str) -> Graph:
+    """The same graph for a query that searches it once."""
+    return Graph.view(feed(spark, data_dir))
+
+
 def feed_capacity(spark: SparkSession, data_dir: str) -> int:
     """The default sample capacity for the raw edge feed."""
     return capacity_for(feed(spark, data_dir).count())

@@ -10,7 +10,7 @@ from tricorne.operators.graph import Graph
 from tricorne.operators.groups import co_occurrences
 from tricorne.operators.sampling import Reservoir
 from tricorne.plans.materialize import scratch_path
-from tricorne.queries.inputs import feed, feed_capacity, feed_graph
+from tricorne.queries.inputs import feed, feed_capacity, feed_graph, feed_view
 from tricorne.sources.tables import read_table
 
 EGO_CAPACITY = 100
@@ -108,7 +108,7 @@ def capacity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest samples that give a standard error of 1, 2, 5 and 10 percent."""
-    return accuracy.capacity_advice(feed_graph(spark, data_dir))
+    return accuracy.capacity_advice(feed_view(spark, data_dir))
 
 
 def duplicate_bias(spark: SparkSession, data_dir: str) -> DataFrame:

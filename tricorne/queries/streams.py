@@ -10,12 +10,12 @@ from tricorne.functions.estimator import capacity_for
 from tricorne.functions.times import interval_number
 from tricorne.plans.materialize import scratch_path
 from tricorne.queries.inputs import feed, feed_capacity
-from tricorne.sources.replay import Replay
 from tricorne.sources.tables import read_table
 from tricorne.streaming import estimates, exact, sketches, stores, windows
 from tricorne.streaming.edge_files import EdgeFileEstimate
 from tricorne.streaming.job import DEFAULT_INTERVAL_SECONDS, StreamJob
 from tricorne.streaming.monitor import BatchLog
+from tricorne.streaming.replay import Replay
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -25,7 +25,7 @@ _WALL_CLOCK = ("started_at", "sampled_at", "finished_at")
 def stream_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running estimate over landing text files, from a sample of 400,000 lines, after each 4-second batch."""
     job = EdgeFileEstimate(spark, _job_folder(spark))
-    Replay.of_lines(read_table(spark, data_dir, "stream_lines"), _landing_interval(), "line_id").feed(job.start)
+    Replay.of_lines(read_table(spark, data_dir, "stream_lines"), _landing_interval(), "line_id").feed(job)
     return job.report().drop("estimate", *_WALL_CLOCK)
 
 
@@ -144,7 +144,7 @@ def _landing_interval() -> Column:
 
 
 def _run(job: Job, rows: DataFrame, delivery: Column | str = "batch_id") -> Job:
-    Replay.of_rows(rows, delivery).feed(job.start)
+    Replay.of_rows(rows, delivery).feed(job)
     return job
 
 
@@ -152,7 +152,7 @@ def _run_with_restart(open_job: Callable[[], Job], rows: DataFrame) -> Job:
     """Feed half of the batches to one job object, and the rest to another that knows only the stored state."""
     replay = Replay.of_rows(rows)
     middle = len(replay.deliveries) // 2
-    replay.feed(open_job().start, replay.deliveries[:middle])
+    replay.feed(open_job(), replay.deliveries[:middle])
     resumed = open_job()
-    replay.feed(resumed.start, replay.deliveries[middle:])
+    replay.feed(resumed, replay.deliveries[middle:])
     return resumed

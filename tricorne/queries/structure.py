@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tricorne.operators import communities, components, modularity, peeling, ranking
-from tricorne.queries.inputs import feed_graph
+from tricorne.queries.inputs import feed_graph, feed_view
 
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,17 +13,17 @@ def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def k_truss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backbone in which every edge lies in at least two triangles."""
-    return peeling.k_truss(feed_graph(spark, data_dir), k=4)
+    return peeling.k_truss(feed_view(spark, data_dir), k=4)
 
 
 def truss_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge's truss number."""
-    return peeling.truss_numbers(feed_graph(spark, data_dir))
+    return peeling.truss_numbers(feed_view(spark, data_dir))
 
 
 def triangle_densest_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     """A set of vertices with very many triangles per vertex."""
-    return peeling.densest_subgraph(feed_graph(spark, data_dir))
+    return peeling.densest_subgraph(feed_view(spark, data_dir))
 
 
 def component_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def component_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping communities: chains of triangles that share edges."""
-    return communities.triangle_communities(feed_graph(spark, data_dir))
+    return communities.triangle_communities(feed_view(spark, data_dir))
 
 
 def structural_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def structural_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triangle_weighted_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disjoint communities that cut few triangles."""
-    return modularity.triangle_partition(feed_graph(spark, data_dir))
+    return modularity.triangle_partition(feed_view(spark, data_dir))
 
 
 def triangle_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

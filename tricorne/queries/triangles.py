@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 
 from tricorne.operators import changes, clustering, groups, links, motifs, triangles
 from tricorne.operators.graph import Graph
-from tricorne.queries.inputs import feed, feed_graph
+from tricorne.queries.inputs import feed, feed_graph, feed_view
 from tricorne.sources.tables import read_table
 
 
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of triangles in the graph."""
-    return triangles.count_triangles(feed_graph(spark, data_dir))
+    return triangles.count_triangles(feed_view(spark, data_dir))
 
 
 def list_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every triangle once."""
-    return triangles.list_triangles(feed_graph(spark, data_dir))
+    return triangles.list_triangles(feed_view(spark, data_dir))
 
 
 def local_triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles at every vertex, zeros included."""
-    return triangles.vertex_counts(feed_graph(spark, data_dir)).drop("degree")
+    return triangles.vertex_counts(feed_view(spark, data_dir)).drop("degree")
 
 
 def closing_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,27 +36,27 @@ def edge_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's clustering coefficient."""
-    return clustering.local_clustering(feed_graph(spark, data_dir))
+    return clustering.local_clustering(feed_view(spark, data_dir))
 
 
 def global_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph in one row: size, wedges, triangles, transitivity and mean clustering."""
-    return clustering.global_clustering(feed_graph(spark, data_dir))
+    return clustering.global_clustering(feed_view(spark, data_dir))
 
 
 def clustering_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The degree distribution, with the mean clustering at each degree."""
-    return clustering.clustering_by_degree(feed_graph(spark, data_dir))
+    return clustering.clustering_by_degree(feed_view(spark, data_dir))
 
 
 def top_triangle_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred vertices in most triangles."""
-    return clustering.top_triangle_vertices(feed_graph(spark, data_dir))
+    return clustering.top_triangle_vertices(feed_view(spark, data_dir))
 
 
 def triangle_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each vertex's triangles depart from what its degree predicts."""
-    return clustering.triangle_outliers(feed_graph(spark, data_dir))
+    return clustering.triangle_outliers(feed_view(spark, data_dir))
 
 
 def directed_triangle_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def strongest_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def four_clique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cliques of four at every vertex that has one."""
-    return motifs.four_clique_counts(feed_graph(spark, data_dir))
+    return motifs.four_clique_counts(feed_view(spark, data_dir))
 
 
 def triangle_closure_times(spark: SparkSession, data_dir: str) -> DataFrame:

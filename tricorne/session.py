@@ -13,6 +13,8 @@ TUNING = {
     # Edge rows compress to a few bytes, so even a small shuffle or file is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",
+    # Every sort and aggregation starts by zeroing one page of memory, which by default takes up to 64 MB.
+    "spark.buffer.pageSize": "4m",
 }
 
 

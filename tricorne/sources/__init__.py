@@ -1 +1 @@
-"""Reading and writing: typed tables, edge-list text, file splitting and replay of stored feeds."""
+"""Reading and writing: typed tables, edge-list text, and the splitting of large files."""

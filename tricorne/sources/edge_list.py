@@ -7,8 +7,8 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tricorne.functions.text import MALFORMED, edge_ends, format_edge, line_status
-from tricorne.plans.joins import broadcast_if_small, with_useful_size
+from tricorne.functions.text import MALFORMED, edge_ends, format_edge, leading_integers, line_status
+from tricorne.plans.joins import as_build_side, with_useful_size
 from tricorne.plans.materialize import Stored, materialize
 
 LINE_SCHEMA = "value STRING"
@@ -31,23 +31,24 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.text(folder).selectExpr(*_LINE_COLUMNS)
 
 
-def number_lines(lines: DataFrame, within: Sequence[str] = (), **metrics: str) -> Stored:
+def number_lines(lines: DataFrame, within: Sequence[str] = (), where: str = "true", **metrics: str) -> Stored:
     """``materialize`` lines that come from a file scan with no shuffle in between, and add their ``position`` from 0.
 
-    Files count in natural name order, and numbering starts again for each value of the partition columns ``within``. No
-    line is sorted: a task reads a split in order, and the splits' sizes give the rest. The window over them has one row
-    per split, like the plan of the scan itself.
+    Only lines that meet the condition ``where`` are counted; the others get a null. Files count in natural name order,
+    and numbering starts again for each value of the partition columns ``within``. No line is sorted: a task reads a
+    split in order, and the splits' sizes give the rest. The window over them has one row per split, like the plan of
+    the scan itself.
     """
     split = ["file_path", "block_start"]
-    stored = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS _row"), **metrics)
+    stored = materialize(lines.selectExpr("*", f"if({where}, monotonically_increasing_id(), NULL) AS _row"), **metrics)
     earlier = Window.partitionBy(*within).orderBy(F.length("file_path"), *split)
     shifts, split_count = with_useful_size(
         stored.df.groupBy(*within, *split)
-        .agg(F.expr("count(*) AS size"), F.expr("max(_row) + 1 AS next_row"))
+        .agg(F.expr("count(_row) AS size"), F.expr("max(_row) + 1 AS next_row"))
         .select(*split, (F.sum("size").over(earlier) - F.col("next_row")).alias("_shift")),
         stored.rows,
     )
-    placed = stored.df.join(broadcast_if_small(shifts, split_count), split, "left")
+    placed = stored.df.join(as_build_side(shifts, split_count), split, "left")
     return replace(stored, df=placed.selectExpr(*lines.columns, "_row + _shift AS position"))
 
 
@@ -58,8 +59,10 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def classify_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """Add ``src``, ``dst`` and the line's ``status``; see ``functions.text``. Works on streams too."""
-    src, dst = edge_ends(F.col(text))
-    parsed = lines.withColumns({"src": src, "dst": dst})
+    src, dst = edge_ends(F.col("_integers"))
+    # Filters are not pushed through a generator, so each line is matched once however often its ends are tested.
+    ends = F.inline(F.array(F.struct(src.alias("src"), dst.alias("dst"))))
+    parsed = lines.withColumn("_integers", leading_integers(F.col(text))).select("*", ends).drop("_integers")
     return parsed.withColumn("status", line_status(F.col(text), F.col("src"), F.col("dst")))
 
 

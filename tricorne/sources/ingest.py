@@ -39,7 +39,8 @@ def validate_files(lines: DataFrame) -> DataFrame:
     Returns ``file_name, line_count, bad_lines, first_bad_line, passes``. ``first_bad_line`` counts from 1 within the
     file. It is the number of lines up to the first bad one, so no file is sorted.
     """
-    checked = lines.select("file_name", "line_id", (~is_strict_edge(F.col("line_text"))).alias("is_bad"))
+    is_good = is_strict_edge(F.col("line_text"), F.col("src"), F.col("dst"))
+    checked = classify_lines(lines).select("file_name", "line_id", (~is_good).alias("is_bad"))
     files = materialize(
         checked.groupBy("file_name").agg(
             F.expr("count(*) AS count"),

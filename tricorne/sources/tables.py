@@ -1,6 +1,7 @@
-"""The typed tables that the ready-made queries read, with their declared schemas."""
+"""Typed Parquet tables, and the declared schemas of those that the ready-made queries read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StringType
 
 SCHEMAS = {
     "raw_edges": "arrival_no BIGINT, batch_id BIGINT, src BIGINT, dst BIGINT, created_at TIMESTAMP_NTZ",
@@ -18,3 +19,14 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer drops from any plan."""
+    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+
+
+def parquet_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that builds dictionaries only for tables with text. Vertex ids rarely repeat within a page."""
+    has_text = any(isinstance(field.dataType, StringType) for field in df.schema)
+    return df.write.format("parquet").option("parquet.enable.dictionary", has_text)

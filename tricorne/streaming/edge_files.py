@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from tricorne.functions.draws import DEFAULT_SEED, priority
 from tricorne.functions.estimator import DEFAULT_CAPACITY, check_capacity
 from tricorne.functions.text import EDGE, MALFORMED
-from tricorne.operators.edges import canonical_edges
 from tricorne.operators.graph import Graph
 from tricorne.operators.sampling import bernoulli_sample, evict
 from tricorne.operators.triangles import find_triangles
 from tricorne.plans.materialize import Stored
-from tricorne.plans.ordering import with_position
 from tricorne.sources.edge_list import classify_lines, number_lines
 from tricorne.streaming.job import Batch, StreamJob
 from tricorne.streaming.reports import ESTIMATE_REPORT_SCHEMA, estimate_row, wall_clock
@@ -62,7 +60,7 @@ class EdgeFileEstimate(StreamJob):
         self.capacity, self.seed, self.policy = capacity, seed, policy
 
     def sample(self) -> DataFrame:
-        """``row_no, src, dst`` of the lines now kept; ``row_no`` counts all lines of the stream from 0."""
+        """``row_no, src, dst`` of the lines now kept; ``row_no`` counts the edge lines of the stream from 0."""
         return self.state.read("sample")
 
     def malformed(self) -> DataFrame:
@@ -76,22 +74,22 @@ class EdgeFileEstimate(StreamJob):
         if not batch_edges:
             log.info("batch had no edges")
             return
-        first_row_no = self._count("lines_seen", lines.rows) - lines.rows
-        rows = lines.df.where(_IS_EDGE).selectExpr(f"position + {first_row_no} AS row_no", "src", "dst")
         seen = self._count("edges_seen", batch_edges)
+        first_row_no = seen - batch_edges
+        rows = lines.df.where(_IS_EDGE).selectExpr(f"position + {first_row_no} AS row_no", "src", "dst")
 
         if seen <= self.capacity:
             admitted = self.state.add("sample", rows).rows
         elif self.policy == "uniform":
             kept = evict(self.sample().unionByName(rows), self.capacity, self.seed, ["row_no"])
             admitted = self.state.replace("sample", kept, new=f"count_if(row_no >= {first_row_no})").metrics["new"]
-        elif self.state.size("sample") < self.capacity:
-            admitted = self._top_up(rows)
+        elif first_row_no < self.capacity:
+            admitted = self.state.add("sample", rows.where(f"row_no < {self.capacity}")).rows
         else:
             admitted = self._replace(rows, seen)
         sampled_at = wall_clock("batch sampled")
 
-        triangles = find_triangles(Graph(canonical_edges(self.sample()), self.state.size("sample"))).count()
+        triangles = find_triangles(Graph.view(self.sample(), size=self.state.size("sample"))).count()
         row = estimate_row(self._count("batches", 1) - 1, batch_edges, seen, self.capacity, admitted, triangles)
         times = {"started_at": started_at, "sampled_at": sampled_at, "finished_at": wall_clock("batch finished")}
         self.state.write_report(row | times)
@@ -99,15 +97,13 @@ class EdgeFileEstimate(StreamJob):
     def _parse(self, text: DataFrame) -> Stored:
         """Parse and number a batch's lines, count its ``edges``, and set the malformed lines aside."""
         parsed = classify_lines(text).withColumn("line_text", F.expr(f"if({_IS_MALFORMED}, line_text, NULL)"))
-        lines = number_lines(parsed, edges=f"count_if({_IS_EDGE})", malformed=f"count_if({_IS_MALFORMED})")
+        lines = number_lines(
+            parsed, where=_IS_EDGE, edges=f"count_if({_IS_EDGE})", malformed=f"count_if({_IS_MALFORMED})"
+        )
         if lines.metrics["malformed"]:
             self.state.publish("malformed", lines.df.where(_IS_MALFORMED).select("file_path", "line_text", "status"))
         return lines
 
-    def _top_up(self, rows: DataFrame) -> int:
-        room = self.capacity - self.state.size("sample")
-        return self.state.add("sample", with_position(rows, ["row_no"]).where(f"position < {room}").drop("position")).rows
-
     def _replace(self, rows: DataFrame, seen: int) -> int:
         drawn = bernoulli_sample(rows, self.capacity / seen, ["row_no"], self.seed)
         admitted = min(drawn.count(), self.capacity)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tricorne.functions.draws import DEFAULT_SEED, PRIORITY_RANGE, priority
 from tricorne.functions.estimator import DEFAULT_CAPACITY, check_capacity, scale_factor
-from tricorne.operators.changes import latest_changes, valid_changes
+from tricorne.operators.changes import IS_VALID_CHANGE, latest_changes
 from tricorne.operators.edges import canonical_edges
 from tricorne.operators.graph import Graph
 from tricorne.operators.neighbors import new_triangles
 from tricorne.operators.sampling import Reservoir
 from tricorne.operators.triangles import find_triangles, vertex_triangles
-from tricorne.plans.materialize import Stored, materialize
+from tricorne.plans.materialize import Stored
 from tricorne.plans.selection import cutoffs
 from tricorne.streaming.exact import EDGES, grow
 from tricorne.streaming.job import Batch, FeedJob
@@ -23,7 +23,12 @@ from tricorne.streaming.state import Table
 
 class _SamplingJob(FeedJob):
     def __init__(
-        self, spark: SparkSession, folder: str, capacity: int = DEFAULT_CAPACITY, seed: int = DEFAULT_SEED, **settings: int
+        self,
+        spark: SparkSession,
+        folder: str,
+        capacity: int = DEFAULT_CAPACITY,
+        seed: int = DEFAULT_SEED,
+        **settings: int,
     ):
         super().__init__(spark, folder, capacity=check_capacity(capacity), seed=seed, **settings)
         self.capacity, self.seed = capacity, seed
@@ -31,9 +36,17 @@ class _SamplingJob(FeedJob):
     def _with_priority(self, edges: DataFrame) -> DataFrame:
         return edges.withColumn("priority", priority(self.seed, "u", "v"))
 
-    def _cutoff(self, rows: Stored) -> int:
-        """The priority below which no more than ``capacity`` of the rows lie."""
-        return PRIORITY_RANGE if rows.rows <= self.capacity else cutoffs(rows.df, [self.capacity])[0]
+    def _add_lowest(self, table: str, edges: DataFrame) -> tuple[Stored, int]:
+        """Add the ``capacity`` edges of lowest priority to a table. Also returns the lowest priority left out."""
+        offered = self.state.add(table, edges)
+        if offered.rows <= self.capacity:
+            return offered, PRIORITY_RANGE
+        (cutoff,) = cutoffs(self._with_priority(offered.df), [self.capacity])
+        self.state.drop(table, offered.name)
+        return self.state.add(table, self._below(offered.df, cutoff)), cutoff
+
+    def _below(self, edges: DataFrame, cutoff: int) -> DataFrame:
+        return edges.where(priority(self.seed, "u", "v") < cutoff)
 
 
 class _DistinctSampleJob(_SamplingJob):
@@ -71,7 +84,8 @@ class DistinctEdgeEstimate(_DistinctSampleJob):
         admitted = self._offer(new, batch.batch_id)
         sampled_at = wall_clock("batch sampled")
         triangles = find_triangles(self.sample()).count()
-        row = estimate_row(self._count("batches", 1) - 1, new.size, old.size + new.size, self.capacity, admitted, triangles)
+        batch_no = self._count("batches", 1) - 1
+        row = estimate_row(batch_no, new.size, old.size + new.size, self.capacity, admitted, triangles)
         times = {"started_at": started_at, "sampled_at": sampled_at, "finished_at": wall_clock("batch finished")}
         self.state.write_report(row | times)
 
@@ -126,11 +140,16 @@ class WindowEstimate(_SamplingJob):
     every edge of the window, however often it was repeated, so that part is a fair sample of known rate.
     """
 
-    tables = {"samples": Table("u BIGINT, v BIGINT, batch_id BIGINT, priority BIGINT")}
+    tables = {"samples": EDGES}
     report_schema = "batch_id BIGINT, first_batch BIGINT, estimate DOUBLE"
 
     def __init__(
-        self, spark: SparkSession, folder: str, capacity: int = DEFAULT_CAPACITY, seed: int = DEFAULT_SEED, batches: int = 4
+        self,
+        spark: SparkSession,
+        folder: str,
+        capacity: int = DEFAULT_CAPACITY,
+        seed: int = DEFAULT_SEED,
+        batches: int = 4,
     ):
         if batches < 1:
             raise ValueError(f"a window needs at least one batch, got {batches}")
@@ -138,18 +157,17 @@ class WindowEstimate(_SamplingJob):
         self.batches = batches
 
     def _apply(self, batch: Batch) -> None:
-        edges = materialize(self._with_priority(canonical_edges(batch.rows, batch_id=f"{batch.batch_id}L")))
-        cutoff = self._cutoff(edges)
-        window = [*self.state.counters.get("window", []), [batch.batch_id, cutoff]][-self.batches :]
-        self.state.counters["window"] = window
-        first_batch, limit = window[0][0], min(cutoff for _, cutoff in window)
-
-        unexpired = self.state.read("samples").where(f"batch_id >= {first_batch}L")
-        kept = self.state.replace("samples", unexpired.unionByName(edges.df.where(f"priority < {cutoff}")))
-        sample = Graph(kept.df.where(f"priority < {limit}").select("u", "v").distinct(), kept.rows)
-        self.state.write_report(
-            {"batch_id": batch.batch_id, "first_batch": first_batch, "estimate": _scale_up(sample, limit)}
-        )
+        kept, cutoff = self._add_lowest("samples", canonical_edges(batch.rows))
+        window = self.state.counters.setdefault("window", [])
+        window.append({"batch_id": batch.batch_id, "part": kept.name, "cutoff": cutoff})
+        if len(window) > self.batches:
+            self.state.drop("samples", window.pop(0)["part"])
+
+        limit = min(member["cutoff"] for member in window)
+        rows = self._below(self.state.read("samples"), limit).toDF("src", "dst")
+        estimate = _scale_up(Graph.view(rows, size=self.state.size("samples")), limit)
+        first_batch = window[0]["batch_id"]
+        self.state.write_report({"batch_id": batch.batch_id, "first_batch": first_batch, "estimate": estimate})
 
 
 class DynamicEstimate(_SamplingJob):
@@ -160,21 +178,22 @@ class DynamicEstimate(_SamplingJob):
     """
 
     tables = {"pairs": Table("u BIGINT, v BIGINT, last_change_no BIGINT, present BOOLEAN")}
+    measures = {"changes": f"count_if({IS_VALID_CHANGE})"}
     report_schema = "batch_id BIGINT, changes_seen BIGINT, estimate DOUBLE"
 
     def _apply(self, batch: Batch) -> None:
-        changes = valid_changes(batch.rows).select("change_no", "op", "src", "dst")
         history = self.state.read("pairs").selectExpr(
             "last_change_no AS change_no", "if(present, 'add', 'remove') AS op", "u AS src", "v AS dst"
         )
+        pairs = latest_changes(history.unionByName(batch.rows.select(*history.columns)))
         limit = self.state.counters.get("cutoff", PRIORITY_RANGE)
-        pairs = materialize(self._with_priority(latest_changes(history.unionByName(changes))).where(f"priority < {limit}"))
-        limit = self.state.counters["cutoff"] = min(limit, self._cutoff(pairs))
-        kept = self.state.replace("pairs", pairs.df.where(f"priority < {limit}").drop("priority"))
+        self.state.clear("pairs")
+        kept, cutoff = self._add_lowest("pairs", self._below(pairs, limit))
+        limit = self.state.counters["cutoff"] = min(limit, cutoff)
         self.state.write_report(
             {
                 "batch_id": batch.batch_id,
-                "changes_seen": self._count("changes_seen", changes.count()),
+                "changes_seen": self._count("changes_seen", batch.measured["changes"]),
                 "estimate": _scale_up(Graph(kept.df.where("present"), kept.rows), limit),
             }
         )

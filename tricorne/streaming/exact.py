@@ -13,8 +13,7 @@ from tricorne.operators.edges import canonical_edges
 from tricorne.operators.graph import Graph
 from tricorne.operators.neighbors import new_triangles
 from tricorne.operators.triangles import corners, sort_corners
-from tricorne.plans.joins import narrow
-from tricorne.plans.materialize import materialize
+from tricorne.plans.joins import as_shuffled_side, narrow, with_useful_size
 from tricorne.streaming.job import Batch, FeedJob
 from tricorne.streaming.state import JobState, Table
 
@@ -24,7 +23,8 @@ EDGES = Table("u BIGINT, v BIGINT")
 def unseen(edges: DataFrame, edge_count: int, known: Graph) -> DataFrame:
     """Those of at most ``edge_count`` edges that a graph lacks. A graph that dwarfs them is scanned but not shuffled."""
     key = [*known.by, "u", "v"]
-    return edges.join(narrow(known.pairs, known.size, edges, edge_count, key).hint("merge"), key, "left_anti")
+    rivals = narrow(known.pairs, known.size, edges, edge_count, key)
+    return edges.join(as_shuffled_side(rivals, known.size), key, "left_anti")
 
 
 def grow(state: JobState, edges: DataFrame, edge_count: int, by: Sequence[str] = ()) -> tuple[Graph, Graph]:
@@ -35,7 +35,7 @@ def grow(state: JobState, edges: DataFrame, edge_count: int, by: Sequence[str] =
 
 
 class DistinctEdges(FeedJob):
-    """Passes each undirected edge on once, to the ``edges`` output, with the batch and ``arrival_no`` of its first row."""
+    """Passes each undirected edge once to the ``edges`` output, with the batch and ``arrival_no`` of its first row."""
 
     tables = {"edges": Table("u BIGINT, v BIGINT, batch_id BIGINT, arrival_no BIGINT")}
 
@@ -69,7 +69,7 @@ class ExactTriangles(FeedJob):
 
 
 class ClosedTriangles(FeedJob):
-    """Emits each triangle once, to the ``triangles`` output, with the row that closed it and the ``apex`` facing that row."""
+    """Emits each triangle once to the ``triangles`` output, with its closing row and the ``apex`` facing that row."""
 
     tables = {
         "edges": Table("u BIGINT, v BIGINT, arrival BIGINT"),
@@ -107,8 +107,9 @@ class LocalTriangles(FeedJob):
 
     def _apply(self, batch: Batch) -> None:
         old, new = grow(self.state, canonical_edges(batch.rows), batch.size)
-        gains = materialize(corners(new_triangles(old, new)).groupBy("vertex").agg(F.expr("count(*) AS gain")))
-        changed = self.state.match("counts", gains.df, gains.rows).selectExpr(
+        gains = corners(new_triangles(old, new)).groupBy("vertex").agg(F.expr("count(*) AS gain"))
+        gains, gain_count = with_useful_size(gains, 2 * (old.size + new.size))
+        changed = self.state.match("counts", gains, gain_count).selectExpr(
             "vertex",
             "coalesce(triangles, 0) + gain AS triangles",
             f"coalesce(first_batch, {batch.batch_id}L) AS first_batch",

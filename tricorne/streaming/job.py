@@ -2,14 +2,15 @@
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tricorne.sources.tables import empty_table
 from tricorne.streaming.state import JobState, Table
 
 DEFAULT_INTERVAL_SECONDS = 4
@@ -17,17 +18,17 @@ DEFAULT_INTERVAL_SECONDS = 4
 log = logging.getLogger(__name__)
 
 
-@dataclass
+@dataclass(frozen=True)
 class Batch:
-    """The rows that a job is given in one step."""
+    """The rows that a job is given in one step, and the values of a ``FeedJob``'s ``measures`` over them."""
 
     batch_id: int
     rows: DataFrame
-    known_size: int | None = None
+    measured: dict[str, Any]
 
-    @cached_property
+    @property
     def size(self) -> int:
-        return self.rows.count() if self.known_size is None else self.known_size
+        return self.measured["size"]
 
 
 class StreamJob(ABC):
@@ -40,20 +41,32 @@ class StreamJob(ABC):
     report_schema: ClassVar[str] = "batch_id BIGINT"
 
     def __init__(self, spark: SparkSession, folder: str, **settings: Any):
-        self.folder = folder
+        self.spark, self.folder = spark, folder
         self.state = JobState(spark, folder, self.tables, {"job": type(self).__name__, **settings})
 
-    def start(self, stream: DataFrame, interval_seconds: float | None = None) -> StreamingQuery:
-        """Run on a stream: every ``interval_seconds`` until stopped, or else until all input now present is done."""
-        writer = stream.writeStream.foreachBatch(self._on_micro_batch)
-        writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
+    def start(
+        self, stream: DataFrame, interval_seconds: float | None = None, after_batch: Callable[[], None] | None = None
+    ) -> StreamingQuery:
+        """Run on a stream: every ``interval_seconds`` until stopped, or else until all input now present is done.
+
+        ``after_batch`` is called when a micro-batch is committed, before the source looks for more input.
+        """
+        in_own_session = empty_table(self.spark, stream.schema.toNullable().toDDL())
+
+        def handle(rows: DataFrame, epoch: int) -> None:
+            # The rows belong to a copy of the session, which would compile all code and start all workers anew.
+            self._on_micro_batch(in_own_session.unionByName(rows), epoch)
+            if after_batch:
+                after_batch()
+
+        writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.folder}/_checkpoint")
         if interval_seconds is None:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{interval_seconds} seconds").start()
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one batch without a stream. Ids must ascend; a batch that was applied before is skipped."""
-        self._apply_once(Batch(batch_id, rows))
+        self._apply_once(Batch(batch_id, rows, {}))
 
     def report(self) -> DataFrame:
         """The report rows written so far."""
@@ -88,14 +101,25 @@ class FeedJob(StreamJob):
 
     A micro-batch may hold several batches, which are applied in ascending order. Each batch must land whole. Rows that
     turn up for a batch that is done are kept in the job's ``late`` folder and change nothing.
+
+    ``measures`` are SQL aggregates that a job wants of every batch. They are taken in the pass that finds the batches.
     """
 
+    measures: ClassVar[dict[str, str]] = {}
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        self._apply_once(Batch(batch_id, rows, rows.agg(*self._aggregates()).first().asDict()))
+
     def _on_micro_batch(self, rows: DataFrame, epoch: int) -> None:
-        sizes = sorted(rows.groupBy("batch_id").count().collect())
+        batches = sorted(rows.groupBy("batch_id").agg(*self._aggregates()).collect())
         is_retry = epoch == self.state.counters.get("epoch")
-        if sizes and self._has_applied(sizes[0].batch_id) and not is_retry:
-            log.warning("rows came for batches that are done, from %d on, and are set aside", sizes[0].batch_id)
+        if batches and self._has_applied(batches[0].batch_id) and not is_retry:
+            log.warning("rows came for batches that are done, from %d on, and are set aside", batches[0].batch_id)
             late = rows.where(F.col("batch_id") <= self.state.batch_id)
             late.write.parquet(f"{self.folder}/late/epoch={epoch}", "overwrite")
-        for batch_id, size in sizes:
-            self._apply_once(Batch(batch_id, rows.where(F.col("batch_id") == batch_id), size), epoch=epoch)
+        for found in batches:
+            own_rows = rows if len(batches) == 1 else rows.where(F.col("batch_id") == found.batch_id)
+            self._apply_once(Batch(found.batch_id, own_rows, found.asDict()), epoch=epoch)
+
+    def _aggregates(self) -> list[Column]:
+        return [F.expr(f"{sql} AS {name}") for name, sql in {"size": "count(*)", **self.measures}.items()]

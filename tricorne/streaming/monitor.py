@@ -1,9 +1,11 @@
 """A log of what a file stream brings, interval by interval."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tricorne.functions.times import interval_number, interval_start
+from tricorne.functions.times import interval_number
 from tricorne.sources.edge_list import classify_lines
 from tricorne.streaming.job import DEFAULT_INTERVAL_SECONDS, Batch, FeedJob
 from tricorne.streaming.reports import wall_clock
@@ -16,6 +18,7 @@ class BatchLog(FeedJob):
     intervals without any line since the previous row.
     """
 
+    measures = {"file_count": "count(DISTINCT file_name)", "edge_rows": "count(src, dst)"}
     report_schema = (
         "interval_start TIMESTAMP_NTZ, file_count BIGINT, line_count BIGINT, edge_rows BIGINT, batch_no BIGINT, "
         "idle_before BIGINT, started_at TIMESTAMP, finished_at TIMESTAMP"
@@ -24,26 +27,29 @@ class BatchLog(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, seconds: int = DEFAULT_INTERVAL_SECONDS):
         super().__init__(spark, folder, seconds=seconds)
         self.seconds = seconds
+        self._started_at = ""
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        self._on_micro_batch(rows, batch_id)
 
     def _on_micro_batch(self, rows: DataFrame, epoch: int) -> None:
-        super()._on_micro_batch(rows.withColumn("batch_id", interval_number(F.col("landed_at"), self.seconds)), epoch)
+        self._started_at = wall_clock("interval started")
+        interval = interval_number(F.col("landed_at"), self.seconds)
+        super()._on_micro_batch(classify_lines(rows).withColumn("batch_id", interval), epoch)
 
     def _apply(self, batch: Batch) -> None:
-        started_at = wall_clock("interval started")
-        counts = classify_lines(batch.rows).select(
-            interval_start(F.lit(batch.batch_id), self.seconds).cast("string").alias("interval_start"),
-            F.expr("count(DISTINCT file_name) AS file_count"),
-            F.expr("count(*) AS line_count"),
-            F.expr("count(src, dst) AS edge_rows"),
-        ).first()
         previous = self.state.counters.get("interval_no", batch.batch_id - 1)
         self.state.counters["interval_no"] = batch.batch_id
+        start = datetime(1970, 1, 1) + timedelta(seconds=batch.batch_id * self.seconds)
         self.state.write_report(
             {
-                **counts.asDict(),
-                "batch_no": self._count("batches", 1) - 1 if counts.edge_rows else None,
+                "interval_start": start.isoformat(),
+                "file_count": batch.measured["file_count"],
+                "line_count": batch.size,
+                "edge_rows": batch.measured["edge_rows"],
+                "batch_no": self._count("batches", 1) - 1 if batch.measured["edge_rows"] else None,
                 "idle_before": batch.batch_id - previous - 1,
-                "started_at": started_at,
-                "finished_at": max(started_at, wall_clock("interval finished")),
+                "started_at": self._started_at,
+                "finished_at": max(self._started_at, wall_clock("interval finished")),
             }
         )

@@ -1,23 +1,25 @@
 """Running a stored feed through a streaming job, delivery by delivery, for backfills and comparisons."""
 
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tricorne.functions.text import as_file_line
 from tricorne.plans.materialize import scratch_path
 from tricorne.sources.edge_list import stream_lines
 from tricorne.sources.filesystem import Folder
+from tricorne.sources.tables import parquet_writer
+from tricorne.streaming.job import StreamJob
 
 
 class Replay:
     """A table, written out as one folder of files per delivery, and a file stream over the folder where they land.
 
     A delivery may be any number of files, so the limits of the file source cannot mark where one ends. Each is moved
-    into the watched folder in turn, and the job then runs until it has caught up.
+    into the watched folder between two micro-batches, so the source sees it whole even where a move is not atomic.
     """
 
     def __init__(self, folder: Folder, stream: DataFrame):
@@ -31,7 +33,7 @@ class Replay:
         """Replay typed rows as Parquet files, grouped by a non-null whole number."""
         folder = _new_folder(rows)
         staged = rows.withColumn("delivery", F.col(delivery) if isinstance(delivery, str) else delivery)
-        staged.write.partitionBy("delivery").parquet(folder.child("staged"))
+        parquet_writer(staged).partitionBy("delivery").save(folder.child("staged"))
         reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         return cls(folder, reader.parquet(folder.child("landed")))
 
@@ -45,11 +47,21 @@ class Replay:
         in_order.write.partitionBy("delivery").text(folder.child("staged"))
         return cls(folder, stream_lines(lines.sparkSession, folder.child("landed")))
 
-    def feed(self, start: Callable[[DataFrame], StreamingQuery], deliveries: Sequence[int] | None = None) -> None:
-        """Land the given deliveries, or all. ``start`` begins a query on the stream that ends when it has caught up."""
-        for delivery in self.deliveries if deliveries is None else deliveries:
-            self._folder.rename(f"staged/delivery={delivery}", f"landed/delivery_{delivery}")
-            start(self.stream).awaitTermination()
+    def feed(self, job: StreamJob, deliveries: Sequence[int] | None = None) -> None:
+        """Start a job on the stream, land the given deliveries or all, one per micro-batch, and stop it again."""
+        waiting = deque(self.deliveries if deliveries is None else deliveries)
+
+        def land_next() -> None:
+            if waiting:
+                delivery = waiting.popleft()
+                self._folder.rename(f"staged/delivery={delivery}", f"landed/delivery_{delivery}")
+
+        land_next()
+        query = job.start(self.stream, interval_seconds=0, after_batch=land_next)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
 
 
 def _new_folder(rows: DataFrame) -> Folder:

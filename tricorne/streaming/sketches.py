@@ -11,44 +11,46 @@ from tricorne.streaming.job import Batch, FeedJob
 from tricorne.streaming.state import Table
 
 # 2^14 registers give a HyperLogLog sketch a standard error below 1%.
-_SKETCH_PRECISION = 14
+_SKETCH = "hll_sketch_agg({}, 14) FILTER (WHERE {})"
+_IS_COMPLETE = "src IS NOT NULL AND dst IS NOT NULL"
 
 
 class GraphSize(FeedJob):
-    """Reports the rows so far, and estimates of the distinct vertices and edges among them, after every batch."""
+    """Reports the rows so far, and estimates of the distinct vertices and edges among them, after every batch.
 
-    tables = {"sketches": Table("rows_seen BIGINT, vertices BINARY, edges BINARY")}
+    The state is two sketches of about 8 KB, which are committed along with the counters.
+    """
+
+    measures = {
+        "complete_rows": f"count_if({_IS_COMPLETE})",
+        "vertices": f"hll_union({_SKETCH.format('src', _IS_COMPLETE)}, {_SKETCH.format('dst', _IS_COMPLETE)})",
+        "edges": _SKETCH.format("xxhash64(least(src, dst), greatest(src, dst))", "src <> dst"),
+    }
     report_schema = "batch_id BIGINT, rows_seen BIGINT, vertices BIGINT, edges BIGINT"
 
     def _apply(self, batch: Batch) -> None:
-        def sketch(value: str) -> str:
-            return f"hll_sketch_agg({value}, {_SKETCH_PRECISION})"
+        rows_seen = self._count("rows_seen", batch.measured["complete_rows"])
+        estimates = {name: self._merge_sketch(name, batch.measured[name]) for name in ("vertices", "edges")}
+        self.state.write_report({"batch_id": batch.batch_id, "rows_seen": rows_seen, **estimates})
 
-        own = complete_rows(batch.rows).selectExpr(
-            "count(*) AS rows_seen",
-            f"hll_union({sketch('src')}, {sketch('dst')}) AS vertices",
-            f"{sketch('if(src = dst, NULL, xxhash64(least(src, dst), greatest(src, dst)))')} AS edges",
-        )
-        merged = own.unionByName(self.state.read("sketches")).selectExpr(
-            "sum(rows_seen) AS rows_seen", "hll_union_agg(vertices) AS vertices", "hll_union_agg(edges) AS edges"
-        )
-        totals = self.state.replace(
-            "sketches",
-            merged,
-            rows_seen="max(rows_seen)",
-            vertices="max(hll_sketch_estimate(vertices))",
-            edges="max(hll_sketch_estimate(edges))",
-        )
-        self.state.write_report({"batch_id": batch.batch_id, **totals.metrics})
+    def _merge_sketch(self, name: str, sketch: bytes) -> int:
+        """Merge a batch's sketch into the stored one, and return the new estimate."""
+        self.state.counters[name], estimate = self.spark.sql(
+            "SELECT hex(merged), hll_sketch_estimate(merged) FROM VALUES hll_union(unhex(:old), unhex(:new)) t(merged)",
+            {"old": self.state.counters.get(name, sketch.hex()), "new": sketch.hex()},
+        ).first()
+        return estimate
 
 
 class HeavyVertices(FeedJob):
     """Finds the vertices that make up more than ``share`` of all row ends, with a mergeable Misra-Gries summary.
 
-    The state is ``4 / share`` counters. No count is short by more than a quarter of the share (Agarwal et al., PODS 2012).
+    The state is ``4 / share`` counters, and no count is short by more than a quarter of the share (Agarwal et al.,
+    PODS 2012).
     """
 
     tables = {"counters": Table("vertex BIGINT, mentions BIGINT")}
+    measures = {"mentions": f"2 * count_if({_IS_COMPLETE})"}
 
     def __init__(self, spark: SparkSession, folder: str, share: float = 0.001):
         if not 0 < share < 1:
@@ -64,9 +66,9 @@ class HeavyVertices(FeedJob):
 
     def _apply(self, batch: Batch) -> None:
         slots = math.ceil(4 / self.share)
-        rows = complete_rows(batch.rows)
-        mentions = rows.selectExpr("explode(array(src, dst)) AS vertex", "1L AS mentions")
-        totals = mentions.unionByName(self.state.read("counters")).groupBy("vertex").agg(F.expr("sum(mentions) AS total"))
+        mentions = complete_rows(batch.rows).selectExpr("explode(array(src, dst)) AS vertex", "1L AS mentions")
+        merged = mentions.unionByName(self.state.read("counters"))
+        totals = merged.groupBy("vertex").agg(F.expr("sum(mentions) AS total"))
         summary = (
             top_places(totals, [F.desc("total"), "vertex"], slots + 1)
             .selectExpr("*", f"max(if(place > {slots}, total, 0)) OVER () AS toll")
@@ -74,4 +76,4 @@ class HeavyVertices(FeedJob):
         )
         stored = self.state.replace("counters", summary, toll="coalesce(max(toll), 0)")
         self._count("shortfall", stored.metrics["toll"])
-        self._count("mentions", 2 * rows.count())
+        self._count("mentions", batch.measured["mentions"])

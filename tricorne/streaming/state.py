@@ -22,9 +22,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tricorne.plans.joins import narrow
+from tricorne.plans.joins import as_shuffled_side, narrow
 from tricorne.plans.materialize import Stored, scratch_scope, store
 from tricorne.sources.filesystem import Folder
+from tricorne.sources.tables import empty_table
 
 _COMMITS = "_state/commits"
 # A table that has grown to more folders than this is rewritten as one.
@@ -56,6 +57,7 @@ class JobState:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._tables = tables
+        self._dropped: set[str] = set()
         self._superseded: set[str] = set()
         records = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
         self._commit = _Commit(settings)
@@ -84,20 +86,20 @@ class JobState:
         before = self._commit
         self._commit = copy.deepcopy(before)
         self._commit.number, self._commit.batch_id = before.number + 1, batch_id
+        self._dropped = {_record_name(before)}
         try:
             with scratch_scope():
                 yield
-            before_compaction = _entries(self._commit)
             for name in [name for name, parts in self._commit.parts.items() if len(parts) > _MAX_PARTS]:
                 self.replace(name, self.read(name))
             self._folder.write_text(_record_name(self._commit), json.dumps(asdict(self._commit)))
         except BaseException:
             self._commit = before
             raise
-        # What a commit supersedes stays for one more, for readers that are under way. Earlier runs' files are left alone.
+        # What a commit supersedes stays for one more, for readers under way. Files of earlier runs are left alone.
         for name in filter(self._folder.owns, self._superseded):
             self._folder.remove(name)
-        self._superseded = (_entries(before) | before_compaction) - _entries(self._commit)
+        self._superseded = self._dropped
 
     def size(self, name: str) -> int:
         """The rows stored for a table, superseded versions included."""
@@ -111,7 +113,7 @@ class JobState:
         """Add a keyed table's current values, or nulls, to at most ``row_count`` rows that have each key once."""
         key = list(self._tables[name].key)
         wanted = narrow(self.versions(name), self.size(name), rows, row_count, key)
-        return rows.join(self.newest(name, wanted).hint("merge"), key, "left")
+        return rows.join(as_shuffled_side(self.newest(name, wanted), self.size(name)), key, "left")
 
     def versions(self, name: str) -> DataFrame:
         """All stored rows of a table. Filtering them by key before ``newest`` saves shuffling the whole table."""
@@ -137,7 +139,13 @@ class JobState:
         return self.add(name, rows, **metrics)
 
     def clear(self, name: str) -> None:
-        self._commit.parts.pop(name, None)
+        """Take all rows out of a table."""
+        self._dropped.update(self._commit.parts.pop(name, ()))
+
+    def drop(self, name: str, part: str) -> None:
+        """Take the rows of one earlier ``add`` out of a table, given the ``name`` that they were stored under."""
+        del self._commit.parts[name][part]
+        self._dropped.add(part)
 
     def publish(self, name: str, rows: DataFrame, **metrics: str) -> Stored:
         """Write this batch's share of an append-only output. A second attempt at the batch writes over the first."""
@@ -163,13 +171,9 @@ class JobState:
 
     def _scan(self, schema: str, names: list[str], file_format: str = "parquet") -> DataFrame:
         if not names:
-            return self._spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+            return empty_table(self._spark, schema)
         return self._spark.read.schema(schema).load([self._folder.child(name) for name in names], file_format)
 
 
 def _record_name(commit: _Commit) -> str:
     return f"{_COMMITS}/{commit.number:012d}.json"
-
-
-def _entries(commit: _Commit) -> set[str]:
-    return {_record_name(commit), *(name for parts in commit.parts.values() for name in parts)}
