@@ -92,7 +92,8 @@ def odd_tables():
     for number, text in enumerate(texts):
         seconds, name = landings[0] if number < len(DIRTY_LINES) else rng.choice(landings)
         stream_lines.append((3 * number - 50, name, datetime(1970, 1, 1) + timedelta(seconds=seconds), text))
-    stream_lines += [(9000, "idle", datetime(1970, 1, 1, 0, 0, 9), "# nothing"), (9001, "ok", datetime(1970, 1, 1), "1 2")]
+    stream_lines.append((9000, "idle", datetime(1970, 1, 1, 0, 0, 9), "# nothing"))
+    stream_lines.append((9001, "ok", datetime(1970, 1, 1), "1 2"))
 
     targets = rng.sample(links, 120) + [(rng.choice(ends), rng.choice(ends)) for _ in range(80)]
     operations = ["add"] * 8 + ["remove"] * 5 + ["ADD", "remove ", "", None]

@@ -34,7 +34,8 @@ def links(medium_dir):
 def test_phases_of_five_equal_batches(spark, capacity, phases):
     report = sorted(batch_progress(spark.range(125).selectExpr("id div 25 * 7 AS batch_id"), capacity).collect())
     assert [row.phase for row in report] == phases
-    assert [row.xi for row in report] == pytest.approx([brute_force.scale_factor(t, capacity) for t in range(25, 126, 25)])
+    factors = [brute_force.scale_factor(seen, capacity) for seen in range(25, 126, 25)]
+    assert [row.xi for row in report] == pytest.approx(factors)
 
 
 def test_a_capacity_that_cannot_hold_a_triangle_is_refused(spark):

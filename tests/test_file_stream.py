@@ -106,7 +106,7 @@ def test_watching_sets_bad_lines_aside_skips_empty_batches_and_resumes(spark, tm
 def test_uniform_estimate_does_not_depend_on_batching(spark, tmp_path):
     source = write_edges(tmp_path / "edges.txt", clique(range(40)))
     at_once, in_steps = (
-        jobs.estimate_edge_list(spark, source, str(tmp_path / str(n)), 300, lines_per_file=60, files_per_batch=n).first()
+        jobs.estimate_edge_list(spark, source, f"{tmp_path}/{n}", 300, lines_per_file=60, files_per_batch=n).first()
         for n in (13, 4)
     )
     assert at_once == in_steps
@@ -136,6 +136,8 @@ def test_command_line(spark, tmp_path, odd_dir, capsys):
     assert spark.read.parquet(f"{tmp_path}/table/edges").count() == 15
     cli.main(["query", "batch_progress", odd_dir])
     assert "top_up" in capsys.readouterr().out
+    cli.main(["queries"])
+    assert "batch_progress" in capsys.readouterr().out
 
     with pytest.raises(SystemExit):
         cli.main(["estimate", source, f"{tmp_path}/run", "--capacity", "2"])

@@ -44,7 +44,7 @@ def test_reservoir_sample_is_full_and_fair_to_every_batch(spark, feed):
     assert len(set(sample)) == len(sample) == capacity
     assert all(edges[u, v] == batch_id for u, v, batch_id in sample)
     drawn = Counter(batch_id for _, _, batch_id in sample)
-    assert all(is_plausible_count(drawn[b], size * capacity / len(edges)) for b, size in Counter(edges.values()).items())
+    assert all(is_plausible_count(drawn[b], n * capacity / len(edges)) for b, n in Counter(edges.values()).items())
 
 
 def test_update_swaps_old_edges_for_new_ones(spark, feed):
@@ -84,3 +84,11 @@ def test_reservoir_depends_on_the_seed_but_not_on_order_or_batching(spark, tmp_p
     assert (rows_of(in_steps.rows), in_steps.seen, in_steps.size) == (at_once, len(edges), 30)
     other = rows_of(Reservoir.draw(frame(spark, edges, schema), 30, seed=4).rows)
     assert len({row[:2] for row in other} & {row[:2] for row in at_once}) < 15
+
+
+def test_a_shrunken_reservoir_equals_a_smaller_draw(spark):
+    rows = spark.range(500)
+    large = Reservoir.draw(rows, 100, identity=["id"])
+    assert rows_of(large.shrink(40).rows) == rows_of(Reservoir.draw(rows, 40, identity=["id"]).rows)
+    with pytest.raises(ValueError, match="cannot grow"):
+        large.shrink(101)

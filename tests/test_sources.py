@@ -94,3 +94,11 @@ def test_export_is_sorted_across_files_and_replaces_the_earlier_one(spark, setti
     assert "".join(file.read_text() for file in files) == "".join(f"{src} {dst}\n" for src, dst in sorted(links))
     read_back = rows_of(edge_list.read_edge_batches(spark, str(folder)))
     assert read_back == [(3, position, *link) for position, link in enumerate(sorted(links))]
+
+
+def test_export_refuses_a_folder_with_other_content(spark, tmp_path):
+    (tmp_path / "notes").write_text("keep")
+    rows = frame(spark, [(0, 1, 5, 6)], "row_id BIGINT, batch_id BIGINT, src BIGINT, dst BIGINT")
+    with pytest.raises(FileExistsError):
+        edge_list.write_edge_batches(rows, str(tmp_path), "row_id")
+    assert visible_files(tmp_path) == {"notes": "keep"}

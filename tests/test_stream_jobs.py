@@ -41,7 +41,8 @@ def test_local_estimates_count_the_final_sample(spark, odd_dir):
     edges = brute_force.simple_edges(so_far[max(so_far)])
     sample = rows_of(Reservoir.draw(frame(spark, edges, "u BIGINT, v BIGINT"), capacity).rows.drop("priority"))
     xi = brute_force.scale_factor(len(edges), capacity)
-    expected = [(vertex, n, pytest.approx(xi * n)) for vertex, n in sorted(brute_force.vertex_triangles(sample).items())]
+    counts = brute_force.vertex_triangles(sample)
+    expected = [(vertex, n, pytest.approx(xi * n)) for vertex, n in sorted(counts.items())]
     assert rows_of(streams.stream_local_estimates(spark, odd_dir)) == expected
 
 
@@ -127,7 +128,8 @@ def test_graph_size(spark, data_dir):
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
 def test_heavy_vertices(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    mentions = Counter(end for link in read_rows(data_dir, "raw_edges", "src", "dst") if None not in link for end in link)
+    links = read_rows(data_dir, "raw_edges", "src", "dst")
+    mentions = Counter(end for link in links if None not in link for end in link)
     total, found = mentions.total(), rows_of(streams.stream_heavy_vertices(spark, data_dir))
     assert {vertex for vertex, _, _ in found} >= {vertex for vertex, n in mentions.items() if n > total / 1000}
     for vertex, estimate, total_mentions in found:
@@ -148,7 +150,8 @@ def test_batch_log(spark, odd_dir):
     for name, time in read_rows(odd_dir, "stream_lines", "file_name", "landed_at"):
         intervals[time.replace(second=time.second // 4 * 4, microsecond=0)].append(name)
     log = sorted(streams.stream_batch_log(spark, odd_dir).collect())
-    assert [row[:3] for row in log] == [(start, len(set(names)), len(names)) for start, names in sorted(intervals.items())]
+    expected = [(start, len(set(names)), len(names)) for start, names in sorted(intervals.items())]
+    assert [row[:3] for row in log] == expected
     assert [(row.batch_no, row.idle_before) for row in log] == [(0, 0), (1, 0), (None, 1), (2, 1)]
     assert sum(row.edge_rows for row in log) == files.parse_edges(spark, odd_dir).count() + 1
     assert all(row.started_at <= row.finished_at for row in log)

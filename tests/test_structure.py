@@ -128,7 +128,8 @@ def test_partition_comes_close_to_greedy_merging(result, links):
     found = result.rows
     assert [vertex for vertex, _ in found] == sorted(brute_force.vertices(links))
     weights = brute_force.edge_triangles(links)
-    assert brute_force.modularity(weights, dict(found)) > brute_force.modularity(weights, greedy_merging(weights)) - 0.03
+    baseline = brute_force.modularity(weights, greedy_merging(weights))
+    assert brute_force.modularity(weights, dict(found)) > baseline - 0.03
 
 
 def greedy_merging(weights):

@@ -71,7 +71,8 @@ def test_new_triangles_come_once_with_the_attributes_of_their_sides(spark, reque
     fresh = {*list(tags)[::step], (HUB, 40), *clique([100, 101, 102])}
 
     def graph(edges):
-        return Graph(frame(spark, [(*edge, tags[edge]) for edge in edges], "u BIGINT, v BIGINT, tag BIGINT"), len(edges))
+        rows = [(*edge, tags[edge]) for edge in edges]
+        return Graph(frame(spark, rows, "u BIGINT, v BIGINT, tag BIGINT"), len(rows))
 
     found = new_triangles(graph(tags.keys() - fresh), graph(fresh), "tag").collect()
     expected = [triangle for triangle in brute_force.triangles(tags) if fresh.intersection(combinations(triangle, 2))]

@@ -24,6 +24,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run a command and show the first rows of its result."""
     parser = _build_parser()
     args = parser.parse_args(argv)
+    if args.command == "queries":
+        print("\n".join(f"{name:32}{query.__doc__}" for name, query in QUERIES.items()))
+        return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tricorne").setLevel(logging.INFO)
     try:
@@ -102,7 +105,8 @@ def _build_parser() -> argparse.ArgumentParser:
     add("count", _count, paths)
     add("ingest", _ingest, paths).add_argument("--strict", action="store_true", help="fail on a malformed line")
     query = add("query", _query)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="see the command 'queries'")
     query.add_argument("data_dir", help="folder with the tables, each as <name>.parquet")
     query.add_argument("--output", help="write the result to this new folder instead of showing it")
+    commands.add_parser("queries", help="List the ready-made queries.")
     return parser

@@ -66,7 +66,7 @@ def search_cell(
 
 
 def local_leaders(batches: Batches, seed: int) -> Iterator[pa.RecordBatch]:
-    """For each ``vertex`` in a chunk of ``u, v`` rows, the ``leader`` of lowest random ``draw`` that the chunk links it to.
+    """Per ``vertex`` of a chunk of ``u, v`` rows, the ``leader`` of lowest random ``draw`` that they connect it to.
 
     ``count`` is the number of the vertex's edges in the chunk.
     """

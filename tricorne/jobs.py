@@ -11,7 +11,7 @@ from tricorne.functions.estimator import DEFAULT_CAPACITY
 from tricorne.operators.edges import undirected_pairs
 from tricorne.operators.graph import Graph
 from tricorne.operators.triangles import vertex_counts
-from tricorne.plans.materialize import materialize
+from tricorne.plans.materialize import materialize, store
 from tricorne.sources.edge_list import read_edges, stream_lines
 from tricorne.sources.filesystem import Folder
 from tricorne.sources.splitter import DEFAULT_LINES_PER_FILE, split_file, split_lines
@@ -69,25 +69,30 @@ def estimate_edge_list(
         files_per_batch = math.ceil(max(capacity / lines_per_file, file_count / _PROGRESS_REPORTS))
     job.start(stream_lines(spark, folder.child("files"), files_per_batch)).awaitTermination()
 
-    without_edges = {"edges_seen": 0, "sample_size": 0, "sample_triangles": 0, "xi": 1, "estimate": 0, "estimate_rounded_xi": 0}
+    def final(name: str, without_edges: int = 0) -> str:
+        return f"coalesce(max_by({name}, batch_no), {without_edges}) AS {name}"
+
     return job.report().selectExpr(
         f"{file_count}L AS file_count",
         f"{line_count}L AS line_count",
-        *(f"coalesce(max_by({name}, batch_no), {value}) AS {name}" for name, value in without_edges.items()),
+        final("edges_seen"),
+        final("sample_size"),
+        final("sample_triangles"),
+        final("xi", without_edges=1),
+        final("estimate"),
+        final("estimate_rounded_xi"),
     )
 
 
 def count_edge_list(spark: SparkSession, path: str, output: str) -> DataFrame:
-    """Count the triangles of an edge list exactly, and write ``vertex, degree, triangles`` to ``<output>/vertices``.
+    """Count an edge list's triangles exactly, and write ``vertex, degree, triangles`` to a new ``<output>/vertices``.
 
-    Returns one row: ``edge_rows, vertices, edges, triangles, max_vertex_triangles``. Lines that are no edge are skipped.
+    Returns one row: ``edge_rows, vertices, edges, triangles, max_vertex_triangles``. Malformed lines are skipped.
     """
-    pairs = materialize(
-        undirected_pairs(read_edges(spark, path, on_error="drop"), copies="count(*)"), edge_rows="coalesce(sum(copies), 0)"
-    )
-    counts = vertex_counts(Graph(pairs.df, pairs.rows))
-    counts.write.parquet(f"{output}/vertices", "overwrite")
-    return spark.read.schema(counts.schema).parquet(f"{output}/vertices").selectExpr(
+    rows = read_edges(spark, path, on_error="drop")
+    pairs = materialize(undirected_pairs(rows, copies="count(*)"), edge_rows="coalesce(sum(copies), 0)")
+    counts = store(vertex_counts(Graph(pairs.df, pairs.rows)), Folder(spark, output), "vertices")
+    return counts.df.selectExpr(
         f"{pairs.metrics['edge_rows']}L AS edge_rows",
         "count(*) AS vertices",
         "coalesce(sum(degree), 0) div 2 AS edges",

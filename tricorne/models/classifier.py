@@ -50,7 +50,8 @@ def fit_and_score(examples: DataFrame, key: str, label: str, features: Sequence[
     )
     quality = {**scored.metrics, "area_under_roc": None}
     if quality["positives"] and quality["negatives"]:
-        quality["area_under_roc"] = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored.df.where(held_out))
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+        quality["area_under_roc"] = evaluator.evaluate(scored.df.where(held_out))
     folder.write_text("quality.json", json.dumps(quality))
     log.info("held-out quality: %s", quality)
     return scored.df.drop("label")

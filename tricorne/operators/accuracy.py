@@ -68,7 +68,11 @@ def capacity_advice(graph: Graph, error_percents: Sequence[int] = (1, 2, 5, 10))
         for percent in error_percents
     ]
     return graph.spark.tvf.inline(F.array(*advice)).selectExpr(
-        "error_percent", f"{edges}L AS edges", f"{triangles}L AS triangles", f"{sharing_pairs}L AS sharing_pairs", "capacity"
+        "error_percent",
+        f"{edges}L AS edges",
+        f"{triangles}L AS triangles",
+        f"{sharing_pairs}L AS sharing_pairs",
+        "capacity",
     )
 
 

@@ -56,7 +56,7 @@ def edge_support(graph: Graph) -> DataFrame:
 
 
 def top_triangle_vertices(graph: Graph, count: int = 100) -> DataFrame:
-    """``place, vertex, degree, triangles, triangle_share`` for the vertices in most triangles; ties go to smaller ids."""
+    """``place, vertex, degree, triangles, triangle_share`` for the vertices in most triangles, ties by lower id."""
     counts = materialize(vertex_counts(graph).where("triangles > 0"), total="coalesce(sum(triangles), 0) div 3")
     top = top_places(counts.df, [F.desc("triangles"), "vertex"], count)
     return top.selectExpr("*", f"try_divide(triangles, {counts.metrics['total']}) AS triangle_share")

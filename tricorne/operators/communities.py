@@ -37,9 +37,9 @@ def structural_clusters(graph: Graph, min_similarity: float = 0.5, min_strong_ed
     """``vertex, kind, cluster_id``, by structural clustering (Xu et al., KDD 2007).
 
     An edge is strong if the closed neighbourhoods of its ends have a cosine similarity of ``min_similarity`` or more. A
-    ``core`` has ``min_strong_edges`` of them, and strongly connected cores form a cluster, named by its smallest core. A
-    ``border`` has a strong edge to a core and joins the smallest such cluster. The rest have no cluster: a ``bridge``
-    touches two or more, an ``outlier`` fewer.
+    ``core`` has ``min_strong_edges`` of them, and cores joined by strong edges form a cluster, named by its smallest
+    core. A ``border`` has a strong edge to a core and joins the smallest such cluster. The rest have no cluster: a
+    ``bridge`` touches two or more, an ``outlier`` fewer.
     """
     is_strong = f"pow(triangles + 2, 2) >= {min_similarity**2}D * (u_degree + 1) * (v_degree + 1)"
     strong = materialize(graph.with_degrees(edge_triangles(graph), "u", "v").where(is_strong).select("u", "v")).df

@@ -23,7 +23,7 @@ _UNKNOWN = 2**31 - 1
 # The small table of changes is folded into the units once it numbers this share of their rows.
 _FOLD_SHARE = 0.05
 # The levels at which an item's units are counted. A fixed number of counters keeps a hub's share of the shuffle small.
-_PROBES = ("cap", "cap - 1", "cap - 2", "cap - 3", "cap - 4", "cap div 3 * 2", "cap div 2", "cap div 3", "int(sqrt(cap))")
+_PROBES = (*(f"cap - {step}" for step in range(5)), "cap div 3 * 2", "cap div 2", "cap div 3", "int(sqrt(cap))")
 
 
 def peeling_depths(units: DataFrame, unit_count: int, only_depth: int | None = None) -> DataFrame:

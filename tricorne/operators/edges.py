@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tricorne.functions.columns import named
 from tricorne.plans.joins import lookup
 from tricorne.plans.materialize import materialize
 from tricorne.plans.ordering import with_position
@@ -33,7 +34,7 @@ def undirected_pairs(rows: DataFrame, by: Sequence[str] = (), **attributes: str)
     ordered = with_ordered_ends(complete_rows(rows))
     if not attributes:
         return ordered.select(*by, "u", "v").distinct()
-    return ordered.groupBy(*by, "u", "v").agg(*(F.expr(f"{sql} AS {name}") for name, sql in attributes.items()))
+    return ordered.groupBy(*by, "u", "v").agg(*named(**attributes))
 
 
 def canonical_edges(rows: DataFrame, by: Sequence[str] = (), **attributes: str) -> DataFrame:

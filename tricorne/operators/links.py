@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorne.operators.edges import canonical_edges
+from tricorne.operators.edges import canonical_edges, with_ordered_ends
 from tricorne.operators.graph import Graph
 from tricorne.operators.neighbors import common_neighbors
 from tricorne.plans.joins import as_build_side, lookup, many_to_many
@@ -24,8 +24,7 @@ def score_pairs(graph: Graph, candidates: DataFrame) -> DataFrame:
     facts = pairs.df
     for end in "uv":
         degrees = graph.degrees.df.toDF(end, f"{end}_degree")
-        mentions = pairs.df.groupBy(end).count()
-        facts = lookup(facts, degrees, [end], "left", table_size=graph.degrees.rows, key_counts=mentions)
+        facts = lookup(facts, degrees, [end], "left", table_size=graph.degrees.rows, probe=pairs.df)
     scores = (
         facts.join(_neighbor_sums(graph, pairs), ["u", "v"], "left")
         .join(linked.selectExpr("u", "v", "true AS linked"), ["u", "v"], "left")
@@ -43,25 +42,25 @@ def score_pairs(graph: Graph, candidates: DataFrame) -> DataFrame:
         )
     )
     # With a null end, u equals v as it does for a loop, and no scored pair matches.
-    ordered = candidates.selectExpr("*", "least(src, dst) AS u", "greatest(src, dst) AS v")
-    return lookup(ordered, scores, ["u", "v"], "left", table_size=pairs.rows).drop("u", "v")
+    return lookup(with_ordered_ends(candidates), scores, ["u", "v"], "left", table_size=pairs.rows).drop("u", "v")
 
 
 def suggest_links(graph: Graph, min_score: float = 0.5) -> DataFrame:
     """``u, v, common_neighbors, score`` for every unlinked pair whose common neighbours' ``1 / degree`` add up enough.
 
-    The result is exact, by prefix filtering (Bayardo et al., WWW 2007). Each vertex sets aside its neighbours of highest
-    degree, as many as cannot reach ``min_score`` together. A qualifying pair must share a neighbour that neither end
-    set aside, and nearly every vertex sets a hub aside. Pairs that can still qualify are then scored in full.
+    The result is exact, by prefix filtering (Bayardo et al., WWW 2007). Each vertex sets aside its neighbours of
+    highest degree, as many as cannot reach ``min_score`` together. A qualifying pair must share a neighbour that
+    neither end set aside, and nearly every vertex sets a hub aside. Pairs that can still qualify are scored in full.
     """
     if min_score <= 0:
         raise ValueError(f"min_score must be positive, got {min_score}")
     reachable = f"{min_score - 2 * _ROUNDING}D"
     arcs = graph.with_degrees(graph.arcs(), "neighbor").where("neighbor_degree > 1")
+    from_the_top = "OVER (PARTITION BY vertex ORDER BY neighbor_degree DESC)"
     reaches = materialize(
         arcs.groupBy("vertex", "neighbor_degree")
         .count()
-        .selectExpr("*", "sum(count / neighbor_degree) OVER (PARTITION BY vertex ORDER BY neighbor_degree DESC) AS tail")
+        .selectExpr("*", f"sum(count / neighbor_degree) {from_the_top} AS tail")
         .groupBy("vertex")
         .agg(
             F.expr(f"max(neighbor_degree) FILTER (WHERE tail >= {reachable}) AS reach"),

@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tricorne.functions.columns import named
 from tricorne.functions.draws import DEFAULT_SEED
 from tricorne.operators.components import flatten_merges
 from tricorne.operators.edges import symmetrize
@@ -50,9 +51,8 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.005, seed: int
 
 def _move_vertices(arcs: DataFrame, total: str, min_gain: float, seed_sql: str) -> tuple[Stored, float]:
     """The best ``vertex, label, strength, count`` table met while sweeping, and its gain over one community each."""
-    state = best = materialize(
-        arcs.groupBy("vertex").agg(F.expr("vertex AS label"), F.expr("sum(weight) AS strength"), F.expr("count(*) AS count"))
-    )
+    alone = arcs.groupBy("vertex").agg(*named(label="vertex", strength="sum(weight)", count="count(*)"))
+    state = best = materialize(alone)
     qualities: list[float] = []
     for sweep in count():
         # A sweep also measures the state that it starts from, so its own result is judged one sweep later.
@@ -75,7 +75,7 @@ def _move_vertices(arcs: DataFrame, total: str, min_gain: float, seed_sql: str)
 
 
 def _sweep(arcs: DataFrame, state: Stored, total: str, seed_sql: str) -> DataFrame:
-    """Every vertex after its best allowed move, with its share of the modularity before it and its best possible gain."""
+    """Every vertex after its best allowed move, with its share of the modularity before and its best gain."""
     communities = state.df.groupBy("label").agg(F.expr("sum(strength) AS volume"), F.expr("count(*) AS count"))
     members = lookup(state.df, communities.drop("count"), ["label"], table_size=state.rows, key_counts=communities)
     neighbors = members.selectExpr("vertex AS neighbor", "label AS target", "volume AS target_volume")

@@ -12,7 +12,7 @@ from tricorne.plans.materialize import materialize
 
 
 def triangle_pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-    """``vertex, score`` for the vertices in a triangle. Scores add up to 1, each within ``tolerance`` of its true value.
+    """``vertex, score`` for the vertices in a triangle. Scores add up to 1, each within ``tolerance`` of the truth.
 
     The iteration stops on a proven bound and not after a fixed number of steps. Ranks are scaled to a mean of 1, and so
     is ``size``, a vertex's total edge weight, which one step of the walk leaves unchanged. If no residual exceeds

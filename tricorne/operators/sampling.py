@@ -56,6 +56,12 @@ class Reservoir:
         kept = offered if seen <= self.capacity else lowest(offered, self.capacity, self.identity)
         return replace(self, rows=kept, seen=seen)
 
+    def shrink(self, capacity: int) -> Self:
+        """The sample after evicting uniformly chosen rows until a smaller capacity holds it."""
+        if check_capacity(capacity) > self.capacity:
+            raise ValueError(f"a sample of capacity {self.capacity} cannot grow to {capacity}")
+        return replace(self, rows=lowest(self.rows, capacity, self.identity), capacity=capacity)
+
     def save(self, path: str) -> None:
         """Store the sample in a new folder, with everything that a later ``add`` needs."""
         folder = Folder(self.rows.sparkSession, path)
@@ -67,14 +73,9 @@ class Reservoir:
 def compare_samples(before: Reservoir, after: Reservoir) -> DataFrame:
     """The identity of every row in either sample, with its ``outcome``: ``kept``, ``evicted`` or ``admitted``."""
     key = list(before.identity)
-    both = before.rows.selectExpr(*key, "true AS was_in").join(after.rows.selectExpr(*key, "true AS is_in"), key, "full")
+    old, new = before.rows.selectExpr(*key, "true AS was_in"), after.rows.selectExpr(*key, "true AS is_in")
     outcome = "CASE WHEN was_in AND is_in THEN 'kept' WHEN was_in THEN 'evicted' ELSE 'admitted' END"
-    return both.selectExpr(*key, f"{outcome} AS outcome")
-
-
-def evict(rows: DataFrame, keep: int, seed: int | Column, identity: Sequence[str]) -> DataFrame:
-    """Remove uniformly chosen rows until at most ``keep`` are left."""
-    return lowest(rows.withColumn("priority", priority(seed, *identity)), keep, identity).drop("priority")
+    return old.join(new, key, "full").selectExpr(*key, f"{outcome} AS outcome")
 
 
 def coordinated_sample(edges: DataFrame, capacity: int, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -67,6 +67,6 @@ def number_edges(graph: Graph) -> Graph:
 
 
 def triangle_sides(numbered: Graph, *keep: str) -> DataFrame:
-    """``ab, ac, bc``: each triangle as the ids that ``number_edges`` gave its sides, after the expressions in ``keep``."""
+    """``ab, ac, bc``: each triangle as the ids that ``number_edges`` gave its sides, after the columns ``keep``."""
     sides = (f"{side}_edge_id AS {side}" for side in ("ab", "ac", "bc"))
     return find_triangles(numbered, "edge_id").selectExpr(*keep, *sides)

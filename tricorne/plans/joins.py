@@ -52,7 +52,7 @@ def as_shuffled_side(df: DataFrame, rows: int | None) -> DataFrame:
 
 
 def with_useful_size(df: DataFrame, upper_bound: int) -> tuple[DataFrame, int]:
-    """A table and a bound on its rows. If the known bound is too loose to allow a broadcast, it is stored and counted."""
+    """A table and a bound on its rows. If the known bound is too loose for a broadcast, it is stored and counted."""
     if fits_broadcast(df.sparkSession, upper_bound):
         return df, upper_bound
     stored = materialize(df)
@@ -86,8 +86,8 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The sizes are upper bounds on row counts.
 
-    Spotting the hot keys takes a pass over ``rows``. It goes over ``probe`` instead, if that is a cheaper table with the
-    same keys, and is saved if ``key_counts`` (the key columns and ``count``) gives their frequencies already.
+    Spotting the hot keys takes a pass over ``rows``. It goes over ``probe`` instead, if that is a cheaper table with
+    the same keys, and is saved if ``key_counts`` (the key columns and ``count``) gives their frequencies already.
     """
     spark, on = rows.sparkSession, list(on)
     if how == "inner" and _is_smaller(rows_size, table_size) and fits_broadcast(spark, rows_size):

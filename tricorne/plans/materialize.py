@@ -14,8 +14,8 @@ from typing import Any
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
+from tricorne.functions.columns import named
 from tricorne.sources.filesystem import Folder
 from tricorne.sources.tables import parquet_writer
 
@@ -41,11 +41,11 @@ class Stored:
 _scope: ContextVar[list[Stored] | None] = ContextVar("scratch_scope", default=None)
 
 
-def store(df: DataFrame, folder: Folder, name: str, **metrics: str) -> Stored:
+def store(df: DataFrame, folder: Folder, name: str, mode: str = "error", **metrics: str) -> Stored:
     """Write a table and read it back. ``metrics`` are SQL aggregates to evaluate during the write."""
     observation = Observation()
-    aggregates = [F.expr(f"{sql} AS {key}") for key, sql in {"row_count": "count(*)", **metrics}.items()]
-    parquet_writer(df.observe(observation, *aggregates)).save(folder.child(name), mode="overwrite")
+    aggregates = named(row_count="count(*)", **metrics)
+    parquet_writer(df.observe(observation, *aggregates)).save(folder.child(name), mode=mode)
     observed = observation.get
     rows = observed.pop("row_count")
     return Stored(df.sparkSession.read.schema(df.schema).parquet(folder.child(name)), rows, observed, folder, name)
@@ -62,7 +62,7 @@ def materialize(df: DataFrame, **metrics: str) -> Stored:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Release every table that is materialized inside the block when it ends, so long-lived jobs do not pile them up."""
+    """When the block ends, release the tables materialized inside it, so that long-lived jobs do not pile them up."""
     tables: list[Stored] = []
     token = _scope.set(tables)
     try:
@@ -88,7 +88,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tricorne-"))
     return context.getCheckpointDir()

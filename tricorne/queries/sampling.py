@@ -75,9 +75,8 @@ def copurchase_estimate_by_batch(spark: SparkSession, data_dir: str) -> DataFram
     edges = canonical_edges(pairs, batch_id=f"min(pmod(l_orderkey, {COPURCHASE_BATCHES}))")
     capacity = max(MIN_CAPACITY, 2 * items.count() // 3)
     report = backfill.estimate_by_batch(edges, capacity, portable_priority(DEFAULT_SEED, "u", "v"), with_exact=True)
-    return report.select(
-        "batch_no", "edges_seen", "admitted", "sample_triangles", "xi", "estimate", "estimate_rounded_xi", "exact_triangles"
-    )
+    sample = ["batch_no", "edges_seen", "admitted", "sample_triangles", "xi"]
+    return report.select(*sample, "estimate", "estimate_rounded_xi", "exact_triangles")
 
 
 def estimate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ QUALIFY row_number() OVER (ORDER BY priority, u, v) <= {FEED_CAPACITY}
 
 COPURCHASE_ESTIMATE_BY_BATCH = f"""
 WITH {COPURCHASES},
-batches AS (SELECT DISTINCT batch_id AS upto, (SELECT greatest(3, 2 * count(*) // 3) FROM lineitem) AS m FROM copurchases),
+batches AS (
+    SELECT DISTINCT batch_id AS upto, (SELECT greatest(3, 2 * count(*) // 3) FROM lineitem) AS m FROM copurchases
+),
 so_far AS (
     SELECT *, row_number() OVER (PARTITION BY upto ORDER BY {MD5_PRIORITY}, u, v) <= m AS sampled
     FROM batches JOIN copurchases ON batch_id <= upto
@@ -29,7 +31,8 @@ totals AS (
     SELECT upto, m, count(*) AS edges_seen, count(*) FILTER (sampled AND batch_id = upto) AS admitted
     FROM so_far GROUP BY upto, m
 )
-SELECT row_number() OVER (ORDER BY upto) - 1 AS batch_no, edges_seen, admitted, coalesce(in_sample, 0) AS sample_triangles,
+SELECT row_number() OVER (ORDER BY upto) - 1 AS batch_no, edges_seen, admitted,
+    coalesce(in_sample, 0) AS sample_triangles,
     {scale_factor("edges_seen", "m")} AS xi, round(xi * sample_triangles)::BIGINT AS estimate,
     round(xi)::BIGINT * sample_triangles AS estimate_rounded_xi, coalesce(in_all, 0) AS exact_triangles
 FROM totals LEFT JOIN found USING (upto)

@@ -76,8 +76,8 @@ def stream_dynamic_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each undirected edge once, at its first arrival, across a restart."""
-    folder = _job_folder(spark)
-    return _run_with_restart(lambda: exact.DistinctEdges(spark, folder), _batches(spark, data_dir, "arrival_no")).edges()
+    folder, rows = _job_folder(spark), _batches(spark, data_dir, "arrival_no")
+    return _run_with_restart(lambda: exact.DistinctEdges(spark, folder), rows).edges()
 
 
 def stream_exact_triangles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,16 +37,20 @@ QUALIFY row_number() OVER (PARTITION BY a, b, c ORDER BY batch_id DESC, arrival_
 STREAM_SLIDING_TRIANGLES = f"""
 WITH {EDGES},
 windowed AS (
-    SELECT DISTINCT created_at::DATE - unnest([0, 1, 2, 3]) AS window_start, u, v FROM links WHERE created_at IS NOT NULL
+    SELECT DISTINCT created_at::DATE - unnest([0, 1, 2, 3]) AS window_start, u, v
+    FROM links WHERE created_at IS NOT NULL
 ),
 triples AS ({triangles_of("windowed", key="window_start")})
-SELECT window_start, count(*) AS edges, (SELECT count(*) FROM triples t WHERE t.window_start = w.window_start) AS triangles
+SELECT window_start, count(*) AS edges,
+    (SELECT count(*) FROM triples t WHERE t.window_start = w.window_start) AS triangles
 FROM windowed w GROUP BY window_start
 """
 
 STREAM_WINDOW_TRIANGLES = f"""
 WITH {parsed_lines("stream_lines")},
-usable AS (SELECT time_bucket(INTERVAL 16 SECOND, landed_at, TIMESTAMP 'epoch') AS w, src, dst FROM parsed WHERE is_edge),
+usable AS (
+    SELECT time_bucket(INTERVAL 16 SECOND, landed_at, TIMESTAMP 'epoch') AS w, src, dst FROM parsed WHERE is_edge
+),
 ends AS (SELECT DISTINCT w, unnest([src, dst]) FROM usable),
 edges AS (SELECT DISTINCT w, least(src, dst) AS u, greatest(src, dst) AS v FROM usable WHERE src <> dst),
 triples AS ({triangles_of("edges", key="w")})
@@ -79,7 +83,8 @@ graphs AS (
 ),
 triples AS ({triangles_of("graphs", key="step")}),
 marked AS (
-    SELECT step, lag(step) OVER life IS DISTINCT FROM step - 1 AS came, lead(step) OVER life IS DISTINCT FROM step + 1 AS goes
+    SELECT step, lag(step) OVER life IS DISTINCT FROM step - 1 AS came,
+        lead(step) OVER life IS DISTINCT FROM step + 1 AS goes
     FROM triples WINDOW life AS (PARTITION BY a, b, c ORDER BY step)
 )
 SELECT batch_id,

@@ -111,4 +111,5 @@ def copurchase_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     items = read_table(spark, data_dir, "lineitem")
     graph = Graph.from_rows(groups.co_occurrences(items, "l_orderkey", "l_partkey"))
     parts = items.selectExpr("count(DISTINCT l_partkey)").scalar()
-    return triangles.count_triangles(graph).select(parts.alias("vertices"), F.expr(f"{graph.size}L AS edges"), "triangles")
+    edges = F.lit(graph.size).cast("bigint")
+    return triangles.count_triangles(graph).select(parts.alias("vertices"), edges.alias("edges"), "triangles")

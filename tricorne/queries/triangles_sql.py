@@ -54,10 +54,12 @@ fit AS (SELECT if(min(degree) = max(degree), 0, regr_slope(y, x)) AS b, avg(y) -
 SELECT vertex, degree, triangles, exp(a + b * x) AS fitted, (1 + triangles) / fitted AS outlier_ratio FROM points, fit
 """
 
+_ARCS = "ab.up AS xy, ab.down AS yx, ac.up AS xz, ac.down AS zx, bc.up AS yz, bc.down AS zy"
+
 DIRECTED_TRIANGLE_CENSUS = f"""
 WITH {EDGES},
 pairs AS (SELECT u, v, bool_or(src = u) AS up, bool_or(src = v) AS down FROM links GROUP BY u, v),
-triples AS ({triangles_of("pairs", "ab.up AS xy, ab.down AS yx, ac.up AS xz, ac.down AS zx, bc.up AS yz, bc.down AS zy")}),
+triples AS ({triangles_of("pairs", _ARCS)}),
 classified AS (
     SELECT a,
         CASE (xy AND yx)::INT + (xz AND zx)::INT + (yz AND zy)::INT

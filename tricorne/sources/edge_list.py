@@ -7,19 +7,22 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tricorne.functions.columns import named
 from tricorne.functions.text import MALFORMED, edge_ends, format_edge, leading_integers, line_status
-from tricorne.plans.joins import as_build_side, with_useful_size
+from tricorne.plans.joins import as_build_side
 from tricorne.plans.materialize import Stored, materialize
+from tricorne.sources.filesystem import Folder
 
 LINE_SCHEMA = "value STRING"
 
 # Only a line feed ends a line. The carriage return of a CRLF file is white space to the parser.
 _TEXT_OPTIONS = {"lineSep": "\n"}
 _LINE_COLUMNS = ("value AS line_text", "_metadata.file_path AS file_path", "_metadata.file_block_start AS block_start")
+_EXPORT_ENTRIES = ("batch_id=", "_SUCCESS", "_temporary")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_text`` of a file, folder or glob, with the ``file_path`` and ``block_start`` of the split it was read in."""
+    """``line_text`` of a file, folder or glob, with the ``file_path`` and ``block_start`` of each line's split."""
     return spark.read.options(**_TEXT_OPTIONS).text(path).selectExpr(*_LINE_COLUMNS)
 
 
@@ -36,19 +39,19 @@ def number_lines(lines: DataFrame, within: Sequence[str] = (), where: str = "tru
 
     Only lines that meet the condition ``where`` are counted; the others get a null. Files count in natural name order,
     and numbering starts again for each value of the partition columns ``within``. No line is sorted: a task reads a
-    split in order, and the splits' sizes give the rest. The window over them has one row per split, like the plan of
-    the scan itself.
+    split in order, and the splits' sizes give the rest. These are collected, at one row per split, like the list
+    from which Spark plans the scan.
     """
     split = ["file_path", "block_start"]
     stored = materialize(lines.selectExpr("*", f"if({where}, monotonically_increasing_id(), NULL) AS _row"), **metrics)
     earlier = Window.partitionBy(*within).orderBy(F.length("file_path"), *split)
-    shifts, split_count = with_useful_size(
+    shifts = (
         stored.df.groupBy(*within, *split)
-        .agg(F.expr("count(_row) AS size"), F.expr("max(_row) + 1 AS next_row"))
-        .select(*split, (F.sum("size").over(earlier) - F.col("next_row")).alias("_shift")),
-        stored.rows,
+        .agg(*named(size="count(_row)", next_row="max(_row) + 1"))
+        .select(*split, (F.sum("size").over(earlier) - F.col("next_row")).alias("_shift"))
+        .toArrow()
     )
-    placed = stored.df.join(as_build_side(shifts, split_count), split, "left")
+    placed = stored.df.join(as_build_side(lines.sparkSession.createDataFrame(shifts), len(shifts)), split, "left")
     return replace(stored, df=placed.selectExpr(*lines.columns, "_row + _shift AS position"))
 
 
@@ -89,8 +92,10 @@ def write_edge_batches(rows: DataFrame, folder: str, row_id: str) -> None:
     """Export rows with both ends as sorted text, one subfolder per ``batch_id``, in place of any earlier export.
 
     A large batch becomes several files whose names follow the sort order. The unique column ``row_id`` lets the copies
-    of a much-repeated edge spread over several of them.
+    of a much-repeated edge spread over several of them. A folder that holds anything but an export is refused.
     """
+    if any(not name.startswith(_EXPORT_ENTRIES) for name in Folder(rows.sparkSession, folder).names()):
+        raise FileExistsError(f"{folder} holds something other than an edge-list export; use a new folder")
     order = ["batch_id", "src", "dst", row_id]
     in_order = rows.select(*order).dropna().repartitionByRange(*order).sortWithinPartitions(*order)
     text = in_order.select("batch_id", format_edge(F.col("src"), F.col("dst")).alias("value"))
@@ -102,5 +107,6 @@ def read_edge_batches(spark: SparkSession, folder: str) -> DataFrame:
     text = spark.read.options(**_TEXT_OPTIONS).text(folder)
     # An export of no rows has no subfolder from which the column could be discovered.
     batch_id = "batch_id" if "batch_id" in text.columns else "NULL"
-    edges = classify_lines(text.selectExpr(*_LINE_COLUMNS, f"bigint({batch_id}) AS batch_id")).drop("line_text", "status")
+    lines = text.selectExpr(*_LINE_COLUMNS, f"bigint({batch_id}) AS batch_id")
+    edges = classify_lines(lines).drop("line_text", "status")
     return number_lines(edges, within=["batch_id"]).df.select("batch_id", "position", "src", "dst")

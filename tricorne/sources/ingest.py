@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tricorne.functions.columns import named
 from tricorne.functions.text import EDGE, MALFORMED, is_strict_edge
 from tricorne.plans.joins import lookup
 from tricorne.plans.materialize import materialize
@@ -20,13 +21,14 @@ def ingest_edge_list(lines: DataFrame, output: str, strict: bool = False) -> Dat
     load raises ``MalformedLineError`` before it touches either.
     """
     is_malformed = f"status IN {MALFORMED}"
+    malformed_text = f"if({is_malformed}, line_text, NULL) AS text"
     classified = materialize(
-        classify_lines(lines).selectExpr("line_no", "src", "dst", "status", f"if({is_malformed}, line_text, NULL) AS text"),
+        classify_lines(lines).selectExpr("line_no", "src", "dst", "status", malformed_text),
         malformed=f"count_if({is_malformed})",
         first_malformed=f"min(if({is_malformed}, line_no, NULL))",
     )
-    if strict and classified.metrics["malformed"]:
-        raise MalformedLineError("{malformed} malformed lines, the first at line {first_malformed}".format(**classified.metrics))
+    if strict and (count := classified.metrics["malformed"]):
+        raise MalformedLineError(f"{count} malformed lines, the first at line {classified.metrics['first_malformed']}")
     rows = classified.df
     rows.where(F.col("status") == EDGE).select("line_no", "src", "dst").write.parquet(f"{output}/edges", "overwrite")
     rows.where(is_malformed).select("line_no", "text", "status").write.parquet(f"{output}/quarantine", "overwrite")
@@ -48,8 +50,9 @@ def validate_files(lines: DataFrame) -> DataFrame:
             F.expr("min(if(is_bad, line_id, NULL)) AS first_bad_id"),
         )
     )
+    ids = lines.select("file_name", "line_id")
     return (
-        lookup(lines.select("file_name", "line_id"), files.df, ["file_name"], table_size=files.rows, key_counts=files.df)
+        lookup(ids, files.df, ["file_name"], table_size=files.rows, key_counts=files.df)
         .groupBy("file_name", F.col("count").alias("line_count"), "bad_lines")
-        .agg(F.expr("nullif(count_if(line_id <= first_bad_id), 0) AS first_bad_line"), F.expr("bad_lines = 0 AS passes"))
+        .agg(*named(first_bad_line="nullif(count_if(line_id <= first_bad_id), 0)", passes="bad_lines = 0"))
     )

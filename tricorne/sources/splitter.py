@@ -28,7 +28,7 @@ def split_lines(lines: DataFrame, output: str, lines_per_file: int = DEFAULT_LIN
 
     Returns ``file_name, line_count, first_line_no, last_line_no, byte_count``. A null text is an empty line. The files
     are written in a hidden subfolder and then renamed, so a reader never sees half of one. A rerun overwrites them. It
-    is refused if it would leave higher-numbered files of an earlier run behind, which a reader would take for more data.
+    is refused if it would leave higher-numbered files of an earlier run behind, which would pass for more data.
     """
     return _write_pieces(with_position(lines.select("line_no", "line_text"), ["line_no"]), output, lines_per_file)
 

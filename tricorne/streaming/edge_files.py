@@ -6,13 +6,14 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tricorne.functions.draws import DEFAULT_SEED, priority
+from tricorne.functions.draws import DEFAULT_SEED, PRIORITY_RANGE, priority
 from tricorne.functions.estimator import DEFAULT_CAPACITY, check_capacity
 from tricorne.functions.text import EDGE, MALFORMED
 from tricorne.operators.graph import Graph
-from tricorne.operators.sampling import bernoulli_sample, evict
+from tricorne.operators.sampling import bernoulli_sample
 from tricorne.operators.triangles import find_triangles
 from tricorne.plans.materialize import Stored
+from tricorne.plans.selection import lowest
 from tricorne.sources.edge_list import classify_lines, number_lines
 from tricorne.streaming.job import Batch, StreamJob
 from tricorne.streaming.reports import ESTIMATE_REPORT_SCHEMA, estimate_row, wall_clock
@@ -78,15 +79,7 @@ class EdgeFileEstimate(StreamJob):
         first_row_no = seen - batch_edges
         rows = lines.df.where(_IS_EDGE).selectExpr(f"position + {first_row_no} AS row_no", "src", "dst")
 
-        if seen <= self.capacity:
-            admitted = self.state.add("sample", rows).rows
-        elif self.policy == "uniform":
-            kept = evict(self.sample().unionByName(rows), self.capacity, self.seed, ["row_no"])
-            admitted = self.state.replace("sample", kept, new=f"count_if(row_no >= {first_row_no})").metrics["new"]
-        elif first_row_no < self.capacity:
-            admitted = self.state.add("sample", rows.where(f"row_no < {self.capacity}")).rows
-        else:
-            admitted = self._replace(rows, seen)
+        admitted = self._offer(rows, first_row_no, seen)
         sampled_at = wall_clock("batch sampled")
 
         triangles = find_triangles(Graph.view(self.sample(), size=self.state.size("sample"))).count()
@@ -104,13 +97,17 @@ class EdgeFileEstimate(StreamJob):
             self.state.publish("malformed", lines.df.where(_IS_MALFORMED).select("file_path", "line_text", "status"))
         return lines
 
-    def _replace(self, rows: DataFrame, seen: int) -> int:
-        drawn = bernoulli_sample(rows, self.capacity / seen, ["row_no"], self.seed)
-        admitted = min(drawn.count(), self.capacity)
-        eviction_seed = priority(self.seed, F.lit(-seen))
-        if admitted == self.capacity:
-            self.state.replace("sample", evict(drawn, admitted, eviction_seed, ["row_no"]))
-        elif admitted:
-            survivors = evict(self.sample(), self.capacity - admitted, eviction_seed, ["row_no"])
-            self.state.replace("sample", survivors.unionByName(drawn))
-        return admitted
+    def _offer(self, rows: DataFrame, first_row_no: int, seen: int) -> int:
+        """Offer a batch's numbered rows to the sample, and return how many it takes."""
+        if seen <= self.capacity or (self.policy == "phased" and first_row_no < self.capacity):
+            return self.state.add("sample", rows.where(f"row_no < {self.capacity}")).rows
+        is_new = f"row_no >= {first_row_no}"
+        if self.policy == "uniform":
+            draw = priority(self.seed, "row_no")
+        else:
+            rows = bernoulli_sample(rows, self.capacity / seen, ["row_no"], self.seed)
+            # Admitted rows rank before all older ones, which a fresh draw puts in the order of their eviction.
+            half = F.expr(f"if({is_new}, 0, {PRIORITY_RANGE // 2})")
+            draw = half + F.shiftright(priority(self.seed, F.lit(seen), "row_no"), 1)
+        kept = lowest(self.sample().unionByName(rows).withColumn("priority", draw), self.capacity, ["row_no"])
+        return self.state.replace("sample", kept.drop("priority"), admitted=f"count_if({is_new})").metrics["admitted"]

@@ -21,7 +21,7 @@ EDGES = Table("u BIGINT, v BIGINT")
 
 
 def unseen(edges: DataFrame, edge_count: int, known: Graph) -> DataFrame:
-    """Those of at most ``edge_count`` edges that a graph lacks. A graph that dwarfs them is scanned but not shuffled."""
+    """Those of at most ``edge_count`` edges that a graph lacks. One that dwarfs them is scanned but not shuffled."""
     key = [*known.by, "u", "v"]
     rivals = narrow(known.pairs, known.size, edges, edge_count, key)
     return edges.join(as_shuffled_side(rivals, known.size), key, "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tricorne.functions.columns import named
 from tricorne.sources.tables import empty_table
 from tricorne.streaming.state import JobState, Table
 
@@ -122,4 +123,4 @@ class FeedJob(StreamJob):
             self._apply_once(Batch(found.batch_id, own_rows, found.asDict()), epoch=epoch)
 
     def _aggregates(self) -> list[Column]:
-        return [F.expr(f"{sql} AS {name}") for name, sql in {"size": "count(*)", **self.measures}.items()]
+        return named(size="count(*)", **self.measures)

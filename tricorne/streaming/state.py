@@ -149,7 +149,7 @@ class JobState:
 
     def publish(self, name: str, rows: DataFrame, **metrics: str) -> Stored:
         """Write this batch's share of an append-only output. A second attempt at the batch writes over the first."""
-        return store(rows, self._folder, f"{name}/batch={self.batch_id}", **metrics)
+        return store(rows, self._folder, f"{name}/batch={self.batch_id}", "overwrite", **metrics)
 
     def keep(self, name: str, written: Stored) -> Stored:
         """Count rows that this batch has published as part of a table too, without writing them twice."""

@@ -41,8 +41,8 @@ class EdgeStore(FeedJob):
 class ChangingGraph(FeedJob):
     """Applies ``batch_id, change_no, op, src, dst`` changes to a stored graph; the greatest number decides for a pair.
 
-    A removed pair stays in the table as absent, so that a late, older addition cannot bring it back. Changes that do not
-    count go to the ``quarantine`` output.
+    A removed pair stays in the table as absent, so that a late, older addition cannot bring it back. Changes that do
+    not count go to the ``quarantine`` output.
     """
 
     tables = {
