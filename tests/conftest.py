@@ -3,6 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import Row
 
 from tests import datasets
 from tricorne.operators.listing.colors import CELL_EDGES_SETTING
@@ -15,7 +16,7 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTIN
 
 class Result(NamedTuple):
     columns: list[str]
-    rows: list[tuple]
+    rows: list[Row]
     data_dir: str
 
 
@@ -73,7 +74,7 @@ def query_runs(request, spark):
 
     def run(query, session, data_dir):
         df = query(session, data_dir)
-        return Result(df.columns, datasets.rows_of(df), data_dir)
+        return Result(df.columns, datasets.sort_rows(df.collect()), data_dir)
 
     pool, runs = ThreadPoolExecutor(6), {}
     for test in request.session.items:

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tricorne import Graph
 from tricorne.sources.tables import SCHEMAS
@@ -123,6 +124,11 @@ def odd_tables():
     return tables
 
 
+def runs(query, *data):
+    """Mark a test to get the ``result`` of a ready-made query on each of the named data sets."""
+    return pytest.mark.parametrize(("query", "data"), [(query, name) for name in data])
+
+
 def write_tables(folder, tables):
     """Write every table to a folder; those that are not given are empty."""
     for name, schema in SCHEMAS.items():

@@ -11,7 +11,7 @@ from tests.brute_force import is_plausible_estimate
 from tests.datasets import clique, frame, graph_of, odd_links, read_rows, rows_of
 from tricorne.functions.draws import priority
 from tricorne.operators import estimation
-from tricorne.operators.backfill import estimate_by_batch
+from tricorne.operators.backfill import estimate_by_batch, estimate_rows_by_batch
 from tricorne.operators.batching import batch_progress, with_sample_state
 from tricorne.queries import sampling
 from tricorne.streaming.reports import estimate_row
@@ -95,6 +95,26 @@ def test_backfill_equals_sampling_anew_after_every_batch(spark, distinct_priorit
         assert row.exact_triangles == len(brute_force.triangles([edge[:2] for edge in so_far]))
 
 
+def test_row_backfill_equals_sampling_anew_after_each_of_many_batches(spark):
+    numbered = [(no, no % 70 * 3, *link) for no, link in enumerate(odd_links() + clique(range(9)) * 9)]
+    capacity, rows = 200, frame(spark, numbered, "no BIGINT, batch_id BIGINT, src BIGINT, dst BIGINT")
+    by_priority = rows_of(rows.dropna().select(priority(5, "no"), "batch_id", "src", "dst"))
+    report = estimate_rows_by_batch(rows, capacity, "no", seed=5).collect()
+    assert len(report) == 70
+    for row in report:
+        so_far = [drawn[1:] for drawn in by_priority if drawn[1] <= row.batch_id]
+        assert row.edges_seen == len(so_far)
+        assert row.admitted == sum(batch_id == row.batch_id for batch_id, _, _ in so_far[:capacity])
+        assert row.sample_triangles == len(brute_force.triangles([link for _, *link in so_far[:capacity]]))
+
+
+def test_row_backfill_ends_near_the_predicted_bias(spark, medium_dir):
+    predicted = sampling.duplicate_bias(spark, medium_dir).first()
+    final = max(sampling.row_estimate_by_batch(spark, medium_dir).collect())
+    assert final.edges_seen == predicted.edge_rows
+    assert final.estimate == pytest.approx(predicted.expected_estimate, rel=0.15)
+
+
 def test_capacity_sweep(spark, medium_dir, links):
     report = sorted(sampling.capacity_sweep(spark, medium_dir).collect())
     edge_count, exact = len(brute_force.simple_edges(links)), len(brute_force.triangles(links))

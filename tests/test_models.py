@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests import brute_force
-from tests.datasets import clique, frame, graph_of, read_rows, rows_of
+from tests.datasets import clique, frame, graph_of, read_rows, rows_of, runs
 from tricorne.models.classifier import apply_model, fit_and_score
 from tricorne.models.roles import assign_roles
 from tricorne.queries import learning
@@ -21,7 +21,8 @@ def area_under_roc(scores, labels):
     return (np.sign(yes[:, None] - no[None, :]).mean() + 1) / 2
 
 
-def test_link_prediction_beats_its_baselines(spark, medium_dir):
+@runs(learning.link_prediction, "medium")
+def test_link_prediction_beats_its_baselines(result, medium_dir):
     around = brute_force.neighbors(read_rows(medium_dir, "raw_edges", "src", "dst"))
     pairs = read_rows(medium_dir, "candidate_pairs", "pair_id", "src", "dst", "accepted")
     common = {key: len(around[src] & around[dst]) for key, src, dst, _ in pairs if None not in (src, dst)}
@@ -29,14 +30,15 @@ def test_link_prediction_beats_its_baselines(spark, medium_dir):
     held_out = {key: accepted for key, accepted in labels.items() if key % 5 == 0}
     trained_on = labels.keys() - held_out.keys()
 
-    scores = dict(rows_of(learning.link_prediction(spark, medium_dir)))
+    scores = dict(result.rows)
     assert scores.keys() == common.keys() - trained_on
     assert area_under_roc(scores, held_out) > area_under_roc(common, held_out)
     base_rate = np.mean([labels[key] for key in trained_on])
     assert sum((scores[key] - y) ** 2 - (base_rate - y) ** 2 for key, y in held_out.items()) < 0
 
 
-def test_spam_scores_beat_counting_lone_edges(spark, medium_dir):
+@runs(learning.spam_vertex_classifier, "medium")
+def test_spam_scores_beat_counting_lone_edges(result, medium_dir):
     links = read_rows(medium_dir, "raw_edges", "src", "dst")
     lone = brute_force.neighbors(brute_force.simple_edges(links) - brute_force.edge_triangles(links).keys())
     vertices = brute_force.vertices(links)
@@ -44,15 +46,16 @@ def test_spam_scores_beat_counting_lone_edges(spark, medium_dir):
     labels = {vertex: is_spam for vertex, is_spam in verdicts if vertex in vertices and is_spam is not None}
     held_out = {vertex: is_spam for vertex, is_spam in labels.items() if vertex % 5 == 0}
 
-    found = rows_of(learning.spam_vertex_classifier(spark, medium_dir))
+    found = result.rows
     assert [row[:2] for row in found] == [(v, v in labels and v not in held_out) for v in sorted(vertices)]
     baseline = area_under_roc({vertex: len(lone[vertex]) for vertex in vertices}, held_out)
     assert area_under_roc({vertex: score for vertex, _, score in found}, held_out) > baseline
 
 
 @pytest.mark.parametrize("query", [learning.link_prediction, learning.spam_vertex_classifier])
-def test_odd_rows_all_get_a_chance(spark, odd_dir, query):
-    scores = [row.score for row in query(spark, odd_dir).collect()]
+@pytest.mark.parametrize("data", ["odd"])
+def test_odd_rows_all_get_a_chance(result):
+    scores = [row.score for row in result.rows]
     assert scores
     assert all(0 <= score <= 1 for score in scores)
 
@@ -84,12 +87,11 @@ def centers_of(points, groups):
     return np.array([points[groups == group].mean(axis=0) for group in np.unique(groups)])
 
 
-@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
-def test_roles_are_a_converged_and_good_clustering(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    links = read_rows(data_dir, "raw_edges", "src", "dst")
+@runs(learning.vertex_roles, "small", "odd")
+def test_roles_are_a_converged_and_good_clustering(result):
+    links = read_rows(result.data_dir, "raw_edges", "src", "dst")
     around, triangles = brute_force.neighbors(links), brute_force.vertex_triangles(links)
-    roles = dict(rows_of(learning.vertex_roles(spark, data_dir)))
+    roles = dict(result.rows)
     assert roles.keys() == brute_force.vertices(links)
     assert set(roles.values()) == set(range(5))
 

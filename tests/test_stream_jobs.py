@@ -7,10 +7,12 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import is_plausible_estimate
-from tests.datasets import clique, frame, read_rows, rows_of
+from tests.datasets import clique, frame, read_rows, rows_of, runs
 from tricorne.operators.sampling import Reservoir
+from tricorne.plans.joins import BROADCAST_ROWS_SETTING
 from tricorne.queries import files, sampling, streams
-from tricorne.streaming.estimates import DynamicEstimate, WindowEstimate
+from tricorne.sources.edge_list import stream_edges
+from tricorne.streaming.estimates import DynamicEstimate, RepeatProofEstimate, WindowEstimate
 from tricorne.streaming.sketches import HeavyVertices
 from tricorne.streaming.stores import DynamicTriangles
 from tricorne.streaming.windows import TumblingTriangles
@@ -18,9 +20,9 @@ from tricorne.streaming.windows import TumblingTriangles
 CHANGES = "change_no BIGINT, op STRING, src BIGINT, dst BIGINT"
 
 
-@pytest.fixture(params=["small_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def data_dir(result):
+    return result.data_dir
 
 
 def links_so_far(data_dir):
@@ -30,10 +32,10 @@ def links_so_far(data_dir):
     return {batch_id: [row[1:] for row in rows if row[0] <= batch_id] for batch_id in batch_ids}, len(rows) // 4
 
 
-def test_restarted_stream_equals_the_backfill(spark, data_dir):
-    streamed = streams.stream_estimate_restart(spark, data_dir)
-    backfilled = sampling.estimate_by_batch(spark, data_dir).select(*streamed.columns)
-    assert rows_of(streamed) == [pytest.approx(row, rel=1e-12) for row in rows_of(backfilled)]
+@runs(streams.stream_estimate_restart, "small", "odd")
+def test_restarted_stream_equals_the_backfill(spark, result, data_dir):
+    backfilled = sampling.estimate_by_batch(spark, data_dir).select(*result.columns)
+    assert result.rows == [pytest.approx(row, rel=1e-12) for row in rows_of(backfilled)]
 
 
 def test_local_estimates_count_the_final_sample(spark, odd_dir):
@@ -46,10 +48,11 @@ def test_local_estimates_count_the_final_sample(spark, odd_dir):
     assert rows_of(streams.stream_local_estimates(spark, odd_dir)) == expected
 
 
-def test_low_variance_estimate_is_exact_one_batch_longer_and_never_falls(spark, data_dir):
+@runs(streams.stream_low_variance_estimate, "small", "odd")
+def test_low_variance_estimate_is_exact_one_batch_longer_and_never_falls(result, data_dir):
     so_far, capacity = links_so_far(data_dir)
     seen_before = estimate_before = 0
-    for batch_id, seen, estimate in rows_of(streams.stream_low_variance_estimate(spark, data_dir)):
+    for batch_id, seen, estimate in result.rows:
         links = so_far[batch_id]
         assert seen_before < seen == len(brute_force.simple_edges(links))
         assert estimate >= estimate_before
@@ -58,10 +61,33 @@ def test_low_variance_estimate_is_exact_one_batch_longer_and_never_falls(spark,
     assert seen_before == len(brute_force.simple_edges(so_far[max(so_far)]))
 
 
-def test_window_estimate_follows_the_last_four_batches(spark, data_dir):
+@runs(streams.stream_repeat_proof_estimate, "small", "odd")
+def test_repeat_proof_estimate_follows_the_distinct_edges(result, data_dir):
+    so_far, capacity = links_so_far(data_dir)
+    assert [row.batch_id for row in result.rows] == list(so_far)
+    for row in result.rows:
+        edge_count = len(brute_force.simple_edges(so_far[row.batch_id]))
+        assert row.sample_size == min(edge_count, capacity)
+        assert row.edges == pytest.approx(edge_count, rel=4 / capacity**0.5)
+        assert is_plausible_estimate(row.estimate, so_far[row.batch_id], capacity)
+
+
+def test_repeat_proof_estimate_is_unmoved_by_a_file_of_reversed_edges(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, line in {"forward": "{0} {1}\n", "backward": "{1} {0}\n"}.items():
+        (tmp_path / "in" / name).write_text("".join(line.format(*link) for link in clique(range(50))))
+    job = RepeatProofEstimate(spark, str(tmp_path / "job"), capacity=600)
+    job.start(stream_edges(spark, str(tmp_path / "in"), files_per_batch=1)).awaitTermination()
+    first, second = sorted(job.report().collect())
+    assert first[1:] == second[1:]
+    assert is_plausible_estimate(first.estimate, clique(range(50)), 600)
+
+
+@runs(streams.stream_window_estimate, "small", "odd")
+def test_window_estimate_follows_the_last_four_batches(result, data_dir):
     rows = read_rows(data_dir, "raw_edges", "batch_id", "src", "dst")
     batch_ids = sorted({row[0] for row in rows})
-    report = rows_of(streams.stream_window_estimate(spark, data_dir))
+    report = result.rows
     assert [row[:2] for row in report] == [(last, batch_ids[max(0, n - 3)]) for n, last in enumerate(batch_ids)]
     for last, first, estimate in report:
         assert is_plausible_estimate(estimate, [row[1:] for row in rows if first <= row[0] <= last], len(rows) // 4)
@@ -77,10 +103,11 @@ def test_window_estimate_ignores_repeats_and_forgets_old_batches(spark, tmp_path
     assert is_plausible_estimate(estimates[0], crowd, 600)
 
 
-def test_dynamic_estimate_follows_the_present_edges(spark, data_dir):
+@runs(streams.stream_dynamic_estimate, "small", "odd")
+def test_dynamic_estimate_follows_the_present_edges(result, data_dir):
     rows = read_rows(data_dir, "edge_changes", "change_no", "batch_id", "op", "src", "dst")
     counted = sorted(row for row in rows if row[2] in ("add", "remove") and brute_force.simple_edges([row[3:]]))
-    report = rows_of(streams.stream_dynamic_estimate(spark, data_dir))
+    report = result.rows
     assert [row[0] for row in report] == sorted({row[1] for row in rows})
     for batch_id, changes_seen, estimate in report:
         so_far = [row for row in counted if row[1] <= batch_id]
@@ -100,7 +127,8 @@ def test_dynamic_estimate_remembers_removals_within_its_capacity(spark, tmp_path
     assert removed == added_late == 0
 
 
-def test_few_changes_to_a_large_graph(spark, tmp_path):
+def test_few_changes_to_a_large_graph(spark, settings, tmp_path):
+    settings({BROADCAST_ROWS_SETTING: "20"})
     job = DynamicTriangles(spark, str(tmp_path))
     job.load(frame(spark, [*clique(range(30)), (0, 50), (1, 50)]))
     changes = [(5, "remove", 1, 0), (6, "remove", 0, 2), (7, "add", 2, 50), (8, "Add", 3, 50), (9, "add", 4, 4)]
@@ -110,11 +138,12 @@ def test_few_changes_to_a_large_graph(spark, tmp_path):
     assert rows_of(job.quarantine().select("change_no", "reason")) == [(8, "unknown_op"), (9, "loop")]
 
 
-def test_graph_size(spark, data_dir):
+@runs(streams.stream_graph_size_estimate, "small", "odd")
+def test_graph_size(result, data_dir):
     def about(items):
         return pytest.approx(len(items), rel=0.03)
 
-    assert rows_of(streams.stream_graph_size_estimate(spark, data_dir)) == [
+    assert result.rows == [
         (
             batch_id,
             sum(None not in link for link in links),
@@ -125,12 +154,11 @@ def test_graph_size(spark, data_dir):
     ]
 
 
-@pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
-def test_heavy_vertices(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+@runs(streams.stream_heavy_vertices, "medium", "odd")
+def test_heavy_vertices(result, data_dir):
     links = read_rows(data_dir, "raw_edges", "src", "dst")
     mentions = Counter(end for link in links if None not in link for end in link)
-    total, found = mentions.total(), rows_of(streams.stream_heavy_vertices(spark, data_dir))
+    total, found = mentions.total(), result.rows
     assert {vertex for vertex, _, _ in found} >= {vertex for vertex, n in mentions.items() if n > total / 1000}
     for vertex, estimate, total_mentions in found:
         assert total / 2000 < mentions[vertex] <= estimate <= mentions[vertex] + total / 4000

@@ -7,16 +7,13 @@ from math import comb
 import pytest
 
 from tests import brute_force
-from tests.datasets import clique, frame, graph_of, odd_links, read_rows, rows_of, wheel
+from tests.datasets import clique, frame, graph_of, odd_links, read_rows, rows_of, runs, wheel
 from tricorne.operators import peeling
 from tricorne.operators.components import connected_components
 from tricorne.operators.modularity import triangle_partition
 from tricorne.queries import structure
 
-
-def on_each_data_set(query):
-    """Run a test on a query's result for the small tables, and for odd rows on the paths for small and large tables."""
-    return pytest.mark.parametrize(("query", "data"), [(query, data) for data in ("small", "odd", "odd as if large")])
+DATA = ("small", "odd", "odd as if large")
 
 
 @pytest.fixture
@@ -24,18 +21,18 @@ def links(result):
     return read_rows(result.data_dir, "raw_edges", "src", "dst")
 
 
-@on_each_data_set(structure.core_numbers)
+@runs(structure.core_numbers, *DATA)
 def test_core_numbers(result, links):
     assert result.rows == sorted(brute_force.core_numbers(links).items())
 
 
-@on_each_data_set(structure.truss_decomposition)
+@runs(structure.truss_decomposition, *DATA)
 def test_truss_numbers(result, links):
     expected = sorted((*edge, k) for edge, k in brute_force.truss_numbers(links).items())
     assert result.rows == expected
 
 
-@on_each_data_set(structure.k_truss)
+@runs(structure.k_truss, *DATA)
 def test_four_truss(result, links):
     expected = sorted((*edge, support) for edge, support in brute_force.truss(links, 4).items())
     assert result.rows == expected
@@ -47,7 +44,7 @@ def test_other_trusses(spark, k):
     assert rows_of(peeling.k_truss(graph_of(spark, odd_links()), k)) == expected
 
 
-@on_each_data_set(structure.component_triangles)
+@runs(structure.component_triangles, *DATA)
 def test_component_triangles(result, links):
     names = brute_force.components(links)
     edges = Counter(names[u] for u, _ in brute_force.simple_edges(links))
@@ -61,7 +58,7 @@ def test_a_long_path_is_one_component(spark):
     assert rows_of(connected_components(path)) == [(vertex, 1) for vertex in range(1, 501)]
 
 
-@on_each_data_set(structure.triangle_communities)
+@runs(structure.triangle_communities, *DATA)
 def test_triangle_communities(result, links):
     triangles = brute_force.triangles(links)
     names = brute_force.components([pair for triangle in triangles for pair in pairwise(combinations(triangle, 2))])
@@ -69,7 +66,7 @@ def test_triangle_communities(result, links):
     assert result.rows == sorted((*key, n) for key, n in members.items())
 
 
-@on_each_data_set(structure.structural_clusters)
+@runs(structure.structural_clusters, *DATA)
 def test_structural_clusters(result, links):
     around = brute_force.neighbors(links)
     strong = brute_force.neighbors(
@@ -93,14 +90,14 @@ def test_structural_clusters(result, links):
     assert result.rows == expected
 
 
-@on_each_data_set(structure.triangle_pagerank)
+@runs(structure.triangle_pagerank, *DATA)
 def test_pagerank_is_within_one_percent_everywhere(result, links):
     scores = dict(result.rows)
     assert scores == pytest.approx(brute_force.pagerank(brute_force.edge_triangles(links)), rel=0.01)
     assert sum(scores.values()) == pytest.approx(1)
 
 
-@on_each_data_set(structure.triangle_densest_subgraph)
+@runs(structure.triangle_densest_subgraph, *DATA)
 def test_densest_subgraph_reports_its_own_triangles(result, links):
     found = result.rows
     inside = {vertex for vertex, _, _ in found}
@@ -123,7 +120,7 @@ def test_partition_recovers_a_ring_of_cliques(spark):
     assert rows_of(triangle_partition(graph_of(spark, links))) == expected
 
 
-@on_each_data_set(structure.triangle_weighted_partition)
+@runs(structure.triangle_weighted_partition, *DATA)
 def test_partition_comes_close_to_greedy_merging(result, links):
     found = result.rows
     assert [vertex for vertex, _ in found] == sorted(brute_force.vertices(links))

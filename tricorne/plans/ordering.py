@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tricorne.plans.joins import lookup
+from tricorne.functions.columns import named
+from tricorne.plans.joins import as_build_side, with_useful_size
 from tricorne.plans.materialize import materialize
 
 
@@ -19,21 +20,20 @@ def with_position(rows: DataFrame, order_by: Sequence[str | Column], within: Seq
     in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # Range bounds come from a random sample, so the numbering is written down before two branches read it.
     numbered = materialize(
-        in_ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
-    ).df
-    one_row_per_partition = (
-        numbered.groupBy("_range")
-        .agg(F.expr("count(*) AS size"), F.expr("min(_row) AS first_row"))
-        .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size - first_row AS _shift")
+        in_ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"),
+        ranges="coalesce(max(_range), 0) + 1",
     )
-    placed = numbered.join(F.broadcast(one_row_per_partition), "_range").selectExpr(
-        *rows.columns, "_row + _shift AS position"
+    stretch = [*within, "_range"]
+    # This window has one row per range, whatever the number of rows.
+    up_to_here = F.sum("size").over(Window.partitionBy(*within).orderBy("_range"))
+    shifts, shift_count = with_useful_size(
+        numbered.df.groupBy(*stretch)
+        .agg(*named(size="count(*)", next_row="max(_row) + 1"))
+        .select(*stretch, (up_to_here - F.col("next_row")).alias("_shift")),
+        numbered.rows if within else numbered.metrics["ranges"],
     )
-    if not within:
-        return placed
-    groups = materialize(placed.groupBy(*within).agg(F.expr("min(position) AS _start"), F.expr("count(*) AS count")))
-    in_groups = lookup(placed, groups.df.drop("count"), within, table_size=groups.rows, key_counts=groups.df)
-    return in_groups.selectExpr(*rows.columns, "position - _start AS position")
+    placed = numbered.df.join(as_build_side(shifts, shift_count), stretch)
+    return placed.selectExpr(*rows.columns, "_row + _shift AS position")
 
 
 def top_places(rows: DataFrame, order_by: Sequence[str | Column], count: int) -> DataFrame:

@@ -68,6 +68,12 @@ def estimate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.estimate_by_batch(edges, feed_capacity(spark, data_dir)).drop("batch_id", "estimate_rounded_xi")
 
 
+def row_estimate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running estimate from a sample of raw rows, backfilled, to show what repeats do to it."""
+    rows, capacity = _usable_rows(spark, data_dir), feed_capacity(spark, data_dir)
+    return backfill.estimate_rows_by_batch(rows, capacity, "arrival_no").drop("batch_id")
+
+
 def copurchase_estimate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running estimate beside the exact count, with all orders dealt into four batches of co-purchases."""
     items = read_table(spark, data_dir, "lineitem")

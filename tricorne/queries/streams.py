@@ -62,6 +62,12 @@ def stream_low_variance_estimate(spark: SparkSession, data_dir: str) -> DataFram
     return _run(job, _batches(spark, data_dir)).report()
 
 
+def stream_repeat_proof_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A running estimate that repeats do not inflate, from a state of fixed size."""
+    job = estimates.RepeatProofEstimate(spark, _job_folder(spark), feed_capacity(spark, data_dir))
+    return _run(job, _batches(spark, data_dir)).report()
+
+
 def stream_window_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated triangles of the last four batches, after each batch."""
     job = estimates.WindowEstimate(spark, _job_folder(spark), feed_capacity(spark, data_dir))

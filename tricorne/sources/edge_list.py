@@ -88,6 +88,13 @@ def read_edges(spark: SparkSession, path: str, on_error: Literal["fail", "drop"]
     return parse_edges(read_lines(spark, path), on_error=on_error).select("src", "dst")
 
 
+def stream_edges(
+    spark: SparkSession, folder: str, on_error: Literal["fail", "drop"] = "fail", files_per_batch: int | None = None
+) -> DataFrame:
+    """``read_edges`` as a stream over a folder."""
+    return parse_edges(stream_lines(spark, folder, files_per_batch), on_error=on_error).select("src", "dst")
+
+
 def write_edge_batches(rows: DataFrame, folder: str, row_id: str) -> None:
     """Export rows with both ends as sorted text, one subfolder per ``batch_id``, in place of any earlier export.
 

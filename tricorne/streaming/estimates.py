@@ -45,6 +45,14 @@ class _SamplingJob(FeedJob):
         self.state.drop(table, offered.name)
         return self.state.add(table, self._below(offered.df, cutoff)), cutoff
 
+    def _keep_lowest(self, table: str, edges: DataFrame) -> tuple[Stored, int]:
+        """``_add_lowest`` in place of the table's content, under a cutoff that never rises from batch to batch."""
+        limit = self.state.counters.get("cutoff", PRIORITY_RANGE)
+        self.state.clear(table)
+        kept, cutoff = self._add_lowest(table, self._below(edges, limit))
+        self.state.counters["cutoff"] = min(limit, cutoff)
+        return kept, self.state.counters["cutoff"]
+
     def _below(self, edges: DataFrame, cutoff: int) -> DataFrame:
         return edges.where(priority(self.seed, "u", "v") < cutoff)
 
@@ -133,6 +141,29 @@ class LowVarianceEstimate(_DistinctSampleJob):
         )
 
 
+class RepeatProofEstimate(_SamplingJob):
+    """An estimate that repeated edges do not inflate, from a state of no more than ``capacity`` edges.
+
+    All copies of an edge have the same priority, so the edges below the sample's cutoff are a fair sample of the
+    distinct ones. The cutoff gives the sampling rate, and with it their number (Beyer et al., SIGMOD 2007).
+    """
+
+    tables = {"sample": EDGES}
+    report_schema = "batch_id BIGINT, sample_size BIGINT, edges DOUBLE, estimate DOUBLE"
+
+    def _apply(self, batch: Batch) -> None:
+        rows = self.state.read("sample").toDF("src", "dst").unionByName(batch.rows.select("src", "dst"))
+        kept, cutoff = self._keep_lowest("sample", canonical_edges(rows))
+        self.state.write_report(
+            {
+                "batch_id": batch.batch_id,
+                "sample_size": kept.rows,
+                "edges": kept.rows * PRIORITY_RANGE / cutoff,
+                "estimate": _scale_up(Graph(kept.df, kept.rows), cutoff),
+            }
+        )
+
+
 class WindowEstimate(_SamplingJob):
     """Estimates the triangles of the last ``batches`` batches, keeping at most ``capacity`` edges of each.
 
@@ -186,15 +217,12 @@ class DynamicEstimate(_SamplingJob):
             "last_change_no AS change_no", "if(present, 'add', 'remove') AS op", "u AS src", "v AS dst"
         )
         pairs = latest_changes(history.unionByName(batch.rows.select(*history.columns)))
-        limit = self.state.counters.get("cutoff", PRIORITY_RANGE)
-        self.state.clear("pairs")
-        kept, cutoff = self._add_lowest("pairs", self._below(pairs, limit))
-        limit = self.state.counters["cutoff"] = min(limit, cutoff)
+        kept, cutoff = self._keep_lowest("pairs", pairs)
         self.state.write_report(
             {
                 "batch_id": batch.batch_id,
                 "changes_seen": self._count("changes_seen", batch.measured["changes"]),
-                "estimate": _scale_up(Graph(kept.df.where("present"), kept.rows), limit),
+                "estimate": _scale_up(Graph(kept.df.where("present"), kept.rows), cutoff),
             }
         )
 

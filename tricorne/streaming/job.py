@@ -101,7 +101,8 @@ class FeedJob(StreamJob):
     """A job on a feed whose rows carry their own ``batch_id``, so that results do not depend on trigger timing.
 
     A micro-batch may hold several batches, which are applied in ascending order. Each batch must land whole. Rows that
-    turn up for a batch that is done are kept in the job's ``late`` folder and change nothing.
+    turn up for a batch that is done are kept in the job's ``late`` folder and change nothing. On a stream without
+    that column, such as ``sources.edge_list.stream_edges``, each micro-batch is one batch.
 
     ``measures`` are SQL aggregates that a job wants of every batch. They are taken in the pass that finds the batches.
     """
@@ -112,6 +113,9 @@ class FeedJob(StreamJob):
         self._apply_once(Batch(batch_id, rows, rows.agg(*self._aggregates()).first().asDict()))
 
     def _on_micro_batch(self, rows: DataFrame, epoch: int) -> None:
+        if "batch_id" not in rows.columns:
+            self.process(rows, epoch)
+            return
         batches = sorted(rows.groupBy("batch_id").agg(*self._aggregates()).collect())
         is_retry = epoch == self.state.counters.get("epoch")
         if batches and self._has_applied(batches[0].batch_id) and not is_retry:

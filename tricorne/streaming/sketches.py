@@ -43,10 +43,11 @@ class GraphSize(FeedJob):
 
 
 class HeavyVertices(FeedJob):
-    """Finds the vertices that make up more than ``share`` of all row ends, with a mergeable Misra-Gries summary.
+    """Finds the vertices that make up more than ``share`` of all row ends, with at most ``8 / share`` counters.
 
-    The state is ``4 / share`` counters, and no count is short by more than a quarter of the share (Agarwal et al.,
-    PODS 2012).
+    Every batch takes a toll in proportion to its size from all counts, which clears away the rare vertices with a plain
+    filter (Manku and Motwani, VLDB 2002). Should too many be left, a second toll frees counters (Agarwal et al., PODS
+    2012). All tolls together stay below a quarter of the share.
     """
 
     tables = {"counters": Table("vertex BIGINT, mentions BIGINT")}
@@ -65,15 +66,21 @@ class HeavyVertices(FeedJob):
         return heavy.selectExpr("vertex", f"mentions + {shortfall}L AS mentions", f"{total}L AS total_mentions")
 
     def _apply(self, batch: Batch) -> None:
-        slots = math.ceil(4 / self.share)
-        mentions = complete_rows(batch.rows).selectExpr("explode(array(src, dst)) AS vertex", "1L AS mentions")
-        merged = mentions.unionByName(self.state.read("counters"))
-        totals = merged.groupBy("vertex").agg(F.expr("sum(mentions) AS total"))
+        slots = math.ceil(8 / self.share)
+        total = self._count("mentions", batch.measured["mentions"])
+        toll = total // slots - (total - batch.measured["mentions"]) // slots
+        frequent = (
+            complete_rows(batch.rows)
+            .selectExpr("explode(array(src, dst)) AS vertex", "1L AS mentions")
+            .unionByName(self.state.read("counters"))
+            .groupBy("vertex")
+            .agg(F.expr(f"sum(mentions) - {toll} AS total"))
+            .where("total > 0")
+        )
         summary = (
-            top_places(totals, [F.desc("total"), "vertex"], slots + 1)
-            .selectExpr("*", f"max(if(place > {slots}, total, 0)) OVER () AS toll")
-            .selectExpr("vertex", "total - toll AS mentions", "toll")
+            top_places(frequent, [F.desc("total"), "vertex"], slots)
+            .selectExpr("*", f"max(if(place = {slots}, total, 0)) OVER () AS second_toll")
+            .selectExpr("vertex", "total - second_toll AS mentions", "second_toll")
         )
-        stored = self.state.replace("counters", summary, toll="coalesce(max(toll), 0)")
-        self._count("shortfall", stored.metrics["toll"])
-        self._count("mentions", batch.measured["mentions"])
+        stored = self.state.replace("counters", summary, second_toll="coalesce(max(second_toll), 0)")
+        self._count("shortfall", toll + stored.metrics["second_toll"])
