@@ -38,10 +38,10 @@ def components(links):
     """The smallest vertex that each vertex can reach."""
     around, names = neighbors(links), {}
     for start in sorted(vertices(links)):
-        frontier = {start} - names.keys()
+        frontier = {start}.difference(names)
         while frontier:
             names.update(dict.fromkeys(frontier, start))
-            frontier = {neighbor for vertex in frontier for neighbor in around[vertex]} - names.keys()
+            frontier = {neighbor for vertex in frontier for neighbor in around[vertex]}.difference(names)
     return names
 
 

@@ -10,7 +10,7 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    return ((time - F.expr(_EPOCH)).cast("decimal(20, 6)") * MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", time - F.expr(_EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def interval_number(time: Column, seconds: int) -> Column:

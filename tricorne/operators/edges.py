@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from tricorne.functions.columns import named
 from tricorne.plans.joins import lookup
-from tricorne.plans.materialize import materialize
+from tricorne.plans.materialize import Stored, materialize
 from tricorne.plans.ordering import with_position
 
 DEFAULT_PIECE_SIZE = 40_000
+HAS_BOTH_ENDS = "src IS NOT NULL AND dst IS NOT NULL"
 
 
 def complete_rows(rows: DataFrame) -> DataFrame:
     """The rows that have both ends."""
-    return rows.where("src IS NOT NULL AND dst IS NOT NULL")
+    return rows.where(HAS_BOTH_ENDS)
 
 
 def with_ordered_ends(rows: DataFrame) -> DataFrame:
@@ -55,6 +56,16 @@ def symmetrize(rows: DataFrame, *keep: str, ends: tuple[str, str] = ("src", "dst
     return rows.selectExpr(*keep, f"inline(array({forward}, {backward}))")
 
 
+def store_weighted_arcs(edges: DataFrame, weight: str) -> Stored:
+    """Store ``u, v`` edges from both ends as ``weight, vertex, neighbor``, and observe their ``total`` weight.
+
+    The arcs of a vertex lie together, so repeated sums over them are mostly done before the shuffle.
+    """
+    arcs = symmetrize(edges, f"{weight} AS weight", ends=("u", "v"))
+    in_order = arcs.repartitionByRange("vertex", "neighbor").sortWithinPartitions("vertex")
+    return materialize(in_order, total="coalesce(sum(weight), 0)")
+
+
 def vertex_degrees(rows: DataFrame) -> DataFrame:
     """Per ``vertex``, its distinct other neighbours: ``degree`` in all, ``out_degree`` and ``in_degree`` as written."""
     pairs = undirected_pairs(rows, upward="bool_or(src < dst)", downward="bool_or(src > dst)")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tricorne.operators.edges import canonical_edges, with_ordered_ends
 from tricorne.operators.graph import Graph
 from tricorne.operators.neighbors import common_neighbors
-from tricorne.plans.joins import as_build_side, lookup, many_to_many
+from tricorne.plans.joins import as_build_side, as_shuffled_side, lookup, many_to_many
 from tricorne.plans.materialize import Stored, materialize
 
 # Sums of fractions that equal a threshold on paper may fall just short of it in floating point.
@@ -80,7 +80,7 @@ def suggest_links(graph: Graph, min_score: float = 0.5) -> DataFrame:
         .agg(F.expr(f"{at_most} AS at_most"))
         .where(f"at_most >= {reachable}")
         .select("u", "v")
-        .join(graph.edges, ["u", "v"], "left_anti")
+        .join(as_shuffled_side(graph.edges, graph.size), ["u", "v"], "left_anti")
     )
     scored = _neighbor_sums(graph, candidates).selectExpr("u", "v", "common_neighbors", "resource_allocation AS score")
     return scored.where(F.col("score") >= min_score - _ROUNDING)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tricorne.functions.columns import named
 from tricorne.functions.draws import DEFAULT_SEED
 from tricorne.operators.components import flatten_merges
-from tricorne.operators.edges import symmetrize
+from tricorne.operators.edges import store_weighted_arcs
 from tricorne.operators.graph import Graph
 from tricorne.operators.triangles import edge_triangles
 from tricorne.plans.joins import lookup
@@ -37,8 +37,8 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.005, seed: int
     """
     if min_gain <= 0:
         raise ValueError(f"min_gain must be positive, got {min_gain}")
-    arcs = materialize(symmetrize(edges, "weight", ends=("u", "v")), total="double(coalesce(sum(weight), 1))")
-    total = f"{arcs.metrics['total']}D"
+    arcs = store_weighted_arcs(edges, "weight")
+    total = f"{arcs.metrics['total'] or 1}D"
     merges: list[Stored] = []
     while True:
         merge, gain = _move_vertices(arcs.df, total, min_gain, f"{seed}, {len(merges)}")

@@ -5,9 +5,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorne.operators.edges import symmetrize
+from tricorne.functions.columns import named
+from tricorne.operators.edges import store_weighted_arcs
 from tricorne.operators.graph import Graph
 from tricorne.operators.triangles import edge_triangles
+from tricorne.plans.joins import lookup
 from tricorne.plans.materialize import materialize
 
 
@@ -20,19 +22,18 @@ def triangle_pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, got {damping}")
-    edges = materialize(edge_triangles(graph, include_zero=False))
-    arcs = symmetrize(edges.df, "triangles AS weight", ends=("u", "v"))
-    state = materialize(
-        arcs.groupBy("vertex").agg(F.expr("sum(weight) AS strength"), F.expr("1D AS rank"), F.expr("0D AS step")),
-        mean_strength="avg(strength)",
-    )
+    arcs = store_weighted_arcs(edge_triangles(graph, include_zero=False), "triangles")
+    start = named(strength="sum(weight)", count="count(*)", rank="1D", step="0D")
+    state = vertices = materialize(arcs.df.groupBy("vertex").agg(*start))
     if not state.rows:
         return state.df.selectExpr("vertex", "rank AS score")
 
-    size = f"strength / {state.metrics['mean_strength']}D"
+    size = f"strength / {arcs.metrics['total'] / state.rows}D"
+    degrees = vertices.df.withColumnRenamed("vertex", "neighbor")
     for momentum, gain in _chebyshev_weights(damping):
-        shares = state.df.selectExpr("vertex", "rank / strength AS share")
-        inflows = graph.attach(arcs, "neighbor", shares, state.rows).selectExpr("vertex", "weight * share AS inflow")
+        shares = state.df.selectExpr("vertex AS neighbor", "rank / strength AS share")
+        flows = lookup(arcs.df, shares, ["neighbor"], table_size=state.rows, key_counts=degrees)
+        inflows = flows.selectExpr("vertex", "weight * share AS inflow")
         step = f"{momentum}D * step + {gain}D * (walked - checked)"
         advanced = (
             inflows.unionByName(state.df.select("vertex", "strength", "rank", "step"), allowMissingColumns=True)
@@ -50,7 +51,8 @@ def triangle_pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.
             slack=f"max(abs(walked - checked) / (1 + {size})) / {1 - damping}D",
             rank_per_size=f"min(checked / ({size}))",
         )
-        previous.release()
+        if previous is not vertices:
+            previous.release()
         slack, rank_per_size = state.metrics["slack"], state.metrics["rank_per_size"]
         if rank_per_size > slack and slack * (rank_per_size + 1) <= tolerance * (rank_per_size - slack):
             break

@@ -119,7 +119,8 @@ def many_to_many(
     )
     left = _copy(_deal(left, hot_left, on, "_left_part"), hot_right, on, "_right_part")
     right = _copy(_deal(right, hot_right, on, "_right_part"), hot_left, on, "_left_part")
-    return left.join(right, [*on, "_left_part", "_right_part"]).drop("_left_part", "_right_part")
+    parts = ["_left_part", "_right_part"]
+    return as_shuffled_side(left, left_size).join(right, [*on, *parts]).drop(*parts)
 
 
 def _hot_key_rows(spark: SparkSession) -> int:

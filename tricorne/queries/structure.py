@@ -48,4 +48,4 @@ def triangle_weighted_partition(spark: SparkSession, data_dir: str) -> DataFrame
 
 def triangle_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Influence that flows only along links backed by triangles."""
-    return ranking.triangle_pagerank(feed_graph(spark, data_dir))
+    return ranking.triangle_pagerank(feed_view(spark, data_dir))

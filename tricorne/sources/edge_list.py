@@ -1,17 +1,13 @@
 """Edge-list text: reading it at rest or as a stream, parsing it, and writing it back."""
 
-from collections.abc import Sequence
-from dataclasses import replace
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tricorne.functions.columns import named
 from tricorne.functions.text import MALFORMED, edge_ends, format_edge, leading_integers, line_status
-from tricorne.plans.joins import as_build_side
-from tricorne.plans.materialize import Stored, materialize
 from tricorne.sources.filesystem import Folder
+from tricorne.sources.numbering import number_lines
 
 LINE_SCHEMA = "value STRING"
 
@@ -34,27 +30,6 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.text(folder).selectExpr(*_LINE_COLUMNS)
 
 
-def number_lines(lines: DataFrame, within: Sequence[str] = (), where: str = "true", **metrics: str) -> Stored:
-    """``materialize`` lines that come from a file scan with no shuffle in between, and add their ``position`` from 0.
-
-    Only lines that meet the condition ``where`` are counted; the others get a null. Files count in natural name order,
-    and numbering starts again for each value of the partition columns ``within``. No line is sorted: a task reads a
-    split in order, and the splits' sizes give the rest. These are collected, at one row per split, like the list
-    from which Spark plans the scan.
-    """
-    split = ["file_path", "block_start"]
-    stored = materialize(lines.selectExpr("*", f"if({where}, monotonically_increasing_id(), NULL) AS _row"), **metrics)
-    earlier = Window.partitionBy(*within).orderBy(F.length("file_path"), *split)
-    shifts = (
-        stored.df.groupBy(*within, *split)
-        .agg(*named(size="count(_row)", next_row="max(_row) + 1"))
-        .select(*split, (F.sum("size").over(earlier) - F.col("next_row")).alias("_shift"))
-        .toArrow()
-    )
-    placed = stored.df.join(as_build_side(lines.sparkSession.createDataFrame(shifts), len(shifts)), split, "left")
-    return replace(stored, df=placed.selectExpr(*lines.columns, "_row + _shift AS position"))
-
-
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, line_text`` of a file, folder or glob, numbered from 1."""
     return number_lines(read_lines(spark, path)).df.selectExpr("position + 1 AS line_no", "line_text")

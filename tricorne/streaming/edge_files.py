@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 
 from tricorne.functions.draws import DEFAULT_SEED, PRIORITY_RANGE, priority
 from tricorne.functions.estimator import DEFAULT_CAPACITY, check_capacity
-from tricorne.functions.text import EDGE, MALFORMED
+from tricorne.functions.text import MALFORMED
+from tricorne.operators.edges import HAS_BOTH_ENDS
 from tricorne.operators.graph import Graph
 from tricorne.operators.sampling import bernoulli_sample
 from tricorne.operators.triangles import find_triangles
 from tricorne.plans.materialize import Stored
 from tricorne.plans.selection import lowest
-from tricorne.sources.edge_list import classify_lines, number_lines
+from tricorne.sources.edge_list import classify_lines
+from tricorne.sources.numbering import number_lines
 from tricorne.streaming.job import Batch, StreamJob
 from tricorne.streaming.reports import ESTIMATE_REPORT_SCHEMA, estimate_row, wall_clock
 from tricorne.streaming.state import Table
 
 POLICIES = ("phased", "uniform")
 
-_IS_EDGE = f"status = '{EDGE}'"
-_IS_MALFORMED = f"status IN {MALFORMED}"
-
 log = logging.getLogger(__name__)
 
 
@@ -77,7 +76,7 @@ class EdgeFileEstimate(StreamJob):
             return
         seen = self._count("edges_seen", batch_edges)
         first_row_no = seen - batch_edges
-        rows = lines.df.where(_IS_EDGE).selectExpr(f"position + {first_row_no} AS row_no", "src", "dst")
+        rows = lines.df.where(HAS_BOTH_ENDS).selectExpr(f"position + {first_row_no} AS row_no", "src", "dst")
 
         admitted = self._offer(rows, first_row_no, seen)
         sampled_at = wall_clock("batch sampled")
@@ -89,12 +88,11 @@ class EdgeFileEstimate(StreamJob):
 
     def _parse(self, text: DataFrame) -> Stored:
         """Parse and number a batch's lines, count its ``edges``, and set the malformed lines aside."""
-        parsed = classify_lines(text).withColumn("line_text", F.expr(f"if({_IS_MALFORMED}, line_text, NULL)"))
-        lines = number_lines(
-            parsed, where=_IS_EDGE, edges=f"count_if({_IS_EDGE})", malformed=f"count_if({_IS_MALFORMED})"
-        )
+        evidence = f"if(status IN {MALFORMED}, struct(file_path, line_text, status), NULL) AS malformed"
+        parsed = classify_lines(text).selectExpr("file_path", "block_start", "src", "dst", evidence)
+        lines = number_lines(parsed, where=HAS_BOTH_ENDS, edges="count(src, dst)", malformed="count(malformed)")
         if lines.metrics["malformed"]:
-            self.state.publish("malformed", lines.df.where(_IS_MALFORMED).select("file_path", "line_text", "status"))
+            self.state.publish("malformed", lines.df.where("malformed IS NOT NULL").select("malformed.*"))
         return lines
 
     def _offer(self, rows: DataFrame, first_row_no: int, seen: int) -> int:

@@ -42,9 +42,10 @@ class Replay:
         """Replay ``line_text`` as text files, whose names and lines follow ``order_by`` within each delivery."""
         folder = _new_folder(lines)
         order = ["delivery", order_by]
-        text = lines.select(delivery.alias("delivery"), order_by, as_file_line(F.col("line_text")).alias("value"))
-        in_order = text.repartitionByRange(*order).sortWithinPartitions(*order).drop(order_by)
-        in_order.write.partitionBy("delivery").text(folder.child("staged"))
+        keyed = lines.select(delivery.alias("delivery"), order_by, "line_text")
+        in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+        text = in_order.select("delivery", as_file_line(F.col("line_text")).alias("value"))
+        text.write.partitionBy("delivery").text(folder.child("staged"))
         return cls(folder, stream_lines(lines.sparkSession, folder.child("landed")))
 
     def feed(self, job: StreamJob, deliveries: Sequence[int] | None = None) -> None:

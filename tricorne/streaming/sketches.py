@@ -5,14 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tricorne.operators.edges import complete_rows
+from tricorne.operators.edges import HAS_BOTH_ENDS, complete_rows
 from tricorne.plans.ordering import top_places
 from tricorne.streaming.job import Batch, FeedJob
 from tricorne.streaming.state import Table
 
 # 2^14 registers give a HyperLogLog sketch a standard error below 1%.
 _SKETCH = "hll_sketch_agg({}, 14) FILTER (WHERE {})"
-_IS_COMPLETE = "src IS NOT NULL AND dst IS NOT NULL"
 
 
 class GraphSize(FeedJob):
@@ -22,8 +21,8 @@ class GraphSize(FeedJob):
     """
 
     measures = {
-        "complete_rows": f"count_if({_IS_COMPLETE})",
-        "vertices": f"hll_union({_SKETCH.format('src', _IS_COMPLETE)}, {_SKETCH.format('dst', _IS_COMPLETE)})",
+        "complete_rows": f"count_if({HAS_BOTH_ENDS})",
+        "vertices": f"hll_union({_SKETCH.format('src', HAS_BOTH_ENDS)}, {_SKETCH.format('dst', HAS_BOTH_ENDS)})",
         "edges": _SKETCH.format("xxhash64(least(src, dst), greatest(src, dst))", "src <> dst"),
     }
     report_schema = "batch_id BIGINT, rows_seen BIGINT, vertices BIGINT, edges BIGINT"
@@ -51,7 +50,7 @@ class HeavyVertices(FeedJob):
     """
 
     tables = {"counters": Table("vertex BIGINT, mentions BIGINT")}
-    measures = {"mentions": f"2 * count_if({_IS_COMPLETE})"}
+    measures = {"mentions": f"2 * count_if({HAS_BOTH_ENDS})"}
 
     def __init__(self, spark: SparkSession, folder: str, share: float = 0.001):
         if not 0 < share < 1:
