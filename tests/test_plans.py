@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.datasets import frame, rows_of
 from tricorne.functions.draws import PRIORITY_RANGE
 from tricorne.plans import joins
+from tricorne.plans.concurrency import side_by_side
 from tricorne.plans.materialize import CHECKPOINT_SETTING, materialize, scratch_scope
 from tricorne.plans.ordering import with_position
 from tricorne.plans.selection import cutoffs, lowest, lowest_per_group
@@ -42,6 +43,14 @@ def test_scratch_scope_releases_only_its_own_tables(spark):
     assert not local_path(inside).exists()
 
 
+def test_steps_side_by_side_share_the_scratch_scope_and_pass_on_errors(spark):
+    with scratch_scope():
+        tables = side_by_side(spark, lambda: materialize(spark.range(1)), lambda: materialize(spark.range(2)))
+    assert [(table.rows, local_path(table).exists()) for table in tables] == [(1, False), (2, False)]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)
+
+
 def test_folder_refuses_to_remove_what_it_did_not_make(spark, tmp_path):
     (tmp_path / "notes").write_text("old")
     folder = Folder(spark, str(tmp_path))

@@ -38,8 +38,9 @@ def test_read_edges_accepts_crlf_and_a_missing_last_line_feed(spark, tmp_path):
     assert rows_of(edge_list.read_edges(spark, str(tmp_path / "edges.txt"))) == [(1, 2), (2, 3)]
 
 
-def test_lines_are_numbered_across_splits_and_files(spark, settings, tmp_path):
-    settings({"spark.sql.files.maxPartitionBytes": "300"})
+@pytest.mark.parametrize("split_bytes", ["300", "40"])
+def test_lines_are_numbered_across_splits_and_files(spark, settings, tmp_path, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
     texts = [f"line {number}" for number in range(400)]
     for name, part in {"file_2": texts[:30], "file_9": texts[30:300], "file_10": texts[300:]}.items():
         (tmp_path / name).write_text("\n".join(part))

@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tricorne import jobs
@@ -30,8 +31,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tricorne").setLevel(logging.INFO)
     try:
-        result = args.run(build_session(f"tricorne {args.command}"), args)
-    except (ValueError, FileExistsError) as error:
+        spark = build_session(f"tricorne {args.command}", {"spark.ui.enabled": "false", **dict(args.conf)})
+        result = args.run(spark, args)
+    except (ValueError, FileExistsError, AnalysisException) as error:
         parser.exit(1, f"tricorne: {error}\n")
     if result is not None:
         result.show(truncate=False)
@@ -77,6 +79,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return None
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected key=value, got {text!r}")
+    return key, value
+
+
 def _build_parser() -> argparse.ArgumentParser:
     paths = argparse.ArgumentParser(add_help=False)
     paths.add_argument("input", help="edge-list file or folder; any URI that Spark can read")
@@ -89,6 +98,7 @@ def _build_parser() -> argparse.ArgumentParser:
     sample.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
 
     parser = argparse.ArgumentParser(prog="tricorne", description="Triangle analytics on Apache Spark.")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as key=value")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:

@@ -1 +1 @@
-"""Column expressions: line parsing, repeatable random draws, estimator arithmetic and zone-free time."""
+"""Small building blocks: line parsing, repeatable random draws, estimator arithmetic, time and edge arrays."""

@@ -1,9 +1,8 @@
 """Structural roles of vertices, by k-means on degree, triangles and clustering."""
 
 import json
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from tricorne.functions.draws import DEFAULT_SEED
 from tricorne.operators.clustering import local_clustering
 from tricorne.operators.graph import Graph
+from tricorne.plans.concurrency import side_by_side
 from tricorne.plans.materialize import materialize
 from tricorne.sources.filesystem import Folder
 
@@ -51,11 +51,7 @@ def _standardized(scaling: dict[str, float]) -> Column:
 
 
 def _best_fit(points: DataFrame, roles: int, seeds: range) -> KMeansModel:
-    """The fit of least cost. Each is a chain of short jobs, so they run side by side."""
-
-    @inheritable_thread_target(points.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=roles, weightCol="count", predictionCol="role", maxIter=100, seed=seed).fit(points)
-
-    with ThreadPoolExecutor(len(seeds)) as pool:
-        return min(pool.map(fit, seeds), key=lambda model: model.summary.trainingCost)
+    """The fit of least cost."""
+    runs = (KMeans(k=roles, weightCol="count", predictionCol="role", maxIter=100, seed=seed) for seed in seeds)
+    models = side_by_side(points.sparkSession, *(partial(run.fit, points) for run in runs))
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -1 +1 @@
-"""Plan shapes that the operators share: lineage cuts, skew-safe joins, row numbering and bottom-k selection."""
+"""Plan shapes that the operators share: lineage cuts, skew-safe joins, row numbering, selection and concurrency."""

@@ -8,14 +8,14 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Row
 
 from tricorne.functions.columns import named
 from tricorne.plans.joins import as_build_side
 from tricorne.plans.materialize import Stored, materialize
 
-_SHIFT_SCHEMA = pa.schema({"_split": pa.int64(), "_shift": pa.int64()})
+# The few splits of a micro-batch go into the plan as a literal, which saves a join in every step that reads the lines.
+_MAX_INLINE_SPLITS = 64
 
 
 def number_lines(lines: DataFrame, within: Sequence[str] = (), where: str = "true", **metrics: str) -> Stored:
@@ -32,17 +32,24 @@ def number_lines(lines: DataFrame, within: Sequence[str] = (), where: str = "tru
     observed = tagged.observe(seen, *named(splits="collect_set(struct(file_path, block_start, _split AS id))"))
     stored = materialize(observed.drop("file_path", "block_start"), **metrics)
 
-    shifts = _shifts(stored.df, seen.get["splits"], within)
-    placed = stored.df.join(as_build_side(lines.sparkSession.createDataFrame(shifts), len(shifts)), "_split", "left")
+    placed = _with_shift(stored.df, _shifts(stored.df, seen.get["splits"], within))
     return replace(stored, df=placed.selectExpr("* EXCEPT (_split, _row, _shift)", "_row + _shift AS position"))
 
 
-def _shifts(lines: DataFrame, splits: list[Row], within: Sequence[str]) -> pa.Table:
+def _shifts(lines: DataFrame, splits: list[Row], within: Sequence[str]) -> dict[int, int]:
     """For each split, what turns the ``_row`` of its lines into their position."""
     sizes = lines.where("_row IS NOT NULL").groupBy("_split", *within).agg(*named(size="count(*)", end="max(_row) + 1"))
     order = {split.id: (len(split.file_path), split.file_path, split.block_start) for split in splits}
-    so_far, shifts = Counter(), []
+    so_far, shifts = Counter(), {}
     for split_id, *group, size, end in sorted(sizes.collect(), key=lambda row: order[row[0]]):
         so_far[tuple(group)] += size
-        shifts.append({"_split": split_id, "_shift": so_far[tuple(group)] - end})
-    return pa.Table.from_pylist(shifts, _SHIFT_SCHEMA)
+        shifts[split_id] = so_far[tuple(group)] - end
+    return shifts
+
+
+def _with_shift(lines: DataFrame, shifts: dict[int, int]) -> DataFrame:
+    if len(shifts) <= _MAX_INLINE_SPLITS:
+        entries = ", ".join(f"{split_id}L, {shift}L" for split_id, shift in shifts.items())
+        return lines.selectExpr("*", f"CAST(map({entries}) AS MAP<BIGINT, BIGINT>)[_split] AS _shift")
+    table = lines.sparkSession.createDataFrame(list(shifts.items()), "_split BIGINT, _shift BIGINT")
+    return lines.join(as_build_side(table, len(shifts)), "_split", "left")

@@ -13,6 +13,8 @@ from tricorne.operators.edges import HAS_BOTH_ENDS
 from tricorne.operators.graph import Graph
 from tricorne.operators.sampling import bernoulli_sample
 from tricorne.operators.triangles import find_triangles
+from tricorne.plans.concurrency import side_by_side
+from tricorne.plans.joins import with_useful_size
 from tricorne.plans.materialize import Stored
 from tricorne.plans.selection import lowest
 from tricorne.sources.edge_list import classify_lines
@@ -69,7 +71,16 @@ class EdgeFileEstimate(StreamJob):
 
     def _apply(self, batch: Batch) -> None:
         started_at = wall_clock("batch started")
-        lines = self._parse(batch.rows)
+        evidence = f"if(status IN {MALFORMED}, struct(file_path, line_text, status), NULL) AS malformed"
+        parsed = classify_lines(batch.rows).selectExpr("file_path", "block_start", "src", "dst", evidence)
+        lines = number_lines(parsed, where=HAS_BOTH_ENDS, edges="count(src, dst)", malformed="count(malformed)")
+        side_by_side(self.spark, lambda: self._estimate(lines, started_at), lambda: self._set_aside(lines))
+
+    def _set_aside(self, lines: Stored) -> None:
+        if lines.metrics["malformed"]:
+            self.state.publish("malformed", lines.df.where("malformed IS NOT NULL").select("malformed.*"))
+
+    def _estimate(self, lines: Stored, started_at: str) -> None:
         batch_edges = lines.metrics["edges"]
         if not batch_edges:
             log.info("batch had no edges")
@@ -86,15 +97,6 @@ class EdgeFileEstimate(StreamJob):
         times = {"started_at": started_at, "sampled_at": sampled_at, "finished_at": wall_clock("batch finished")}
         self.state.write_report(row | times)
 
-    def _parse(self, text: DataFrame) -> Stored:
-        """Parse and number a batch's lines, count its ``edges``, and set the malformed lines aside."""
-        evidence = f"if(status IN {MALFORMED}, struct(file_path, line_text, status), NULL) AS malformed"
-        parsed = classify_lines(text).selectExpr("file_path", "block_start", "src", "dst", evidence)
-        lines = number_lines(parsed, where=HAS_BOTH_ENDS, edges="count(src, dst)", malformed="count(malformed)")
-        if lines.metrics["malformed"]:
-            self.state.publish("malformed", lines.df.where("malformed IS NOT NULL").select("malformed.*"))
-        return lines
-
     def _offer(self, rows: DataFrame, first_row_no: int, seen: int) -> int:
         """Offer a batch's numbered rows to the sample, and return how many it takes."""
         if seen <= self.capacity or (self.policy == "phased" and first_row_no < self.capacity):
@@ -103,7 +105,8 @@ class EdgeFileEstimate(StreamJob):
         if self.policy == "uniform":
             draw = priority(self.seed, "row_no")
         else:
-            rows = bernoulli_sample(rows, self.capacity / seen, ["row_no"], self.seed)
+            drawn = bernoulli_sample(rows, self.capacity / seen, ["row_no"], self.seed)
+            rows, _ = with_useful_size(drawn, seen - first_row_no)
             # Admitted rows rank before all older ones, which a fresh draw puts in the order of their eviction.
             half = F.expr(f"if({is_new}, 0, {PRIORITY_RANGE // 2})")
             draw = half + F.shiftright(priority(self.seed, F.lit(seen), "row_no"), 1)

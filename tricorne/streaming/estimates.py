@@ -13,6 +13,7 @@ from tricorne.operators.graph import Graph
 from tricorne.operators.neighbors import new_triangles
 from tricorne.operators.sampling import Reservoir
 from tricorne.operators.triangles import find_triangles, vertex_triangles
+from tricorne.plans.concurrency import side_by_side
 from tricorne.plans.materialize import Stored
 from tricorne.plans.selection import cutoffs
 from tricorne.streaming.exact import EDGES, grow
@@ -129,13 +130,13 @@ class LowVarianceEstimate(_DistinctSampleJob):
             return
         sample = self.sample()
         sampled_sides = "int(NOT ab_is_new) + int(NOT ac_is_new) + int(NOT bc_is_new)"
-        found = new_triangles(sample, new).selectExpr(*(f"count_if({sampled_sides} = {n})" for n in range(3))).first()
+        closed = new_triangles(sample, new).selectExpr(*(f"count_if({sampled_sides} = {n})" for n in range(3)))
+        found, _ = side_by_side(self.spark, closed.first, lambda: self._offer(new, batch.batch_id))
         gain = sum(
             triangles * perm(old.size, old_sides) / perm(sample.size, old_sides)
             for old_sides, triangles in enumerate(found)
             if triangles
         )
-        self._offer(new, batch.batch_id)
         self.state.write_report(
             {"batch_id": batch.batch_id, "edges_seen": old.size + new.size, "estimate": self._count("estimate", gain)}
         )

@@ -7,6 +7,7 @@ from tricorne.operators.edges import canonical_edges
 from tricorne.operators.graph import Graph
 from tricorne.operators.neighbors import edges_near, new_triangles
 from tricorne.operators.triangles import find_triangles
+from tricorne.plans.concurrency import side_by_side
 from tricorne.plans.materialize import Stored
 from tricorne.streaming.job import Batch, FeedJob
 from tricorne.streaming.state import Table
@@ -67,11 +68,11 @@ class ChangingGraph(FeedJob):
         return self.state.add("pairs", edges.selectExpr("u", "v", "bigint(NULL) AS last_change_no", "true AS present"))
 
     def _apply(self, batch: Batch) -> None:
-        self._merge(batch)
+        invalid = invalid_changes(batch.rows.select("change_no", "op", "src", "dst"))
+        side_by_side(self.spark, lambda: self._merge(batch), lambda: self.state.publish("quarantine", invalid))
 
     def _merge(self, batch: Batch) -> Stored:
         """Upsert the pairs that a batch decides anew. Their ``flip`` is 1 if they appear, -1 if they go, else 0."""
-        self.state.publish("quarantine", invalid_changes(batch.rows.select("change_no", "op", "src", "dst")))
         latest = latest_changes(batch.rows).toDF("u", "v", "change_no", "adds")
         decided = (
             self.state.match("pairs", latest, batch.size)
@@ -97,8 +98,12 @@ class DynamicTriangles(ChangingGraph):
         self._count("triangles", find_triangles(Graph(stored.df, stored.rows)).count())
         return stored
 
-    def _apply(self, batch: Batch) -> None:
-        decided = self._merge(batch)
+    def _merge(self, batch: Batch) -> Stored:
+        decided = super()._merge(batch)
+        self._report(batch, decided)
+        return decided
+
+    def _report(self, batch: Batch, decided: Stored) -> None:
         flipped = Graph(decided.df.where("flip <> 0"), decided.metrics["flips"])
         versions = edges_near(self.state.versions("pairs"), self.state.size("pairs"), flipped.pairs, flipped.size)
         nearby = self.state.newest("pairs", versions)
