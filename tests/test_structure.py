@@ -26,6 +26,11 @@ def test_core_numbers(result, links):
     assert result.rows == sorted(brute_force.core_numbers(links).items())
 
 
+def test_core_numbers_follow_a_long_chain_of_removals_beside_a_large_clique(spark):
+    links = [*clique(range(60)), *pairwise(range(59, 72)), *clique(range(100, 104)), (0, 100), (0, 101)]
+    assert rows_of(peeling.core_numbers(graph_of(spark, links))) == sorted(brute_force.core_numbers(links).items())
+
+
 @runs(structure.truss_decomposition, *DATA)
 def test_truss_numbers(result, links):
     expected = sorted((*edge, k) for edge, k in brute_force.truss_numbers(links).items())

@@ -15,6 +15,7 @@ from tricorne.operators.links import suggest_links
 from tricorne.operators.listing import colors
 from tricorne.operators.neighbors import new_triangles
 from tricorne.plans.joins import BROADCAST_ROWS_SETTING
+from tricorne.sources.tables import read_table
 
 
 @pytest.fixture(params=["colors", "lists"])
@@ -56,6 +57,13 @@ def test_raw_rows_give_each_triangle_once_with_any_number_of_colors(spark, setti
     assert rows_of(triangles.list_triangles(graph)) == brute_force.triangles(odd_links())
 
 
+def test_plan_reads_only_the_ends_and_joins_only_on_keys(spark, either_join, small_dir, capsys):
+    triangles.vertex_counts(Graph.view(read_table(spark, small_dir, "raw_edges"))).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<src:bigint,dst:bigint>" in plan
+    assert not any(word in plan for word in ("created_at", "CartesianProduct", "NestedLoop", "SinglePartition"))
+
+
 def test_canonical_edges_are_a_fixed_point(spark):
     once = canonical_edges(frame(spark, odd_links()))
     assert rows_of(canonical_edges(once.toDF("dst", "src"))) == sorted(brute_force.simple_edges(odd_links()))

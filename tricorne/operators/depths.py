@@ -3,27 +3,29 @@
 A *unit* is a row of *items*: an edge with its two vertices, or a triangle with its three edges. The depth of an item is
 the greatest k for which it lies in a set of units where every item occurs k times or more.
 
-All depths are found at once (Sariyuce et al., VLDB 2018). Every item has a *cap*, an upper bound on its depth, and the
-*level* of a unit is the least cap of its items. An item needs as many units at the level of its cap as the cap says.
-Passes lower the caps that lack this support, and when none does, the caps are the depths.
+All depths are found at once (Sariyuce et al., VLDB 2018). Every item has a *cap*, an upper bound on its depth. The
+*level* of a unit is the least cap of its items, and the *support* of an item is the number of its units whose level
+reaches its cap. Passes lower the caps that exceed their support, and when none does, the caps are the depths.
 
 Most passes change very little. Their changes are kept in a small table beside the units, which are then scanned but
-not rewritten, and only the items around the last change are counted again.
+not rewritten, and only the units of an item that was just lowered are shuffled.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tricorne.functions.columns import named
 from tricorne.plans.joins import fits_broadcast, lookup
 from tricorne.plans.materialize import Stored, materialize
 
-_UNKNOWN = 2**31 - 1
-# The small table of changes is folded into the units once it numbers this share of their rows.
-_FOLD_SHARE = 0.05
-# The levels at which an item's units are counted. A fixed number of counters keeps a hub's share of the shuffle small.
-_PROBES = (*(f"cap - {step}" for step in range(5)), "cap div 3 * 2", "cap div 2", "cap div 3", "int(sqrt(cap))")
+# What is known of an item. ``old_cap`` is its cap before the latest pass, and ``support`` was counted under those caps.
+_FACTS = ("cap", "old_cap", "support")
+_UNKNOWN = 2**31 - 2
+# Every pass rewrites the table of changes. When those rows add up to this share of the units, folding it in costs less.
+_FOLD_SHARE = 0.25
+# The levels at which a lowered item's units are counted. With a fixed number of counters, a hub's units add up locally.
+_PROBES = (*(f"cap - {step}" for step in range(4)), "cap div 3 * 2", "cap div 3", "int(sqrt(cap))", "1")
 
 
 def peeling_depths(units: DataFrame, unit_count: int, only_depth: int | None = None) -> DataFrame:
@@ -31,89 +33,77 @@ def peeling_depths(units: DataFrame, unit_count: int, only_depth: int | None = N
 
     With ``only_depth``, just the units of the set for that k are returned, which takes fewer passes.
     """
-    spark, slots = units.sparkSession, units.columns
-    floor, probes = (only_depth, ["cap"]) if only_depth else (1, [*_PROBES, "1"])
-    units = units.withColumns({f"{slot}_cap": F.lit(only_depth or _UNKNOWN) for slot in slots})
-    current, to_count = units, _by_item(units, slots)
+    slots, floor, start = units.columns, only_depth or 1, only_depth or _UNKNOWN
+    just_lowered = {"cap": start, "old_cap": start + 1, "support": "0L"}
+    facts = (f"{value} AS {slot}_{fact}" for slot in slots for fact, value in just_lowered.items())
+    current = units = units.selectExpr(*slots, *facts)
     changes: Stored | None = None
     folded: Stored | None = None
+    carried = 0
     while True:
-        lowered = _lower_caps(to_count, changes, probes, floor)
-        earlier, changes = changes, materialize(lowered, units_hit="sum(units_hit)")
-        if not changes.metrics["units_hit"]:
-            return _by_item(current, slots).selectExpr("item", "cap AS depth")
+        updated = _update_items(_affected_items(current, slots), changes, ["cap"] if only_depth else _PROBES, floor)
+        earlier, changes = changes, materialize(updated, lowered="count_if(cap < old_cap)")
+        if not changes.metrics["lowered"]:
+            return _by_item(current, slots).where(f"level >= {floor}").selectExpr("item", "cap AS depth")
         if earlier:
             earlier.release()
 
-        capped = _apply_changes(units, slots, changes)
-        current = capped.where(f"{_level(slots)} >= {floor}").select(*units.columns)
-        to_count = _by_item(current, slots)
-        if changes.rows > _FOLD_SHARE * unit_count or not fits_broadcast(spark, changes.rows):
-            earlier, folded = folded, materialize(current)
+        current = _apply_changes(units, slots, changes)
+        carried += changes.rows
+        if carried > _FOLD_SHARE * unit_count or not fits_broadcast(units.sparkSession, changes.rows):
+            earlier, folded = folded, materialize(current.where(f"{_level(slots, 'old_cap')} >= {floor}"))
             for superseded in filter(None, (earlier, changes)):
                 superseded.release()
-            units = current = folded.df
-            changes, to_count = None, _by_item(units, slots)
-        elif fits_broadcast(spark, len(slots) * changes.metrics["units_hit"]):
-            to_count = to_count.join(F.broadcast(_weakened_items(capped, slots)), "item", "left_semi")
+            current = units = folded.df
+            changes, carried = None, 0
 
 
-def _lower_caps(to_count: DataFrame, earlier: Stored | None, probes: Sequence[str], floor: int) -> DataFrame:
-    """``item, cap, old_cap, units_hit`` for the items lowered now or ``earlier``; ``units_hit`` is 0 for the latter.
+def _affected_items(units: DataFrame, slots: Sequence[str]) -> DataFrame:
+    """A row for every unit of an item that was just lowered, and one for every unit that another item just lost."""
+    touched = units.where(" OR ".join(f"{slot}_cap < {slot}_old_cap" for slot in slots))
+    return _by_item(touched, slots).where("cap > 0 AND cap < old_cap OR cap > level AND cap <= old_level")
 
-    If only n units reach the level t, an item's depth is either below t or at most n.
+
+def _update_items(affected: DataFrame, earlier: Stored | None, probes: Sequence[str], floor: int) -> DataFrame:
+    """The facts of the ``affected`` items and of those that changed ``earlier``, after one more pass.
+
+    A lowered item is counted anew: if only n of its units reach the level t, its depth is below t or at most n. Any
+    other item subtracts the units that it lost, and goes down one step if too few are left.
     """
-    bounds = ", ".join(f"greatest({probe} - 1, count_if(level >= {probe}))" for probe in probes)
-    rows = to_count.selectExpr("item", "cap", "level")
     if earlier:
-        rows = rows.unionByName(earlier.df.select("item", "cap"), allowMissingColumns=True)
-    return (
-        rows.groupBy("item", "cap")
-        .agg(
-            F.expr(f"if(count(level) = 0, cap, int(least(cap, {bounds}))) AS bound"),
-            F.expr("count(level) AS units"),
-            F.expr("count(*) > count(level) AS was_lowered"),
-        )
-        .where("bound < cap OR was_lowered")
-        .selectExpr(
-            "item", f"if(bound < {floor}, 0, bound) AS cap", "cap AS old_cap", "if(bound < cap, units, 0) AS units_hit"
+        affected = affected.unionByName(earlier.df.select("item", "cap", "support"), allowMissingColumns=True)
+    bounds = ", ".join(f"greatest({probe} - 1, count_if(level >= {probe}))" for probe in probes)
+    is_recounted = "bool_or(cap < old_cap)"
+    counted = affected.groupBy("item", "cap").agg(
+        *named(
+            support=f"if({is_recounted}, count_if(level >= cap), max(support) - count(level))",
+            bound=f"if({is_recounted}, int(least(cap, {bounds})), cap - 1)",
         )
     )
+    new_cap = f"CASE WHEN support >= cap THEN cap WHEN bound >= {floor} THEN bound ELSE 0 END"
+    return counted.selectExpr("item", f"{new_cap} AS cap", "cap AS old_cap", "support")
 
 
 def _apply_changes(units: DataFrame, slots: Sequence[str], changes: Stored) -> DataFrame:
-    """The units with each item's cap, and its ``<slot>_old_cap`` from before the latest pass."""
-    capped = units
+    """The units with the facts of their items brought up to date."""
+    joined = units
     for slot in slots:
-        table = changes.df.selectExpr(f"item AS {slot}", f"cap AS {slot}_new", f"old_cap AS {slot}_old")
-        capped = lookup(capped, table, [slot], "left", table_size=changes.rows, probe=units)
-    caps = (
-        f"coalesce({slot}_{age}, {slot}_cap) AS {slot}_{name}"
-        for slot in slots
-        for age, name in (("new", "cap"), ("old", "old_cap"))
-    )
-    return capped.selectExpr(*slots, *caps)
+        table = changes.df.select("item", *_FACTS).toDF(slot, *(f"new_{slot}_{fact}" for fact in _FACTS))
+        joined = lookup(joined, table, [slot], "left", table_size=changes.rows, probe=units)
+    if_unchanged = {"cap": "cap", "old_cap": "cap", "support": "support"}
+    facts = (f"coalesce(new_{slot}_{x}, {slot}_{if_unchanged[x]}) AS {slot}_{x}" for slot in slots for x in _FACTS)
+    return joined.selectExpr(*slots, *facts)
 
 
-def _weakened_items(capped: DataFrame, slots: Sequence[str]) -> DataFrame:
-    """The items that the latest pass lowered, or that it cost a unit at the level of their cap."""
-    level, old_level = _level(slots), _level(slots, "old_cap")
-    candidates = (
-        f"if({slot}_cap < {slot}_old_cap OR {slot}_cap > {level} AND {slot}_cap <= {old_level}, {slot}, NULL)"
-        for slot in slots
-    )
-    return (
-        capped.where(" OR ".join(f"{slot}_cap < {slot}_old_cap" for slot in slots))
-        .selectExpr(f"explode(array({', '.join(candidates)})) AS item")
-        .dropna()
-    )
+def _by_item(units: DataFrame, slots: Sequence[str]) -> DataFrame:
+    """``level, old_level, item`` and the item's facts, once for every item of every unit."""
 
+    def member(slot: str) -> str:
+        return f"struct({slot} AS item, {', '.join(f'{slot}_{fact} AS {fact}' for fact in _FACTS)})"
 
-def _by_item(units: DataFrame, slots: Sequence[str]) -> DataFrame:
-    """``level, item, cap``, once for every item of every unit."""
-    members = ", ".join(f"named_struct('item', {slot}, 'cap', {slot}_cap)" for slot in slots)
-    return units.selectExpr(f"{_level(slots)} AS level", f"inline(array({members}))")
+    levels = f"{_level(slots, 'cap')} AS level", f"{_level(slots, 'old_cap')} AS old_level"
+    return units.selectExpr(*levels, f"inline(array({', '.join(map(member, slots))}))")
 
 
-def _level(slots: Sequence[str], cap: str = "cap") -> str:
+def _level(slots: Sequence[str], cap: str) -> str:
     return f"least({', '.join(f'{slot}_{cap}' for slot in slots)})"

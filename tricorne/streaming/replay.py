@@ -63,6 +63,8 @@ class Replay:
             query.processAllAvailable()
         finally:
             query.stop()
+        if waiting:
+            raise RuntimeError(f"the stream saw no files for a delivery, and {len(waiting)} more were not replayed")
 
 
 def _new_folder(rows: DataFrame) -> Folder:
