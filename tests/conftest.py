@@ -25,7 +25,8 @@ def spark():
     session = build_session(
         "tricorne tests",
         {
-            "spark.master": "local[*]",
+            # A failed task is tried once more, as on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",

@@ -60,7 +60,7 @@ def test_odd_rows_all_get_a_chance(result):
     assert all(0 <= score <= 1 for score in scores)
 
 
-def test_held_out_labels_only_judge_the_stored_model(spark, tmp_path):
+def test_held_out_labels_only_assess_the_stored_model(spark, tmp_path):
     def run(name, held_out_answer):
         rows = [(n, n % 7, (n % 7 > 3) == (held_out_answer or n % 5 != 0)) for n in range(-50, 50)]
         scores = rows_of(fit_and_score(frame(spark, rows, EXAMPLES), "id", "answer", ["x"], str(tmp_path / name)))

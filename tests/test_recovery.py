@@ -1,12 +1,17 @@
-"""Exactly-once behaviour of the streaming jobs under crashes, replays and restarts."""
+"""Results under failed tasks, and exactly-once behaviour of the streaming jobs under crashes, replays and restarts."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from tests.datasets import clique, frame, rows_of
+from tricorne import Graph
+from tricorne.operators.sampling import Reservoir
+from tricorne.operators.triangles import count_triangles
+from tricorne.plans.materialize import materialize
 from tricorne.sources.filesystem import Folder
 from tricorne.streaming import state
-from tricorne.streaming.estimates import DistinctEdgeEstimate
+from tricorne.streaming.estimates import DistinctEdgeEstimate, WindowEstimate
 from tricorne.streaming.exact import DistinctEdges, ExactTriangles, LocalTriangles
 from tricorne.streaming.replay import Replay
 from tricorne.streaming.stores import EdgeStore
@@ -98,3 +103,32 @@ def test_compaction_keeps_the_rows_and_leaves_earlier_runs_files_alone(spark, tm
     parts = set((tmp_path / "_state" / "edges").iterdir())
     assert inherited in parts
     assert len(parts) == 3
+
+
+def test_a_window_longer_than_the_compaction_limit_still_expires_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "_MAX_PARTS", 1)
+    job = WindowEstimate(spark, str(tmp_path), batches=2)
+    for batch_id, links in enumerate([clique(range(4)), [(7, 8)], clique(range(7, 10))]):
+        job.process(frame(spark, links), batch_id)
+    assert [estimate for _, _, estimate in rows_of(job.report())] == [4, 4, 1]
+
+
+def failing_once(df):
+    """The same rows, from tasks whose first attempt fails after handing them all on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of a task")
+
+    return df.mapInArrow(pass_on, df.schema)
+
+
+def test_failed_tasks_change_no_count_and_no_sample(spark):
+    rows = spark.range(30_000, numPartitions=2)
+    stored = materialize(failing_once(rows))
+    assert stored.rows == stored.df.count() == 30_000
+    steady, retried = (rows_of(Reservoir.draw(df, 50, identity=["id"]).rows) for df in (rows, failing_once(rows)))
+    assert steady == retried
+    links = failing_once(frame(spark, clique(range(10))).coalesce(2))
+    assert rows_of(count_triangles(Graph.view(links))) == [(120,)]

@@ -1,4 +1,4 @@
-"""Training, storing and judging a yes-or-no classifier, shared by the link and spam models."""
+"""Training, storing and assessing a yes-or-no classifier, shared by the link and spam models."""
 
 import json
 import logging
@@ -24,7 +24,7 @@ def fit_and_score(examples: DataFrame, key: str, label: str, features: Sequence[
     """Fit a logistic regression, and return ``<key>, trained_on, score`` for every example.
 
     ``label`` is a boolean column that may be null, and ``features`` are SQL expressions. Examples whose ``key`` is a
-    multiple of ``HOLD_OUT_EVERY`` are held out: their labels only judge the model. The model goes to ``<output>/model``
+    multiple of ``HOLD_OUT_EVERY`` are held out: their labels only assess the model. It goes to ``<output>/model``
     and its quality on the held-out examples to ``<output>/quality.json``.
     """
     trained_on = f"{label} IS NOT NULL AND {key} % {HOLD_OUT_EVERY} <> 0"

@@ -172,7 +172,7 @@ class WindowEstimate(_SamplingJob):
     every edge of the window, however often it was repeated, so that part is a fair sample of known rate.
     """
 
-    tables = {"samples": EDGES}
+    tables = {"samples": Table(EDGES.schema, compacted=False)}
     report_schema = "batch_id BIGINT, first_batch BIGINT, estimate DOUBLE"
 
     def __init__(

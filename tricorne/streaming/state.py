@@ -34,10 +34,15 @@ _MAX_PARTS = 32
 
 @dataclass(frozen=True)
 class Table:
-    """The declaration of a table. With a ``key``, a newer row takes the place of an older one with the same key."""
+    """The declaration of a table.
+
+    With a ``key``, a newer row takes the place of an older one with the same key. A table whose parts are dropped one
+    by one must not be ``compacted``.
+    """
 
     schema: str
     key: tuple[str, ...] = ()
+    compacted: bool = True
 
 
 @dataclass
@@ -90,8 +95,9 @@ class JobState:
         try:
             with scratch_scope():
                 yield
-            for name in [name for name, parts in self._commit.parts.items() if len(parts) > _MAX_PARTS]:
-                self.replace(name, self.read(name))
+            for name, table in self._tables.items():
+                if table.compacted and len(self._commit.parts.get(name, ())) > _MAX_PARTS:
+                    self.replace(name, self.read(name))
             self._folder.write_text(_record_name(self._commit), json.dumps(asdict(self._commit)))
         except BaseException:
             self._commit = before
