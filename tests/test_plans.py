@@ -14,7 +14,7 @@ from tricorne.plans import joins
 from tricorne.plans.concurrency import side_by_side
 from tricorne.plans.materialize import CHECKPOINT_SETTING, materialize, scratch_scope
 from tricorne.plans.ordering import with_position
-from tricorne.plans.selection import cutoffs, lowest, lowest_per_group
+from tricorne.plans.selection import Histogram, lowest, lowest_per_group
 from tricorne.sources.filesystem import Folder
 
 
@@ -124,4 +124,4 @@ def test_lowest_per_group(drawn, count):
 
 def test_cutoffs_are_the_first_priorities_left_out(drawn):
     rows, df = drawn
-    assert cutoffs(df, [0, 77, len(rows) - 1, len(rows)]) == [rows[0][0], rows[77][0], rows[-1][0], None]
+    assert Histogram(df).cutoffs([0, 77, len(rows) - 1, len(rows)]) == [rows[0][0], rows[77][0], rows[-1][0], None]

@@ -1,6 +1,7 @@
 """Cores, trusses, components, communities and rankings, against brute force."""
 
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, pairwise
 from math import comb
 
@@ -11,6 +12,7 @@ from tests.datasets import clique, frame, graph_of, odd_links, read_rows, rows_o
 from tricorne.operators import peeling
 from tricorne.operators.components import connected_components
 from tricorne.operators.modularity import triangle_partition
+from tricorne.plans.concurrency import side_by_side
 from tricorne.queries import structure
 
 DATA = ("small", "odd", "odd as if large")
@@ -134,6 +136,17 @@ def test_partition_comes_close_to_greedy_merging(result, links):
     assert brute_force.modularity(weights, dict(found)) > baseline - 0.03
 
 
+def test_partition_is_good_whatever_the_seed(spark, small_dir):
+    links = read_rows(small_dir, "raw_edges", "src", "dst")
+    graph, weights = graph_of(spark, links), brute_force.edge_triangles(links)
+
+    def quality(seed):
+        return brute_force.modularity(weights, dict(rows_of(triangle_partition(graph, seed=seed))))
+
+    qualities = side_by_side(spark, *(partial(quality, seed) for seed in range(4)))
+    assert min(qualities) > brute_force.modularity(weights, greedy_merging(weights)) - 0.03
+
+
 def greedy_merging(weights):
     """Communities from merging the best pair again and again (Clauset et al., 2004)."""
     volume, total = brute_force.strengths(weights), 2 * sum(weights.values())

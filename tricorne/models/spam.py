@@ -23,7 +23,7 @@ FEATURES = (
 def vertex_features(rows: DataFrame) -> DataFrame:
     """Per ``vertex`` of raw edge rows: its three degrees, ``triangles``, and ``lone_edges`` that lie in no triangle."""
     embedding = (
-        symmetrize(edge_triangles(Graph.from_rows(rows), include_zero=False), "triangles", ends=("u", "v"))
+        symmetrize(edge_triangles(Graph.view(rows), include_zero=False), "triangles", ends=("u", "v"))
         .groupBy("vertex")
         .agg(F.expr("sum(triangles) div 2 AS triangles"), F.expr("count(*) AS embedded_edges"))
     )

@@ -11,7 +11,7 @@ from tricorne.functions.draws import DEFAULT_SEED, PRIORITY_RANGE, priority
 from tricorne.functions.estimator import MIN_CAPACITY, check_capacity, scale_factor
 from tricorne.operators.graph import Graph
 from tricorne.operators.triangles import edge_triangles, find_triangles, list_triangles
-from tricorne.plans.selection import cutoffs
+from tricorne.plans.selection import Histogram
 
 
 def capacity_sweep(graph: Graph, percents: Sequence[int] = (5, 10, 20, 50, 100), seed: int = DEFAULT_SEED) -> DataFrame:
@@ -20,9 +20,10 @@ def capacity_sweep(graph: Graph, percents: Sequence[int] = (5, 10, 20, 50, 100),
     The samples are nested, so one listing of all triangles serves them all: a triangle lies in every sample that
     reaches its highest edge priority.
     """
-    edge_count = graph.edges.count()
+    priorities = Histogram(graph.edges.select(priority(seed, "u", "v").alias("priority")))
+    edge_count = priorities.total
     capacities = [max(MIN_CAPACITY, edge_count * percent // 100) for percent in percents]
-    limits = cutoffs(graph.edges.select(priority(seed, "u", "v").alias("priority")), capacities)
+    limits = priorities.cutoffs(capacities)
     highest = F.greatest(*(priority(seed, *side) for side in ("ab", "ac", "bc")))
     samples = [
         F.struct(

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorne.operators.edges import symmetrize, undirected_pairs, with_ordered_ends
+from tricorne.operators.edges import complete_rows, symmetrize, undirected_pairs, with_ordered_ends
 from tricorne.plans.joins import fits_broadcast, lookup
 from tricorne.plans.materialize import Stored, materialize
 
@@ -17,15 +17,15 @@ class Graph:
 
     ``pairs`` has one row per ``(*by, u, v)`` with ``u <= v``; further columns are edge attributes. A pair with
     ``u = v`` stands for a vertex and is no edge. ``size`` is an upper bound on the rows, from which operators choose
-    their joins. ``edge_rows`` is a cheaper form of ``edges`` that may repeat an edge, for readers that do not mind.
+    their joins. ``pair_rows`` is a cheaper form of ``pairs`` that may repeat a pair, for readers that do not mind.
     """
 
-    def __init__(self, pairs: DataFrame, size: int, by: Sequence[str] = (), edge_rows: DataFrame | None = None):
+    def __init__(self, pairs: DataFrame, size: int, by: Sequence[str] = (), pair_rows: DataFrame | None = None):
         self.spark = pairs.sparkSession
         self.pairs = pairs
         self.size = size
         self.by = list(by)
-        self._edge_rows = edge_rows
+        self.pair_rows = pairs if pair_rows is None else pair_rows
 
     @classmethod
     def from_rows(cls, rows: DataFrame, by: Sequence[str] = (), **attributes: str) -> Self:
@@ -41,16 +41,16 @@ class Graph:
     @classmethod
     def view(cls, rows: DataFrame, by: Sequence[str] = (), size: int | None = None, **attributes: str) -> Self:
         """``from_rows`` without storing anything, which is quicker for one search of rows that are cheap to read."""
-        edge_rows = None if attributes else with_ordered_ends(rows.where("src <> dst"))
-        return cls(undirected_pairs(rows, by, **attributes), rows.count() if size is None else size, by, edge_rows)
+        pair_rows = None if attributes else with_ordered_ends(complete_rows(rows))
+        return cls(undirected_pairs(rows, by, **attributes), rows.count() if size is None else size, by, pair_rows)
 
     @cached_property
     def edges(self) -> DataFrame:
         return self.pairs.where("u < v")
 
-    @property
+    @cached_property
     def edge_rows(self) -> DataFrame:
-        return self.edges if self._edge_rows is None else self._edge_rows
+        return self.pair_rows.where("u < v")
 
     @cached_property
     def degrees(self) -> Stored:

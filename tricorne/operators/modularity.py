@@ -2,7 +2,8 @@
 
 Vertices move to the neighbouring community that raises modularity most, all at once. When that stops paying, each
 community becomes one vertex and the moves start again on the smaller graph. In each sweep the communities get a fresh
-random order and vertices may only move down it, which keeps two neighbours from swapping places for ever.
+random order and vertices may only move down it, which keeps two neighbours from swapping places for ever. Moves
+made together can still undo each other; a sweep that does harm is taken back, and half as many vertices move next.
 """
 
 from itertools import count
@@ -53,28 +54,35 @@ def _move_vertices(arcs: DataFrame, total: str, min_gain: float, seed_sql: str)
     """The best ``vertex, label, strength, count`` table met while sweeping, and its gain over one community each."""
     alone = arcs.groupBy("vertex").agg(*named(label="vertex", strength="sum(weight)", count="count(*)"))
     state = best = materialize(alone)
-    qualities: list[float] = []
+    start_quality, moving_share = None, 1.0
     for sweep in count():
-        # A sweep also measures the state that it starts from, so its own result is judged one sweep later.
+        # A sweep also measures the state that it starts from, so its own result is known one sweep later.
         moved = materialize(
-            _sweep(arcs, state, total, f"{seed_sql}, {sweep}"),
+            _sweep(arcs, state, total, moving_share, f"{seed_sql}, {sweep}"),
             quality=f"coalesce(sum(quality), 0) / {total}",
             potential=f"coalesce(sum(potential), 0) * 2 / {total}",
             moves="count_if(has_moved)",
         )
         quality = moved.metrics["quality"]
-        has_stalled = bool(state.metrics.get("moves")) and quality < max(qualities) + min_gain
-        if qualities and quality > max(qualities):
-            best.release()
-            best = state
-        qualities.append(quality)
-        if has_stalled or moved.metrics["potential"] < min_gain:
+        if start_quality is None:
+            start_quality = best_quality = quality
+        differs = state is not best and state.metrics["moves"] > 0
+        if differs and quality < best_quality + min_gain:
+            moving_share /= 2
+        tables = best, state, moved
+        if differs and quality < best_quality:
+            state = best
+        else:
+            best, state, best_quality, potential = state, moved, quality, moved.metrics["potential"]
+        for table in tables:
+            if table is not best and table is not state:
+                table.release()
+        if moving_share * potential < min_gain:
             break
-        state = moved
-    return best, max(qualities) - qualities[0]
+    return best, best_quality - start_quality
 
 
-def _sweep(arcs: DataFrame, state: Stored, total: str, seed_sql: str) -> DataFrame:
+def _sweep(arcs: DataFrame, state: Stored, total: str, moving_share: float, seed_sql: str) -> DataFrame:
     """Every vertex after its best allowed move, with its share of the modularity before and its best gain."""
     communities = state.df.groupBy("label").agg(F.expr("sum(strength) AS volume"), F.expr("count(*) AS count"))
     members = lookup(state.df, communities.drop("count"), ["label"], table_size=state.rows, key_counts=communities)
@@ -85,7 +93,8 @@ def _sweep(arcs: DataFrame, state: Stored, total: str, seed_sql: str) -> DataFra
         .agg(F.expr("sum(if(vertex = neighbor, 0, weight)) AS pull"), F.expr("sum(weight) AS weight"))
     )
     score = f"pull - strength * ((target_volume - if(target = label, strength, 0)) / {total})"
-    is_allowed = f"xxhash64({seed_sql}, target) < xxhash64({seed_sql}, label)"
+    may_move = f"pmod(hash({seed_sql}, vertex), {round(1 / moving_share)}) = 0"
+    is_allowed = f"{may_move} AND xxhash64({seed_sql}, target) < xxhash64({seed_sql}, label)"
     stay = f"sum(if(target = label, pull, 0)) - strength * ((volume - strength) / {total})"
     return (
         lookup(pulls, members, ["vertex"], table_size=state.rows, key_counts=state.df)

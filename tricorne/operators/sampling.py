@@ -17,7 +17,7 @@ from tricorne.functions.estimator import check_capacity
 from tricorne.operators.batching import batch_totals
 from tricorne.plans.joins import lookup
 from tricorne.plans.materialize import materialize
-from tricorne.plans.selection import lowest, lowest_per_group
+from tricorne.plans.selection import Histogram, lowest, lowest_per_group
 from tricorne.sources.filesystem import Folder
 
 
@@ -35,9 +35,13 @@ class Reservoir:
     def draw(
         cls, rows: DataFrame, capacity: int, seed: int = DEFAULT_SEED, identity: Sequence[str] = ("u", "v")
     ) -> Self:
-        """Sample a table. The sampled ``rows`` gain a ``priority`` column."""
-        nothing = rows.limit(0).withColumn("priority", priority(seed, *identity))
-        return cls(nothing, 0, check_capacity(capacity), seed, identity).add(rows, rows.count())
+        """Sample a table. The sampled ``rows`` gain a ``priority`` column.
+
+        If the table is grouped by ``identity``, only the first pass groups all of it; the later ones filter beforehand.
+        """
+        check_capacity(capacity)
+        priorities = Histogram(rows.withColumn("priority", priority(seed, *identity)))
+        return cls(priorities.lowest(capacity, identity), priorities.total, capacity, seed, identity)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -37,9 +37,13 @@ def count_triangles(graph: Graph) -> DataFrame:
     return find_triangles(graph).groupBy(*graph.by).agg(F.expr("count(*) AS triangles"))
 
 
-def vertex_triangles(graph: Graph) -> DataFrame:
-    """``*by, vertex, triangles`` for the vertices that lie in a triangle."""
-    return corners(find_triangles(graph), *graph.by).groupBy(*graph.by, "vertex").agg(F.expr("count(*) AS triangles"))
+def vertex_triangles(graph: Graph, include_zero: bool = True) -> DataFrame:
+    """``*by, vertex, triangles``: how many triangles each vertex lies in."""
+    mentions = corners(find_triangles(graph), *graph.by, "true AS is_corner")
+    if include_zero:
+        ends = graph.pair_rows.selectExpr(*graph.by, "false AS is_corner", "explode(array(u, v)) AS vertex")
+        mentions = mentions.unionByName(ends)
+    return mentions.groupBy(*graph.by, "vertex").agg(F.expr("count_if(is_corner) AS triangles"))
 
 
 def vertex_counts(graph: Graph) -> DataFrame:
@@ -47,7 +51,7 @@ def vertex_counts(graph: Graph) -> DataFrame:
     ends = graph.pairs.selectExpr(*graph.by, "u < v AS is_edge", "false AS is_corner", "explode(array(u, v)) AS vertex")
     in_triangles = corners(find_triangles(graph), *graph.by, "false AS is_edge", "true AS is_corner")
     return (
-        ends.unionByName(in_triangles)
+        in_triangles.unionByName(ends)
         .groupBy(*graph.by, "vertex")
         .agg(F.expr("count_if(is_edge) AS degree"), F.expr("count_if(is_corner) AS triangles"))
     )

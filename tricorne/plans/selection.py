@@ -21,14 +21,50 @@ BIN_SQL = "int(log2(priority + 1) * 128)"
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
+class Histogram:
+    """The priorities of a table, counted by bin in one pass."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._bins = sorted(rows.groupBy(F.expr(BIN_SQL)).count().collect())
+        self._totals = list(accumulate(size for _, size in self._bins))
+
+    @property
+    def total(self) -> int:
+        return self._totals[-1] if self._totals else 0
+
+    def lowest(self, count: int, ties: Sequence[str]) -> DataFrame:
+        """The ``count`` rows of lowest ``priority``, or all if there are fewer."""
+        if count >= self.total:
+            return self._rows
+        last_bin, room = self._locate(count)
+        ranked = self._rows.where(f"{BIN_SQL} = {last_bin}").orderBy("priority", *ties).limit(room)
+        return self._rows.where(f"{BIN_SQL} < {last_bin}").unionByName(ranked)
+
+    def cutoffs(self, counts: Sequence[int]) -> list[int | None]:
+        """For each count, the lowest priority that a sample of that size leaves out; None if it leaves out nothing."""
+        wanted = {count: self._locate(count + 1) for count in counts if count < self.total}
+        if not wanted:
+            return [None] * len(counts)
+        hits = (
+            self._rows.selectExpr("priority", f"{BIN_SQL} AS bin")
+            .where(F.col("bin").isin([number for number, _ in wanted.values()]))
+            .selectExpr("*", "row_number() OVER (PARTITION BY bin ORDER BY priority) AS place")
+            .where(" OR ".join(f"(bin = {number} AND place = {place})" for number, place in wanted.values()))
+        )
+        found = {(hit.bin, hit.place): hit.priority for hit in hits.collect()}
+        return [found[wanted[count]] if count in wanted else None for count in counts]
+
+    def _locate(self, rank: int) -> tuple[int, int]:
+        """The bin of a rank from 1, and the rank inside that bin."""
+        index = bisect_left(self._totals, rank)
+        number, size = self._bins[index]
+        return number, rank - (self._totals[index] - size)
+
+
 def lowest(rows: DataFrame, count: int, ties: Sequence[str]) -> DataFrame:
-    """The ``count`` rows of lowest ``priority``, or all if there are fewer. Reads ``rows`` three times."""
-    (boundary,) = _locate_ranks(rows, [count])
-    if boundary is None:
-        return rows
-    last_bin, room = boundary
-    ranked = rows.where(f"{BIN_SQL} = {last_bin}").orderBy("priority", *ties).limit(room)
-    return rows.where(f"{BIN_SQL} < {last_bin}").unionByName(ranked)
+    """``Histogram.lowest`` in one step."""
+    return Histogram(rows).lowest(count, ties)
 
 
 def lowest_per_group(rows: DataFrame, count: int, ties: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -52,34 +88,3 @@ def lowest_per_group(rows: DataFrame, count: int, ties: Sequence[str], by: Seque
     marked = lookup(binned, boundaries.df.drop("count"), by, table_size=boundaries.rows, key_counts=boundaries.df)
     ranked = marked.where("_bin = _last_bin").withColumn("_rank", rank).where("_rank <= _room")
     return marked.where("_bin < _last_bin").select(*rows.columns).unionByName(ranked.select(*rows.columns))
-
-
-def cutoffs(rows: DataFrame, counts: Sequence[int]) -> list[int | None]:
-    """For each count, the lowest priority that a sample of that size leaves out; None if it leaves out nothing."""
-    boundaries = _locate_ranks(rows, [count + 1 for count in counts])
-    wanted = {boundary for boundary in boundaries if boundary is not None}
-    if not wanted:
-        return [None] * len(counts)
-    hits = (
-        rows.selectExpr("priority", f"{BIN_SQL} AS bin")
-        .where(F.col("bin").isin([number for number, _ in wanted]))
-        .selectExpr("*", "row_number() OVER (PARTITION BY bin ORDER BY priority) AS place")
-        .where(" OR ".join(f"(bin = {number} AND place = {place})" for number, place in wanted))
-    )
-    found = {(hit.bin, hit.place): hit.priority for hit in hits.collect()}
-    return [None if boundary is None else found[boundary] for boundary in boundaries]
-
-
-def _locate_ranks(rows: DataFrame, ranks: Sequence[int]) -> list[tuple[int, int] | None]:
-    """For each rank from 1, its bin and its rank inside that bin; None if there are fewer rows."""
-    histogram = sorted(rows.groupBy(F.expr(BIN_SQL)).count().collect())
-    totals = list(accumulate(size for _, size in histogram))
-
-    def locate(rank: int) -> tuple[int, int] | None:
-        index = bisect_left(totals, rank)
-        if index == len(totals):
-            return None
-        number, size = histogram[index]
-        return number, rank - (totals[index] - size)
-
-    return [locate(rank) for rank in ranks]

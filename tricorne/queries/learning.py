@@ -6,7 +6,7 @@ from tricorne.models.links import predict_links
 from tricorne.models.roles import assign_roles
 from tricorne.models.spam import classify_spam
 from tricorne.plans.materialize import scratch_path
-from tricorne.queries.inputs import feed, feed_graph
+from tricorne.queries.inputs import feed, feed_graph, feed_view
 from tricorne.sources.tables import read_table
 
 
@@ -24,4 +24,4 @@ def spam_vertex_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vertex_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One of five structural roles for every vertex."""
-    return assign_roles(feed_graph(spark, data_dir), scratch_path(spark, "roles"))
+    return assign_roles(feed_view(spark, data_dir), scratch_path(spark, "roles"))

@@ -9,7 +9,7 @@ from tricorne.operators.edges import canonical_edges, complete_rows
 from tricorne.operators.graph import Graph
 from tricorne.operators.groups import co_occurrences
 from tricorne.operators.sampling import Reservoir
-from tricorne.plans.materialize import scratch_path
+from tricorne.plans.materialize import materialize, scratch_path
 from tricorne.queries.inputs import feed, feed_capacity, feed_graph, feed_view
 from tricorne.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def reservoir_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reservoir_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays in a stored sample, what leaves it and what enters it when the last batch arrives."""
-    edges = _first_arrivals(spark, data_dir)
+    edges = materialize(_first_arrivals(spark, data_dir)).df
     (last_batch,) = feed(spark, data_dir, "batch_id").selectExpr("max(batch_id)").first()
     old = edges.where(edges.first_batch != last_batch).select("u", "v")
     new = edges.where(edges.first_batch == last_batch).select("u", "v")
@@ -59,7 +59,7 @@ def coordinated_edge_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph's triangles, estimated from one fixed-size sample."""
-    return estimation.estimate_triangles(feed_graph(spark, data_dir), feed_capacity(spark, data_dir))
+    return estimation.estimate_triangles(feed_view(spark, data_dir), feed_capacity(spark, data_dir))
 
 
 def estimate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def estimate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparsified_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate from the tenth of the edges whose ends get the same random colour."""
-    return estimation.sparsified_estimate(feed_graph(spark, data_dir), scratch_path(spark, "kept_edges"))
+    return estimation.sparsified_estimate(feed_view(spark, data_dir), scratch_path(spark, "kept_edges"))
 
 
 def ego_network_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def approx_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimate's error at five sample sizes."""
-    return accuracy.capacity_sweep(feed_graph(spark, data_dir))
+    return accuracy.capacity_sweep(feed_view(spark, data_dir))
 
 
 def capacity_advice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +126,4 @@ def _usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Graph.from_rows(feed(spark, data_dir, "batch_id"), first_batch="min(batch_id)").edges
+    return canonical_edges(feed(spark, data_dir, "batch_id"), first_batch="min(batch_id)")

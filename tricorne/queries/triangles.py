@@ -21,7 +21,7 @@ def list_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles at every vertex, zeros included."""
-    return triangles.vertex_counts(feed_view(spark, data_dir)).drop("degree")
+    return triangles.vertex_triangles(feed_view(spark, data_dir))
 
 
 def closing_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tricorne.functions.columns import named
 from tricorne.functions.text import EDGE, MALFORMED, is_strict_edge
+from tricorne.plans.concurrency import side_by_side
 from tricorne.plans.joins import lookup
 from tricorne.plans.materialize import materialize
 from tricorne.sources.edge_list import classify_lines
+from tricorne.sources.tables import parquet_writer
 
 
 class MalformedLineError(ValueError):
@@ -30,8 +32,11 @@ def ingest_edge_list(lines: DataFrame, output: str, strict: bool = False) -> Dat
     if strict and (count := classified.metrics["malformed"]):
         raise MalformedLineError(f"{count} malformed lines, the first at line {classified.metrics['first_malformed']}")
     rows = classified.df
-    rows.where(F.col("status") == EDGE).select("line_no", "src", "dst").write.parquet(f"{output}/edges", "overwrite")
-    rows.where(is_malformed).select("line_no", "text", "status").write.parquet(f"{output}/quarantine", "overwrite")
+    edges = parquet_writer(rows.where(F.col("status") == EDGE).select("line_no", "src", "dst")).mode("overwrite")
+    quarantine = parquet_writer(rows.where(is_malformed).select("line_no", "text", "status")).mode("overwrite")
+    side_by_side(
+        lines.sparkSession, lambda: edges.save(f"{output}/edges"), lambda: quarantine.save(f"{output}/quarantine")
+    )
     return rows.groupBy("status").agg(F.expr("count(*) AS line_count"), F.expr("min(line_no) AS first_line_no"))
 
 

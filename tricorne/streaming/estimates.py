@@ -15,7 +15,7 @@ from tricorne.operators.sampling import Reservoir
 from tricorne.operators.triangles import find_triangles, vertex_triangles
 from tricorne.plans.concurrency import side_by_side
 from tricorne.plans.materialize import Stored
-from tricorne.plans.selection import cutoffs
+from tricorne.plans.selection import Histogram
 from tricorne.streaming.exact import EDGES, grow
 from tricorne.streaming.job import Batch, FeedJob
 from tricorne.streaming.reports import ESTIMATE_REPORT_SCHEMA, estimate_row, wall_clock
@@ -42,7 +42,7 @@ class _SamplingJob(FeedJob):
         offered = self.state.add(table, edges)
         if offered.rows <= self.capacity:
             return offered, PRIORITY_RANGE
-        (cutoff,) = cutoffs(self._with_priority(offered.df), [self.capacity])
+        (cutoff,) = Histogram(self._with_priority(offered.df)).cutoffs([self.capacity])
         self.state.drop(table, offered.name)
         return self.state.add(table, self._below(offered.df, cutoff)), cutoff
 
@@ -105,7 +105,7 @@ class LocalEstimates(_DistinctSampleJob):
     def write_estimates(self, path: str) -> DataFrame:
         """Write ``vertex, sample_triangles, estimate`` for the vertices in a sampled triangle to a new table."""
         xi = scale_factor(F.lit(self.state.size("edges")), self.capacity)
-        counts = vertex_triangles(self.sample()).withColumnRenamed("triangles", "sample_triangles")
+        counts = vertex_triangles(self.sample(), include_zero=False).withColumnRenamed("triangles", "sample_triangles")
         counts.withColumn("estimate", xi * F.col("sample_triangles")).write.parquet(path)
         return counts.sparkSession.read.parquet(path)
 
