@@ -24,7 +24,8 @@ CELL_EDGES_SETTING = "spark.tricorne.cellEdges"
 DEFAULT_CELL_EDGES = 2_500_000
 
 _MIN_COLORS = 4
-_MAX_COLORS = 12
+# With many more, copying the edges costs as much as joining their lists.
+_MAX_COLORS = 8
 
 
 def fits(graph: Graph) -> bool:

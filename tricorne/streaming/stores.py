@@ -8,6 +8,7 @@ from tricorne.operators.graph import Graph
 from tricorne.operators.neighbors import edges_near, new_triangles
 from tricorne.operators.triangles import find_triangles
 from tricorne.plans.concurrency import side_by_side
+from tricorne.plans.joins import with_useful_size
 from tricorne.plans.materialize import Stored
 from tricorne.streaming.job import Batch, FeedJob
 from tricorne.streaming.state import Table
@@ -108,9 +109,10 @@ class DynamicTriangles(ChangingGraph):
         versions = edges_near(self.state.versions("pairs"), self.state.size("pairs"), flipped.pairs, flipped.size)
         nearby = self.state.newest("pairs", versions)
         steady = nearby.where("present").join(flipped.pairs, ["u", "v"], "left_anti").selectExpr("u", "v", "0 AS flip")
+        steady, steady_count = with_useful_size(steady, self.state.size("pairs"))
         flips = "ab_flip, ac_flip, bc_flip"
         gained, lost = (
-            new_triangles(Graph.from_pairs(steady), flipped, "flip")
+            new_triangles(Graph(steady, steady_count), flipped, "flip")
             .selectExpr(f"count_if(least({flips}) >= 0)", f"count_if(greatest({flips}) <= 0)")
             .first()
         )
