@@ -21,13 +21,14 @@ class Result(NamedTuple):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "tricorne tests",
         {
             # A failed task is tried once more, as on a cluster.
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri(),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -12,7 +12,7 @@ from tests.datasets import frame, rows_of
 from tricorne.functions.draws import PRIORITY_RANGE
 from tricorne.plans import joins
 from tricorne.plans.concurrency import side_by_side
-from tricorne.plans.materialize import CHECKPOINT_SETTING, materialize, scratch_scope
+from tricorne.plans.materialize import CHECKPOINT_SETTING, frees_scratch, materialize, scratch_scope
 from tricorne.plans.ordering import with_position
 from tricorne.plans.selection import Histogram, lowest, lowest_per_group
 from tricorne.sources.filesystem import Folder
@@ -43,6 +43,21 @@ def test_scratch_scope_releases_only_its_own_tables(spark):
     assert not local_path(inside).exists()
 
 
+def test_an_operator_keeps_only_the_tables_that_its_result_reads(spark):
+    tables = []
+
+    @frees_scratch
+    def two_steps():
+        tables.append(materialize(spark.range(5)))
+        tables.append(materialize(tables[0].df.where("id > 2")))
+        return tables[1].df.selectExpr("sum(id)")
+
+    with scratch_scope():
+        assert rows_of(two_steps()) == [(7,)]
+        assert [local_path(table).exists() for table in tables] == [False, True]
+    assert not local_path(tables[1]).exists()
+
+
 def test_steps_side_by_side_share_the_scratch_scope_and_pass_on_errors(spark):
     with scratch_scope():
         tables = side_by_side(spark, lambda: materialize(spark.range(1)), lambda: materialize(spark.range(2)))
@@ -83,7 +98,23 @@ def test_lookup_spreads_a_key_that_holds_half_of_the_rows(spark, as_if_large, se
 
 def test_broadcast_needs_a_known_small_size(spark, settings):
     settings({joins.BROADCAST_ROWS_SETTING: "10"})
-    assert [joins.fits_broadcast(spark, rows) for rows in (10, 11, None)] == [True, False, False]
+    assert [joins.fits_broadcast(spark.range(1), rows) for rows in (10, 11, None)] == [True, False, False]
+
+
+def test_broadcast_is_bounded_by_bytes_and_obeys_the_session(spark, settings):
+    settings({joins.BROADCAST_BYTES_SETTING: "1KB"})
+    ids = spark.range(1)
+    wide, text = ids.selectExpr("id", "id AS x"), ids.selectExpr("string(id)")
+    short_text = ids.select(joins.bounded(F.col("id").cast("string"), "name", 24))
+    for table, most in [(ids, 128), (wide, 64), (short_text, 32)]:
+        assert joins.fits_broadcast(table, most) and not joins.fits_broadcast(table, most + 1)
+    assert not joins.fits_broadcast(text, 1)
+
+
+def test_split_lookup_on_a_text_key_equals_a_plain_join(spark, as_if_large):
+    rows = frame(spark, list(enumerate(["hot"] * 70 + [None] * 20 + ["a", "b"])), "id BIGINT, k STRING")
+    table = frame(spark, [("hot", 1), ("a", 2)], "k STRING, value BIGINT")
+    assert rows_of(joins.lookup(rows, table, ["k"], "left")) == rows_of(rows.join(table, "k", "left"))
 
 
 @pytest.mark.parametrize("within", [(), ("k",)])

@@ -50,7 +50,7 @@ def peeling_depths(units: DataFrame, unit_count: int, only_depth: int | None = N
 
         current = _apply_changes(units, slots, changes)
         carried += changes.rows
-        if carried > _FOLD_SHARE * unit_count or not fits_broadcast(units.sparkSession, changes.rows):
+        if carried > _FOLD_SHARE * unit_count or not fits_broadcast(changes.df, changes.rows):
             earlier, folded = folded, materialize(current.where(f"{_level(slots, 'old_cap')} >= {floor}"))
             for superseded in filter(None, (earlier, changes)):
                 superseded.release()

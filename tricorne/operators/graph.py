@@ -70,7 +70,7 @@ class Graph:
         """Join a per-``vertex`` table to the column ``end`` of rows that mention a vertex as often as edges do."""
         on = [*self.by, end]
         table = table.withColumnRenamed("vertex", end)
-        if fits_broadcast(self.spark, table_size):
+        if fits_broadcast(table, table_size):
             return rows.join(F.broadcast(table), on, how)
         key_counts = self.degrees.df.selectExpr(*self.by, f"vertex AS {end}", "degree AS count")
         return lookup(rows, table, on, how, key_counts=key_counts)

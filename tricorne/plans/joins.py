@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-A side is broadcast only if the caller knows an upper bound on its rows and that bound is small. Otherwise both sides
+A side is broadcast only if upper bounds on its rows and on their width are known and small. Otherwise both sides
 are shuffled, and each hot key is cut into parts: its rows on the crowded side are dealt out over the parts, and its
 rows on the other side are copied to each. Adaptive execution cannot be relied on for this, because it leaves a skewed
 join alone when an aggregation before or after it shares the partitioning.
@@ -8,16 +8,21 @@ join alone when an aggregation before or after it shares the partitioning.
 Which keys count as hot affects only the balance of a join, never its result.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType, VariantType
 
 from tricorne.plans.materialize import materialize
 
 BROADCAST_ROWS_SETTING = "spark.tricorne.broadcastRows"
+BROADCAST_BYTES_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 HOT_KEY_ROWS_SETTING = "spark.tricorne.hotKeyRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Holds where the session sets no threshold. Spark's own default is lower because its sizes are guesses.
+DEFAULT_BROADCAST_BYTES = "64m"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds less than 1/50,000 of the rows.
@@ -31,18 +36,29 @@ _MANY_TO_MANY_SHRINK = 25
 _LOPSIDED = 20
 # A hash join cannot spill, so it is chosen only if a task's share of the hashed side stays below this many rows.
 _MAX_HASHED_ROWS = 2_000_000
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType, VariantType)
 
 
-def fits_broadcast(spark: SparkSession, rows: int | None) -> bool:
-    """Whether a table of at most ``rows`` narrow rows may be broadcast. An unknown size never may."""
-    if rows is None or spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+def fits_broadcast(table: DataFrame, rows: int | None) -> bool:
+    """Whether a table of at most ``rows`` rows may be broadcast.
+
+    One of unknown size never may, nor one with a string, binary or nested column that is not ``bounded``.
+    """
+    spark = table.sparkSession
+    if rows is None or rows > int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
         return False
-    return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    row_bytes = sum(map(_max_bytes, table.schema))
+    return max(rows, 1) * row_bytes <= _parse_bytes(spark.conf.get(BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES))
+
+
+def bounded(column: Column, name: str, max_bytes: int) -> Column:
+    """Name a column of variable width and vouch for its greatest size, so that tables with it can be broadcast."""
+    return column.alias(name, metadata={"max_bytes": max_bytes})
 
 
 def as_build_side(df: DataFrame, rows: int | None) -> DataFrame:
     """Mark a join side without hot keys for the cheapest join that its size allows: broadcast, hash or sort-merge."""
-    return F.broadcast(df) if fits_broadcast(df.sparkSession, rows) else as_shuffled_side(df, rows)
+    return F.broadcast(df) if fits_broadcast(df, rows) else as_shuffled_side(df, rows)
 
 
 def as_shuffled_side(df: DataFrame, rows: int | None) -> DataFrame:
@@ -53,7 +69,7 @@ def as_shuffled_side(df: DataFrame, rows: int | None) -> DataFrame:
 
 def with_useful_size(df: DataFrame, upper_bound: int) -> tuple[DataFrame, int]:
     """A table and a bound on its rows. If the known bound is too loose for a broadcast, it is stored and counted."""
-    if fits_broadcast(df.sparkSession, upper_bound):
+    if fits_broadcast(df, upper_bound):
         return df, upper_bound
     stored = materialize(df)
     return stored.df, stored.rows
@@ -66,7 +82,7 @@ def is_lopsided(large_rows: int, small_rows: int) -> bool:
 
 def narrow(rows: DataFrame, rows_size: int, keys: DataFrame, keys_size: int, on: Sequence[str]) -> DataFrame:
     """Drop the rows that match none of ``keys`` during their scan, where that pays off; otherwise keep all."""
-    if is_lopsided(rows_size, keys_size) and fits_broadcast(rows.sparkSession, keys_size):
+    if is_lopsided(rows_size, keys_size) and fits_broadcast(keys.select(*on), keys_size):
         return rows.join(F.broadcast(keys.select(*on)), list(on), "left_semi")
     return rows
 
@@ -90,9 +106,9 @@ def lookup(
     the same keys, and is saved if ``key_counts`` (the key columns and ``count``) gives their frequencies already.
     """
     spark, on = rows.sparkSession, list(on)
-    if how == "inner" and _is_smaller(rows_size, table_size) and fits_broadcast(spark, rows_size):
+    if how == "inner" and _is_smaller(rows_size, table_size) and fits_broadcast(rows, rows_size):
         return F.broadcast(rows).join(table, on)
-    if fits_broadcast(spark, table_size):
+    if fits_broadcast(table, table_size):
         return rows.join(F.broadcast(table), on, how)
     rows_per_part = _hot_key_rows(spark)
     if key_counts is None:
@@ -111,7 +127,7 @@ def many_to_many(
 ) -> DataFrame:
     """Inner join of two tables of distinct rows in which a key may be hot on either side, or on both."""
     spark, on = left.sparkSession, list(on)
-    if fits_broadcast(spark, left_size):
+    if fits_broadcast(left, left_size):
         return F.broadcast(left).join(right, on)
     rows_per_part = max(2, _hot_key_rows(spark) // _MANY_TO_MANY_SHRINK)
     hot_left, hot_right = (
@@ -123,6 +139,17 @@ def many_to_many(
     return as_shuffled_side(left, left_size).join(right, [*on, *parts]).drop(*parts)
 
 
+def _max_bytes(field: StructField) -> float:
+    return 8 + (field.metadata.get("max_bytes", math.inf) if isinstance(field.dataType, _VARIABLE_WIDTH) else 0)
+
+
+def _parse_bytes(size: str) -> int:
+    """A size as Spark's settings write it, such as ``-1``, ``256k`` or ``10MB``."""
+    size = size.strip().lower().removesuffix("b")
+    power = "kmgtp".find(size[-1]) + 1
+    return int(size[:-1] if power else size) * 1024**power
+
+
 def _hot_key_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task should get."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -140,14 +167,30 @@ def _estimate_key_counts(rows: DataFrame, on: list[str], rows_per_part: int) ->
 
 def _hot_keys(key_counts: DataFrame, on: list[str], rows_per_part: int) -> DataFrame:
     hottest = key_counts.where(f"count >= {rows_per_part}").orderBy(F.desc("count"), *on).limit(_MAX_HOT_KEYS)
-    return F.broadcast(hottest.selectExpr(*on, f"least(count div {rows_per_part} + 1, {_MAX_PARTS}) AS _parts"))
+    parts = f"least(count div {rows_per_part} + 1, {_MAX_PARTS}) AS _parts"
+    keys = [f"{key} AS _hot_{name}" for name, key in _short_keys(key_counts, on).items()]
+    hot = hottest.selectExpr(*keys, parts)
+    if any(name != key for name, key in _short_keys(key_counts, on).items()):
+        hot = hot.groupBy(*hot.columns[:-1]).agg(F.expr("max(_parts) AS _parts"))
+    return F.broadcast(hot)
+
+
+def _short_keys(rows: DataFrame, on: list[str]) -> dict[str, str]:
+    """The key columns as the list of hot keys holds them: hashed if they could be long."""
+    schema = rows.schema
+    return {name: f"xxhash64({name})" if isinstance(schema[name].dataType, _VARIABLE_WIDTH) else name for name in on}
+
+
+def _with_parts(rows: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
+    is_listed = " AND ".join(f"{key} = _hot_{name}" for name, key in _short_keys(rows, on).items())
+    return rows.join(hot, F.expr(is_listed), "left")
 
 
 def _deal(rows: DataFrame, hot: DataFrame, on: list[str], part: str) -> DataFrame:
     choice = f"if(_parts IS NULL, 0, pmod(xxhash64({', '.join(rows.columns)}), _parts)) AS {part}"
-    return rows.join(hot, on, "left").selectExpr(*rows.columns, choice)
+    return _with_parts(rows, hot, on).selectExpr(*rows.columns, choice)
 
 
 def _copy(rows: DataFrame, hot: DataFrame, on: list[str], part: str) -> DataFrame:
     every = f"explode(sequence(0L, coalesce(_parts, 1) - 1)) AS {part}"
-    return rows.join(hot, on, "left").selectExpr(*rows.columns, every)
+    return _with_parts(rows, hot, on).selectExpr(*rows.columns, every)

@@ -5,12 +5,13 @@ That count is what the joins in ``plans.joins`` check before they broadcast.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import cache
-from typing import Any
+from functools import cache, wraps
+from pathlib import Path
+from typing import Any, ParamSpec
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +21,9 @@ from tricorne.sources.filesystem import Folder
 from tricorne.sources.tables import parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Arguments = ParamSpec("Arguments")
 
 
 @dataclass(frozen=True)
@@ -61,18 +65,51 @@ def materialize(df: DataFrame, **metrics: str) -> Stored:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[Stored]]:
     """When the block ends, release the tables materialized inside it, so that long-lived jobs do not pile them up."""
     tables: list[Stored] = []
     token = _scope.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _scope.reset(token)
         for table in tables:
             table.release()
 
 
+def frees_scratch(function: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function release the tables that it materializes when it returns, except those that its result reads."""
+
+    @wraps(function)
+    def tidy(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with scratch_scope() as tables:
+            result = function(*args, **kwargs)
+            read = {path.split("/")[-2] for path in result.inputFiles()} if tables else set()
+            kept = [table for table in tables if table.name in read]
+            tables[:] = [table for table in tables if table.name not in read]
+        if (outer := _scope.get()) is not None:
+            outer.extend(kept)
+        return result
+
+    return tidy
+
+
+@contextmanager
+def shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block when it ends, unless the session says otherwise.
+
+    Such files are of no use once the table behind them is written, but would stay until some garbage collection.
+    """
+    is_open = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_open:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the application's scratch space, which lasts until the application ends."""
     scratch = _scratch(spark)
@@ -88,10 +125,9 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tricorne-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 @cache

@@ -15,8 +15,6 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "1m",
     # Every sort and aggregation starts by zeroing one page of memory, which by default takes up to 64 MB.
     "spark.buffer.pageSize": "4m",
-    # Arrow batches of edge rows stay small. Any lower limit makes Spark measure the batch again after every row.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
 
 

@@ -19,6 +19,11 @@ class Folder:
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._own: set[str] = set()
 
+    @property
+    def uri(self) -> str:
+        """The folder's absolute address with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def child(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.path}/{name}"
