@@ -1,17 +1,17 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import NamedTuple
 
 import pytest
 from pyspark.sql import Row
 
 from tests import datasets
-from tricorne.operators.listing.colors import CELL_EDGES_SETTING
 from tricorne.plans.joins import HOT_KEY_ROWS_SETTING
 from tricorne.session import build_session
 
-# Nothing is broadcast, a few rows make a key hot, and triangles are found by joining neighbour lists.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "8", CELL_EDGES_SETTING: "1"}
+# No table is broadcast, and a few rows make a key hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "8"}
 
 
 class Result(NamedTuple):
@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri(),
+            "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse").as_uri(),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -40,6 +41,18 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Tells how many bytes all jobs so far have written to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    return so_far
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
@@ -64,6 +77,11 @@ def as_if_large(settings):
     settings(AS_IF_LARGE)
 
 
+def folder_of(request, data):
+    """The folder of a data set. A test on sample tables that are not at hand is skipped."""
+    return request.getfixturevalue(f"{data.split()[0]}_dir")
+
+
 @pytest.fixture(scope="module")
 def query_runs(request, spark):
     """Starts all runs that the selected tests of a module ask for through ``result``.
@@ -83,7 +101,8 @@ def query_runs(request, spark):
         if test.module is request.module and "result" in test.fixturenames:
             query, data = (test.callspec.params[name] for name in ("query", "data"))
             session = as_large if data.endswith(" as if large") else spark
-            runs[test.nodeid] = pool.submit(run, query, session, request.getfixturevalue(f"{data.split()[0]}_dir"))
+            with suppress(pytest.skip.Exception):
+                runs[test.nodeid] = pool.submit(run, query, session, folder_of(request, data))
     yield runs
     pool.shutdown(cancel_futures=True)
 
@@ -91,17 +110,23 @@ def query_runs(request, spark):
 @pytest.fixture
 def result(request, query_runs, query, data):
     """The outcome of a test's parameters: a ready-made ``query`` on ``data`` such as "small" or "odd as if large"."""
+    folder_of(request, data)
     return query_runs[request.node.nodeid].result()
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_tables():
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+
+
+@pytest.fixture(scope="session")
+def small_dir(sample_tables):
+    return f"{sample_tables}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def medium_dir(sample_tables):
+    return f"{sample_tables}/sf0.01"
 
 
 @pytest.fixture(scope="session")

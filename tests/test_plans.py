@@ -96,6 +96,15 @@ def test_lookup_spreads_a_key_that_holds_half_of_the_rows(spark, as_if_large, se
     assert largest_task_share(joins.lookup(rows, table, ["k"])) < 0.2
 
 
+@pytest.mark.parametrize("filter_words", [1 << 20, 50])
+def test_narrowing_keeps_every_match_and_few_others(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "_MAX_FILTER_WORDS", filter_words)
+    rows = spark.range(20_000).selectExpr("id AS u", "-id AS v")
+    keys = spark.range(-300, 100).selectExpr("int(id) AS k")
+    kept = [row.u for row in joins.narrow(rows, keys, 400, ["u"], ["v"]).collect()]
+    assert set(range(301)) <= set(kept) and len(set(kept)) == len(kept) < 2500
+
+
 def test_broadcast_needs_a_known_small_size(spark, settings):
     settings({joins.BROADCAST_ROWS_SETTING: "10"})
     assert [joins.fits_broadcast(spark.range(1), rows) for rows in (10, 11, None)] == [True, False, False]

@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.datasets import HUB, clique, frame, graph_of, odd_links, rows_of, wheel
 from tricorne import Graph
 from tricorne.operators import triangles
+from tricorne.operators.components import component_triangles
 from tricorne.operators.edges import adjacency_lists, canonical_edges
 from tricorne.operators.links import suggest_links
 from tricorne.operators.listing import colors
@@ -18,12 +19,6 @@ from tricorne.plans.joins import BROADCAST_ROWS_SETTING
 from tricorne.sources.tables import read_table
 
 
-@pytest.fixture(params=["colors", "lists"])
-def either_join(request, monkeypatch):
-    """Runs a test once with each of the two triangle joins."""
-    monkeypatch.setattr(colors, "fits", lambda graph: request.param == "colors")
-
-
 @pytest.mark.parametrize(
     ("links", "expected"),
     [
@@ -33,8 +28,19 @@ def either_join(request, monkeypatch):
         pytest.param([(1, 2), (2, 1), (2, 3), (3, 1), (3, 1), (3, 3), (None, 1)], 1, id="dirty"),
     ],
 )
-def test_known_counts(spark, either_join, links, expected):
-    assert rows_of(triangles.count_triangles(graph_of(spark, links))) == [(expected,)]
+def test_known_counts(spark, links, expected):
+    graph = graph_of(spark, links)
+    assert rows_of(triangles.count_triangles(graph)) == [(expected,)]
+    assert triangles.find_triangles(graph).count() == colors.count_sample_triangles(graph) == expected
+
+
+@pytest.mark.parametrize("id_type", ["INT", "BIGINT", "STRING"])
+@pytest.mark.parametrize("size", [37, 10**12], ids=["small", "huge"])
+def test_any_id_type_works_at_any_size(spark, id_type, size):
+    rows = frame(spark, [*clique(range(9)), (20, 21)]).selectExpr(f"{id_type}(src) AS src", f"{id_type}(dst) AS dst")
+    graph, as_id = Graph.view(rows, size=size), str if id_type == "STRING" else int
+    assert rows_of(triangles.count_triangles(graph)) == [(84,)]
+    assert rows_of(component_triangles(graph)) == [(as_id(0), 9, 36, 84), (as_id(20), 2, 1, 0)]
 
 
 def test_wheel_counts_per_vertex(spark):
@@ -42,26 +48,28 @@ def test_wheel_counts_per_vertex(spark):
     assert rows_of(counts) == [(0, 5, 5), *((vertex, 3, 2) for vertex in range(1, 6)), (9, 0, 0)]
 
 
-def test_hubs_with_billions_of_paths_are_cheap(spark, either_join):
+def test_hubs_with_billions_of_paths_are_cheap(spark):
     leaves = 100_000
     spokes = spark.range(10, 10 + leaves).selectExpr("explode(array(1L, 2L, 3L)) AS src", "id AS dst")
     graph = Graph.from_rows(spokes.unionByName(frame(spark, clique([1, 2, 3]))))
     assert rows_of(triangles.count_triangles(graph)) == [(3 * leaves + 1,)]
+    assert colors.count_sample_triangles(graph) == 3 * leaves + 1
 
 
 @pytest.mark.parametrize("cell_edges", [10**6, 80])
 def test_raw_rows_give_each_triangle_once_with_any_number_of_colors(spark, settings, cell_edges):
     settings({colors.CELL_EDGES_SETTING: str(cell_edges), "spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     graph = Graph.view(frame(spark, odd_links()))
-    assert colors.fits(graph)
+    assert colors.count_sample_triangles(graph) == len(brute_force.triangles(odd_links()))
     assert rows_of(triangles.list_triangles(graph)) == brute_force.triangles(odd_links())
 
 
-def test_plan_reads_only_the_ends_and_joins_only_on_keys(spark, either_join, small_dir, capsys):
+def test_plan_reads_only_the_ends_joins_only_on_keys_and_stays_in_the_jvm(spark, small_dir, capsys):
     triangles.vertex_counts(Graph.view(read_table(spark, small_dir, "raw_edges"))).explain("formatted")
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<src:bigint,dst:bigint>" in plan
     assert not any(word in plan for word in ("created_at", "CartesianProduct", "NestedLoop", "SinglePartition"))
+    assert not any(word in plan for word in ("Arrow", "Pandas", "Python"))
 
 
 def test_canonical_edges_are_a_fixed_point(spark):
@@ -91,6 +99,15 @@ def test_new_triangles_come_once_with_the_attributes_of_their_sides(spark, reque
             assert (row[f"{side}_tag"], row[f"{side}_is_new"]) == (tags[edge], edge in fresh)
 
 
+def test_a_few_new_edges_beside_a_large_clique_touch_no_old_triangle(spark, shuffled_bytes):
+    size = 1500
+    old = Graph.from_pairs(spark.range(1, size).selectExpr("explode(sequence(0, id - 1)) AS u", "id AS v"))
+    new = Graph(frame(spark, [(0, size), (1, size), (2, size)], "u BIGINT, v BIGINT"), 3)
+    before = shuffled_bytes()
+    assert new_triangles(old, new).count() == 3
+    assert shuffled_bytes() - before < 20_000
+
+
 def test_long_adjacency_lists_are_cut_without_loss(spark, as_if_large):
     links = [link for link in odd_links() if None not in link]
     rows = frame(spark, [(number, *link) for number, link in enumerate(links)], "id BIGINT, src BIGINT, dst BIGINT")

@@ -1,8 +1,7 @@
 """Vectorised steps that a task runs on its own, bounded share of the edges. Spark partitions and shuffles the work."""
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, pairwise
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +11,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SCHEMA = "color_pair INT, edges BINARY"
-LEADER_SCHEMA = "vertex BIGINT, leader BIGINT, draw BIGINT, count BIGINT"
-SIDES = ("ab", "ac", "bc")
 
-# Two million edges at Spark's default size of an Arrow batch.
-_BATCHES_PER_CHUNK = 200
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 Batches = Iterable[pa.RecordBatch]
-Three = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def pack_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -29,59 +23,58 @@ def pack_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
     Copying and shuffling blocks costs far less than the same for single rows.
     """
     for batch in batches:
-        batch = batch.take(np.lexsort([batch[name].to_numpy() for name in ("v", "u", "color_pair")]))
-        columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        batch = batch.filter(np.logical_or.reduce([_starts_run(column) for column in columns]))
-        starts = np.flatnonzero(_starts_run(batch["color_pair"].to_numpy()))
-        blocks = [batch[start:end].serialize().to_pybytes() for start, end in pairwise([*starts, len(batch)])]
-        yield pa.record_batch({"color_pair": batch["color_pair"].take(starts), "edges": blocks})
-
-
-def search_cell(
-    batches: Batches, schema: pa.Schema, by: Sequence[str], attributes: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """The triangles among the blocks of one cell, with the attributes of their sides."""
+        rows = np.stack([batch[name].to_numpy() for name in ("u", "v", "color_pair")])
+        rows = rows[:, np.lexsort(rows)]
+        rows = rows[:, np.logical_or.reduce([_starts_run(column) for column in rows])]
+        starts = np.flatnonzero(_starts_run(rows[2]))
+        blocks = [block.tobytes() for block in np.split(rows[:2], starts[1:], axis=1)]
+        yield pa.record_batch({"color_pair": rows[2, starts].astype(np.int32), "edges": blocks})
+
+
+def count_cell(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The number of triangles among the blocks of one cell."""
     rows = [row for batch in batches for row in batch.to_pylist()]
     if not rows:
         return
-    blocks = [pa.ipc.read_record_batch(row["edges"], schema) for row in rows]
-    is_first_copy = np.repeat([row["copy_no"] == 0 for row in rows], [len(block) for block in blocks])
-    edges = pa.concat_batches(blocks)
-    color_pair = edges["color_pair"].to_numpy()
-
-    ids = np.concatenate([edges["u"], edges["v"]])
-    ends = _dense(ids)
-    for name in by:
-        ends = _dense(_key(np.tile(_dense(edges[name]), 2), ends))
-    id_of = _values_of(ends, ids)
-
-    for corners, (ab, ac, bc) in _triangles(ends):
-        columns = {name: edges[name].take(ab) for name in by}
-        columns.update(zip("abc", (id_of[corner] for corner in corners), strict=True))
-        for x in attributes:
-            columns.update({f"{name}_{x}": edges[x].take(side) for name, side in zip(SIDES, (ab, ac, bc), strict=True)})
+    blocks = [np.frombuffer(row["edges"], np.int64).reshape(2, -1) for row in rows]
+    sizes = [block.shape[1] for block in blocks]
+    color_pair, copy_no = (np.repeat([row[name] for row in rows], sizes) for name in ("color_pair", "copy_no"))
+    total = 0
+    for ab, ac, bc in _triangles(_dense(np.hstack(blocks).ravel())):
         # A triangle of a single colour turns up in several cells, and counts in the first of them.
         is_mixed = (color_pair[ab] != color_pair[ac]) | (color_pair[ab] != color_pair[bc])
-        yield pa.record_batch(columns).filter(is_mixed | is_first_copy[ab])
+        total += np.count_nonzero(is_mixed | (copy_no[ab] == 0))
+    yield pa.record_batch({"triangles": [total]})
 
 
-def local_leaders(batches: Batches, seed: int) -> Iterator[pa.RecordBatch]:
-    """Per ``vertex`` of a chunk of ``u, v`` rows, the ``leader`` of lowest random ``draw`` that they connect it to.
+def local_leaders(batches: Batches, chunk_edges: int) -> Iterator[pa.RecordBatch]:
+    """Per ``vertex`` of a chunk of ``u, v, u_draw, v_draw`` rows, the ``leader`` of lowest draw that they link it to.
 
     ``count`` is the number of the vertex's edges in the chunk.
     """
-    batches = iter(batches)
-    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-        ids = np.concatenate([batch[end] for end in "uv" for batch in chunk])
-        ends = _dense(ids)
-        vertices = _values_of(ends, ids)
-        draws = _hash(_hash(vertices ^ seed, 63), 63)
+    for chunk in _chunks(batches, chunk_edges):
+        ids = pa.concat_arrays([batch[end] for end in "uv" for batch in chunk]).dictionary_encode()
+        vertices, ends = ids.dictionary, ids.indices.to_numpy()
+        draws = np.empty(len(vertices), np.int64)
+        draws[ends] = np.concatenate([batch[f"{end}_draw"] for end in "uv" for batch in chunk])
         by_draw = np.argsort(draws)
         leader = by_draw[_least_linked(*np.split(np.argsort(by_draw)[ends], 2), len(vertices))]
-        columns = [vertices[by_draw], vertices[leader], draws[leader], np.bincount(ends)[by_draw]]
+        columns = [vertices.take(by_draw), vertices.take(leader), draws[leader], np.bincount(ends)[by_draw]]
         yield pa.record_batch(columns, ["vertex", "leader", "draw", "count"])
 
 
+def _chunks(batches: Batches, rows: int) -> Iterator[list[pa.RecordBatch]]:
+    """Runs of batches, each ending with the batch that brings it to the given number of rows."""
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        if (size := size + len(batch)) >= rows:
+            yield chunk
+            chunk, size = [], 0
+    if size:
+        yield chunk
+
+
 def _least_linked(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
     """For each number below ``count``, the least number that the given links connect it to."""
     parent = np.arange(count)
@@ -94,8 +87,8 @@ def _least_linked(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
     return parent
 
 
-def _triangles(ends: np.ndarray) -> Iterator[tuple[Three, Three]]:
-    """Chunks of triangles as corners and edge numbers, given all first ends and then all second ends of the edges.
+def _triangles(ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Chunks of triangles as the numbers of their sides, given all first ends and then all second ends.
 
     Edges point towards the higher degree and are sorted by tail. Two with the same tail close a triangle if their heads
     are linked. Each chunk tries the pairs that lie one ``gap`` apart, so none is larger than the edges.
@@ -121,23 +114,15 @@ def _triangles(ends: np.ndarray) -> Iterator[tuple[Three, Three]]:
         place = np.searchsorted(keys[:-1], wanted[likely])
         closes = keys[place] == wanted[likely]
         ab, bc = open_edges[likely[closes]], place[closes]
-        corners = by_degree[tail[ab]], by_degree[tail[bc]], by_degree[head[bc]]
-        yield corners, (edge_no[ab], edge_no[ab + gap], edge_no[bc])
+        yield edge_no[ab], edge_no[ab + gap], edge_no[bc]
         gap += 1
 
 
-def _dense(values: np.ndarray | pa.Array) -> np.ndarray:
+def _dense(values: np.ndarray) -> np.ndarray:
     """32-bit numbers from 0 that are equal where the values are."""
     return pa.array(values).dictionary_encode().indices.to_numpy()
 
 
-def _values_of(numbers: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The value that each of the ``_dense`` numbers stands for."""
-    table = np.empty(numbers.max() + 1, values.dtype)
-    table[numbers] = values
-    return table
-
-
 def _key(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return high.astype(np.int64) << 32 | low
 

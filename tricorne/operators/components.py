@@ -12,33 +12,57 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorne.functions.edge_arrays import LEADER_SCHEMA, local_leaders
+from tricorne.functions.edge_arrays import local_leaders
 from tricorne.operators.edges import canonical_edges
 from tricorne.operators.graph import Graph
 from tricorne.operators.triangles import vertex_counts
 from tricorne.plans.joins import lookup, with_useful_size
 from tricorne.plans.materialize import Stored, materialize
 
+# The most edges whose paths one task follows at a time.
+_CHUNK_EDGES = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edge_count: int | None = None) -> DataFrame:
     """``vertex, component`` for every end of the ``u, v`` rows; a component is named by its smallest vertex."""
+    return flatten_merges(_contract(edges, edge_count), "component")
+
+
+def component_labels(edges: DataFrame, edge_count: int | None = None) -> DataFrame:
+    """``vertex, label``: like ``connected_components`` but cheaper, as any vertex of a component may name it."""
+    return _follow_merges(_contract(edges, edge_count))
+
+
+def _contract(edges: DataFrame, edge_count: int | None) -> list[Stored]:
+    """One ``vertex -> label`` table per pass. The pass whose edges make up a single chunk leaves nothing to merge."""
     merges: list[Stored] = []
     contracted: Stored | None = None
-    while contracted is None or contracted.rows:
-        merge = materialize(_pick_leaders(edges, seed=len(merges)))
+    while True:
+        is_last = edge_count is not None and edge_count <= _CHUNK_EDGES
+        merge = materialize(_pick_leaders(edges.coalesce(1) if is_last else edges, seed=len(merges)))
         merges.append(merge)
+        if is_last:
+            return merges
         for end, leader in (("u", "src"), ("v", "dst")):
             table = merge.df.withColumnsRenamed({"vertex": end, "label": leader})
             edges = lookup(edges, table.drop("count"), [end], table_size=merge.rows, key_counts=table)
         previous, contracted = contracted, materialize(canonical_edges(edges.select("src", "dst")))
-        edges = contracted.df
+        edges, edge_count = contracted.df, contracted.rows
         if previous:
             previous.release()
-    return flatten_merges(merges, "component")
+        if not edge_count:
+            return merges
 
 
 def flatten_merges(merges: Sequence[Stored], name: str) -> DataFrame:
-    """Follow successive ``vertex -> label`` tables to the end, and give each first vertex the smallest of its group.
+    """Follow successive ``vertex -> label`` tables to the end, and give each first vertex the smallest of its group."""
+    labels = materialize(_follow_merges(merges)).df
+    groups = materialize(labels.groupBy("label").agg(F.expr(f"min(vertex) AS {name}"), F.expr("count(*) AS count")))
+    return lookup(labels, groups.df, ["label"], table_size=groups.rows, key_counts=groups.df).select("vertex", name)
+
+
+def _follow_merges(merges: Sequence[Stored]) -> DataFrame:
+    """``vertex, label`` with the final label of each vertex of the first table.
 
     The labels of one table are the vertices of the next; a label that the next table lacks is final. The tables are
     combined from the last to the first, so that only the last join is as large as the first table.
@@ -49,9 +73,7 @@ def flatten_merges(merges: Sequence[Stored], name: str) -> DataFrame:
         finals = labels.toDF("label", "final")
         onward = lookup(merge.df.select("vertex", "label"), finals, ["label"], "left", table_size=size)
         labels, size = onward.selectExpr("vertex", "coalesce(final, label) AS label"), merge.rows
-    labels = materialize(labels).df
-    groups = materialize(labels.groupBy("label").agg(F.expr(f"min(vertex) AS {name}"), F.expr("count(*) AS count")))
-    return lookup(labels, groups.df, ["label"], table_size=groups.rows, key_counts=groups.df).select("vertex", name)
+    return labels
 
 
 def component_triangles(graph: Graph) -> DataFrame:
@@ -70,5 +92,8 @@ def component_triangles(graph: Graph) -> DataFrame:
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """``vertex, label, count``: the vertex to merge into, and the number of edges at the vertex."""
-    offers = edges.select("u", "v").mapInArrow(partial(local_leaders, seed=seed), LEADER_SCHEMA)
+    id_type = dict(edges.dtypes)["u"]
+    drawn = edges.selectExpr("u", "v", *(f"xxhash64({seed}, {end}) AS {end}_draw" for end in "uv"))
+    follow_paths = partial(local_leaders, chunk_edges=_CHUNK_EDGES)
+    offers = drawn.mapInArrow(follow_paths, f"vertex {id_type}, leader {id_type}, draw BIGINT, count BIGINT")
     return offers.groupBy("vertex").agg(F.expr("min_by(leader, draw) AS label"), F.expr("sum(count) AS count"))

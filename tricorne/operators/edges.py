@@ -23,8 +23,10 @@ def complete_rows(rows: DataFrame) -> DataFrame:
 
 
 def with_ordered_ends(rows: DataFrame) -> DataFrame:
-    """Add the smaller end as ``u`` and the larger as ``v``."""
-    return rows.selectExpr("*", "least(src, dst) AS u", "greatest(src, dst) AS v")
+    """Add the smaller end as ``u`` and the larger as ``v``. Whole numbers become BIGINT; other ids keep their type."""
+    types = dict(rows.select("src", "dst").dtypes)
+    ends = ", ".join(f"bigint({end})" if types[end] in ("tinyint", "smallint", "int") else end for end in types)
+    return rows.selectExpr("*", f"least({ends}) AS u", f"greatest({ends}) AS v")
 
 
 def undirected_pairs(rows: DataFrame, by: Sequence[str] = (), **attributes: str) -> DataFrame:

@@ -1 +1 @@
-"""The two joins that list triangles. They give the same rows; ``operators.triangles.find_triangles`` picks by size."""
+"""Triangle joins: ``out_lists`` serves every exact search at every size, and ``colors`` only recounts samples."""

@@ -1,58 +1,40 @@
-"""Triangle listing in a single shuffle, for graphs of bounded size such as samples and micro-batches.
+"""Counting the triangles of a fixed-size sample in a single shuffle, for streams that do so after every batch.
 
 Every vertex gets one of a few colours by hash. Each set of two or three colours is a cell, which one task searches, and
 an edge is sent to the cells in which it can lie in a triangle (Park and Chung, CIKM 2013). No degrees are needed in
 advance, and a hub's edges are divided by the colours of their other ends.
 
-Each edge is copied once per colour but one, and the colours grow with the square root of the graph so that cells keep
-their size. ``fits`` therefore limits this join to graphs that need few colours; ``out_lists`` has no such limit.
+Each edge is copied once per colour but one, and the colours grow with the square root of the edges so that cells keep
+their size. That suits a sample, whose size does not depend on the data. Whole graphs go through ``out_lists``.
 """
 
 import math
 from collections.abc import Sequence
-from functools import partial
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
-
 from tricorne.functions import edge_arrays
 from tricorne.operators.graph import Graph
 
 CELL_EDGES_SETTING = "spark.tricorne.cellEdges"
-DEFAULT_CELL_EDGES = 2_500_000
+DEFAULT_CELL_EDGES = 1_000_000
 
 _MIN_COLORS = 4
-# With many more, copying the edges costs as much as joining their lists.
-_MAX_COLORS = 8
-
-
-def fits(graph: Graph) -> bool:
-    """Whether a small number of colours keeps every cell within the edges that one task should hold."""
-    return _color_count(graph) <= _MAX_COLORS
 
 
-def find_triangles(graph: Graph, attributes: Sequence[str]) -> DataFrame:
-    """See ``operators.triangles.find_triangles``."""
-    colors = _color_count(graph)
+def count_sample_triangles(sample: Graph) -> int:
+    """The triangles of one graph with whole-number ids that holds no more edges than some fixed capacity."""
+    colors = _color_count(sample)
     cells = [*combinations(range(colors), 3), *combinations(range(colors), 2)]
-    ends = ", ".join(f"pmod(hash({', '.join([*graph.by, end])}), {colors})" for end in "uv")
-    color_pair = f"least({ends}) * {colors} + greatest({ends}) AS color_pair"
-    edges = graph.edge_rows.selectExpr(color_pair, *graph.by, "u", "v", *attributes)
-    search = partial(edge_arrays.search_cell, schema=to_arrow_schema(edges.schema), by=graph.by, attributes=attributes)
-    return (
-        edges.mapInArrow(edge_arrays.pack_blocks, edge_arrays.BLOCK_SCHEMA)
-        .selectExpr("edges", f"posexplode({_destinations_sql(colors, cells)}[color_pair]) AS (copy_no, cell)")
+    ends = ", ".join(f"pmod(hash({end}), {colors})" for end in "uv")
+    counts = (
+        sample.edge_rows.selectExpr("bigint(u) AS u", "bigint(v) AS v")
+        .selectExpr(f"least({ends}) * {colors} + greatest({ends}) AS color_pair", "u", "v")
+        .mapInArrow(edge_arrays.pack_blocks, edge_arrays.BLOCK_SCHEMA)
+        .selectExpr("*", f"posexplode({_destinations_sql(colors, cells)}[color_pair]) AS (copy_no, cell)")
         .repartitionById(len(cells), "cell")
-        .mapInArrow(search, _triangle_schema(edges.schema, graph.by, attributes))
+        .mapInArrow(edge_arrays.count_cell, "triangles BIGINT")
     )
-
-
-def _triangle_schema(edges: StructType, by: Sequence[str], attributes: Sequence[str]) -> StructType:
-    sides = {f"{side}_{x}": x for x in attributes for side in edge_arrays.SIDES}
-    origins = {name: name for name in by} | dict.fromkeys("abc", "u") | sides
-    return StructType([StructField(name, edges[origin].dataType) for name, origin in origins.items()])
+    return sum(cell.triangles for cell in counts.collect())
 
 
 def _color_count(graph: Graph) -> int:

@@ -26,6 +26,29 @@ _SCAN_LENGTH = 48
 
 def find_triangles(graph: Graph, attributes: Sequence[str]) -> DataFrame:
     """See ``operators.triangles.find_triangles``."""
+
+    def side_to_c(end: str, x: str) -> str:
+        return f"element_at({end}_{x}, int(array_position({end}_head, c))) AS {end}c_{x}"
+
+    is_long = f"size(b_head) > {_SCAN_LENGTH}"
+    sides = (side for x in attributes for side in (f"ab_{x}", side_to_c("a", x), side_to_c("b", x)))
+    return (
+        _meet(graph, attributes)
+        .selectExpr("*", f"explode(if({is_long}, array_intersect(a_head, b_head), a_head)) AS c")
+        .where(f"{is_long} OR array_contains(b_head, c)")
+        .selectExpr(*graph.by, "a", "b", "c", *sides)
+    )
+
+
+def count_triangles(graph: Graph) -> DataFrame:
+    """See ``operators.triangles.count_triangles``. No triangle becomes a row."""
+    total = F.expr("coalesce(sum(size(array_intersect(b_head, a_head))), 0) AS triangles")
+    counts = _meet(graph, ()).groupBy(*graph.by).agg(total)
+    return counts.where("triangles > 0") if graph.by else counts
+
+
+def _meet(graph: Graph, attributes: Sequence[str]) -> DataFrame:
+    """Every arc from ``a`` to ``b``, with what follows ``b`` in the out-list of ``a``, and the out-list of ``b``."""
     by, fields = graph.by, ("head", *attributes)
     ranks = _rough_degrees(graph)
     lists = _out_lists(_orient(graph, ranks, attributes), by, fields)
@@ -36,21 +59,8 @@ def find_triangles(graph: Graph, attributes: Sequence[str]) -> DataFrame:
         *(f"{x}[place] AS ab_{x}" for x in attributes),
         *(f"slice({x}, place + 2, size(head)) AS a_{x}" for x in fields),
     )
-    met = lookup(
-        arcs,
-        lists.toDF(*by, "b", *(f"b_{x}" for x in fields)),
-        [*by, "b"],
-        table_size=graph.size,
-        key_counts=ranks.df.withColumnRenamed("vertex", "b"),
-    )
-    is_long = f"size(b_head) > {_SCAN_LENGTH}"
-    candidates = met.selectExpr("*", f"explode(if({is_long}, array_intersect(a_head, b_head), a_head)) AS c")
-
-    def side_to_c(end: str, x: str) -> str:
-        return f"element_at({end}_{x}, int(array_position({end}_head, c))) AS {end}c_{x}"
-
-    sides = (side for x in attributes for side in (f"ab_{x}", side_to_c("a", x), side_to_c("b", x)))
-    return candidates.where(f"{is_long} OR array_contains(b_head, c)").selectExpr(*by, "a", "b", "c", *sides)
+    table = lists.toDF(*by, "b", *(f"b_{x}" for x in fields))
+    return lookup(arcs, table, [*by, "b"], table_size=graph.size, key_counts=ranks.df.withColumnRenamed("vertex", "b"))
 
 
 def _rough_degrees(graph: Graph) -> Stored:

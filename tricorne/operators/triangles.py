@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorne.operators.graph import Graph
-from tricorne.operators.listing import colors, out_lists
+from tricorne.operators.listing import out_lists
 
 
 def find_triangles(graph: Graph, *attributes: str) -> DataFrame:
@@ -12,8 +12,7 @@ def find_triangles(graph: Graph, *attributes: str) -> DataFrame:
 
     Each named edge attribute ``x`` adds the columns ``ab_x``, ``ac_x`` and ``bc_x``.
     """
-    join = colors if colors.fits(graph) else out_lists
-    return join.find_triangles(graph, attributes)
+    return out_lists.find_triangles(graph, attributes)
 
 
 def sort_corners(triangles: DataFrame, *keep: str) -> DataFrame:
@@ -34,7 +33,7 @@ def list_triangles(graph: Graph) -> DataFrame:
 
 def count_triangles(graph: Graph) -> DataFrame:
     """``*by, triangles``. A single graph always gives one row; of many, those without a triangle are left out."""
-    return find_triangles(graph).groupBy(*graph.by).agg(F.expr("count(*) AS triangles"))
+    return out_lists.count_triangles(graph)
 
 
 def vertex_triangles(graph: Graph, include_zero: bool = True) -> DataFrame:

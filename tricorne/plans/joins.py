@@ -32,8 +32,8 @@ _MAX_PARTS = 10_000
 _PROBES_PER_PART = 200
 # Where both sides repeat a key, a task emits the product of two parts, so parts are this many times smaller.
 _MANY_TO_MANY_SHRINK = 25
-# A table that is this many times larger than another is worth cutting down to the other's keys before any shuffle.
-_LOPSIDED = 20
+# Bounds the broadcast filter of ``narrow``. With ten million keys, it lets about one stranger in twenty through.
+_MAX_FILTER_WORDS = 1 << 20
 # A hash join cannot spill, so it is chosen only if a task's share of the hashed side stays below this many rows.
 _MAX_HASHED_ROWS = 2_000_000
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType, VariantType)
@@ -75,16 +75,28 @@ def with_useful_size(df: DataFrame, upper_bound: int) -> tuple[DataFrame, int]:
     return stored.df, stored.rows
 
 
-def is_lopsided(large_rows: int, small_rows: int) -> bool:
-    """Whether one table dwarfs another, so that work should follow the small one instead of going over both."""
-    return large_rows > _LOPSIDED * small_rows
+def narrow(rows: DataFrame, keys: DataFrame, key_count: int, *choices: Sequence[str]) -> DataFrame:
+    """Drop nearly all rows that match none of at most ``key_count`` keys, during their scan and without a shuffle.
 
-
-def narrow(rows: DataFrame, rows_size: int, keys: DataFrame, keys_size: int, on: Sequence[str]) -> DataFrame:
-    """Drop the rows that match none of ``keys`` during their scan, where that pays off; otherwise keep all."""
-    if is_lopsided(rows_size, keys_size) and fits_broadcast(keys.select(*on), keys_size):
-        return rows.join(F.broadcast(keys.select(*on)), list(on), "left_semi")
-    return rows
+    A row matches if any of the ``choices`` of its columns equals a row of ``keys``; the default choice is the columns
+    of ``keys``. What is broadcast is a Bloom filter of bounded size, so any number of keys will do. A few other rows
+    pass too, more of them as the keys outgrow the filter, and callers follow with an exact join.
+    """
+    choices, words, types = choices or [keys.columns], min(max(key_count, 1), _MAX_FILTER_WORDS), dict(rows.dtypes)
+
+    def place(columns: Sequence[str]) -> tuple[str, str]:
+        """Which word of the filter a key belongs to, and its bits there."""
+        hashed = f"xxhash64({', '.join(columns)})"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52, 58))
+        return f"pmod({hashed}, {words})", f"({bits})"
+
+    word, bits = place([f"CAST({key} AS {types[column]})" for key, column in zip(keys.columns, choices[0])])
+    sieve = F.broadcast(keys.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits})")))
+    joined, tests = rows, []
+    for number, (word, bits) in enumerate(map(place, choices)):
+        joined = joined.join(sieve.toDF(f"_word{number}", f"_set{number}"), F.expr(f"_word{number} = {word}"), "left")
+        tests.append(f"{bits} & ~_set{number} = 0")
+    return joined.where(" OR ".join(tests)).select(*rows.columns)
 
 
 def lookup(
