@@ -1,6 +1,5 @@
 """Running a stored feed through a streaming job, delivery by delivery, for backfills and comparisons."""
 
-from collections import deque
 from collections.abc import Sequence
 from typing import Self
 
@@ -8,18 +7,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tricorne.functions.text import as_file_line
+from tricorne.functions.times import epoch_micros
 from tricorne.plans.materialize import scratch_path
 from tricorne.sources.edge_list import stream_lines
 from tricorne.sources.filesystem import Folder
 from tricorne.sources.tables import parquet_writer
 from tricorne.streaming.job import StreamJob
 
+# A look at the folder that was under way when a delivery landed can miss it, so the stream is asked again.
+_LOOKS = 5
+
 
 class Replay:
     """A table, written out as one folder of files per delivery, and a file stream over the folder where they land.
 
     A delivery may be any number of files, so the limits of the file source cannot mark where one ends. Each is moved
-    into the watched folder between two micro-batches, so the source sees it whole even where a move is not atomic.
+    into the watched folder in one step, when the job has finished the one before.
     """
 
     def __init__(self, folder: Folder, stream: DataFrame):
@@ -48,23 +51,40 @@ class Replay:
         text.write.partitionBy("delivery").text(folder.child("staged"))
         return cls(folder, stream_lines(lines.sparkSession, folder.child("landed")))
 
+    @classmethod
+    def of_files(cls, lines: DataFrame, delivery: Column, order_by: str) -> Self:
+        """Replay ``line_text`` as one file per ``file_name`` and ``landed_at``, modified at that time, from 1970 on."""
+        folder = _new_folder(lines)
+        millis = F.call_function("div", epoch_micros(F.col("landed_at")), F.lit(1000))
+        name = F.concat_ws("_", millis, F.md5(F.concat_ws(" ", "landed_at", "file_name")))
+        text = as_file_line(F.replace("line_text", F.lit("\r"), F.lit(" ")))
+        keyed = lines.select(delivery.alias("delivery"), name.alias("file"), order_by, text.alias("value"))
+        in_order = keyed.repartition("file").sortWithinPartitions("delivery", "file", order_by).drop(order_by)
+        in_order.write.option("maxRecordsPerFile", 0).partitionBy("delivery", "file").text(folder.child("staged"))
+        replay = cls(folder, stream_lines(lines.sparkSession, folder.child("landed")))
+        for staged in (f"staged/delivery={number}" for number in replay.deliveries):
+            for file in folder.names(staged):
+                (part,) = folder.names(f"{staged}/{file}")
+                folder.set_modified(f"{staged}/{file}/{part}", int(file.removeprefix("file=").partition("_")[0]))
+        return replay
+
     def feed(self, job: StreamJob, deliveries: Sequence[int] | None = None) -> None:
         """Start a job on the stream, land the given deliveries or all, one per micro-batch, and stop it again."""
-        waiting = deque(self.deliveries if deliveries is None else deliveries)
-
-        def land_next() -> None:
-            if waiting:
-                delivery = waiting.popleft()
-                self._folder.rename(f"staged/delivery={delivery}", f"landed/delivery_{delivery}")
-
-        land_next()
-        query = job.start(self.stream, interval_seconds=0, after_batch=land_next)
+        query = job.start(self.stream, interval_seconds=0)
         try:
             query.processAllAvailable()
+            for delivery in self.deliveries if deliveries is None else deliveries:
+                before = job.position
+                self._folder.rename(f"staged/delivery={delivery}", f"landed/delivery_{delivery}")
+                for _ in range(_LOOKS):
+                    query.processAllAvailable()
+                    if job.position != before:
+                        break
+                else:
+                    raise RuntimeError(f"the stream saw no files for delivery {delivery}")
+            query.processAllAvailable()
         finally:
             query.stop()
-        if waiting:
-            raise RuntimeError(f"the stream saw no files for a delivery, and {len(waiting)} more were not replayed")
 
 
 def _new_folder(rows: DataFrame) -> Folder:
