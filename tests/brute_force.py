@@ -1,10 +1,17 @@
 """Plain single-machine definitions against which the Spark results are checked."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from math import comb, sqrt
 
 
+def parse_edge(line):
+    """The two ids that a line starts with, or None."""
+    ids = [int(token) for token in (line or "").encode().split()[:2] if re.fullmatch(rb"[+-]?[0-9]+", token)]
+    return tuple(ids) if len(ids) == 2 and all(-(2**63) <= value < 2**63 for value in ids) else None
+
+
 def simple_edges(links):
     return {(min(link), max(link)) for link in links if None not in link and link[0] != link[1]}
 

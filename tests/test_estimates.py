@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 from math import comb, sqrt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import is_plausible_estimate
 from tests.datasets import clique, frame, graph_of, odd_links, read_rows, rows_of
 from tricorne.functions.draws import priority
+from tricorne.functions.estimator import scale_factor
 from tricorne.operators import estimation
 from tricorne.operators.backfill import estimate_by_batch, estimate_rows_by_batch
 from tricorne.operators.batching import batch_progress, with_sample_state
@@ -157,3 +159,13 @@ def test_wedge_sampling_is_within_its_tolerance_in_every_band(spark, request, da
         (start, band["vertices"], band["wedges"], pytest.approx(band["closed"] / band["wedges"], abs=0.02))
         for start, band in sorted(bands.items())
     ]
+
+
+@pytest.mark.parametrize(("triangles", "estimate"), [(0, 0), (5, None)])
+def test_estimates_beyond_64_bits_are_null_instead_of_an_error(spark, triangles, estimate):
+    seen, capacity = 10**12, 400_000
+    xi = scale_factor(F.lit(seen), capacity).alias("xi")
+    row = estimation.with_estimates(spark.range(1).select(xi, F.lit(triangles).alias("sample_triangles"))).first()
+    for report in (row.asDict(), estimate_row(0, 1, seen, capacity, 1, triangles)):
+        assert (report["estimate"], report["estimate_rounded_xi"]) == (estimate, estimate)
+        assert report["xi"] == pytest.approx(brute_force.scale_factor(seen, capacity))

@@ -13,10 +13,10 @@ from tests.datasets import clique, read_rows, rows_of
 from tricorne import cli, jobs
 from tricorne.functions.times import interval_number
 from tricorne.queries import files, streams
+from tricorne.queries.replay import Replay
 from tricorne.sources.edge_list import parse_edges, read_lines
 from tricorne.sources.tables import read_table
 from tricorne.streaming.edge_files import EdgeFileEstimate
-from tricorne.streaming.replay import Replay
 
 
 def write_edges(path, links):
@@ -112,7 +112,7 @@ def test_uniform_estimate_does_not_depend_on_batching(spark, tmp_path):
     assert at_once == in_steps
     assert at_once[:4] == (13, 780, 780, 300)
     assert at_once.estimate == pytest.approx(comb(40, 3), rel=0.15)
-    assert len(list((tmp_path / "4" / "estimate" / "report").glob("*.json"))) == 4
+    assert spark.read.json(f"{tmp_path}/4/estimate/report").count() == 4
     with pytest.raises(FileExistsError):
         jobs.estimate_edge_list(spark, source, str(tmp_path / "4"))
 
@@ -128,7 +128,7 @@ def test_command_line(spark, tmp_path, odd_dir, capsys):
     source = write_edges(tmp_path / "edges.txt", clique(range(6)))
     cli.main(["split", source, f"{tmp_path}/pieces", "--lines-per-file", "10"])
     cli.main(["watch", f"{tmp_path}/pieces", f"{tmp_path}/job", "--once"])
-    assert json.loads((tmp_path / "job" / "report" / "batch_0.json").read_text())["estimate"] == 20
+    assert json.loads((tmp_path / "job" / "report" / "rows_000000.json").read_text())["estimate"] == 20
 
     cli.main(["count", source, f"{tmp_path}/counts"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/counts/vertices")) == [(vertex, 5, 10) for vertex in range(6)]

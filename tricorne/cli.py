@@ -1,6 +1,7 @@
 """The command line: ``python -m tricorne <command> ...``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -12,11 +13,13 @@ from tricorne.functions.draws import DEFAULT_SEED
 from tricorne.functions.estimator import DEFAULT_CAPACITY
 from tricorne.queries.catalog import QUERIES
 from tricorne.session import build_session
-from tricorne.sources.edge_list import read_numbered_lines
+from tricorne.sources.edge_list import read_numbered_lines, stream_lines
 from tricorne.sources.ingest import ingest_edge_list
 from tricorne.sources.splitter import DEFAULT_LINES_PER_FILE, split_file
 from tricorne.streaming.edge_files import POLICIES
-from tricorne.streaming.job import DEFAULT_INTERVAL_SECONDS
+from tricorne.streaming.job import DEFAULT_INTERVAL_SECONDS, DEFAULT_WINDOW_SECONDS, StreamJob
+from tricorne.streaming.monitor import BatchLog
+from tricorne.streaming.windows import TumblingTriangles
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -48,6 +51,34 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _timeline(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Watch a folder and report what lands, when nothing does, and the triangles of the current window so far."""
+    query = jobs.watch_timeline(
+        spark, args.input, args.output, args.interval, args.window, args.files_per_batch, args.once
+    )
+    query.awaitTermination()
+
+
+def _log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Watch a folder and log the files and lines of every interval, and the idle intervals before it."""
+    job = BatchLog(spark, args.output, args.interval)
+    _follow(job, args)
+    return job.report().orderBy("interval_start")
+
+
+def _windows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Watch a folder and count the triangles of each window of time exactly."""
+    job = TumblingTriangles(spark, args.output, args.window)
+    _follow(job, args)
+    job.flush()
+    return job.windows().orderBy("window_start")
+
+
+def _follow(job: StreamJob, args: argparse.Namespace) -> None:
+    lines = stream_lines(job.spark, args.input, args.files_per_batch)
+    job.start(lines, None if args.once else args.interval).awaitTermination()
+
+
 def _split(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Cut an edge-list file into numbered files for a watched folder."""
     return split_file(spark, args.input, args.output, args.lines_per_file).orderBy("first_line_no")
@@ -72,7 +103,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query on a folder of tables."""
-    result = QUERIES[args.name](spark, args.data_dir)
+    query, options = QUERIES[args.name], {"model_folder": args.model_folder} if args.model_folder else {}
+    if options.keys() - inspect.signature(query).parameters:
+        raise ValueError(f"{args.name} trains no model")
+    result = query(spark, args.data_dir, **options)
     if args.output is None:
         return result
     result.write.parquet(args.output)
@@ -95,7 +129,14 @@ def _build_parser() -> argparse.ArgumentParser:
     sample = argparse.ArgumentParser(add_help=False)
     sample.add_argument("--capacity", type=int, default=DEFAULT_CAPACITY, help="edges kept (default: %(default)s)")
     sample.add_argument("--seed", type=int, default=DEFAULT_SEED, help="default: %(default)s")
-    sample.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
+    batches = argparse.ArgumentParser(add_help=False)
+    batches.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
+    watching = argparse.ArgumentParser(add_help=False, parents=[paths, batches])
+    watching.add_argument("--once", action="store_true", help="stop when the files now present are done")
+    intervals = argparse.ArgumentParser(add_help=False, parents=[watching])
+    intervals.add_argument("--interval", type=int, default=DEFAULT_INTERVAL_SECONDS, help="seconds per interval")
+    windows = argparse.ArgumentParser(add_help=False, parents=[intervals])
+    windows.add_argument("--window", type=int, default=DEFAULT_WINDOW_SECONDS, help="seconds per window")
 
     parser = argparse.ArgumentParser(prog="tricorne", description="Triangle analytics on Apache Spark.")
     parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as key=value")
@@ -106,17 +147,20 @@ def _build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    watch = add("watch", _watch, paths, sample)
+    watch = add("watch", _watch, watching, sample)
     watch.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS, help="seconds between batches")
     watch.add_argument("--policy", choices=POLICIES, default=POLICIES[0], help="how a full sample is renewed")
-    watch.add_argument("--once", action="store_true", help="stop when the files now present are done")
+    add("timeline", _timeline, windows)
+    add("log", _log, intervals)
+    add("windows", _windows, windows)
     add("split", _split, paths, pieces)
-    add("estimate", _estimate, paths, pieces, sample)
+    add("estimate", _estimate, paths, pieces, sample, batches)
     add("count", _count, paths)
     add("ingest", _ingest, paths).add_argument("--strict", action="store_true", help="fail on a malformed line")
     query = add("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="see the command 'queries'")
     query.add_argument("data_dir", help="folder with the tables, each as <name>.parquet")
     query.add_argument("--output", help="write the result to this new folder instead of showing it")
+    query.add_argument("--model-folder", help="keep the model that the query trains, and its quality, here")
     commands.add_parser("queries", help="List the ready-made queries.")
     return parser

@@ -36,8 +36,8 @@ def phase(batch_edges: Column, edges_seen: Column, capacity: int) -> Column:
 
 
 def round_half_up(value: Column) -> Column:
-    """The nearest whole number, as a bigint."""
-    return F.round(value).cast("bigint")
+    """The nearest whole number, as a bigint; null if it is too large for one."""
+    return F.round(value).try_cast("bigint")
 
 
 def _ordered_triples(count: Column) -> Column:

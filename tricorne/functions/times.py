@@ -13,6 +13,11 @@ def epoch_micros(time: Column) -> Column:
     return F.call_function("div", time - F.expr(_EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
 
 
+def as_utc(instant: Column) -> Column:
+    """The zone-less UTC time of a timestamp that has a zone."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+
+
 def interval_number(time: Column, seconds: int) -> Column:
     """The number of the epoch-aligned interval of the given length that holds a time. Its end is excluded."""
     micros, length = epoch_micros(time), F.lit(seconds * MICROS_PER_SECOND)

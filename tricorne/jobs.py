@@ -16,7 +16,8 @@ from tricorne.sources.edge_list import read_edges, stream_lines
 from tricorne.sources.filesystem import Folder
 from tricorne.sources.splitter import DEFAULT_LINES_PER_FILE, split_file, split_lines
 from tricorne.streaming.edge_files import EdgeFileEstimate
-from tricorne.streaming.job import DEFAULT_INTERVAL_SECONDS
+from tricorne.streaming.job import DEFAULT_INTERVAL_SECONDS, DEFAULT_WINDOW_SECONDS
+from tricorne.streaming.monitor import Timeline
 
 # Each report recounts the sample, so a run over a finished file gives at most this many unless told otherwise.
 _PROGRESS_REPORTS = 8
@@ -41,6 +42,23 @@ def watch_folder(
     return job.start(stream_lines(spark, input_folder, files_per_batch), interval_seconds)
 
 
+def watch_timeline(
+    spark: SparkSession,
+    input_folder: str,
+    report_folder: str,
+    interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
+    window_seconds: int = DEFAULT_WINDOW_SECONDS,
+    files_per_batch: int | None = None,
+    once: bool = False,
+) -> StreamingQuery:
+    """Start reporting what lands in a folder, when nothing does, and the current window's triangles; see ``Timeline``.
+
+    With ``once``, the query ends when the files now present are done. The same ``report_folder`` resumes it.
+    """
+    job = Timeline(spark, report_folder, interval_seconds, window_seconds)
+    return job.start(stream_lines(spark, input_folder, files_per_batch), None if once else interval_seconds)
+
+
 def estimate_edge_list(
     spark: SparkSession,
     edge_list: str | DataFrame,

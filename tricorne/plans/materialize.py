@@ -47,9 +47,15 @@ _scope: ContextVar[list[Stored] | None] = ContextVar("scratch_scope", default=No
 
 def store(df: DataFrame, folder: Folder, name: str, mode: str = "error", **metrics: str) -> Stored:
     """Write a table and read it back. ``metrics`` are SQL aggregates to evaluate during the write."""
+    return store_with(lambda rows, path: parquet_writer(rows).save(path, mode=mode), df, folder, name, **metrics)
+
+
+def store_with(
+    write: Callable[[DataFrame, str], None], df: DataFrame, folder: Folder, name: str, **metrics: str
+) -> Stored:
+    """``store`` with one's own way to write Parquet files to a path."""
     observation = Observation()
-    aggregates = named(row_count="count(*)", **metrics)
-    parquet_writer(df.observe(observation, *aggregates)).save(folder.child(name), mode=mode)
+    write(df.observe(observation, *named(row_count="count(*)", **metrics)), folder.child(name))
     observed = observation.get
     rows = observed.pop("row_count")
     return Stored(df.sparkSession.read.schema(df.schema).parquet(folder.child(name)), rows, observed, folder, name)

@@ -10,12 +10,12 @@ from tricorne.functions.estimator import capacity_for
 from tricorne.functions.times import interval_number
 from tricorne.plans.materialize import scratch_path
 from tricorne.queries.inputs import feed, feed_capacity
+from tricorne.queries.replay import Replay
 from tricorne.sources.tables import read_table
 from tricorne.streaming import estimates, exact, sketches, stores, windows
 from tricorne.streaming.edge_files import EdgeFileEstimate
-from tricorne.streaming.job import DEFAULT_INTERVAL_SECONDS, StreamJob
-from tricorne.streaming.monitor import BatchLog
-from tricorne.streaming.replay import Replay
+from tricorne.streaming.job import DEFAULT_INTERVAL_SECONDS, DEFAULT_WINDOW_SECONDS, StreamJob
+from tricorne.streaming.monitor import BatchLog, Timeline
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -43,6 +43,17 @@ def stream_window_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.windows()
 
 
+def watch_folder_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What landed in a watched folder in each interval, when nothing came, and the triangles of each window so far."""
+    lines = read_table(spark, data_dir, "stream_lines")
+    # Files cannot be dated before 1970, so a feed that starts earlier is replayed a whole number of windows later.
+    (first_window,) = lines.select(F.min(interval_number(F.col("landed_at"), DEFAULT_WINDOW_SECONDS))).first()
+    delay = F.expr(f"INTERVAL '{DEFAULT_WINDOW_SECONDS * max(0, -(first_window or 0))}' SECOND")
+    job = Timeline(spark, _job_folder(spark))
+    Replay.of_files(lines.withColumn("landed_at", F.col("landed_at") + delay), _landing_interval(), "line_id").feed(job)
+    return job.report().withColumns({name: F.col(name) - delay for name in ("period_start", "period_end")})
+
+
 def stream_estimate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running estimate over distinct edges, from a job that is stopped midway and resumed."""
     folder, capacity = _job_folder(spark), feed_capacity(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricorne.functions.text import MALFORMED, edge_ends, format_edge, leading_integers, line_status
+from tricorne.functions.times import as_utc
 from tricorne.sources.filesystem import Folder
 from tricorne.sources.numbering import number_lines
 
@@ -23,11 +24,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_lines`` as a stream over a folder and its subfolders, starting with the files that are there already."""
+    """``read_lines`` as a stream over a folder and its subfolders, starting with the files that are there already.
+
+    Each line also has the ``file_name`` of its file, and that file's modification time in UTC as ``landed_at``.
+    """
     reader = spark.readStream.schema(LINE_SCHEMA).options(**_TEXT_OPTIONS, recursiveFileLookup=True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).selectExpr(*_LINE_COLUMNS)
+    landed_at = as_utc(F.col("_metadata.file_modification_time")).alias("landed_at")
+    return reader.text(folder).select(*map(F.expr, _LINE_COLUMNS), "_metadata.file_name", landed_at)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -3,18 +3,17 @@
 import logging
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tricorne.functions.draws import DEFAULT_SEED, PRIORITY_RANGE, priority
 from tricorne.functions.estimator import DEFAULT_CAPACITY, check_capacity
 from tricorne.functions.text import MALFORMED
 from tricorne.operators.edges import HAS_BOTH_ENDS
 from tricorne.operators.graph import Graph
-from tricorne.operators.sampling import bernoulli_sample
-from tricorne.operators.triangles import find_triangles
+from tricorne.operators.listing.colors import count_sample_triangles
 from tricorne.plans.concurrency import side_by_side
-from tricorne.plans.joins import with_useful_size
 from tricorne.plans.materialize import Stored
 from tricorne.plans.selection import lowest
 from tricorne.sources.edge_list import classify_lines
@@ -61,8 +60,11 @@ class EdgeFileEstimate(StreamJob):
         super().__init__(spark, folder, capacity=check_capacity(capacity), seed=seed, policy=policy)
         self.capacity, self.seed, self.policy = capacity, seed, policy
 
+    def start(self, stream: DataFrame, interval_seconds: float | None = None) -> StreamingQuery:
+        return super().start(stream.select("line_text", "file_path", "block_start"), interval_seconds)
+
     def sample(self) -> DataFrame:
-        """``row_no, src, dst`` of the lines now kept; ``row_no`` counts the edge lines of the stream from 0."""
+        """``row_no, src, dst`` of the lines now kept; ``row_no`` rises with their place in the stream."""
         return self.state.read("sample")
 
     def malformed(self) -> DataFrame:
@@ -73,42 +75,49 @@ class EdgeFileEstimate(StreamJob):
         started_at = wall_clock("batch started")
         evidence = f"if(status IN {MALFORMED}, struct(file_path, line_text, status), NULL) AS malformed"
         parsed = classify_lines(batch.rows).selectExpr("file_path", "block_start", "src", "dst", evidence)
-        lines = number_lines(parsed, where=HAS_BOTH_ENDS, edges="count(src, dst)", malformed="count(malformed)")
-        side_by_side(self.spark, lambda: self._estimate(lines, started_at), lambda: self._set_aside(lines))
+        scanned, seen = Observation(), self.state.counters.get("edges_seen", 0)
+        parsed = parsed.observe(scanned, F.expr("count(src, dst) AS edges"))
+        if self.policy == "phased" and seen >= self.capacity:
+            # The chance of admission only falls, so lines that fail the last batch's are dropped before any is written.
+            parsed = parsed.withColumn("draw", priority(self.seed, F.lit(seen), F.monotonically_increasing_id()))
+            parsed = parsed.where(f"malformed IS NOT NULL OR draw < {PRIORITY_RANGE * self.capacity // seen}")
+        lines = number_lines(parsed, where=HAS_BOTH_ENDS, malformed="count(malformed)")
+        edges = scanned.get["edges"]
+        side_by_side(self.spark, lambda: self._estimate(lines, edges, started_at), lambda: self._set_aside(lines))
 
     def _set_aside(self, lines: Stored) -> None:
         if lines.metrics["malformed"]:
             self.state.publish("malformed", lines.df.where("malformed IS NOT NULL").select("malformed.*"))
 
-    def _estimate(self, lines: Stored, started_at: str) -> None:
-        batch_edges = lines.metrics["edges"]
+    def _estimate(self, lines: Stored, batch_edges: int, started_at: str) -> None:
         if not batch_edges:
             log.info("batch had no edges")
             return
         seen = self._count("edges_seen", batch_edges)
         first_row_no = seen - batch_edges
-        rows = lines.df.where(HAS_BOTH_ENDS).selectExpr(f"position + {first_row_no} AS row_no", "src", "dst")
+        rows = lines.df.where(HAS_BOTH_ENDS).selectExpr(f"position + {first_row_no} AS row_no", "*")
 
         admitted = self._offer(rows, first_row_no, seen)
         sampled_at = wall_clock("batch sampled")
 
-        triangles = find_triangles(Graph.view(self.sample(), size=self.state.size("sample"))).count()
-        row = estimate_row(self._count("batches", 1) - 1, batch_edges, seen, self.capacity, admitted, triangles)
+        triangles = count_sample_triangles(Graph.view(self.sample(), size=self.state.size("sample")))
+        row = estimate_row(self._number_batch(), batch_edges, seen, self.capacity, admitted, triangles)
         times = {"started_at": started_at, "sampled_at": sampled_at, "finished_at": wall_clock("batch finished")}
         self.state.write_report(row | times)
 
     def _offer(self, rows: DataFrame, first_row_no: int, seen: int) -> int:
         """Offer a batch's numbered rows to the sample, and return how many it takes."""
+        columns = ("row_no", "src", "dst")
         if seen <= self.capacity or (self.policy == "phased" and first_row_no < self.capacity):
-            return self.state.add("sample", rows.where(f"row_no < {self.capacity}")).rows
+            return self.state.add("sample", rows.where(f"row_no < {self.capacity}").select(*columns)).rows
         is_new = f"row_no >= {first_row_no}"
         if self.policy == "uniform":
             draw = priority(self.seed, "row_no")
         else:
-            drawn = bernoulli_sample(rows, self.capacity / seen, ["row_no"], self.seed)
-            rows, _ = with_useful_size(drawn, seen - first_row_no)
+            rows = rows.where(f"draw < {PRIORITY_RANGE * self.capacity // seen}")
             # Admitted rows rank before all older ones, which a fresh draw puts in the order of their eviction.
             half = F.expr(f"if({is_new}, 0, {PRIORITY_RANGE // 2})")
             draw = half + F.shiftright(priority(self.seed, F.lit(seen), "row_no"), 1)
-        kept = lowest(self.sample().unionByName(rows).withColumn("priority", draw), self.capacity, ["row_no"])
+        offered = self.sample().unionByName(rows.select(*columns))
+        kept = lowest(offered.withColumn("priority", draw), self.capacity, ["row_no"])
         return self.state.replace("sample", kept.drop("priority"), admitted=f"count_if({is_new})").metrics["admitted"]

@@ -10,9 +10,10 @@ from tricorne.functions.estimator import DEFAULT_CAPACITY, check_capacity, scale
 from tricorne.operators.changes import IS_VALID_CHANGE, latest_changes
 from tricorne.operators.edges import canonical_edges
 from tricorne.operators.graph import Graph
+from tricorne.operators.listing.colors import count_sample_triangles
 from tricorne.operators.neighbors import new_triangles
 from tricorne.operators.sampling import Reservoir
-from tricorne.operators.triangles import find_triangles, vertex_triangles
+from tricorne.operators.triangles import vertex_triangles
 from tricorne.plans.concurrency import side_by_side
 from tricorne.plans.materialize import Stored
 from tricorne.plans.selection import Histogram
@@ -21,6 +22,8 @@ from tricorne.streaming.job import Batch, FeedJob
 from tricorne.streaming.reports import ESTIMATE_REPORT_SCHEMA, estimate_row, wall_clock
 from tricorne.streaming.state import Table
 
+_PAIRS = "u BIGINT, v BIGINT"
+
 
 class _SamplingJob(FeedJob):
     def __init__(
@@ -70,11 +73,11 @@ class _DistinctSampleJob(_SamplingJob):
         return Graph(self.state.read("sample"), self.state.size("sample"))
 
     def _offer(self, new: Graph, batch_id: int) -> int:
-        """Offer the edges that were just added to ``edges`` to the sample, and return how many it takes."""
+        """Offer the edges just added to ``edges`` to the sample, and return how many of this batch it holds."""
         rows = new.pairs.selectExpr("u", "v", f"{batch_id}L AS batch_id")
         seen = self.state.size("edges")
         if seen <= self.capacity:
-            return self.state.add("sample", rows).rows
+            return self._count_in_batch("admitted", self.state.add("sample", rows).rows)
         before = Reservoir(self._with_priority(self.state.read("sample")), seen - new.size, self.capacity, self.seed)
         after = before.add(rows, new.size).rows.drop("priority")
         return self.state.replace("sample", after, admitted=f"count_if(batch_id = {batch_id}L)").metrics["admitted"]
@@ -92,9 +95,8 @@ class DistinctEdgeEstimate(_DistinctSampleJob):
             return
         admitted = self._offer(new, batch.batch_id)
         sampled_at = wall_clock("batch sampled")
-        triangles = find_triangles(self.sample()).count()
-        batch_no = self._count("batches", 1) - 1
-        row = estimate_row(batch_no, new.size, old.size + new.size, self.capacity, admitted, triangles)
+        triangles, batch_edges = count_sample_triangles(self.sample()), self._count_in_batch("edges", new.size)
+        row = estimate_row(self._number_batch(), batch_edges, old.size + new.size, self.capacity, admitted, triangles)
         times = {"started_at": started_at, "sampled_at": sampled_at, "finished_at": wall_clock("batch finished")}
         self.state.write_report(row | times)
 
@@ -149,7 +151,7 @@ class RepeatProofEstimate(_SamplingJob):
     distinct ones. The cutoff gives the sampling rate, and with it their number (Beyer et al., SIGMOD 2007).
     """
 
-    tables = {"sample": EDGES}
+    tables = {"sample": Table(_PAIRS)}
     report_schema = "batch_id BIGINT, sample_size BIGINT, edges DOUBLE, estimate DOUBLE"
 
     def _apply(self, batch: Batch) -> None:
@@ -172,7 +174,7 @@ class WindowEstimate(_SamplingJob):
     every edge of the window, however often it was repeated, so that part is a fair sample of known rate.
     """
 
-    tables = {"samples": Table(EDGES.schema, compacted=False)}
+    tables = {"samples": Table(_PAIRS, compacted=False)}
     report_schema = "batch_id BIGINT, first_batch BIGINT, estimate DOUBLE"
 
     def __init__(
@@ -189,9 +191,14 @@ class WindowEstimate(_SamplingJob):
         self.batches = batches
 
     def _apply(self, batch: Batch) -> None:
-        kept, cutoff = self._add_lowest("samples", canonical_edges(batch.rows))
         window = self.state.counters.setdefault("window", [])
-        window.append({"batch_id": batch.batch_id, "part": kept.name, "cutoff": cutoff})
+        offered, ceiling = batch.rows.select("src", "dst"), PRIORITY_RANGE
+        if batch.continues:
+            begun = window.pop()
+            offered, ceiling = offered.union(self.state.read_parts("samples", [begun["part"]])), begun["cutoff"]
+            self.state.drop("samples", begun["part"])
+        kept, cutoff = self._add_lowest("samples", self._below(canonical_edges(offered), ceiling))
+        window.append({"batch_id": batch.batch_id, "part": kept.name, "cutoff": min(cutoff, ceiling)})
         if len(window) > self.batches:
             self.state.drop("samples", window.pop(0)["part"])
 
@@ -230,4 +237,4 @@ class DynamicEstimate(_SamplingJob):
 
 def _scale_up(sample: Graph, cutoff: int) -> float:
     """The triangles of a graph, estimated from all its edges whose priority lies below the cutoff."""
-    return find_triangles(sample).count() * (PRIORITY_RANGE / cutoff) ** 3
+    return count_sample_triangles(sample) * (PRIORITY_RANGE / cutoff) ** 3

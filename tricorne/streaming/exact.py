@@ -13,39 +13,31 @@ from tricorne.operators.edges import canonical_edges
 from tricorne.operators.graph import Graph
 from tricorne.operators.neighbors import new_triangles
 from tricorne.operators.triangles import corners, sort_corners
-from tricorne.plans.joins import as_shuffled_side, narrow, with_useful_size
+from tricorne.plans.materialize import materialize
 from tricorne.streaming.job import Batch, FeedJob
 from tricorne.streaming.state import JobState, Table
 
-EDGES = Table("u BIGINT, v BIGINT")
-
-
-def unseen(edges: DataFrame, edge_count: int, known: Graph) -> DataFrame:
-    """Those of at most ``edge_count`` edges that a graph lacks. One that dwarfs them is scanned but not shuffled."""
-    key = [*known.by, "u", "v"]
-    rivals = narrow(known.pairs, known.size, edges, edge_count, key)
-    return edges.join(as_shuffled_side(rivals, known.size), key, "left_anti")
+EDGES = Table("u BIGINT, v BIGINT", buckets=("u", "v"))
 
 
 def grow(state: JobState, edges: DataFrame, edge_count: int, by: Sequence[str] = ()) -> tuple[Graph, Graph]:
-    """Add the ``unseen`` edges to the table ``edges``; return the graph as it was, and the new edges."""
+    """Add the unseen edges to the table ``edges``; return the graph as it was, and the new edges."""
     old = Graph(state.read("edges"), state.size("edges"), by)
-    added = state.add("edges", unseen(edges, edge_count, old))
+    added = state.add("edges", state.unseen("edges", edges, edge_count))
     return old, Graph(added.df, added.rows, by)
 
 
 class DistinctEdges(FeedJob):
     """Passes each undirected edge once to the ``edges`` output, with the batch and ``arrival_no`` of its first row."""
 
-    tables = {"edges": Table("u BIGINT, v BIGINT, batch_id BIGINT, arrival_no BIGINT")}
+    tables = {"edges": Table("u BIGINT, v BIGINT, batch_id BIGINT, arrival_no BIGINT", buckets=("u", "v"))}
 
     def edges(self) -> DataFrame:
         return self.state.read_published("edges")
 
     def _apply(self, batch: Batch) -> None:
         offered = canonical_edges(batch.rows, batch_id=f"{batch.batch_id}L", arrival_no="min(arrival_no)")
-        known = Graph(self.state.read("edges"), self.state.size("edges"))
-        self.state.keep("edges", self.state.publish("edges", unseen(offered, batch.size, known)))
+        self.state.publish("edges", self.state.add("edges", self.state.unseen("edges", offered, batch.size)).df)
 
 
 class ExactTriangles(FeedJob):
@@ -56,13 +48,13 @@ class ExactTriangles(FeedJob):
 
     def _apply(self, batch: Batch) -> None:
         old, new = grow(self.state, canonical_edges(batch.rows), batch.size)
-        closed = new_triangles(old, new).count()
+        closed = new_triangles(old, new).count() if new.size else 0
         self.state.write_report(
             {
                 "batch_id": batch.batch_id,
-                "new_edges": new.size,
+                "new_edges": self._count_in_batch("edges", new.size),
                 "edges_seen": old.size + new.size,
-                "new_triangles": closed,
+                "new_triangles": self._count_in_batch("triangles", closed),
                 "triangles": self._count("triangles", closed),
             }
         )
@@ -72,7 +64,7 @@ class ClosedTriangles(FeedJob):
     """Emits each triangle once to the ``triangles`` output, with its closing row and the ``apex`` facing that row."""
 
     tables = {
-        "edges": Table("u BIGINT, v BIGINT, arrival BIGINT"),
+        "edges": Table("u BIGINT, v BIGINT, arrival BIGINT", buckets=("u", "v")),
         "triangles": Table("a BIGINT, b BIGINT, c BIGINT, batch_id BIGINT, arrival_no BIGINT, apex BIGINT"),
     }
 
@@ -107,13 +99,12 @@ class LocalTriangles(FeedJob):
 
     def _apply(self, batch: Batch) -> None:
         old, new = grow(self.state, canonical_edges(batch.rows), batch.size)
-        gains = corners(new_triangles(old, new)).groupBy("vertex").agg(F.expr("count(*) AS gain"))
-        gains, gain_count = with_useful_size(gains, 2 * (old.size + new.size))
-        changed = self.state.match("counts", gains, gain_count).selectExpr(
+        gains = materialize(corners(new_triangles(old, new)).groupBy("vertex").agg(F.expr("count(*) AS gain")))
+        changed = self.state.match("counts", gains.df, gains.rows).selectExpr(
             "vertex",
             "coalesce(triangles, 0) + gain AS triangles",
             f"coalesce(first_batch, {batch.batch_id}L) AS first_batch",
             f"{batch.batch_id}L AS last_batch",
-            "gain AS last_gain",
+            f"if(last_batch = {batch.batch_id}L, last_gain, 0) + gain AS last_gain",
         )
         self.state.add("counts", changed)

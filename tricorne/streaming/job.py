@@ -2,8 +2,9 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock, Thread
+from time import sleep, time
 from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,17 +16,22 @@ from tricorne.sources.tables import empty_table
 from tricorne.streaming.state import JobState, Table
 
 DEFAULT_INTERVAL_SECONDS = 4
+DEFAULT_WINDOW_SECONDS = 16
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows that a job is given in one step, and the values of a ``FeedJob``'s ``measures`` over them."""
+    """The rows that a job is given in one step, and the values of a ``FeedJob``'s ``measures`` over them.
+
+    If it ``continues``, earlier steps have brought rows of the same batch.
+    """
 
     batch_id: int
     rows: DataFrame
     measured: dict[str, Any]
+    continues: bool
 
     @property
     def size(self) -> int:
@@ -44,30 +50,36 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str, **settings: Any):
         self.spark, self.folder = spark, folder
         self.state = JobState(spark, folder, self.tables, {"job": type(self).__name__, **settings})
+        self._at_work = Lock()
 
-    def start(
-        self, stream: DataFrame, interval_seconds: float | None = None, after_batch: Callable[[], None] | None = None
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, interval_seconds: float | None = None) -> StreamingQuery:
         """Run on a stream: every ``interval_seconds`` until stopped, or else until all input now present is done.
 
-        ``after_batch`` is called when a micro-batch is committed, before the source looks for more input.
+        An interval in which nothing comes is logged as it passes.
         """
         in_own_session = empty_table(self.spark, stream.schema.toNullable().toDDL())
 
         def handle(rows: DataFrame, epoch: int) -> None:
             # The rows belong to a copy of the session, which would compile all code and start all workers anew.
-            self._on_micro_batch(in_own_session.unionByName(rows), epoch)
-            if after_batch:
-                after_batch()
+            with self._at_work:
+                self._on_micro_batch(in_own_session.unionByName(rows), epoch)
 
         writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.folder}/_checkpoint")
         if interval_seconds is None:
             return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{interval_seconds} seconds").start()
+        query = writer.trigger(processingTime=f"{interval_seconds} seconds").start()
+        if interval_seconds:
+            Thread(target=self._watch_for_idleness, args=(query, interval_seconds), daemon=True).start()
+        return query
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one batch without a stream. Ids must ascend; a batch that was applied before is skipped."""
-        self._apply_once(Batch(batch_id, rows, {}))
+        self._apply_once(batch_id, batch_id, rows, {})
+
+    @property
+    def position(self) -> list[int]:
+        """The micro-batch and the batch id of the last step that was applied; empty before the first."""
+        return self.state.counters.get("position", [])
 
     def report(self) -> DataFrame:
         """The report rows written so far."""
@@ -80,17 +92,49 @@ class StreamJob(ABC):
     def _on_micro_batch(self, rows: DataFrame, epoch: int) -> None:
         self.process(rows, epoch)
 
-    def _has_applied(self, batch_id: int) -> bool:
-        return self.state.batch_id is not None and batch_id <= self.state.batch_id
-
-    def _apply_once(self, batch: Batch, **counters: Any) -> None:
-        if self._has_applied(batch.batch_id):
-            log.info("batch %d was applied before and is skipped", batch.batch_id)
+    def _on_idle(self) -> None:
+        log.info("no new input")
+
+    def _watch_for_idleness(self, query: StreamingQuery, seconds: float) -> None:
+        """Spark calls a job only when there is input, so its absence has to be noticed from outside."""
+        seen = None
+        while query.isActive:
+            with self._at_work:
+                status = query.status
+                if self.position == seen and status["message"].startswith("Waiting") and not status["isDataAvailable"]:
+                    self._on_idle()
+                seen = self.position
+            # Triggers fire at whole multiples of the interval, and this looks halfway between them.
+            sleep(seconds - (time() + seconds / 2) % seconds)
+
+    def _apply_once(self, epoch: int, batch_id: int, rows: DataFrame, measured: dict[str, Any]) -> None:
+        """Apply the rows that a micro-batch holds of one batch, unless that very step was committed before."""
+        if [epoch, batch_id] <= self.position:
+            log.info("batch %d was applied before and is skipped", batch_id)
+            self.state.flush_report()
             return
+        latest = self.state.batch_id
+        continues = latest is not None and batch_id <= latest
+        if continues and batch_id < latest:
+            log.warning("rows of batch %d came after batch %d began, and count towards that one", batch_id, latest)
+        batch = Batch(latest if continues else batch_id, rows, measured, continues)
         with self.state.transaction(batch.batch_id):
-            self.state.counters.update(counters)
+            self.state.counters["position"] = [epoch, batch_id]
+            if not continues:
+                self.state.counters["batch"] = {}
             self._apply(batch)
 
+    def _count_in_batch(self, name: str, amount: int) -> int:
+        """Add to a total that starts again with each batch, and return it."""
+        totals = self.state.counters["batch"]
+        totals[name] = totals.get(name, 0) + amount
+        return totals[name]
+
+    def _number_batch(self) -> int:
+        """The place, from 0, of this batch among those that have asked for one."""
+        is_first_call = self._count_in_batch("numbered", 1) == 1
+        return self._count("batches", int(is_first_call)) - 1
+
     def _count(self, name: str, amount: float) -> Any:
         """Add to a running total and return it."""
         self.state.counters[name] = self.state.counters.get(name, 0) + amount
@@ -100,9 +144,10 @@ class StreamJob(ABC):
 class FeedJob(StreamJob):
     """A job on a feed whose rows carry their own ``batch_id``, so that results do not depend on trigger timing.
 
-    A micro-batch may hold several batches, which are applied in ascending order. Each batch must land whole. Rows that
-    turn up for a batch that is done are kept in the job's ``late`` folder and change nothing. On a stream without
-    that column, such as ``sources.edge_list.stream_edges``, each micro-batch is one batch.
+    A micro-batch may hold several batches, which are applied in ascending order. A batch may also span several
+    micro-batches, each of which brings its report row up to date. Every row counts: one that turns up after a later
+    batch has begun counts towards that later batch. On a stream without that column, such as
+    ``sources.edge_list.stream_edges``, each micro-batch is one batch.
 
     ``measures`` are SQL aggregates that a job wants of every batch. They are taken in the pass that finds the batches.
     """
@@ -110,21 +155,16 @@ class FeedJob(StreamJob):
     measures: ClassVar[dict[str, str]] = {}
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self._apply_once(Batch(batch_id, rows, rows.agg(*self._aggregates()).first().asDict()))
+        self._apply_once(batch_id, batch_id, rows, rows.agg(*self._aggregates()).first().asDict())
 
     def _on_micro_batch(self, rows: DataFrame, epoch: int) -> None:
         if "batch_id" not in rows.columns:
             self.process(rows, epoch)
             return
         batches = sorted(rows.groupBy("batch_id").agg(*self._aggregates()).collect())
-        is_retry = epoch == self.state.counters.get("epoch")
-        if batches and self._has_applied(batches[0].batch_id) and not is_retry:
-            log.warning("rows came for batches that are done, from %d on, and are set aside", batches[0].batch_id)
-            late = rows.where(F.col("batch_id") <= self.state.batch_id)
-            late.write.parquet(f"{self.folder}/late/epoch={epoch}", "overwrite")
         for found in batches:
             own_rows = rows if len(batches) == 1 else rows.where(F.col("batch_id") == found.batch_id)
-            self._apply_once(Batch(found.batch_id, own_rows, found.asDict()), epoch=epoch)
+            self._apply_once(epoch, found.batch_id, own_rows, found.asDict())
 
     def _aggregates(self) -> list[Column]:
         return named(size="count(*)", **self.measures)

@@ -1,31 +1,34 @@
-"""A log of what a file stream brings, interval by interval."""
+"""What a watched folder brings, interval by interval. The jobs here read ``sources.edge_list.stream_lines``.
 
+A file is timed by its ``landed_at``. One that turns up after a later interval has begun counts towards that later
+interval, and one without a single line is not seen.
+"""
+
+import logging
+import time
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricorne.functions.times import interval_number
+from tricorne.operators.edges import canonical_edges
+from tricorne.operators.neighbors import new_triangles
 from tricorne.sources.edge_list import classify_lines
-from tricorne.streaming.job import DEFAULT_INTERVAL_SECONDS, Batch, FeedJob
+from tricorne.streaming.exact import EDGES, grow
+from tricorne.streaming.job import DEFAULT_INTERVAL_SECONDS, DEFAULT_WINDOW_SECONDS, Batch, FeedJob
 from tricorne.streaming.reports import wall_clock
 
+log = logging.getLogger(__name__)
 
-class BatchLog(FeedJob):
-    """Reports one row per epoch-aligned interval in which ``file_name, landed_at, line_text`` rows landed.
-
-    ``batch_no`` counts the intervals that have edge lines and is null for the others. ``idle_before`` counts the
-    intervals without any line since the previous row.
-    """
 
-    measures = {"file_count": "count(DISTINCT file_name)", "edge_rows": "count(src, dst)"}
-    report_schema = (
-        "interval_start TIMESTAMP_NTZ, file_count BIGINT, line_count BIGINT, edge_rows BIGINT, batch_no BIGINT, "
-        "idle_before BIGINT, started_at TIMESTAMP, finished_at TIMESTAMP"
-    )
+class _IntervalJob(FeedJob):
+    """A job whose batches are the epoch-aligned intervals of ``landed_at``."""
 
-    def __init__(self, spark: SparkSession, folder: str, seconds: int = DEFAULT_INTERVAL_SECONDS):
-        super().__init__(spark, folder, seconds=seconds)
+    def __init__(self, spark: SparkSession, folder: str, seconds: int = DEFAULT_INTERVAL_SECONDS, **settings: int):
+        if seconds < 1:
+            raise ValueError(f"an interval needs at least one second, got {seconds}")
+        super().__init__(spark, folder, seconds=seconds, **settings)
         self.seconds = seconds
         self._started_at = ""
 
@@ -37,19 +40,104 @@ class BatchLog(FeedJob):
         interval = interval_number(F.col("landed_at"), self.seconds)
         super()._on_micro_batch(classify_lines(rows).withColumn("batch_id", interval), epoch)
 
-    def _apply(self, batch: Batch) -> None:
-        previous = self.state.counters.get("interval_no", batch.batch_id - 1)
+    def _start_of(self, interval: int) -> str:
+        return (datetime(1970, 1, 1) + timedelta(seconds=interval * self.seconds)).isoformat()
+
+    def _intervals_missed(self, batch: Batch) -> int:
+        """How many intervals without a line lie right before this one."""
+        previous = self.state.counters.get("interval_no", batch.batch_id)
         self.state.counters["interval_no"] = batch.batch_id
-        start = datetime(1970, 1, 1) + timedelta(seconds=batch.batch_id * self.seconds)
+        return self._count_in_batch("missed", max(batch.batch_id - previous - 1, 0))
+
+
+class BatchLog(_IntervalJob):
+    """Reports one row per interval in which ``file_name, landed_at, line_text`` rows landed.
+
+    ``batch_no`` counts the intervals that have edge lines and is null for the others. ``idle_before`` counts the
+    intervals without any line since the previous row.
+    """
+
+    measures = {"file_count": "count(DISTINCT file_name)", "edge_rows": "count(src, dst)"}
+    report_schema = (
+        "interval_start TIMESTAMP_NTZ, file_count BIGINT, line_count BIGINT, edge_rows BIGINT, batch_no BIGINT, "
+        "idle_before BIGINT, started_at TIMESTAMP, finished_at TIMESTAMP"
+    )
+
+    def _apply(self, batch: Batch) -> None:
+        edge_rows = self._count_in_batch("edge_rows", batch.measured["edge_rows"])
+        started_at = self.state.counters["batch"].setdefault("started_at", self._started_at)
         self.state.write_report(
             {
-                "interval_start": start.isoformat(),
-                "file_count": batch.measured["file_count"],
-                "line_count": batch.size,
-                "edge_rows": batch.measured["edge_rows"],
-                "batch_no": self._count("batches", 1) - 1 if batch.measured["edge_rows"] else None,
-                "idle_before": batch.batch_id - previous - 1,
-                "started_at": self._started_at,
-                "finished_at": max(self._started_at, wall_clock("interval finished")),
+                "interval_start": self._start_of(batch.batch_id),
+                "file_count": self._count_in_batch("files", batch.measured["file_count"]),
+                "line_count": self._count_in_batch("lines", batch.size),
+                "edge_rows": edge_rows,
+                "batch_no": self._number_batch() if edge_rows else None,
+                "idle_before": self._intervals_missed(batch),
+                "started_at": started_at,
+                "finished_at": max(started_at, wall_clock("interval finished")),
             }
         )
+
+
+class Timeline(_IntervalJob):
+    """Reports each interval with a file as ``active``, or ``empty`` if it has no edge line, and each gap as ``idle``.
+
+    ``window_edges`` and ``window_triangles`` describe the graph of the interval's tumbling window so far. A window's
+    edges are released when the next one begins. While the job watches, the row of the present gap grows as its
+    intervals pass, and the next file fixes where it ends.
+    """
+
+    tables = {"edges": EDGES}
+    measures = {"file_count": "count(DISTINCT file_path)", "edge_rows": "count(src, dst)"}
+    report_schema = (
+        "period_start TIMESTAMP_NTZ, period_end TIMESTAMP_NTZ, status STRING, file_count BIGINT, edge_rows BIGINT, "
+        "window_edges BIGINT, window_triangles BIGINT"
+    )
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        seconds: int = DEFAULT_INTERVAL_SECONDS,
+        window_seconds: int = DEFAULT_WINDOW_SECONDS,
+    ):
+        super().__init__(spark, folder, seconds, window_seconds=window_seconds)
+        if window_seconds < seconds or window_seconds % seconds:
+            raise ValueError(f"a window must be a whole number of intervals, got {window_seconds} and {seconds}")
+        self._intervals_per_window = window_seconds // seconds
+
+    def _apply(self, batch: Batch) -> None:
+        counters, interval = self.state.counters, batch.batch_id
+        if (missed := self._intervals_missed(batch)) and not batch.continues:
+            self._report(interval - missed, interval, "idle")
+        if counters.get("window_no") != (window_no := interval // self._intervals_per_window):
+            counters.update(window_no=window_no, triangles=0)
+            self.state.clear("edges")
+        if batch.measured["edge_rows"]:
+            old, new = grow(self.state, canonical_edges(batch.rows), batch.measured["edge_rows"])
+            counters["triangles"] += new_triangles(old, new).count()
+        edge_rows = self._count_in_batch("edge_rows", batch.measured["edge_rows"])
+        self._report(
+            interval,
+            interval + 1,
+            "active" if edge_rows else "empty",
+            file_count=self._count_in_batch("files", batch.measured["file_count"]),
+            edge_rows=edge_rows,
+            window_edges=self.state.size("edges"),
+            window_triangles=counters["triangles"],
+        )
+
+    def _on_idle(self) -> None:
+        latest, now = self.state.batch_id, int(time.time() // self.seconds)
+        if latest is None:
+            super()._on_idle()
+        elif now > latest + 1:
+            with self.state.transaction(latest):
+                self._report(latest + 1, now, "idle")
+
+    def _report(self, start: int, end: int, status: str, **counts: int) -> None:
+        period = {"period_start": self._start_of(start), "period_end": self._start_of(end), "status": status}
+        row = period | {"file_count": 0, "edge_rows": 0} | counts
+        log.info("%s", " ".join(f"{name}={value}" for name, value in row.items()))
+        self.state.write_report(row, key=start)

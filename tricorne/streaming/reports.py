@@ -40,8 +40,8 @@ def estimate_row(
         "admitted": admitted,
         "sample_triangles": sample_triangles,
         "xi": float(xi),
-        "estimate": _round_half_up(xi * sample_triangles),
-        "estimate_rounded_xi": _round_half_up(xi) * sample_triangles,
+        "estimate": _as_bigint(_round_half_up(xi * sample_triangles)),
+        "estimate_rounded_xi": _as_bigint(_round_half_up(xi) * sample_triangles),
     }
     if not admitted:
         log.warning("batch %d admitted none of its %d edges to the sample", batch_no, batch_edges)
@@ -49,5 +49,9 @@ def estimate_row(
     return row
 
 
+def _as_bigint(value: int) -> int | None:
+    return value if value < 2**63 else None
+
+
 def _round_half_up(value: Fraction) -> int:
     return floor(value + Fraction(1, 2))

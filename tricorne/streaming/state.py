@@ -4,12 +4,14 @@ Spark's keyed state does not suit these jobs: a sample is global, and finding tr
 a batch writes what it adds as new Parquet folders, and then one small record that lists the folders now in force. A
 batch that dies before its record leaves no trace in the state, and one that has a record is never applied again.
 
+Tables that grow with the graph are bucketed. A batch is shuffled to meet them; they are scanned but never shuffled.
+
 Layout of a job's folder::
 
-    report/            one JSON line per reported batch
-    <output>/batch=N/  Parquet rows that batch N published; other programs may read them
-    _state/            tables and commit records
-    _checkpoint/       Spark's own progress through the source
+    report/           one JSON line per reported batch, a few hundred to a file
+    <output>/step=N/  Parquet rows that commit N published; other programs may read them
+    _state/           tables and commit records
+    _checkpoint/      Spark's own progress through the source
 """
 
 import copy
@@ -22,41 +24,51 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tricorne.plans.joins import as_shuffled_side, narrow
-from tricorne.plans.materialize import Stored, scratch_scope, store
+from tricorne.plans.joins import as_shuffled_side
+from tricorne.plans.materialize import Stored, scratch_scope, store, store_with
+from tricorne.sources.buckets import Buckets
 from tricorne.sources.filesystem import Folder
 from tricorne.sources.tables import empty_table
 
 _COMMITS = "_state/commits"
-# A table that has grown to more folders than this is rewritten as one.
+# When a table has more folders than this, its newest ones are merged.
 _MAX_PARTS = 32
+_REPORT_ROWS_PER_FILE = 256
 
 
 @dataclass(frozen=True)
 class Table:
     """The declaration of a table.
 
-    With a ``key``, a newer row takes the place of an older one with the same key. A table whose parts are dropped one
-    by one must not be ``compacted``.
+    With a ``key``, a newer row takes the place of an older one with the same key. A table is bucketed by that key, or
+    else by ``buckets``. One whose parts are dropped one by one must not be ``compacted``.
     """
 
     schema: str
     key: tuple[str, ...] = ()
+    buckets: tuple[str, ...] = ()
     compacted: bool = True
 
 
 @dataclass
 class _Commit:
     settings: dict[str, Any]
+    bucket_count: int
     number: int = 0
     batch_id: int | None = None
     counters: dict[str, Any] = field(default_factory=dict)
     # For each table, the row count of each of its folders.
     parts: dict[str, dict[str, int]] = field(default_factory=dict)
+    # The newest file of the report, and its rows by key.
+    report_file: int = 0
+    report_rows: dict[str, dict[str, Any]] = field(default_factory=dict)
 
 
 class JobState:
-    """Opens the state in a folder, or starts an empty one. State that was made with other settings is refused."""
+    """Opens the state in a folder, or starts an empty one. State that was made with other settings is refused.
+
+    The session's number of shuffle partitions at the first start fixes the number of buckets.
+    """
 
     def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table], settings: dict[str, Any]):
         self._spark = spark
@@ -65,7 +77,8 @@ class JobState:
         self._dropped: set[str] = set()
         self._superseded: set[str] = set()
         records = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
-        self._commit = _Commit(settings)
+        self._reported: dict[str, dict[str, Any]] = {}
+        self._commit = _Commit(settings, int(spark.conf.get("spark.sql.shuffle.partitions")))
         if records:
             self._commit = _Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{max(records)}")))
         if self._commit.settings != settings:
@@ -88,6 +101,7 @@ class JobState:
     @contextmanager
     def transaction(self, batch_id: int | None) -> Iterator[None]:
         """Commit all changes made in the block together, or none of them if it raises."""
+        self.flush_report()
         before = self._commit
         self._commit = copy.deepcopy(before)
         self._commit.number, self._commit.batch_id = before.number + 1, batch_id
@@ -97,11 +111,12 @@ class JobState:
                 yield
             for name, table in self._tables.items():
                 if table.compacted and len(self._commit.parts.get(name, ())) > _MAX_PARTS:
-                    self.replace(name, self.read(name))
+                    self._merge_newest_parts(name)
             self._folder.write_text(_record_name(self._commit), json.dumps(asdict(self._commit)))
         except BaseException:
             self._commit = before
             raise
+        self.flush_report()
         # What a commit supersedes stays for one more, for readers under way. Files of earlier runs are left alone.
         for name in filter(self._folder.owns, self._superseded):
             self._folder.remove(name)
@@ -115,17 +130,33 @@ class JobState:
         """The current rows of a table."""
         return self.newest(name, self.versions(name)) if self._tables[name].key else self.versions(name)
 
+    def among(self, name: str, rows: DataFrame, row_count: int) -> DataFrame:
+        """The ``versions`` of a bucketed table whose key occurs in at most ``row_count`` rows."""
+        key = list(self._buckets(name).key)
+        return self.versions(name).join(as_shuffled_side(rows.select(*key), row_count), key, "left_semi")
+
     def match(self, name: str, rows: DataFrame, row_count: int) -> DataFrame:
         """Add a keyed table's current values, or nulls, to at most ``row_count`` rows that have each key once."""
-        key = list(self._tables[name].key)
-        wanted = narrow(self.versions(name), self.size(name), rows, row_count, key)
-        return rows.join(as_shuffled_side(self.newest(name, wanted), self.size(name)), key, "left")
+        current = self.newest(name, self.among(name, rows, row_count))
+        return rows.join(as_shuffled_side(current, row_count), list(self._tables[name].key), "left")
+
+    def unseen(self, name: str, rows: DataFrame, row_count: int) -> DataFrame:
+        """Those of at most ``row_count`` rows whose key a bucketed table lacks."""
+        known = as_shuffled_side(self.among(name, rows, row_count), row_count)
+        return rows.join(known, list(self._buckets(name).key), "left_anti")
 
     def versions(self, name: str) -> DataFrame:
-        """All stored rows of a table. Filtering them by key before ``newest`` saves shuffling the whole table."""
-        table = self._tables[name]
+        """All stored rows of a table, superseded ones included."""
+        return self.read_parts(name, list(self._commit.parts.get(name, ())))
+
+    def read_parts(self, name: str, parts: list[str]) -> DataFrame:
+        """The rows of some earlier calls of ``add``, given the ``name`` that each was stored under."""
+        table, buckets = self._tables[name], self._buckets(name)
         schema = f"{table.schema}, _version BIGINT" if table.key else table.schema
-        return self._scan(schema, list(self._commit.parts.get(name, ())))
+        if not (parts and buckets.key):
+            return self._scan(schema, parts)
+        choices = ",".join(part.rpartition("/")[2] for part in parts)
+        return buckets.read(self._spark, schema, self._folder.child(f"_state/{name}/{{{choices}}}"))
 
     def newest(self, name: str, versions: DataFrame) -> DataFrame:
         """The newest of the given ``versions`` for each key."""
@@ -137,7 +168,13 @@ class JobState:
         """Append rows to a table, or upsert them if it has a key. Only these rows are written."""
         if self._tables[name].key:
             rows = rows.selectExpr("*", f"{self._commit.number}L AS _version")
-        return self.keep(name, store(rows, self._folder, self._folder.reserve(f"_state/{name}/part"), **metrics))
+        part, buckets = self._folder.reserve(f"_state/{name}/part"), self._buckets(name)
+        if buckets.key:
+            written = store_with(buckets.write, buckets.deal(self._typed(name, rows)), self._folder, part, **metrics)
+        else:
+            written = store(rows, self._folder, part, **metrics)
+        self._commit.parts.setdefault(name, {})[part] = written.rows
+        return written
 
     def replace(self, name: str, rows: DataFrame, **metrics: str) -> Stored:
         """Make the rows a table's whole content."""
@@ -154,27 +191,55 @@ class JobState:
         self._dropped.add(part)
 
     def publish(self, name: str, rows: DataFrame, **metrics: str) -> Stored:
-        """Write this batch's share of an append-only output. A second attempt at the batch writes over the first."""
-        return store(rows, self._folder, f"{name}/batch={self.batch_id}", "overwrite", **metrics)
-
-    def keep(self, name: str, written: Stored) -> Stored:
-        """Count rows that this batch has published as part of a table too, without writing them twice."""
-        self._commit.parts.setdefault(name, {})[written.name] = written.rows
-        return written
+        """Write this commit's share of an append-only output. A second attempt at it writes over the first."""
+        return store(rows, self._folder, f"{name}/step={self._commit.number}", "overwrite", **metrics)
 
     def read_published(self, name: str) -> DataFrame:
-        """What the committed batches have published to an output."""
-        exists = self.batch_id is not None and self._folder.exists(name)
-        rows = self._scan(f"{self._tables[name].schema}, batch BIGINT", [name] if exists else [])
-        return rows.where(F.col("batch") <= self.batch_id).drop("batch")
-
-    def write_report(self, row: Mapping[str, Any]) -> None:
-        """Write this batch's report row. A second attempt at the batch writes over the first."""
-        self._folder.write_text(f"report/batch_{self.batch_id}.json", json.dumps(row) + "\n")
+        """What the commits so far have published to an output."""
+        rows = self._scan(f"{self._tables[name].schema}, step BIGINT", [name] if self._folder.exists(name) else [])
+        return rows.where(F.col("step") <= self._commit.number).drop("step")
+
+    def write_report(self, row: Mapping[str, Any], key: int | None = None) -> None:
+        """Append a report row, or replace the last one if it has the same key, which by default is the batch's id.
+
+        The row reaches the report's files only once it is committed.
+        """
+        commit, name = self._commit, str(self.batch_id if key is None else key)
+        is_full = len(commit.report_rows) >= _REPORT_ROWS_PER_FILE and commit.report_rows == self._reported
+        if is_full and name not in commit.report_rows:
+            commit.report_file, commit.report_rows = commit.report_file + 1, {}
+        commit.report_rows[name] = dict(row)
+
+    def flush_report(self) -> None:
+        """Bring the report's newest file up to the last commit. A crash right after that commit leaves it behind."""
+        if (rows := self._commit.report_rows) != self._reported:
+            lines = "".join(f"{json.dumps(row)}\n" for row in rows.values())
+            self._folder.write_text(f"report/rows_{self._commit.report_file:06d}.json", lines)
+            self._reported = rows
 
     def read_report(self, schema: str) -> DataFrame:
         return self._scan(schema, ["report"] if self._folder.exists("report") else [], "json")
 
+    def _buckets(self, name: str) -> Buckets:
+        return Buckets(self._tables[name].key or self._tables[name].buckets, self._commit.bucket_count)
+
+    def _typed(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows with their key in its declared type, on which the bucket depends."""
+        declared = dict(column.split(maxsplit=1) for column in self._tables[name].schema.split(","))
+        return rows.withColumns({column: F.col(column).cast(declared[column]) for column in self._buckets(name).key})
+
+    def _merge_newest_parts(self, name: str) -> None:
+        """Rewrite the newest folders as one, up to the first that outweighs them. Large old ones are seldom touched."""
+        merged, size = [], 0
+        for part, rows in reversed(self._commit.parts[name].items()):
+            if len(merged) >= max(2, _MAX_PARTS // 2) and rows > size:
+                break
+            merged, size = [*merged, part], size + rows
+        versions = self.read_parts(name, merged)
+        for part in merged:
+            self.drop(name, part)
+        self.add(name, self.newest(name, versions) if self._tables[name].key else versions)
+
     def _scan(self, schema: str, names: list[str], file_format: str = "parquet") -> DataFrame:
         if not names:
             return empty_table(self._spark, schema)

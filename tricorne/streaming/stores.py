@@ -1,15 +1,16 @@
 """Stored edge tables that a feed keeps up to date. A batch writes only the rows that it inserts or changes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tricorne.operators.changes import invalid_changes, latest_changes
 from tricorne.operators.edges import canonical_edges
 from tricorne.operators.graph import Graph
-from tricorne.operators.neighbors import edges_near, new_triangles
-from tricorne.operators.triangles import find_triangles
+from tricorne.operators.neighbors import new_triangles
+from tricorne.operators.triangles import count_triangles
 from tricorne.plans.concurrency import side_by_side
-from tricorne.plans.joins import with_useful_size
-from tricorne.plans.materialize import Stored
+from tricorne.plans.joins import narrow
+from tricorne.plans.materialize import Stored, materialize
 from tricorne.streaming.job import Batch, FeedJob
 from tricorne.streaming.state import Table
 
@@ -82,21 +83,22 @@ class ChangingGraph(FeedJob):
                 "u", "v", "change_no AS last_change_no", "adds AS present", "int(adds) - int(present <=> true) AS flip"
             )
         )
-        return self.state.add("pairs", decided, flips="count_if(flip <> 0)", growth="coalesce(sum(flip), 0)")
+        return self.state.add("pairs", decided, growth="coalesce(sum(flip), 0)")
 
 
 class DynamicTriangles(ChangingGraph):
     """A ``ChangingGraph`` that reports its edges and triangles after every batch, and the triangles gained and lost.
 
-    Only triangles through an edge that came or went are looked for.
+    Only triangles through an edge that came or went are looked for. ``flips`` holds those edges of the latest batch.
     """
 
+    tables = {**ChangingGraph.tables, "flips": Table("u BIGINT, v BIGINT, flip INT")}
     report_schema = "batch_id BIGINT, edges BIGINT, triangles BIGINT, gained BIGINT, lost BIGINT"
 
     def _load(self, edges: DataFrame) -> Stored:
         stored = super()._load(edges)
         self._count("edges", stored.rows)
-        self._count("triangles", find_triangles(Graph(stored.df, stored.rows)).count())
+        self._count("triangles", count_triangles(Graph(stored.df, stored.rows)).first().triangles)
         return stored
 
     def _merge(self, batch: Batch) -> Stored:
@@ -105,22 +107,29 @@ class DynamicTriangles(ChangingGraph):
         return decided
 
     def _report(self, batch: Batch, decided: Stored) -> None:
-        flipped = Graph(decided.df.where("flip <> 0"), decided.metrics["flips"])
-        versions = edges_near(self.state.versions("pairs"), self.state.size("pairs"), flipped.pairs, flipped.size)
-        nearby = self.state.newest("pairs", versions)
-        steady = nearby.where("present").join(flipped.pairs, ["u", "v"], "left_anti").selectExpr("u", "v", "0 AS flip")
-        steady, steady_count = with_useful_size(steady, self.state.size("pairs"))
+        changed = decided.df.select("u", "v", "flip")
+        if batch.continues:
+            both = changed.unionByName(self.state.read("flips"))
+            changed = both.groupBy("u", "v").agg(F.expr("int(sum(flip)) AS flip"))
+        flipped = self.state.replace("flips", changed.where("flip <> 0"))
+        ends = flipped.df.selectExpr("explode(array(u, v)) AS vertex")
+        nearby = self.state.newest("pairs", narrow(self.state.versions("pairs"), ends, 2 * flipped.rows, ["u"], ["v"]))
+        unchanged = nearby.where("present").join(flipped.df, ["u", "v"], "left_anti")
+        steady = materialize(unchanged.selectExpr("u", "v", "0 AS flip"))
         flips = "ab_flip, ac_flip, bc_flip"
         gained, lost = (
-            new_triangles(Graph(steady, steady_count), flipped, "flip")
+            new_triangles(Graph(steady.df, steady.rows), Graph(flipped.df, flipped.rows), "flip")
             .selectExpr(f"count_if(least({flips}) >= 0)", f"count_if(greatest({flips}) <= 0)")
             .first()
         )
+        counters = self.state.counters
+        before = counters["batch"].setdefault("triangles_before", counters.get("triangles", 0))
+        counters["triangles"] = before + gained - lost
         self.state.write_report(
             {
                 "batch_id": batch.batch_id,
                 "edges": self._count("edges", decided.metrics["growth"]),
-                "triangles": self._count("triangles", gained - lost),
+                "triangles": counters["triangles"],
                 "gained": gained,
                 "lost": lost,
             }
