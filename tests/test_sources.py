@@ -18,7 +18,7 @@ def lines_of(spark, texts):
 
 
 def visible_files(folder):
-    return {path.name: path.read_text() for path in folder.iterdir() if not path.name.startswith(".")}
+    return {path.name: path.read_text() for path in folder.iterdir() if not path.name.startswith((".", "_"))}
 
 
 def test_every_line_gets_its_status(spark):
@@ -61,7 +61,8 @@ def test_ingest_fills_both_outputs_and_a_rerun_replaces_them(spark, tmp_path):
     assert (stored("edges"), stored("quarantine")) == ([(0, 8, 9)], [])
 
 
-def test_split_files_join_up_to_the_input(spark, tmp_path):
+def test_split_files_join_up_to_the_input(spark, settings, tmp_path):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     manifest = split_lines(lines_of(spark, TEXTS).repartition(5), str(tmp_path), lines_per_file=2).collect()
     names = [f"file_{number}" for number in range((len(TEXTS) + 1) // 2)]
     assert visible_files(tmp_path).keys() == set(names)
@@ -71,15 +72,19 @@ def test_split_files_join_up_to_the_input(spark, tmp_path):
     assert times == sorted(set(times))
 
 
-def test_split_rerun_overwrites_but_never_leaves_stale_pieces(spark, tmp_path):
+def test_after_any_rerun_the_pieces_join_up_to_the_new_input(spark, tmp_path):
     source, output = tmp_path / "edges.txt", tmp_path / "pieces"
-    for text in ("1 2\n3 4\n5 6\n", "7 8\n9 10\n11 12\n13 14\n"):
-        source.write_text(text)
-        split_file(spark, str(source), str(output), lines_per_file=2)
-    with pytest.raises(FileExistsError):
-        split_file(spark, str(source), str(output), lines_per_file=4)
-    assert visible_files(output) == {"file_0": "7 8\n9 10\n", "file_1": "11 12\n13 14\n"}
-    assert edge_list.read_edges(spark, str(output)).count() == 4
+    others = {"notes": "# keep\n", "file_7": "# from elsewhere\n"}
+    output.mkdir()
+    for name, text in others.items():
+        (output / name).write_text(text)
+    for size in (3, 7, 2, 0, 5):
+        source.write_text("".join(f"{size} {number}\n" for number in range(size)))
+        assert split_file(spark, str(source), str(output), lines_per_file=2).count() == (size + 1) // 2
+        files = visible_files(output)
+        assert {name: files.pop(name) for name in others} == others
+        assert "".join(files[name] for name in sorted(files)) == source.read_text()
+        assert edge_list.read_edges(spark, str(output)).count() == size
 
 
 def test_export_is_sorted_across_files_and_replaces_the_earlier_one(spark, settings, tmp_path):

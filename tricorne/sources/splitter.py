@@ -1,74 +1,127 @@
-"""Cutting one large text into numbered files for a watched folder."""
+"""Cutting one large text into numbered files for a watched folder.
 
-import time
-from concurrent.futures import ThreadPoolExecutor
+The text is shuffled once, into runs of whole files, and each task writes and publishes the files of its run.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import math
+import sys
+import time
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tricorne.plans.materialize import materialize
+from tricorne.plans.materialize import frees_scratch, materialize
 from tricorne.plans.ordering import with_position
 from tricorne.sources.edge_list import read_numbered_lines
 from tricorne.sources.filesystem import Folder
+from tricorne.sources.task_files import publishing
+
+# The functions travel with their tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_LINES_PER_FILE = 40_000
 FILE_PREFIX = "file_"
 
-_RENAME_THREADS = 16
+# Records how many files earlier runs may have filled. Spark's readers skip names that start with an underscore.
+_RECORD = "_split.json"
+_FILES = "file_name STRING, line_count BIGINT, first_line_no BIGINT, last_line_no BIGINT, byte_count BIGINT"
 
+Batches = Iterable[pa.RecordBatch]
 
+
+@frees_scratch
 def split_file(spark: SparkSession, path: str, output: str, lines_per_file: int = DEFAULT_LINES_PER_FILE) -> DataFrame:
     """``split_lines`` for a text file, whose lines are numbered from 1."""
-    lines = read_numbered_lines(spark, path).selectExpr("*", "line_no - 1 AS position")
-    return _write_pieces(lines, output, lines_per_file)
+    lines = read_numbered_lines(spark, path)
+    file_count, run_length = _plan_runs(lines, lines_per_file)
+    run = F.expr(f"int((line_no - 1) div {run_length})")
+    return _write_runs(lines, run, run_length, output, lines_per_file, file_count)
 
 
+@frees_scratch
 def split_lines(lines: DataFrame, output: str, lines_per_file: int = DEFAULT_LINES_PER_FILE) -> DataFrame:
-    """Write ``line_no, line_text`` rows, in order and unchanged, as ``file_0``, ``file_1`` and so on.
+    """Write ``line_no, line_text`` rows, unchanged and in the order of their unique numbers, as ``file_0`` and so on.
 
-    Returns ``file_name, line_count, first_line_no, last_line_no, byte_count``. A null text is an empty line. The files
-    are written in a hidden subfolder and then renamed, so a reader never sees half of one. A rerun overwrites them. It
-    is refused if it would leave higher-numbered files of an earlier run behind, which would pass for more data.
+    Returns ``file_name, line_count, first_line_no, last_line_no, byte_count``. A null text is an empty line. Files get
+    their names only when they are whole. A rerun overwrites the files of earlier runs, with nothing where it needs
+    fewer, so that they always join up to the latest input. Other files in the folder are left alone.
     """
-    return _write_pieces(with_position(lines.select("line_no", "line_text"), ["line_no"]), output, lines_per_file)
+    file_count, run_length = _plan_runs(lines, lines_per_file)
+    firsts = with_position(lines.select("line_no"), ["line_no"]).where(f"position % {run_length} = 0")
+    run_starts = np.sort([row.line_no for row in firsts.collect()])[1:]
+
+    @F.arrow_udf("INT")
+    def run_of(line_numbers: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(run_starts, line_numbers.to_numpy(), "right"), pa.int32())
 
+    return _write_runs(lines, run_of("line_no"), run_length, output, lines_per_file, file_count)
 
-def _write_pieces(lines: DataFrame, output: str, lines_per_file: int) -> DataFrame:
+
+def _plan_runs(lines: DataFrame, lines_per_file: int) -> tuple[int, int]:
+    """The number of files, and the lines of a run such that there is at most one run per shuffle partition."""
     if lines_per_file < 1:
         raise ValueError(f"a file needs at least one line, got {lines_per_file}")
-    pieces = lines.selectExpr(f"position div {lines_per_file} AS piece", "line_no", "coalesce(line_text, '') AS value")
-    manifest = materialize(
-        pieces.groupBy("piece").agg(
-            F.expr(f"concat('{FILE_PREFIX}', piece) AS file_name"),
-            F.expr("count(*) AS line_count"),
-            F.expr("min(line_no) AS first_line_no"),
-            F.expr("max(line_no) AS last_line_no"),
-            F.expr("sum(octet_length(value) + 1) AS byte_count"),
-        )
-    )
-    folder = Folder(lines.sparkSession, output)
-    if folder.exists(f"{FILE_PREFIX}{manifest.rows}"):
-        raise FileExistsError(f"{output} holds more than the {manifest.rows} files of this run; use a new folder")
-
-    staging = folder.reserve("_staging")
-    try:
-        in_order = pieces.repartition("piece").sortWithinPartitions("piece", "line_no")
-        in_order.drop("line_no").write.option("maxRecordsPerFile", 0).partitionBy("piece").text(folder.child(staging))
-        _publish(folder, staging, manifest.rows)
-    finally:
-        folder.remove(staging)
-    return manifest.df.drop("piece")
-
-
-def _publish(folder: Folder, staging: str, file_count: int) -> None:
-    """Give the files their names, and rising modification times, by which a file stream orders them."""
+    file_count = math.ceil(lines.count() / lines_per_file)
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return file_count, lines_per_file * max(1, math.ceil(file_count / tasks))
+
+
+def _write_runs(
+    lines: DataFrame, run: Column, run_length: int, output: str, lines_per_file: int, file_count: int
+) -> DataFrame:
+    spark, folder = lines.sparkSession, Folder(lines.sparkSession, output)
+    earlier_count = json.loads(folder.read_text(_RECORD))["files"] if folder.exists(_RECORD) else 0
+    folder.write_text(_RECORD, json.dumps({"files": max(earlier_count, file_count)}))
+    if earlier_count > file_count:
+        empty = partial(_empty_files, folder=folder.uri)
+        spark.range(file_count, earlier_count).mapInArrow(empty, "id BIGINT").count()
+
+    files_per_run = run_length // lines_per_file
+    # A file stream takes files in the order of their modification times, so these rise with the files' numbers.
     first_millis = int(time.time() * 1000) - file_count
-
-    def publish(piece: int) -> None:
-        written = f"{staging}/piece={piece}"
-        (name,) = (name for name in folder.names(written) if name.startswith("part-"))
-        folder.set_modified(f"{written}/{name}", first_millis + piece)
-        folder.rename(f"{written}/{name}", f"{FILE_PREFIX}{piece}")
-
-    with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        list(pool.map(publish, range(file_count)))
+    write = partial(
+        _write_run, folder=folder.uri, size=lines_per_file, files_per_run=files_per_run, first_millis=first_millis
+    )
+    return materialize(
+        lines.select(run.alias("run"), "line_no", F.expr("binary(concat(coalesce(line_text, ''), '\\n')) AS line"))
+        .repartitionById(max(1, math.ceil(file_count / files_per_run)), "run")
+        .sortWithinPartitions("line_no")
+        .mapInArrow(write, _FILES)
+    ).df
+
+
+def _write_run(batches: Batches, folder: str, size: int, files_per_run: int, first_millis: int) -> Batches:
+    for number, parts in groupby(_cut_at_files(batches, size, files_per_run), key=lambda part: part[0]):
+        name, line_count, line_numbers = f"{FILE_PREFIX}{number}", 0, []
+        with publishing(folder, name, first_millis + number) as file:
+            for _, lines in parts:
+                file.write(pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines["line"]), b"")[0].as_buffer())
+                line_count += len(lines)
+                line_numbers += [lines["line_no"][place].as_py() for place in (0, -1)]
+            facts = [name, line_count, line_numbers[0], line_numbers[-1], file.tell()]
+        yield pa.record_batch([[fact] for fact in facts], [column.split()[0] for column in _FILES.split(",")])
+
+
+def _cut_at_files(batches: Batches, size: int, files_per_run: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The sorted lines of one run, in parts that each lie within one file, with that file's number."""
+    seen = 0
+    for batch in batches:
+        for start, stop in pairwise([0, *range(size - seen % size, len(batch), size), len(batch)]):
+            yield batch["run"][0].as_py() * files_per_run + (seen + start) // size, batch[start:stop]
+        seen += len(batch)
+
+
+def _empty_files(numbers: Batches, folder: str) -> Batches:
+    for batch in numbers:
+        for number in batch["id"].to_pylist():
+            with publishing(folder, f"{FILE_PREFIX}{number}"):
+                pass
+        yield batch

@@ -1,12 +1,13 @@
 """Reading and writing files inside tasks, for formats and file names that Spark's own writers cannot produce."""
 
+import os
 import sys
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 
 # The functions travel with their tasks, so executors need no copy of this package.
@@ -29,13 +30,18 @@ def open_for_reading(uri: str) -> pa.NativeFile:
 
 
 @contextmanager
-def publishing(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
-    """A file to write, which gets its name only when it is whole. A task that runs again writes over it."""
+def publishing(folder_uri: str, name: str, modified_millis: int | None = None) -> Iterator[pa.NativeFile]:
+    """A file to write, which gets its name only when it is whole. A task that runs again writes over it.
+
+    A chosen modification time takes effect only on mounted file systems.
+    """
     system, folder = locate(folder_uri)
     draft = f"{folder}/_draft-{uuid4().hex}"
     try:
         with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
             yield stream
+        if modified_millis is not None and isinstance(system, LocalFileSystem):
+            os.utime(draft, ns=(modified_millis * 1_000_000,) * 2)
         system.move(draft, f"{folder}/{name}")
     except BaseException:
         with suppress(OSError):
