@@ -1,5 +1,6 @@
 """Cores, trusses, components, communities and rankings, against brute force."""
 
+import random
 from collections import Counter, defaultdict
 from functools import partial
 from itertools import combinations, pairwise
@@ -9,7 +10,7 @@ import pytest
 
 from tests import brute_force
 from tests.datasets import clique, frame, graph_of, odd_links, read_rows, rows_of, runs, wheel
-from tricorne.operators import peeling
+from tricorne.operators import components, depths, peeling
 from tricorne.operators.components import connected_components
 from tricorne.operators.modularity import triangle_partition
 from tricorne.plans.concurrency import side_by_side
@@ -33,6 +34,22 @@ def test_core_numbers_follow_a_long_chain_of_removals_beside_a_large_clique(spar
     assert rows_of(peeling.core_numbers(graph_of(spark, links))) == sorted(brute_force.core_numbers(links).items())
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """Gets an entry for each pass of the peeling that lowers something."""
+    seen, apply_changes = [], depths._apply_changes
+    monkeypatch.setattr(depths, "_apply_changes", lambda *arguments: seen.append(1) or apply_changes(*arguments))
+    return seen
+
+
+def test_a_path_of_ten_thousand_is_peeled_in_few_passes_and_a_cycle_is_not(spark, passes):
+    ids = random.Random(0).sample(range(100, 10**9), 10_500)
+    path, cycle = [0, *ids[:10_000]], [1, *ids[10_000:], 2]
+    found = peeling.core_numbers(graph_of(spark, [*clique(range(20)), *pairwise(path), *pairwise(cycle)]))
+    assert dict(found.collect()) == dict.fromkeys(path, 1) | dict.fromkeys(cycle, 2) | dict.fromkeys(range(20), 19)
+    assert len(passes) < 24
+
+
 @runs(structure.truss_decomposition, *DATA)
 def test_truss_numbers(result, links):
     expected = sorted((*edge, k) for edge, k in brute_force.truss_numbers(links).items())
@@ -45,6 +62,19 @@ def test_four_truss(result, links):
     assert result.rows == expected
 
 
+def test_lowering_whole_chains_changes_no_depth(spark, monkeypatch):
+    monkeypatch.setattr(depths, "_PATIENCE", 0)
+    strip = [(500 + at, 500 + at + step) for at in range(12) for step in (1, 2, 3) if at % 5 or step < 3]
+    links = [*odd_links(), *strip]
+    graph = graph_of(spark, links)
+    searches = (peeling.core_numbers, peeling.truss_numbers, peeling.k_truss)
+    assert side_by_side(spark, *(lambda search=search: rows_of(search(graph)) for search in searches)) == [
+        sorted(brute_force.core_numbers(links).items()),
+        sorted((*edge, k) for edge, k in brute_force.truss_numbers(links).items()),
+        sorted((*edge, support) for edge, support in brute_force.truss(links, 4).items()),
+    ]
+
+
 @pytest.mark.parametrize("k", [3, 6, 9])
 def test_other_trusses(spark, k):
     expected = sorted((*edge, support) for edge, support in brute_force.truss(odd_links(), k).items())
@@ -60,7 +90,9 @@ def test_component_triangles(result, links):
     assert result.rows == expected
 
 
-def test_a_long_path_is_one_component(spark):
+def test_a_long_path_is_one_component(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "8"})
+    monkeypatch.setattr(components, "_CHUNK_EDGES", 8)
     path = frame(spark, list(pairwise(range(500, 0, -1))), "u BIGINT, v BIGINT")
     assert rows_of(connected_components(path)) == [(vertex, 1) for vertex in range(1, 501)]
 

@@ -9,6 +9,9 @@ reaches its cap. Passes lower the caps that exceed their support, and when none
 
 Most passes change very little. Their changes are kept in a small table beside the units, which are then scanned but
 not rewritten, and only the units of an item that was just lowered are shuffled.
+
+Along a chain, such as a path or a strip of triangles, a pass gets only one step further. When the passes stop getting
+smaller, a connected-components search therefore lowers whole chains at once.
 """
 
 from collections.abc import Sequence
@@ -16,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tricorne.functions.columns import named
+from tricorne.operators.components import component_labels
 from tricorne.plans.joins import fits_broadcast, lookup
 from tricorne.plans.materialize import Stored, materialize
 
@@ -24,6 +28,8 @@ _FACTS = ("cap", "old_cap", "support")
 _UNKNOWN = 2**31 - 2
 # Every pass rewrites the table of changes. When those rows add up to this share of the units, folding it in costs less.
 _FOLD_SHARE = 0.25
+# Chains are looked for when this many passes have not halved the items lowered. A search in vain doubles the number.
+_PATIENCE = 6
 # The levels at which a lowered item's units are counted. With a fixed number of counters, a hub's units add up locally.
 _PROBES = (*(f"cap - {step}" for step in range(4)), "cap div 3 * 2", "cap div 3", "int(sqrt(cap))", "1")
 
@@ -39,10 +45,16 @@ def peeling_depths(units: DataFrame, unit_count: int, only_depth: int | None = N
     current = units = units.selectExpr(*slots, *facts)
     changes: Stored | None = None
     folded: Stored | None = None
-    carried = 0
+    carried, patience, lowered = 0, _PATIENCE, []
     while True:
-        updated = _update_items(_affected_items(current, slots), changes, ["cap"] if only_depth else _PROBES, floor)
+        if is_stalled := len(lowered) > patience and 2 * lowered[-1] > lowered[-1 - patience]:
+            updated = _lower_chains(current, slots, floor)
+        else:
+            updated = _update_items(_affected_items(current, slots), changes, ["cap"] if only_depth else _PROBES, floor)
         earlier, changes = changes, materialize(updated, lowered="count_if(cap < old_cap)")
+        if is_stalled and changes.metrics["lowered"] < sum(lowered[-patience:]):
+            patience *= 2
+        lowered = [] if is_stalled else [*lowered, changes.metrics["lowered"]]
         if not changes.metrics["lowered"]:
             return _by_item(current, slots).where(f"level >= {floor}").selectExpr("item", "cap AS depth")
         if earlier:
@@ -84,6 +96,29 @@ def _update_items(affected: DataFrame, earlier: Stored | None, probes: Sequence[
     return counted.selectExpr("item", f"{new_cap} AS cap", "cap AS old_cap", "support")
 
 
+def _lower_chains(units: DataFrame, slots: Sequence[str], floor: int) -> DataFrame:
+    """The facts of all items after a pass that follows each chain of removals to its end.
+
+    An item with no unit to spare goes down as soon as one of them does. So if such items share units and a cap with
+    each other and with an item that is already short of units, they all go down.
+    """
+    counts = named(support="count_if(level >= cap)", count="count(*)")
+    items = materialize(_by_item(units, slots).groupBy("item", "cap").agg(*counts))
+    tight = items.df.where("cap > 0 AND support <= cap")
+    marked = units
+    for slot in slots:
+        table = tight.selectExpr(f"item AS {slot}", f"cap AS {slot}_tight_cap", "count")
+        marked = lookup(marked, table.drop("count"), [slot], "left", table_size=items.rows, key_counts=table)
+    members = ", ".join(f"if({slot}_tight_cap = {_level(slots, 'cap')}, {slot}, NULL)" for slot in slots)
+    links = materialize(marked.selectExpr(f"least({members}) AS u", f"explode(array({members})) AS v").where("u < v"))
+
+    chains = materialize(component_labels(links.df, links.rows).toDF("item", "chain"))
+    broken = chains.df.join(items.df.where("support < cap"), "item", "left_semi").select("chain").distinct()
+    doomed = lookup(chains.df, broken, ["chain"], "left_semi", table_size=chains.rows)
+    new_cap = f"CASE WHEN support >= cap AND chain IS NULL THEN cap WHEN cap > {floor} THEN cap - 1 ELSE 0 END"
+    return items.df.join(doomed, "item", "left").selectExpr("item", f"{new_cap} AS cap", "cap AS old_cap", "support")
+
+
 def _apply_changes(units: DataFrame, slots: Sequence[str], changes: Stored) -> DataFrame:
     """The units with the facts of their items brought up to date."""
     joined = units
