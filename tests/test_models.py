@@ -6,11 +6,14 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.datasets import clique, frame, graph_of, read_rows, rows_of, runs
+from tricorne import cli
 from tricorne.models.classifier import apply_model, fit_and_score
-from tricorne.models.roles import assign_roles
+from tricorne.models.roles import _converged_fit, assign_roles
 from tricorne.queries import learning
 
 EXAMPLES = "id BIGINT, x BIGINT, answer BOOLEAN"
@@ -115,3 +118,15 @@ def test_alike_vertices_share_one_stored_role(spark, tmp_path):
     stored = json.loads((tmp_path / "roles.json").read_text())
     assert stored["centers"] == [[0, 0, 0]]
     assert (stored["scaling"]["clustering_mean"], stored["scaling"]["clustering_spread"]) == (1, 0)
+
+
+def test_k_means_goes_on_until_it_has_converged(spark):
+    points = spark.range(300).select(array_to_vector(F.array(F.sqrt("id"))).alias("features"), F.lit(1).alias("count"))
+    hurried, patient = (_converged_fit(points, 5, seed=1, iterations=limit).summary for limit in (1, 100))
+    assert hurried.numIter == patient.numIter > 1
+    assert hurried.trainingCost == pytest.approx(patient.trainingCost)
+
+
+def test_the_command_line_keeps_a_model_where_it_is_told(spark, odd_dir, tmp_path):
+    cli.main(["query", "spam_vertex_classifier", odd_dir, "--model-folder", str(tmp_path)])
+    assert (tmp_path / "model").is_dir() and "area_under_roc" in json.loads((tmp_path / "quality.json").read_text())

@@ -52,6 +52,11 @@ def _standardized(scaling: dict[str, float]) -> Column:
 
 def _best_fit(points: DataFrame, roles: int, seeds: range) -> KMeansModel:
     """The fit of least cost."""
-    runs = (KMeans(k=roles, weightCol="count", predictionCol="role", maxIter=100, seed=seed) for seed in seeds)
-    models = side_by_side(points.sparkSession, *(partial(run.fit, points) for run in runs))
+    models = side_by_side(points.sparkSession, *(partial(_converged_fit, points, roles, seed) for seed in seeds))
     return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def _converged_fit(points: DataFrame, roles: int, seed: int, iterations: int = 100) -> KMeansModel:
+    """A run that has come to rest. One that uses up its iterations is repeated with four times as many."""
+    model = KMeans(k=roles, weightCol="count", predictionCol="role", maxIter=iterations, seed=seed).fit(points)
+    return model if model.summary.numIter < iterations else _converged_fit(points, roles, seed, 4 * iterations)

@@ -3,40 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tricorne.operators import batching, edges
+from tricorne.plans.materialize import frees_scratch
 from tricorne.queries.inputs import feed, feed_capacity
 
 
+@frees_scratch
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the rows densely in order of arrival, and cut them into batches of 40,000."""
     return batching.assign_batches(feed(spark, data_dir, "arrival_no"), ["arrival_no"], name="new_batch_id")
 
 
+@frees_scratch
 def batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each batch fills the sample, and how the scale factor grows."""
     rows = edges.complete_rows(feed(spark, data_dir, "batch_id"))
     return batching.batch_progress(rows, feed_capacity(spark, data_dir))
 
 
+@frees_scratch
 def edge_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, the rows that are broken, loops, repeats, reversals or new edges."""
     return edges.feed_profile(feed(spark, data_dir, "batch_id"))
 
 
+@frees_scratch
 def canonical_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each undirected edge once, smaller end first."""
     return edges.canonical_edges(feed(spark, data_dir))
 
 
+@frees_scratch
 def vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex once, those with only a loop included."""
     return edges.vertices(feed(spark, data_dir))
 
 
+@frees_scratch
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex with its undirected, outgoing and incoming degree."""
     return edges.vertex_degrees(feed(spark, data_dir))
 
 
+@frees_scratch
 def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex's sorted neighbours, repeats kept, in pieces of 40,000."""
     return edges.adjacency_lists(feed(spark, data_dir, "arrival_no"), row_id="arrival_no")

@@ -5,32 +5,37 @@ from pyspark.sql import functions as F
 
 from tricorne import jobs
 from tricorne.functions.text import as_file_line
-from tricorne.plans.materialize import scratch_path
+from tricorne.plans.materialize import frees_scratch, scratch_path
 from tricorne.queries.inputs import feed
 from tricorne.sources import edge_list, ingest, splitter
 from tricorne.sources.tables import read_table
 
 
+@frees_scratch
 def parse_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the edge list that are edges, typed."""
     return edge_list.parse_edges(read_table(spark, data_dir, "edge_lines"), on_error="drop")
 
 
+@frees_scratch
 def ingest_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the edge list into a table and a quarantine, and count its lines by status."""
     return ingest.ingest_edge_list(read_table(spark, data_dir, "edge_lines"), scratch_path(spark, "ingest"))
 
 
+@frees_scratch
 def validate_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each landed file, whether and where a strict reader would stop."""
     return ingest.validate_files(read_table(spark, data_dir, "stream_lines"))
 
 
+@frees_scratch
 def split_edge_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the edge list into numbered files of 40,000 lines, and describe each."""
     return splitter.split_lines(read_table(spark, data_dir, "edge_lines"), scratch_path(spark, "files"))
 
 
+@frees_scratch
 def edge_list_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feed as sorted text per batch, and read the text back."""
     folder = scratch_path(spark, "export")
@@ -38,6 +43,7 @@ def edge_list_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_list.read_edge_batches(spark, folder)
 
 
+@frees_scratch
 def edge_file_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the edge list's triangles exactly, from text files to a stored table of vertices."""
     path = scratch_path(spark, "edge_list")
@@ -45,6 +51,7 @@ def edge_file_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.count_edge_list(spark, path, scratch_path(spark, "counts"))
 
 
+@frees_scratch
 def edge_file_to_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the edge list, stream the pieces through a sample of 400,000 lines, and give the final estimate."""
     return jobs.estimate_edge_list(spark, _file_lines(spark, data_dir), scratch_path(spark, "run")).drop("estimate")

@@ -1,27 +1,30 @@
-"""Models that learn from triangle features."""
+"""Models that learn from triangle features. Give a ``model_folder`` to keep a model beyond the application."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tricorne.models.links import predict_links
 from tricorne.models.roles import assign_roles
 from tricorne.models.spam import classify_spam
-from tricorne.plans.materialize import scratch_path
+from tricorne.plans.materialize import frees_scratch, scratch_path
 from tricorne.queries.inputs import feed, feed_graph, feed_view
 from tricorne.sources.tables import read_table
 
 
-def link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+@frees_scratch
+def link_prediction(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """The chance that each open or held-out suggestion is accepted."""
     candidates = read_table(spark, data_dir, "candidate_pairs")
-    return predict_links(feed_graph(spark, data_dir), candidates, scratch_path(spark, "link_model"))
+    return predict_links(feed_graph(spark, data_dir), candidates, model_folder or scratch_path(spark, "link_model"))
 
 
-def spam_vertex_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+@frees_scratch
+def spam_vertex_classifier(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """The chance that each account is spam."""
     labels = read_table(spark, data_dir, "vertex_labels")
-    return classify_spam(feed(spark, data_dir), labels, scratch_path(spark, "spam_model"))
+    return classify_spam(feed(spark, data_dir), labels, model_folder or scratch_path(spark, "spam_model"))
 
 
-def vertex_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+@frees_scratch
+def vertex_roles(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """One of five structural roles for every vertex."""
-    return assign_roles(feed_view(spark, data_dir), scratch_path(spark, "roles"))
+    return assign_roles(feed_view(spark, data_dir), model_folder or scratch_path(spark, "roles"))

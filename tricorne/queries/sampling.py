@@ -9,7 +9,7 @@ from tricorne.operators.edges import canonical_edges, complete_rows
 from tricorne.operators.graph import Graph
 from tricorne.operators.groups import co_occurrences
 from tricorne.operators.sampling import Reservoir
-from tricorne.plans.materialize import materialize, scratch_path
+from tricorne.plans.materialize import frees_scratch, materialize, scratch_path
 from tricorne.queries.inputs import feed, feed_capacity, feed_graph, feed_view
 from tricorne.sources.tables import read_table
 
@@ -17,21 +17,25 @@ EGO_CAPACITY = 100
 COPURCHASE_BATCHES = 4
 
 
+@frees_scratch
 def bernoulli_edge_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a random admission lets in, with a chance that falls as the feed grows."""
     return sampling.admitted_rows(_usable_rows(spark, data_dir), feed_capacity(spark, data_dir), "arrival_no")
 
 
+@frees_scratch
 def rejected_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of which that admission lets in no copy from the same batch."""
     return sampling.rejected_rows(_usable_rows(spark, data_dir), bernoulli_edge_sample(spark, data_dir))
 
 
+@frees_scratch
 def reservoir_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform sample of fixed size from the distinct edges."""
     return Reservoir.draw(_first_arrivals(spark, data_dir), feed_capacity(spark, data_dir)).rows.drop("priority")
 
 
+@frees_scratch
 def reservoir_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays in a stored sample, what leaves it and what enters it when the last batch arrives."""
     edges = materialize(_first_arrivals(spark, data_dir)).df
@@ -45,6 +49,7 @@ def reservoir_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.compare_samples(before, Reservoir.load(spark, f"{folder}/after"))
 
 
+@frees_scratch
 def merge_reservoirs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One uniform sample of the feed's rows, merged from stored samples of its batches."""
     folder, capacity = scratch_path(spark, "samples"), feed_capacity(spark, data_dir)
@@ -52,28 +57,33 @@ def merge_reservoirs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.merge_batch_samples(spark, folder, capacity, "arrival_no").rows.drop("priority")
 
 
+@frees_scratch
 def coordinated_edge_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fixed-size edge sample that other engines can reproduce row for row."""
     return sampling.coordinated_sample(canonical_edges(feed(spark, data_dir)), feed_capacity(spark, data_dir))
 
 
+@frees_scratch
 def triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph's triangles, estimated from one fixed-size sample."""
     return estimation.estimate_triangles(feed_view(spark, data_dir), feed_capacity(spark, data_dir))
 
 
+@frees_scratch
 def estimate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running estimate after every batch of the stored feed, without running a stream."""
     edges = canonical_edges(feed(spark, data_dir, "batch_id"), batch_id="min(batch_id)")
     return backfill.estimate_by_batch(edges, feed_capacity(spark, data_dir)).drop("batch_id", "estimate_rounded_xi")
 
 
+@frees_scratch
 def row_estimate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running estimate from a sample of raw rows, backfilled, to show what repeats do to it."""
     rows, capacity = _usable_rows(spark, data_dir), feed_capacity(spark, data_dir)
     return backfill.estimate_rows_by_batch(rows, capacity, "arrival_no").drop("batch_id")
 
 
+@frees_scratch
 def copurchase_estimate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running estimate beside the exact count, with all orders dealt into four batches of co-purchases."""
     items = read_table(spark, data_dir, "lineitem")
@@ -85,37 +95,44 @@ def copurchase_estimate_by_batch(spark: SparkSession, data_dir: str) -> DataFram
     return report.select(*sample, "estimate", "estimate_rounded_xi", "exact_triangles")
 
 
+@frees_scratch
 def estimate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten independent estimates, their mean and its standard error."""
     return estimation.estimate_confidence(feed_graph(spark, data_dir), feed_capacity(spark, data_dir))
 
 
+@frees_scratch
 def sparsified_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate from the tenth of the edges whose ends get the same random colour."""
     return estimation.sparsified_estimate(feed_view(spark, data_dir), scratch_path(spark, "kept_edges"))
 
 
+@frees_scratch
 def ego_network_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate for each account's list of links among its friends, from a hundred of its edges."""
     graphs = Graph.from_rows(read_table(spark, data_dir, "ego_edges"), by=["ego_id"])
     return estimation.estimate_per_graph(graphs, EGO_CAPACITY)
 
 
+@frees_scratch
 def approx_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of closed wedges per degree band, estimated without listing triangles."""
     return clustering.approx_clustering(feed_graph(spark, data_dir))
 
 
+@frees_scratch
 def capacity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimate's error at five sample sizes."""
     return accuracy.capacity_sweep(feed_view(spark, data_dir))
 
 
+@frees_scratch
 def capacity_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest samples that give a standard error of 1, 2, 5 and 10 percent."""
     return accuracy.capacity_advice(feed_view(spark, data_dir))
 
 
+@frees_scratch
 def duplicate_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far repeated and reversed rows inflate an estimate that samples raw rows."""
     return accuracy.duplicate_bias(feed(spark, data_dir), feed_capacity(spark, data_dir))

@@ -3,49 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tricorne.operators import communities, components, modularity, peeling, ranking
+from tricorne.plans.materialize import frees_scratch
 from tricorne.queries.inputs import feed_graph, feed_view
 
 
+@frees_scratch
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's core number."""
     return peeling.core_numbers(feed_graph(spark, data_dir))
 
 
+@frees_scratch
 def k_truss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backbone in which every edge lies in at least two triangles."""
     return peeling.k_truss(feed_view(spark, data_dir), k=4)
 
 
+@frees_scratch
 def truss_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge's truss number."""
     return peeling.truss_numbers(feed_view(spark, data_dir))
 
 
+@frees_scratch
 def triangle_densest_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     """A set of vertices with very many triangles per vertex."""
     return peeling.densest_subgraph(feed_view(spark, data_dir))
 
 
+@frees_scratch
 def component_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices, edges and triangles of each connected component."""
     return components.component_triangles(feed_graph(spark, data_dir))
 
 
+@frees_scratch
 def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping communities: chains of triangles that share edges."""
     return communities.triangle_communities(feed_view(spark, data_dir))
 
 
+@frees_scratch
 def structural_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of vertices with similar neighbourhoods, with the bridges and outliers between them."""
     return communities.structural_clusters(feed_graph(spark, data_dir))
 
 
+@frees_scratch
 def triangle_weighted_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disjoint communities that cut few triangles."""
     return modularity.triangle_partition(feed_view(spark, data_dir))
 
 
+@frees_scratch
 def triangle_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Influence that flows only along links backed by triangles."""
     return ranking.triangle_pagerank(feed_view(spark, data_dir))

@@ -3,97 +3,128 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tricorne.operators import changes, clustering, groups, links, motifs, triangles
+from tricorne.operators import butterflies, changes, clustering, groups, links, motifs, rewiring, triangles
 from tricorne.operators.graph import Graph
+from tricorne.plans.materialize import frees_scratch
 from tricorne.queries.inputs import feed, feed_graph, feed_view
 from tricorne.sources.tables import read_table
 
 
+@frees_scratch
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of triangles in the graph."""
     return triangles.count_triangles(feed_view(spark, data_dir))
 
 
+@frees_scratch
 def list_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every triangle once."""
     return triangles.list_triangles(feed_view(spark, data_dir))
 
 
+@frees_scratch
 def local_triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles at every vertex, zeros included."""
     return triangles.vertex_triangles(feed_view(spark, data_dir))
 
 
+@frees_scratch
 def closing_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vertex, the raw rows that join two of its neighbours."""
     return motifs.closing_edge_counts(feed(spark, data_dir))
 
 
+@frees_scratch
 def edge_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles on every edge, and how far its ends' neighbourhoods overlap."""
     return clustering.edge_support(feed_graph(spark, data_dir))
 
 
+@frees_scratch
 def local_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's clustering coefficient."""
     return clustering.local_clustering(feed_view(spark, data_dir))
 
 
+@frees_scratch
 def global_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph in one row: size, wedges, triangles, transitivity and mean clustering."""
     return clustering.global_clustering(feed_view(spark, data_dir))
 
 
+@frees_scratch
 def clustering_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The degree distribution, with the mean clustering at each degree."""
     return clustering.clustering_by_degree(feed_view(spark, data_dir))
 
 
+@frees_scratch
 def top_triangle_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred vertices in most triangles."""
     return clustering.top_triangle_vertices(feed_view(spark, data_dir))
 
 
+@frees_scratch
 def triangle_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each vertex's triangles depart from what its degree predicts."""
     return clustering.triangle_outliers(feed_view(spark, data_dir))
 
 
+@frees_scratch
 def directed_triangle_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles, by the pattern that the written directions of their links form."""
     return motifs.directed_census(feed(spark, data_dir))
 
 
+@frees_scratch
 def strongest_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred triangles whose links are repeated most."""
     return motifs.strongest_triangles(feed(spark, data_dir))
 
 
+@frees_scratch
 def four_clique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cliques of four at every vertex that has one."""
     return motifs.four_clique_counts(feed_view(spark, data_dir))
 
 
+@frees_scratch
 def triangle_closure_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the triangles that closed and how long they stood open."""
     return motifs.closure_times(feed(spark, data_dir, "created_at"))
 
 
+@frees_scratch
 def triangle_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices that gain or lose triangles through the change feed."""
     return changes.snapshot_diff(feed(spark, data_dir), read_table(spark, data_dir, "edge_changes"))
 
 
+@frees_scratch
 def ego_network_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and triangles of each account's list of links among its friends."""
     return groups.edge_list_summaries(read_table(spark, data_dir, "ego_edges"), "ego_id")
 
 
+@frees_scratch
 def group_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges and triangles among the members of each group."""
     return groups.group_cohesion(feed_graph(spark, data_dir), read_table(spark, data_dir, "group_members"))
 
 
+@frees_scratch
+def membership_butterflies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every group and account, how often it is one of two groups that share two accounts."""
+    return butterflies.count_butterflies(read_table(spark, data_dir, "group_members"))
+
+
+@frees_scratch
+def rewired_triangle_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graph's triangles beside those of five random graphs with the same degrees."""
+    return rewiring.rewired_baseline(feed_graph(spark, data_dir))
+
+
+@frees_scratch
 def score_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Common-neighbour scores for every suggested link."""
     candidates = read_table(spark, data_dir, "candidate_pairs").drop("accepted")
@@ -101,11 +132,13 @@ def score_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("pair_id", "linked", "common_neighbors", "jaccard", "adamic_adar")
 
 
+@frees_scratch
 def suggest_closing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """All missing links that shared close friends suggest strongly."""
     return links.suggest_links(feed_graph(spark, data_dir))
 
 
+@frees_scratch
 def copurchase_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parts, the pairs of parts that share an order, and the triangles that these pairs form."""
     items = read_table(spark, data_dir, "lineitem")
