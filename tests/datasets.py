@@ -132,10 +132,14 @@ def runs(query, *data):
 def write_tables(folder, tables):
     """Write every table to a folder; those that are not given are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(_to_arrow(tables.get(name, []), schema), folder / f"{name}.parquet")
+        write_parquet(folder / f"{name}.parquet", tables.get(name, []), schema)
     return str(folder)
 
 
+def write_parquet(path, rows, schema):
+    pq.write_table(_to_arrow(rows, schema), path)
+
+
 def read_rows(data_dir, name, *columns):
     table = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
     return [tuple(row.values()) for row in table.to_pylist()]

@@ -79,7 +79,7 @@ class EdgeFileEstimate(StreamJob):
         parsed = parsed.observe(scanned, F.expr("count(src, dst) AS edges"))
         if self.policy == "phased" and seen >= self.capacity:
             # The chance of admission only falls, so lines that fail the last batch's are dropped before any is written.
-            parsed = parsed.withColumn("draw", priority(self.seed, F.lit(seen), F.monotonically_increasing_id()))
+            parsed = parsed.withColumn("draw", priority(self.seed, F.monotonically_increasing_id() + seen))
             parsed = parsed.where(f"malformed IS NOT NULL OR draw < {PRIORITY_RANGE * self.capacity // seen}")
         lines = number_lines(parsed, where=HAS_BOTH_ENDS, malformed="count(malformed)")
         edges = scanned.get["edges"]
