@@ -2,17 +2,20 @@
 
 import json
 import os
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tricorne.llm.kernels.ragged import as_binary, concat_each, utf8_bytes
+from tricorne.llm.kernels.ragged import as_binary, as_lists, bounds_of, concat_each, utf8_bytes
 
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_CALL = 1 << 16
+_BYTES_PER_CALL = 1 << 11
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -43,7 +46,13 @@ class Encoder:
         self._tokenizer.encode_special_tokens = plain_specials
         self._goes_by_words = _keeps_words_apart(json.loads(definition))
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
-        self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
+        vocabulary = self._tokenizer.get_vocab()
+        self.vocabulary_size = max(vocabulary.values()) + 1
+        # A byte-level vocabulary spells each byte as one character.
+        self._token_bytes = np.zeros(self.vocabulary_size, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit ids of all texts, each followed by ``end_id`` if given, and the bounds between the texts."""
@@ -52,7 +61,7 @@ class Encoder:
             cuts = _word_bounds(data, bounds)
             ids, bounds = concat_each(self._recall(as_binary(data, cuts)), np.searchsorted(cuts, bounds))
         else:
-            ids, bounds = concat_each(self._ask(texts), np.arange(len(texts) + 1))
+            ids, bounds = concat_each(self._ask_about_texts(texts), np.arange(len(texts) + 1))
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -62,22 +71,40 @@ class Encoder:
         while len(self._words) > _REMEMBERED_WORDS or self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             kept = len(self._words) * 3 // 4
             self._words, self._ids = self._words[:kept], self._ids[:kept]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, self._ask(coded.dictionary[known:])])
-        return self._ids.take(coded.indices[known:])
-
-    def _ask(self, texts: pa.Array) -> pa.ListArray:
-        _, bounds = utf8_bytes(texts)
-        _, firsts = np.unique(bounds[:-1] // _BYTES_PER_CALL, return_index=True)
+        coded = words.dictionary_encode()
+        # Looking up the remembered words among the present ones needs a far smaller hash table than the reverse.
+        code_of = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(coded.dictionary), -1, np.int32)
+        entries[code_of[code_of >= 0]] = np.flatnonzero(code_of >= 0)
+        new_words = coded.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, self._ask_about_words(new_words)])
+        return self._ids.take(entries[coded.indices.to_numpy()])
+
+    def _ask_about_words(self, words: pa.Array) -> pa.ListArray:
+        """Many words go into one call, and the sizes of the tokens in bytes tell where the ids of each word end."""
+        answers = [np.empty(0, np.uint32)]
+        for strings in _in_calls(words):
+            (encoding,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
+            answers.append(np.array(encoding.ids, np.uint32))
+        ids = np.concatenate(answers)
+        return as_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), utf8_bytes(words)[1]))
+
+    def _ask_about_texts(self, texts: pa.Array) -> pa.ListArray:
         answers = [self._ids[:0]]
-        for start, stop in pairwise([*firsts, len(texts)]):
-            strings = texts[start:stop].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        for strings in _in_calls(texts):
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             answers.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
         return pa.concat_arrays(answers)
 
 
+def _in_calls(texts: pa.Array) -> Iterator[list[str]]:
+    _, firsts = np.unique(utf8_bytes(texts)[1][:-1] // _BYTES_PER_CALL, return_index=True)
+    strings = texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+    return (strings[start:stop] for start, stop in pairwise([*firsts, len(texts)]))
+
+
 def _keeps_words_apart(definition: dict) -> bool:
     """Whether a tokenizer splits its input by the standard byte-level pattern before anything else touches it."""
     splitter = definition.get("pre_tokenizer") or {}
@@ -86,7 +113,9 @@ def _keeps_words_apart(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
+        and definition["model"].get("type", "BPE") == "BPE"
+        and not any(map(definition["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n,.;:!?")
             for token in definition.get("added_tokens", ())
