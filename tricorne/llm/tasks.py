@@ -50,11 +50,15 @@ def unused_name(df: DataFrame, name: str) -> str:
 def in_slices(batches: Iterable[Rows]) -> Iterator[Rows]:
     """The rows of Arrow batches, in order, in slices of at most ``SLICE_BYTES`` or else of a single row."""
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
-            half = len(batch) // 2
-            yield from in_slices([batch[:half], batch[half:]])
-        elif len(batch):
-            yield batch
+        yield from _halve(batch)
+        # Workers outlive their tasks, and Arrow would hold on to the memory of the hungriest one.
+        pa.default_memory_pool().release_unused()
+
+
+def _halve(rows: Rows) -> list[Rows]:
+    if len(rows) > 1 and rows.nbytes > SLICE_BYTES:
+        return _halve(rows[: len(rows) // 2]) + _halve(rows[len(rows) // 2 :])
+    return [rows] if len(rows) else []
 
 
 def sliced_udf(function: Callable[[pa.Array], pa.Array], result_type: str | DataType) -> Callable[[Column], Column]:
