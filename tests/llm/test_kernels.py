@@ -180,6 +180,7 @@ def test_bitmaps_rule_out_strangers_and_no_near_copy():
     versions = sorted((edited(rng, text, edits) for text in originals for edits in range(8)), key=len)
     texts = pa.array([" ".join(version) for version in versions])
     (sizes, bitmaps, _), kmers = method.profiles(texts), list(method.kmers(texts))
-    possible = {(one, other) for one, others in method.possible_pairs(np.array(sizes), bitmaps) for other in others}
+    bounds = method.least_distances(np.array(sizes), bitmaps, np.arange(len(texts)))
+    possible = set(zip(*np.nonzero(np.triu(np.isfinite(bounds + bounds.T), 1))))
     near = {pair for pair in combinations(range(len(texts)), 2) if method.are_near(kmers[pair[0]], kmers[pair[1]])}
     assert len(near) > 50 and near <= possible and len(possible) < 2 * len(near)

@@ -34,14 +34,16 @@ def alignments(monkeypatch):
 
     def counting(pairs, *arguments):
         links = verify(pairs, *arguments)
-        counts.append((pairs.count(), links.rows))
+        counts.append((pairs.rows, links.rows))
         return links
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)
     return counts
 
 
-def test_classes_equal_those_of_comparing_all_pairs(spark, as_if_large, alignments):
+def test_classes_equal_those_of_comparing_all_pairs(spark, as_if_large, monkeypatch, alignments):
+    monkeypatch.setattr(near_duplicates, "_FIRST_QUOTA", 1)
+    monkeypatch.setattr(near_duplicates, "_QUOTA_GROWTH", 12)
     rng = random.Random(0)
     originals = (words(rng, size) for size in (20, 60, 140))
     texts = [edited(rng, original, edits) for original in originals for edits in range(9)]

@@ -15,7 +15,8 @@ from tricorne.llm.kernels.ragged import Words
 # The constants of the SplitMix64 generator.
 _STEP, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _MAX_RANKS = 1 << 21
-_MIN_BITMAP_BITS = 128
+_MAX_COMPARED_WORDS = 1 << 17
+_MIN_BITMAP_BITS = 512
 
 
 @dataclass(frozen=True)
@@ -79,22 +80,29 @@ class OrderMinHash:
             one, other = one[same:][::-1], other[same:][::-1]
         return within_edits(one.tolist(), other.tolist(), budget)
 
-    def possible_pairs(self, sizes: np.ndarray, bitmaps: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
-        """For each of some texts in ascending order of size, the later ones that their bitmaps cannot rule out.
+    def least_distances(self, sizes: np.ndarray, bitmaps: list[bytes], asking: np.ndarray) -> np.ndarray:
+        """From each text in ``asking`` to every text, a lower bound on the edit distance as a share of the longer one.
 
-        An edit removes at most one k-mer and adds at most one. Twice the edit distance is thus at least the number of
-        k-mers that only one text has plus the difference in size, and the bits that differ are no more than those.
+        It is infinite where it rules out a near copy. The texts come in ascending order of size. An edit removes at
+        most one k-mer and adds at most one. Twice the edit distance is thus at least the number of k-mers that only one
+        text has plus the difference in size, and the bits that differ between two bitmaps are no more than those.
         """
-        widths, budgets = np.array([len(bitmap) // 8 for bitmap in bitmaps]), self.budget(sizes)
-        reach = np.searchsorted(sizes - budgets, sizes, "right")
-        for first, stop in pairwise([*np.flatnonzero(np.diff(widths, prepend=0)), len(sizes)]):
-            in_reach = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps[first : reach[stop - 1]]]
-            folded = np.array([np.bitwise_xor.reduce(bitmap.reshape(-1, widths[first])) for bitmap in in_reach])
-            for text in range(first, stop):
-                later = slice(text + 1, reach[text])
-                differing = folded[later.start - first : later.stop - first] ^ folded[text - first]
-                unshared = np.bitwise_count(differing).sum(axis=1, dtype=np.int64)
-                yield text, later.start + np.flatnonzero(unshared + sizes[later] - sizes[text] <= 2 * budgets[later])
+        words = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps]
+        widths, budgets = np.array([len(bitmap) for bitmap in words]), self.budget(sizes)
+        firsts, stops = np.searchsorted(sizes, sizes - budgets), np.searchsorted(sizes - budgets, sizes, "right")
+        # Each text is compared at the width of the shortest one that its size allows.
+        common_widths, shares = widths[firsts[asking]], np.full((len(asking), len(sizes)), np.inf, np.float32)
+        for width in np.unique(common_widths):
+            rows = np.flatnonzero(common_widths == width)
+            base = firsts[asking[rows[0]]]
+            folded = np.array([_fold(bitmap, width) for bitmap in words[base : stops[asking[rows[-1]]]]])
+            for some in np.array_split(rows, min(len(rows), 1 + len(rows) * folded.size // _MAX_COMPARED_WORDS)):
+                own = asking[some, None]
+                others = np.arange(firsts[own[0, 0]], stops[own[-1, 0]])
+                differing = np.bitwise_count(folded[own - base] ^ folded[others - base]).sum(axis=2, dtype=np.int32)
+                edits, longer = (differing + np.abs(sizes[own] - sizes[others])) / 2, np.maximum(own, others)
+                shares[some[:, None], others] = np.where(edits <= budgets[longer], edits / sizes[longer], np.inf)
+        return shares
 
     def _lowest_places(self, draws: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
         """Per sketch, the places of the lowest-ranking k-mers in ascending order."""
@@ -120,11 +128,15 @@ def label_occurrences(kmers: np.ndarray) -> np.ndarray:
 
 
 def parity_bitmap(labelled: np.ndarray) -> bytes:
-    """Two to four bits per k-mer, of which each flips one (Sandes et al., 2020). Halves fold into a smaller bitmap."""
-    bits = max(_MIN_BITMAP_BITS, 2 << (len(labelled) - 1).bit_length())
+    """Four to eight bits per k-mer, of which each flips one (Sandes et al., 2020). Halves fold into a smaller one."""
+    bits = max(_MIN_BITMAP_BITS, 4 << (len(labelled) - 1).bit_length())
     return np.packbits(np.bincount(labelled.view(np.int64) & (bits - 1), minlength=bits) & 1).tobytes()
 
 
+def _fold(bitmap: np.ndarray, width: int) -> np.ndarray:
+    return bitmap if len(bitmap) == width else np.bitwise_xor.reduce(bitmap.reshape(-1, width))
+
+
 def _combine(hashes: np.ndarray) -> np.ndarray:
     """One hash for each sequence along the last axis."""
     combined = np.zeros(hashes.shape[:-1], np.uint64)

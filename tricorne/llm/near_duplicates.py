@@ -4,11 +4,13 @@ Texts that share a sketch form a bucket. The groups are exactly the connected co
 buckets, yet the pairs of a bucket are never listed:
 
 1. Exact copies are merged first, so each distinct text is one *node*.
-2. Every node is aligned with the shortest node of each of its buckets. That links a family of copies, however large,
-   with a few alignments per member.
-3. A bucket that still holds several groups, as when a passage is common to otherwise different texts, is cut into
-   tiles of bounded size. Tasks compare small bitmaps there, and only the pairs of different groups that these cannot
-   rule out are aligned. The largest group of a bucket is never compared with itself.
+2. Buckets are cut into blocks of bounded size. Within a block, small bitmaps rule out most pairs and rank the others.
+   Every node is aligned with its two most promising partners, which links a family of copies however large it is.
+3. Buckets that still hold several groups are searched again, now across their blocks and with ever more partners per
+   node, until no pair of different groups is left untried. The largest group of a bucket is not compared with itself.
+
+Alignments thus grow with the number of near copies. Only the comparisons of bitmaps grow with the square of a bucket,
+and only where many texts share a long passage without being near copies; they are spread over bounded tasks.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,21 +19,23 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tricorne.functions.columns import named
 from tricorne.llm.kernels.order_sketch import OrderMinHash
 from tricorne.llm.kernels.ragged import as_lists, bounds_of
 from tricorne.llm.tasks import in_slices, text_of, unused_name
-from tricorne.operators.components import connected_components
-from tricorne.plans.joins import as_build_side, bounded, lookup
+from tricorne.operators.components import component_labels
+from tricorne.plans.joins import as_build_side, bounded, lookup, narrow
 from tricorne.plans.materialize import Stored, frees_scratch, materialize, shuffle_cleanup
 
 DEFAULT_METHOD = OrderMinHash()
-DEFAULT_BLOCK_NODES = 1024
+DEFAULT_BLOCK_NODES = 512
 
 _DIGEST_BYTES = 16
+# How many partners a node tries at first, and how many times more with each further search.
+_FIRST_QUOTA, _QUOTA_GROWTH = 2, 32
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -92,19 +96,7 @@ def _classify(rows: DataFrame, method: OrderMinHash, block_nodes: int) -> tuple[
     """The nodes, and for each its ``digest, first_id, class_id`` and whether it ``is_first`` in its class."""
     with shuffle_cleanup(rows.sparkSession):
         nodes = _store_nodes(rows, method)
-        members = _store_bucket_members(nodes)
-        texts = _store_texts(rows, nodes, members)
-
-        with_pivots = members.df.where("node <> pivot").selectExpr("pivot AS u", "node AS v").distinct()
-        tried = materialize(with_pivots).df
-        links = _verify(tried, texts, method)
-        groups = materialize(connected_components(links.df))
-
-        undecided = _undecided_pairs(members, nodes, groups, method, block_nodes)
-        remaining = materialize(undecided.distinct().join(tried, ["u", "v"], "left_anti"))
-        if remaining.rows and (further := _verify(remaining.df, texts, method)).rows:
-            groups = materialize(connected_components(links.df.unionByName(further.df)))
-
+        groups = _link(_store_members(nodes), rows, method, block_nodes)
         grouped = _with_group(nodes.df.select("node", "digest", "first_id"), groups)
         first = "min(struct(first_id IS NULL, first_id, digest))"
         leaders = materialize(
@@ -127,41 +119,53 @@ def _store_nodes(rows: DataFrame, method: OrderMinHash) -> Stored:
     return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _store_bucket_members(nodes: Stored) -> Stored:
-    """``key, node, pivot, count`` for the nodes of each bucket that has several. Equal buckets are listed once."""
-    entries = nodes.df.selectExpr("node", "size", "explode(keys) AS key")
-    # A rank of fixed width keeps this, the largest aggregation, in Spark's fastest form.
-    rank = "shiftleft(size, 32) + hash(node)"
+def _store_members(nodes: Stored) -> Stored:
+    """``node, row_key, size, bitmap, buckets`` for the nodes that share a bucket. Equal buckets are listed once."""
+    entries = nodes.df.selectExpr("node", "explode(keys) AS key")
     buckets = materialize(
         entries.groupBy("key")
-        .agg(*named(count="count(*)", pivot=f"min_by(node, {rank})", content="bit_xor(xxhash64(node))"))
+        .agg(*named(count="count(*)", least="min(node)", content="bit_xor(xxhash64(node))"))
         .where("count > 1")
-        .groupBy("count", "pivot", "content")
+        .groupBy("count", "least", "content")
         .agg(F.expr("min(key) AS key"))
-        .drop("content")
+        .select("key", "count")
     )
-    members = lookup(entries.drop("size"), buckets.df, ["key"], table_size=buckets.rows, key_counts=buckets.df)
-    return materialize(members)
-
-
-def _store_texts(rows: DataFrame, nodes: Stored, members: Stored) -> DataFrame:
-    """``node, text`` for the nodes that share a bucket."""
-    wanted = materialize(
-        nodes.df.join(members.df.select("node").distinct(), "node").select(
-            "node", _row_key(F.col("first_id"), F.col("digest"), "row_key")
-        )
+    likely = narrow(entries, buckets.df.select("key"), buckets.rows)
+    return materialize(
+        lookup(likely, buckets.df, ["key"], table_size=buckets.rows, key_counts=buckets.df)
+        .groupBy("node")
+        .agg(F.expr("collect_list(struct(key, count)) AS buckets"))
+        .join(nodes.df, "node")
+        .select("node", _row_key(F.col("first_id"), F.col("digest"), "row_key"), "size", "bitmap", "buckets"),
+        largest_bucket="coalesce(max(array_max(buckets.count)), 0)",
     )
-    keyed = rows.select("text", _row_key(F.col("doc_id"), _digest(F.col("text"), "digest"), "row_key"))
-    found = keyed.join(as_build_side(wanted.df, wanted.rows), "row_key")
-    return materialize(found.dropDuplicates(["row_key"]).select("node", "text")).df
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> Stored:
-    """The ``u, v`` pairs that are near copies."""
-    with_texts = pairs
-    for end in "vu":
-        with_texts = lookup(with_texts, texts.toDF(end, f"{end}_text"), [end], key_counts=pairs.groupBy(end).count())
-    return materialize(with_texts.mapInArrow(partial(_align, method=method), "u BIGINT, v BIGINT"))
+def _link(members: Stored, rows: DataFrame, method: OrderMinHash, block_nodes: int) -> Stored:
+    """``node, group`` for the nodes that have a near copy."""
+    texts, quota = _store_texts(rows, members), _FIRST_QUOTA
+    proposals = _store_proposals(_first_tiles(members, block_nodes), None, method, quota)
+    verified = _verify(proposals, texts, method)
+    tried, links, link_count = proposals.df, verified.df, verified.rows
+    groups = materialize(component_labels(links, link_count))
+
+    blocks_have_met = members.metrics["largest_bucket"] <= block_nodes
+    while proposals.metrics["unfinished"] or not blocks_have_met:
+        tiles = _open_tiles(members, groups, proposals, block_nodes, blocks_have_met)
+        quota, blocks_have_met = quota * _QUOTA_GROWTH, True
+        proposals = _store_proposals(tiles, tried, method, quota)
+        tried = tried.unionByName(proposals.df)
+        if proposals.rows and (verified := _verify(proposals, texts, method)).rows:
+            links, link_count = links.unionByName(verified.df), link_count + verified.rows
+            groups = materialize(component_labels(links, link_count))
+    return groups
+
+
+def _store_texts(rows: DataFrame, members: Stored) -> DataFrame:
+    """``node, text`` for the members."""
+    keyed = rows.select("text", _row_key(F.col("doc_id"), _digest(F.col("text"), "digest"), "row_key"))
+    likely = narrow(keyed, members.df.select("row_key"), members.rows).dropDuplicates(["row_key"])
+    return materialize(likely.join(members.df.hint("merge"), "row_key").select("node", "text")).df
 
 
 def _with_group(rows: DataFrame, groups: Stored) -> DataFrame:
@@ -170,41 +174,84 @@ def _with_group(rows: DataFrame, groups: Stored) -> DataFrame:
     return joined.withColumn("group", F.coalesce("group", "node"))
 
 
-def _undecided_pairs(
-    members: Stored, nodes: Stored, groups: Stored, method: OrderMinHash, block_nodes: int
+def _first_tiles(members: Stored, block_nodes: int) -> DataFrame:
+    """The members of each block of each bucket, all looking for partners within it."""
+    block = f"pmod(xxhash64(node, key), ceil(count / {block_nodes}))"
+    entries = members.df.selectExpr("node", "node AS group", "size", "bitmap", "inline(buckets)")
+    return entries.selectExpr("*", f"{block} AS block", f"{block} AS other_block", "true AS is_asking")
+
+
+def _open_tiles(
+    members: Stored, groups: Stored, proposals: Stored, block_nodes: int, blocks_have_met: bool
 ) -> DataFrame:
-    """``u, v`` for the nodes of different groups that share a bucket and might be near copies.
+    """The members of the buckets that may still hold an untried link, once for each block that theirs is to meet.
 
-    The *strays* of a bucket, those outside its largest group, fill its first blocks, and that group fills the rest. A
-    tile is a block of strays together with itself or with any later block.
+    The *strays* of a bucket, those outside its largest group, fill its first blocks, and that group fills the rest.
+    Each block of strays meets itself and every later block, and only strays look for partners.
     """
-    grouped = materialize(_with_group(members.df.where("count > 2").select("key", "node"), groups)).df
-    mixed = materialize(
-        grouped.groupBy("key", "group")
-        .agg(F.expr("count(*) AS nodes"))
+    unfinished = proposals.df.where("v IS NULL").selectExpr("u AS node", "true AS is_unfinished")
+    grouped = _with_group(members.df, groups).selectExpr("node", "group", "size", "bitmap", "inline(buckets)")
+    is_open = "is_unfinished" if blocks_have_met else f"is_unfinished OR count > {block_nodes}"
+    buckets = materialize(
+        grouped.join(as_build_side(unfinished, proposals.metrics["unfinished"]), "node", "left")
+        .groupBy("key", "group")
+        .agg(*named(nodes="count(*)", is_open=f"bool_or({is_open})"))
         .groupBy("key")
         .agg(
             *named(
                 count="sum(nodes)",
+                is_open="bool_or(is_open)",
                 main_group="max_by(group, nodes)",
                 main_blocks=f"ceil(max(nodes) / {block_nodes})",
                 stray_blocks=f"ceil((sum(nodes) - max(nodes)) / {block_nodes})",
             )
         )
-        .where("stray_blocks > 0")
+        .where("is_open AND stray_blocks > 0")
+    )
+    in_open = lookup(grouped.drop("count"), buckets.df, ["key"], table_size=buckets.rows, key_counts=buckets.df)
+    is_stray, draw = "group <> main_group", "xxhash64(node, key)"
+    return in_open.selectExpr(
+        "*",
+        f"if({is_stray}, pmod({draw}, stray_blocks), stray_blocks + pmod({draw}, main_blocks)) AS block",
+        f"explode(sequence(0L, stray_blocks + if({is_stray}, main_blocks, 0) - 1)) AS other_block",
+        f"{is_stray} AS is_asking",
     )
-    is_main, draw = "group = main_group", "xxhash64(node)"
-    block = f"if({is_main}, stray_blocks + pmod({draw}, main_blocks), pmod({draw}, stray_blocks)) AS block"
-    partners = f"explode(sequence(0L, stray_blocks + if({is_main}, 0, main_blocks) - 1)) AS partner"
-    return (
-        lookup(grouped, mixed.df, ["key"], table_size=mixed.rows, key_counts=mixed.df)
-        .join(nodes.df.select("node", "size", "bitmap"), "node")
-        .selectExpr("*", block, partners)
-        .groupBy("key", *named(low="least(block, partner)", high="greatest(block, partner)"))
-        .agg(F.expr("sort_array(collect_list(struct(size, hash(node), node, group, block, bitmap))) AS nodes"))
+
+
+def _store_proposals(tiles: DataFrame, tried: DataFrame | None, method: OrderMinHash, quota: int) -> Stored:
+    """``u, v``: the untried among the ``quota`` most promising partners v of each asking node u.
+
+    A node that has further partners is *unfinished*, and gets one more row whose ``v`` is null.
+    """
+    place = F.row_number().over(Window.partitionBy("u").orderBy("distance", "v"))
+    proposals = (
+        tiles.groupBy("key", *named(low="least(block, other_block)", high="greatest(block, other_block)"))
+        .agg(F.expr("sort_array(collect_list(struct(size, node, group, block, is_asking, bitmap))) AS nodes"))
         .selectExpr("low = high AS is_single_block", "nodes")
-        .mapInArrow(partial(_compare_bitmaps, method=method), "u BIGINT, v BIGINT")
+        .mapInArrow(partial(_propose, method=method, most=quota + 1), "u BIGINT, v BIGINT, distance FLOAT")
+        .groupBy("u", "v")
+        .agg(F.expr("min(distance) AS distance"))
+        .withColumn("place", place)
+        .where(F.col("place") <= quota + 1)
+        .selectExpr("u", f"if(place <= {quota}, v, NULL) AS v")
+        .selectExpr("*", "least(u, v) AS low", "greatest(u, v) AS high")
+        .dropDuplicates(["low", "high"])
     )
+    if tried is not None:
+        proposals = proposals.join(tried.where("v IS NOT NULL"), ["low", "high"], "left_anti")
+    return materialize(proposals, unfinished="count_if(v IS NULL)")
+
+
+def _verify(proposals: Stored, texts: DataFrame, method: OrderMinHash) -> Stored:
+    """The ``u, v`` pairs that are near copies. Any number of nodes may have chosen the same partner."""
+    pairs = proposals.df.where("v IS NOT NULL").select("u", "v")
+
+    def texts_of(end: str) -> DataFrame:
+        return narrow(texts.toDF(end, f"{end}_text"), pairs.select(end), proposals.rows)
+
+    halves = pairs.join(texts_of("u").hint("merge"), "u")
+    with_texts = lookup(halves, texts_of("v"), ["v"], key_counts=pairs.groupBy("v").count())
+    return materialize(with_texts.mapInArrow(partial(_align, method=method), "u BIGINT, v BIGINT"))
 
 
 def _profile(batches: Batches, method: OrderMinHash) -> Iterator[pa.RecordBatch]:
@@ -221,18 +268,21 @@ def _align(batches: Batches, method: OrderMinHash) -> Iterator[pa.RecordBatch]:
         yield pairs.select(["u", "v"]).filter(list(verdicts))
 
 
-def _compare_bitmaps(batches: Batches, method: OrderMinHash) -> Iterator[pa.RecordBatch]:
+def _propose(batches: Batches, method: OrderMinHash, most: int) -> Iterator[pa.RecordBatch]:
+    """For each asking node of each tile, the ``most`` nearest nodes of other groups that its bitmap leaves possible."""
     for tiles in in_slices(batches):
-        entries = tiles["nodes"].flatten()
-        size, node, group, block = (entries.field(name).to_numpy() for name in ("size", "node", "group", "block"))
-        bitmaps = entries.field("bitmap").to_pylist()
+        *facts, bitmaps = tiles["nodes"].flatten().flatten()
+        facts, bitmaps, found = [fact.to_numpy(zero_copy_only=False) for fact in facts], bitmaps.to_pylist(), []
         extents = pairwise(bounds_of(tiles["nodes"].value_lengths().to_numpy()))
         for (start, stop), is_single_block in zip(extents, tiles["is_single_block"].to_pylist(), strict=True):
-            found = []
-            for one, others in method.possible_pairs(size[start:stop], bitmaps[start:stop]):
-                if others.size:
-                    one, others = start + one, start + others
-                    others = others[(group[others] != group[one]) & ((block[others] != block[one]) | is_single_block)]
-                    found.append([np.full(len(others), node[one]), node[others]])
-            if found and (pairs := np.hstack(found)).size:
-                yield pa.record_batch(list(pairs), ["u", "v"])
+            size, node, group, block, is_asking = (fact[start:stop] for fact in facts)
+            asking = np.flatnonzero(is_asking)
+            distances = method.least_distances(size, bitmaps[start:stop], asking)
+            distances[group[asking, None] == group] = np.inf
+            if not is_single_block:
+                distances[block[asking, None] == block] = np.inf
+            nearest = np.argpartition(distances, min(most, len(node)) - 1, axis=1)[:, :most]
+            distances = np.take_along_axis(distances, nearest, axis=1)
+            kept = np.nonzero(np.isfinite(distances))
+            found.append((node[asking[kept[0]]], node[nearest[kept]], distances[kept]))
+        yield pa.record_batch([np.concatenate(column) for column in zip(*found, strict=True)], ["u", "v", "distance"])
