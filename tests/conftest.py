@@ -1,3 +1,4 @@
+import json
 import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -42,15 +43,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def shuffled_bytes(spark):
-    """Tells how many bytes all jobs so far have written to shuffles."""
-    context = spark.sparkContext._jsc.sc()
+def shuffled_bytes(spark, tmp_path_factory):
+    """Tells how many bytes the jobs of a test have written to shuffles so far, from an event log kept only for it."""
+    context, jvm, folder = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, tmp_path_factory.mktemp("events")
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "test", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    listener.start()
+    context.addSparkListener(listener)
 
     def so_far():
         context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorList(True).head().totalShuffleWrite()
+        events = map(json.loads, (folder / "test.inprogress").read_text().splitlines())
+        tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
 
-    return so_far
+    yield so_far
+    context.removeSparkListener(listener)
+    listener.stop()
 
 
 @pytest.fixture

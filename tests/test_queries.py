@@ -21,6 +21,7 @@ ROWS_WITHOUT_INPUT = {
     "triangle_estimate": [(0, 0, 0, 1.0, 0, 0)],
     "estimate_confidence": [(0, 1.0, [0.0] * 10, 0.0, 0.0)],
     "sparsified_triangle_estimate": [(0, 0, 0, 0)],
+    "rewired_triangle_baseline": [(trial, 0, 0, 0, 0, None) for trial in range(5)],
     "capacity_sweep": [(percent, 3, 1.0, 0, 0.0, 0, None) for percent in (5, 10, 20, 50, 100)],
 }
 

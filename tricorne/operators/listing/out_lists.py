@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorne.operators.graph import Graph
-from tricorne.plans.joins import lookup
+from tricorne.plans.joins import bounded, has_fixed_width, lookup
 from tricorne.plans.materialize import Stored, materialize
 
 # Any order of the vertices gives the same triangles, so the degrees behind it are estimated from one edge in this many.
@@ -59,8 +59,10 @@ def _meet(graph: Graph, attributes: Sequence[str]) -> DataFrame:
         *(f"{x}[place] AS ab_{x}" for x in attributes),
         *(f"slice({x}, place + 2, size(head)) AS a_{x}" for x in fields),
     )
-    table = lists.toDF(*by, "b", *(f"b_{x}" for x in fields))
-    return lookup(arcs, table, [*by, "b"], table_size=graph.size, key_counts=ranks.df.withColumnRenamed("vertex", "b"))
+    # All lists together hold each edge once, and there are no more lists than edges.
+    table = lists.select(*by, F.col("tail").alias("b"), *(bounded(F.col(x), f"b_{x}", 24) for x in fields))
+    size = graph.size if has_fixed_width(graph.pairs.select("u", *attributes)) else None
+    return lookup(arcs, table, [*by, "b"], table_size=size, key_counts=ranks.df.withColumnRenamed("vertex", "b"))
 
 
 def _rough_degrees(graph: Graph) -> Stored:

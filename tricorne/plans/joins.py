@@ -51,8 +51,12 @@ def fits_broadcast(table: DataFrame, rows: int | None) -> bool:
     return max(rows, 1) * row_bytes <= _parse_bytes(spark.conf.get(BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES))
 
 
+def has_fixed_width(table: DataFrame) -> bool:
+    return not any(isinstance(field.dataType, _VARIABLE_WIDTH) for field in table.schema)
+
+
 def bounded(column: Column, name: str, max_bytes: int) -> Column:
-    """Name a column of variable width and vouch for its greatest size, so that tables with it can be broadcast."""
+    """Name a column of variable width and vouch for a bound on its mean size, so that its table can be broadcast."""
     return column.alias(name, metadata={"max_bytes": max_bytes})
 
 
@@ -182,7 +186,7 @@ def _hot_keys(key_counts: DataFrame, on: list[str], rows_per_part: int) -> DataF
     parts = f"least(count div {rows_per_part} + 1, {_MAX_PARTS}) AS _parts"
     keys = [f"{key} AS _hot_{name}" for name, key in _short_keys(key_counts, on).items()]
     hot = hottest.selectExpr(*keys, parts)
-    if any(name != key for name, key in _short_keys(key_counts, on).items()):
+    if not has_fixed_width(key_counts.select(*on)):
         hot = hot.groupBy(*hot.columns[:-1]).agg(F.expr("max(_parts) AS _parts"))
     return F.broadcast(hot)
 
