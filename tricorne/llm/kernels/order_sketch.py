@@ -87,11 +87,11 @@ class OrderMinHash:
         most one k-mer and adds at most one. Twice the edit distance is thus at least the number of k-mers that only one
         text has plus the difference in size, and the bits that differ between two bitmaps are no more than those.
         """
-        words = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps]
-        widths, budgets = np.array([len(bitmap) for bitmap in words]), self.budget(sizes)
+        words, budgets = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps], self.budget(sizes)
         firsts, stops = np.searchsorted(sizes, sizes - budgets), np.searchsorted(sizes - budgets, sizes, "right")
         # Each text is compared at the width of the shortest one that its size allows.
-        common_widths, shares = widths[firsts[asking]], np.full((len(asking), len(sizes)), np.inf, np.float32)
+        common_widths = np.array([_bitmap_bits(size) // 64 for size in (sizes - budgets)[asking].tolist()], int)
+        shares = np.full((len(asking), len(sizes)), np.inf, np.float32)
         for width in np.unique(common_widths):
             rows = np.flatnonzero(common_widths == width)
             base = firsts[asking[rows[0]]]
@@ -129,10 +129,14 @@ def label_occurrences(kmers: np.ndarray) -> np.ndarray:
 
 def parity_bitmap(labelled: np.ndarray) -> bytes:
     """Four to eight bits per k-mer, of which each flips one (Sandes et al., 2020). Halves fold into a smaller one."""
-    bits = max(_MIN_BITMAP_BITS, 4 << (len(labelled) - 1).bit_length())
+    bits = _bitmap_bits(len(labelled))
     return np.packbits(np.bincount(labelled.view(np.int64) & (bits - 1), minlength=bits) & 1).tobytes()
 
 
+def _bitmap_bits(size: int) -> int:
+    return max(_MIN_BITMAP_BITS, 4 << (size - 1).bit_length())
+
+
 def _fold(bitmap: np.ndarray, width: int) -> np.ndarray:
     return bitmap if len(bitmap) == width else np.bitwise_xor.reduce(bitmap.reshape(-1, width))
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tricorne.functions.columns import named
 from tricorne.llm.kernels.order_sketch import OrderMinHash
-from tricorne.llm.kernels.ragged import as_lists, bounds_of
+from tricorne.llm.kernels.ragged import as_lists, bounds_of, ranges
 from tricorne.llm.tasks import in_slices, text_of, unused_name
 from tricorne.operators.components import component_labels
 from tricorne.plans.joins import as_build_side, bounded, lookup, narrow
@@ -120,7 +120,7 @@ def _store_nodes(rows: DataFrame, method: OrderMinHash) -> Stored:
 
 
 def _store_members(nodes: Stored) -> Stored:
-    """``node, row_key, size, bitmap, buckets`` for the nodes that share a bucket. Equal buckets are listed once."""
+    """``node, row_key, size, bitmap, keys, buckets`` for the nodes that share a bucket. Equal buckets count once."""
     entries = nodes.df.selectExpr("node", "explode(keys) AS key")
     buckets = materialize(
         entries.groupBy("key")
@@ -136,7 +136,7 @@ def _store_members(nodes: Stored) -> Stored:
         .groupBy("node")
         .agg(F.expr("collect_list(struct(key, count)) AS buckets"))
         .join(nodes.df, "node")
-        .select("node", _row_key(F.col("first_id"), F.col("digest"), "row_key"), "size", "bitmap", "buckets"),
+        .select("node", _row_key(F.col("first_id"), F.col("digest"), "row_key"), "size", "bitmap", "keys", "buckets"),
         largest_bucket="coalesce(max(array_max(buckets.count)), 0)",
     )
 
@@ -177,8 +177,8 @@ def _with_group(rows: DataFrame, groups: Stored) -> DataFrame:
 def _first_tiles(members: Stored, block_nodes: int) -> DataFrame:
     """The members of each block of each bucket, all looking for partners within it."""
     block = f"pmod(xxhash64(node, key), ceil(count / {block_nodes}))"
-    entries = members.df.selectExpr("node", "node AS group", "size", "bitmap", "inline(buckets)")
-    return entries.selectExpr("*", f"{block} AS block", f"{block} AS other_block", "true AS is_asking")
+    entries = members.df.selectExpr("node", "node AS group", "size", "bitmap", "true AS is_asking", "inline(buckets)")
+    return entries.selectExpr("*", f"{block} AS block", f"{block} AS other_block", "array(key) AS keys")
 
 
 def _open_tiles(
@@ -187,10 +187,11 @@ def _open_tiles(
     """The members of the buckets that may still hold an untried link, once for each block that theirs is to meet.
 
     The *strays* of a bucket, those outside its largest group, fill its first blocks, and that group fills the rest.
-    Each block of strays meets itself and every later block, and only strays look for partners.
+    Each block of strays meets itself and every later block, and only strays look for partners. A pair that shares
+    several buckets is left to the one with the least key.
     """
     unfinished = proposals.df.where("v IS NULL").selectExpr("u AS node", "true AS is_unfinished")
-    grouped = _with_group(members.df, groups).selectExpr("node", "group", "size", "bitmap", "inline(buckets)")
+    grouped = _with_group(members.df, groups).selectExpr("node", "group", "size", "bitmap", "keys", "inline(buckets)")
     is_open = "is_unfinished" if blocks_have_met else f"is_unfinished OR count > {block_nodes}"
     buckets = materialize(
         grouped.join(as_build_side(unfinished, proposals.metrics["unfinished"]), "node", "left")
@@ -223,17 +224,18 @@ def _store_proposals(tiles: DataFrame, tried: DataFrame | None, method: OrderMin
 
     A node that has further partners is *unfinished*, and gets one more row whose ``v`` is null.
     """
-    place = F.row_number().over(Window.partitionBy("u").orderBy("distance", "v"))
+    place = F.dense_rank().over(Window.partitionBy("u").orderBy("distance", "v"))
+    # No tile takes up the whole quota, so that the partners of a node tie different blocks together.
+    propose = partial(_propose, method=method, most=max(1, quota // 2))
+    outcomes = f"CASE WHEN place > {quota} THEN array(NULL) WHEN has_more THEN array(v, NULL) ELSE array(v) END"
     proposals = (
         tiles.groupBy("key", *named(low="least(block, other_block)", high="greatest(block, other_block)"))
-        .agg(F.expr("sort_array(collect_list(struct(size, node, group, block, is_asking, bitmap))) AS nodes"))
-        .selectExpr("low = high AS is_single_block", "nodes")
-        .mapInArrow(partial(_propose, method=method, most=quota + 1), "u BIGINT, v BIGINT, distance FLOAT")
-        .groupBy("u", "v")
-        .agg(F.expr("min(distance) AS distance"))
+        .agg(F.expr("sort_array(collect_list(struct(size, node, group, block, is_asking, keys, bitmap))) AS nodes"))
+        .selectExpr("key", "low = high AS is_single_block", "nodes")
+        .mapInArrow(propose, "u BIGINT, v BIGINT, distance FLOAT, has_more BOOLEAN")
         .withColumn("place", place)
         .where(F.col("place") <= quota + 1)
-        .selectExpr("u", f"if(place <= {quota}, v, NULL) AS v")
+        .selectExpr("u", f"explode({outcomes}) AS v")
         .selectExpr("*", "least(u, v) AS low", "greatest(u, v) AS high")
         .dropDuplicates(["low", "high"])
     )
@@ -271,18 +273,23 @@ def _align(batches: Batches, method: OrderMinHash) -> Iterator[pa.RecordBatch]:
 def _propose(batches: Batches, method: OrderMinHash, most: int) -> Iterator[pa.RecordBatch]:
     """For each asking node of each tile, the ``most`` nearest nodes of other groups that its bitmap leaves possible."""
     for tiles in in_slices(batches):
-        *facts, bitmaps = tiles["nodes"].flatten().flatten()
-        facts, bitmaps, found = [fact.to_numpy(zero_copy_only=False) for fact in facts], bitmaps.to_pylist(), []
+        *facts, keys, bitmaps = tiles["nodes"].flatten().flatten()
+        facts = [fact.to_numpy(zero_copy_only=False) for fact in facts]
+        facts.append(keys.flatten().to_numpy().reshape(len(keys), -1))
+        bitmaps, found = bitmaps.to_pylist(), []
         extents = pairwise(bounds_of(tiles["nodes"].value_lengths().to_numpy()))
-        for (start, stop), is_single_block in zip(extents, tiles["is_single_block"].to_pylist(), strict=True):
-            size, node, group, block, is_asking = (fact[start:stop] for fact in facts)
+        for (start, stop), tile in zip(extents, tiles.drop_columns("nodes").to_pylist(), strict=True):
+            size, node, group, block, is_asking, keys = (fact[start:stop] for fact in facts)
             asking = np.flatnonzero(is_asking)
             distances = method.least_distances(size, bitmaps[start:stop], asking)
-            distances[group[asking, None] == group] = np.inf
-            if not is_single_block:
-                distances[block[asking, None] == block] = np.inf
-            nearest = np.argpartition(distances, min(most, len(node)) - 1, axis=1)[:, :most]
-            distances = np.take_along_axis(distances, nearest, axis=1)
-            kept = np.nonzero(np.isfinite(distances))
-            found.append((node[asking[kept[0]]], node[nearest[kept]], distances[kept]))
-        yield pa.record_batch([np.concatenate(column) for column in zip(*found, strict=True)], ["u", "v", "distance"])
+            meets = (group[asking, None] != group) & ((block[asking, None] != block) | tile["is_single_block"])
+            row, v = np.nonzero(np.isfinite(distances) & meets)
+            for sketch in keys.T[(keys < tile["key"]).any(axis=0)]:
+                is_first_meeting = (sketch[asking[row]] != sketch[v]) | (sketch[v] >= tile["key"])
+                row, v = row[is_first_meeting], v[is_first_meeting]
+            counts = np.bincount(row)
+            nearest = np.lexsort((distances[row, v], row))[ranges(bounds_of(counts)[:-1], np.minimum(counts, most))]
+            row, v = row[nearest], v[nearest]
+            found.append((node[asking[row]], node[v], distances[row, v], counts[row] > most))
+        columns = [np.concatenate(column) for column in zip(*found, strict=True)]
+        yield pa.record_batch(columns, ["u", "v", "distance", "has_more"])
