@@ -1,16 +1,16 @@
 """Groups of near copies by Order MinHash, verified by banded alignment.
 
-Texts that share a sketch form a bucket. The groups are exactly the connected components of the near copies within all
-buckets, yet the pairs of a bucket are never listed:
+Texts that share a sketch form a bucket. Any two near copies within a bucket end up in the same group, and every link
+is verified, yet the pairs of a bucket are never listed:
 
 1. Exact copies are merged first, so each distinct text is one *node*.
 2. Buckets are cut into blocks of bounded size. Within a block, small bitmaps rule out most pairs and rank the others.
-   Every node is aligned with its two most promising partners, which links a family of copies however large it is.
+   Every node is aligned with its two most promising partners, which links nearly all of a family of copies.
 3. Buckets that still hold several groups are searched again, now across their blocks and with ever more partners per
    node, until no pair of different groups is left untried. The largest group of a bucket is not compared with itself.
 
-Alignments thus grow with the number of near copies. Only the comparisons of bitmaps grow with the square of a bucket,
-and only where many texts share a long passage without being near copies; they are spread over bounded tasks.
+Only that last step can grow faster than the corpus. It compares each text that is in a large bucket without being in
+its largest group, as when it merely shares a long passage, with the whole bucket. That is spread over bounded tasks.
 """
 
 from collections.abc import Iterable, Iterator
@@ -53,7 +53,7 @@ def group_near_duplicates(
     A class holds all documents that a chain of near copies connects; ``method`` says what a near copy is. Texts are
     compared whole. Null, empty and blank texts are copies of each other. Ids play no part in the grouping: repeated
     rows get repeated results, and a null id names a class only if it has no other. ``block_nodes`` bounds the work of
-    one task and does not change the result.
+    one task.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), text_of(text).alias("text"))
     nodes, classes = _classify(rows, method, block_nodes)
@@ -96,7 +96,7 @@ def _classify(rows: DataFrame, method: OrderMinHash, block_nodes: int) -> tuple[
     """The nodes, and for each its ``digest, first_id, class_id`` and whether it ``is_first`` in its class."""
     with shuffle_cleanup(rows.sparkSession):
         nodes = _store_nodes(rows, method)
-        groups = _link(_store_members(nodes), rows, method, block_nodes)
+        groups = _link(_store_members(nodes, block_nodes), rows, method, block_nodes)
         grouped = _with_group(nodes.df.select("node", "digest", "first_id"), groups)
         first = "min(struct(first_id IS NULL, first_id, digest))"
         leaders = materialize(
@@ -119,14 +119,14 @@ def _store_nodes(rows: DataFrame, method: OrderMinHash) -> Stored:
     return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _store_members(nodes: Stored) -> Stored:
-    """``node, row_key, size, bitmap, keys, buckets`` for the nodes that share a bucket. Equal buckets count once."""
+def _store_members(nodes: Stored, block_nodes: int) -> Stored:
+    """``node, row_key, size, bitmap, buckets`` for the nodes that share a bucket. Equal small buckets count once."""
     entries = nodes.df.selectExpr("node", "explode(keys) AS key")
     buckets = materialize(
         entries.groupBy("key")
         .agg(*named(count="count(*)", least="min(node)", content="bit_xor(xxhash64(node))"))
         .where("count > 1")
-        .groupBy("count", "least", "content")
+        .groupBy("count", "least", "content", F.expr(f"if(count > {block_nodes}, key, 0)"))
         .agg(F.expr("min(key) AS key"))
         .select("key", "count")
     )
@@ -136,7 +136,7 @@ def _store_members(nodes: Stored) -> Stored:
         .groupBy("node")
         .agg(F.expr("collect_list(struct(key, count)) AS buckets"))
         .join(nodes.df, "node")
-        .select("node", _row_key(F.col("first_id"), F.col("digest"), "row_key"), "size", "bitmap", "keys", "buckets"),
+        .select("node", _row_key(F.col("first_id"), F.col("digest"), "row_key"), "size", "bitmap", "buckets"),
         largest_bucket="coalesce(max(array_max(buckets.count)), 0)",
     )
 
@@ -149,11 +149,15 @@ def _link(members: Stored, rows: DataFrame, method: OrderMinHash, block_nodes: i
     tried, links, link_count = proposals.df, verified.df, verified.rows
     groups = materialize(component_labels(links, link_count))
 
-    blocks_have_met = members.metrics["largest_bucket"] <= block_nodes
-    while proposals.metrics["unfinished"] or not blocks_have_met:
-        tiles = _open_tiles(members, groups, proposals, block_nodes, blocks_have_met)
-        quota, blocks_have_met = quota * _QUOTA_GROWTH, True
-        proposals = _store_proposals(tiles, tried, method, quota)
+    entries = members.df.selectExpr("node", "inline(buckets)").selectExpr("*", f"count > {block_nodes} AS is_split")
+    has_split_buckets = members.metrics["largest_bucket"] > block_nodes
+    while proposals.metrics["unfinished"] or has_split_buckets:
+        still_open = _store_open_buckets(entries, groups, proposals)
+        if not still_open.rows:
+            break
+        entries, has_split_buckets = still_open.df.selectExpr("key", "node", "false AS is_split"), False
+        quota *= _QUOTA_GROWTH
+        proposals = _store_proposals(_all_tiles(still_open, members, block_nodes), tried, method, quota)
         tried = tried.unionByName(proposals.df)
         if proposals.rows and (verified := _verify(proposals, texts, method)).rows:
             links, link_count = links.unionByName(verified.df), link_count + verified.rows
@@ -178,40 +182,46 @@ def _first_tiles(members: Stored, block_nodes: int) -> DataFrame:
     """The members of each block of each bucket, all looking for partners within it."""
     block = f"pmod(xxhash64(node, key), ceil(count / {block_nodes}))"
     entries = members.df.selectExpr("node", "node AS group", "size", "bitmap", "true AS is_asking", "inline(buckets)")
-    return entries.selectExpr("*", f"{block} AS block", f"{block} AS other_block", "array(key) AS keys")
+    return entries.selectExpr("*", f"{block} AS block", f"{block} AS other_block")
 
 
-def _open_tiles(
-    members: Stored, groups: Stored, proposals: Stored, block_nodes: int, blocks_have_met: bool
-) -> DataFrame:
-    """The members of the buckets that may still hold an untried link, once for each block that theirs is to meet.
+def _store_open_buckets(entries: DataFrame, groups: Stored, proposals: Stored) -> Stored:
+    """``key, node, group`` for the buckets that hold several groups and may hold an untried link between them.
 
-    The *strays* of a bucket, those outside its largest group, fill its first blocks, and that group fills the rest.
-    Each block of strays meets itself and every later block, and only strays look for partners. A pair that shares
-    several buckets is left to the one with the least key.
+    A family fills one bucket per sketch. So those with the same largest group become one, with that group as its key.
     """
+    grouped = _with_group(entries.select("key", "node", "is_split"), groups)
     unfinished = proposals.df.where("v IS NULL").selectExpr("u AS node", "true AS is_unfinished")
-    grouped = _with_group(members.df, groups).selectExpr("node", "group", "size", "bitmap", "keys", "inline(buckets)")
-    is_open = "is_unfinished" if blocks_have_met else f"is_unfinished OR count > {block_nodes}"
     buckets = materialize(
         grouped.join(as_build_side(unfinished, proposals.metrics["unfinished"]), "node", "left")
         .groupBy("key", "group")
-        .agg(*named(nodes="count(*)", is_open=f"bool_or({is_open})"))
+        .agg(*named(nodes="count(*)", is_open="bool_or(is_unfinished OR is_split)"))
         .groupBy("key")
-        .agg(
+        .agg(*named(count="sum(nodes)", is_open="bool_or(is_open) AND count(*) > 1", largest="max_by(group, nodes)"))
+        .where("is_open")
+    )
+    in_open = lookup(grouped, buckets.df, ["key"], table_size=buckets.rows, key_counts=buckets.df)
+    return materialize(in_open.selectExpr("largest AS key", "node", "group").distinct())
+
+
+def _all_tiles(entries: Stored, members: Stored, block_nodes: int) -> DataFrame:
+    """The members of open buckets, once for each block that theirs is to meet.
+
+    The *strays* of a bucket, those outside its largest group, fill its first blocks, and that group fills the rest.
+    Each block of strays meets itself and every later block, and only strays look for partners.
+    """
+    is_stray, draw = "group <> key", "xxhash64(node, key)"
+    sizes = materialize(
+        entries.df.groupBy("key").agg(
             *named(
-                count="sum(nodes)",
-                is_open="bool_or(is_open)",
-                main_group="max_by(group, nodes)",
-                main_blocks=f"ceil(max(nodes) / {block_nodes})",
-                stray_blocks=f"ceil((sum(nodes) - max(nodes)) / {block_nodes})",
+                count="count(*)",
+                main_blocks=f"ceil(count_if(NOT {is_stray}) / {block_nodes})",
+                stray_blocks=f"ceil(count_if({is_stray}) / {block_nodes})",
             )
         )
-        .where("is_open AND stray_blocks > 0")
     )
-    in_open = lookup(grouped.drop("count"), buckets.df, ["key"], table_size=buckets.rows, key_counts=buckets.df)
-    is_stray, draw = "group <> main_group", "xxhash64(node, key)"
-    return in_open.selectExpr(
+    placed = lookup(entries.df, sizes.df, ["key"], table_size=sizes.rows, key_counts=sizes.df)
+    return placed.join(members.df.select("node", "size", "bitmap"), "node").selectExpr(
         "*",
         f"if({is_stray}, pmod({draw}, stray_blocks), stray_blocks + pmod({draw}, main_blocks)) AS block",
         f"explode(sequence(0L, stray_blocks + if({is_stray}, main_blocks, 0) - 1)) AS other_block",
@@ -230,8 +240,8 @@ def _store_proposals(tiles: DataFrame, tried: DataFrame | None, method: OrderMin
     outcomes = f"CASE WHEN place > {quota} THEN array(NULL) WHEN has_more THEN array(v, NULL) ELSE array(v) END"
     proposals = (
         tiles.groupBy("key", *named(low="least(block, other_block)", high="greatest(block, other_block)"))
-        .agg(F.expr("sort_array(collect_list(struct(size, node, group, block, is_asking, keys, bitmap))) AS nodes"))
-        .selectExpr("key", "low = high AS is_single_block", "nodes")
+        .agg(F.expr("sort_array(collect_list(struct(size, node, group, block, is_asking, bitmap))) AS nodes"))
+        .selectExpr("low = high AS is_single_block", "nodes")
         .mapInArrow(propose, "u BIGINT, v BIGINT, distance FLOAT, has_more BOOLEAN")
         .withColumn("place", place)
         .where(F.col("place") <= quota + 1)
@@ -273,20 +283,15 @@ def _align(batches: Batches, method: OrderMinHash) -> Iterator[pa.RecordBatch]:
 def _propose(batches: Batches, method: OrderMinHash, most: int) -> Iterator[pa.RecordBatch]:
     """For each asking node of each tile, the ``most`` nearest nodes of other groups that its bitmap leaves possible."""
     for tiles in in_slices(batches):
-        *facts, keys, bitmaps = tiles["nodes"].flatten().flatten()
-        facts = [fact.to_numpy(zero_copy_only=False) for fact in facts]
-        facts.append(keys.flatten().to_numpy().reshape(len(keys), -1))
-        bitmaps, found = bitmaps.to_pylist(), []
+        *facts, bitmaps = tiles["nodes"].flatten().flatten()
+        facts, bitmaps, found = [fact.to_numpy(zero_copy_only=False) for fact in facts], bitmaps.to_pylist(), []
         extents = pairwise(bounds_of(tiles["nodes"].value_lengths().to_numpy()))
-        for (start, stop), tile in zip(extents, tiles.drop_columns("nodes").to_pylist(), strict=True):
-            size, node, group, block, is_asking, keys = (fact[start:stop] for fact in facts)
+        for (start, stop), is_single_block in zip(extents, tiles["is_single_block"].to_pylist(), strict=True):
+            size, node, group, block, is_asking = (fact[start:stop] for fact in facts)
             asking = np.flatnonzero(is_asking)
             distances = method.least_distances(size, bitmaps[start:stop], asking)
-            meets = (group[asking, None] != group) & ((block[asking, None] != block) | tile["is_single_block"])
+            meets = (group[asking, None] != group) & ((block[asking, None] != block) | is_single_block)
             row, v = np.nonzero(np.isfinite(distances) & meets)
-            for sketch in keys.T[(keys < tile["key"]).any(axis=0)]:
-                is_first_meeting = (sketch[asking[row]] != sketch[v]) | (sketch[v] >= tile["key"])
-                row, v = row[is_first_meeting], v[is_first_meeting]
             counts = np.bincount(row)
             nearest = np.lexsort((distances[row, v], row))[ranges(bounds_of(counts)[:-1], np.minimum(counts, most))]
             row, v = row[nearest], v[nearest]
