@@ -7,7 +7,6 @@ edit distance decides each of them. The result is the same as that of aligning e
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
