@@ -69,6 +69,29 @@ def test_crowds_take_few_alignments(spark, alignments):
     assert sum(pairs for pairs, _ in alignments) < 4 * len(texts)
 
 
+def test_texts_that_only_share_a_passage_leave_their_bucket_and_no_link_is_lost(spark, as_if_large, monkeypatch):
+    node_counts, thin_out = [], near_duplicates._thin_out_crowds
+
+    def counting(entries, *arguments):
+        thinned = thin_out(entries, *arguments)
+        node_counts.append([stored.df.select("node").distinct().count() for stored in (entries, thinned)])
+        return thinned
+
+    monkeypatch.setattr(near_duplicates, "_thin_out_crowds", counting)
+    monkeypatch.setattr(near_duplicates, "_CROWD_BLOCKS", 4)
+    rng = random.Random(0)
+    passage = words(rng, 84)
+    texts = [passage + words(rng, 40) for _ in range(200)]
+    texts += [edited(rng, text, 1) for text in texts[:10]]
+    # These have exactly 80 of their 100 k-mers in common, and the last is one word too long.
+    texts += [passage + [f"own{number}"] * size for number, size in enumerate([20, 20, 20, 21])]
+    found = group_near_duplicates(table(spark, [(n, " ".join(text)) for n, text in enumerate(texts)]), block_nodes=1)
+    classes = [row.class_id for row in sorted(found.collect())]
+    assert classes == plain_classes(texts) and classes[-4:] == [210, 210, 210, 213]
+    before, after = node_counts[0]
+    assert before > 200 and after < 100
+
+
 def test_odd_rows(spark):
     rng = random.Random(0)
     text, other, long = prose(rng, 40), prose(rng, 40), words(rng, 150_000)

@@ -9,8 +9,9 @@ is verified, yet the pairs of a bucket are never listed:
 3. Buckets that still hold several groups are searched again, now across their blocks and with ever more partners per
    node, until no pair of different groups is left untried. The largest group of a bucket is not compared with itself.
 
-Only that last step can grow faster than the corpus. It compares each text that is in a large bucket without being in
-its largest group, as when it merely shares a long passage, with the whole bucket. That is spread over bounded tasks.
+Only that last step could grow faster than the corpus, as it compares the texts outside a bucket's largest group with
+the whole bucket. Where they are many, as when they merely share a long passage, their k-mers are counted first, and
+those with too few in common with all other groups together leave the bucket. The rest is spread over bounded tasks.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tricorne.functions.columns import named
-from tricorne.llm.kernels.order_sketch import OrderMinHash
+from tricorne.llm.kernels.order_sketch import OrderMinHash, label_occurrences
 from tricorne.llm.kernels.ragged import as_lists, bounds_of, ranges
 from tricorne.llm.tasks import in_slices, text_of, unused_name
 from tricorne.operators.components import component_labels
@@ -36,6 +37,9 @@ DEFAULT_BLOCK_NODES = 512
 _DIGEST_BYTES = 16
 # How many partners a node tries at first, and how many times more with each further search.
 _FIRST_QUOTA, _QUOTA_GROWTH = 2, 32
+# Sending a text's bitmap to this many blocks moves about as many bytes as counting its k-mers does.
+_CROWD_BLOCKS = 32
+_IS_STRAY = "group <> key"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -155,9 +159,13 @@ def _link(members: Stored, rows: DataFrame, method: OrderMinHash, block_nodes: i
         still_open = _store_open_buckets(entries, groups, proposals)
         if not still_open.rows:
             break
+        sizes = _store_bucket_sizes(still_open, block_nodes)
+        if sizes.metrics["crowded"]:
+            still_open = _thin_out_crowds(still_open, sizes, texts, method)
+            sizes = _store_bucket_sizes(still_open, block_nodes)
         entries, has_split_buckets = still_open.df.selectExpr("key", "node", "false AS is_split"), False
         quota *= _QUOTA_GROWTH
-        proposals = _store_proposals(_all_tiles(still_open, members, block_nodes), tried, method, quota)
+        proposals = _store_proposals(_all_tiles(still_open, sizes, members), tried, method, quota)
         tried = tried.unionByName(proposals.df)
         if proposals.rows and (verified := _verify(proposals, texts, method)).rows:
             links, link_count = links.unionByName(verified.df), link_count + verified.rows
@@ -204,28 +212,57 @@ def _store_open_buckets(entries: DataFrame, groups: Stored, proposals: Stored) -
     return materialize(in_open.selectExpr("largest AS key", "node", "group").distinct())
 
 
-def _all_tiles(entries: Stored, members: Stored, block_nodes: int) -> DataFrame:
+def _store_bucket_sizes(entries: Stored, block_nodes: int) -> Stored:
+    """``key, count, main_blocks, stray_blocks, is_crowded`` for open buckets with nodes outside their largest group."""
+    sizes = entries.df.groupBy("key").agg(
+        *named(
+            count="count(*)",
+            main_blocks=f"ceil(count_if(NOT {_IS_STRAY}) / {block_nodes})",
+            stray_blocks=f"ceil(count_if({_IS_STRAY}) / {block_nodes})",
+        )
+    )
+    with_strays = sizes.where("stray_blocks > 0").selectExpr("*", f"stray_blocks > {_CROWD_BLOCKS} AS is_crowded")
+    return materialize(with_strays, crowded="count_if(is_crowded)")
+
+
+def _thin_out_crowds(entries: Stored, sizes: Stored, texts: DataFrame, method: OrderMinHash) -> Stored:
+    """The entries without the nodes of crowded buckets that cannot have a near copy in another group there.
+
+    A text has all but its edit budget of k-mers in common with a near copy. One that does not share that many with all
+    other groups together shares them with none, so no link is lost. The work is linear in the texts of the crowds.
+    """
+    placed = lookup(entries.df, sizes.df, ["key"], table_size=sizes.rows, key_counts=sizes.df)
+    crowd = placed.where("is_crowded").select("node", "group").distinct().join(texts.hint("merge"), "node")
+    schema = "node BIGINT, group BIGINT, needed BIGINT, kmer BIGINT"
+    kmers = materialize(crowd.mapInArrow(partial(_list_kmers, method=method), schema))
+    uses = kmers.df.groupBy("kmer").agg(*named(count="count(*)", is_shared="min(group) < max(group)"))
+    shared = materialize(uses.where("is_shared").drop("is_shared"))
+    hopeful = (
+        lookup(kmers.df, shared.df.select("kmer"), ["kmer"], "left_semi", table_size=shared.rows, key_counts=shared.df)
+        .groupBy("node", "needed")
+        .count()
+        .where("count >= needed")
+    )
+    kept = placed.where("is_crowded").join(hopeful.hint("merge"), "node", "left_semi")
+    thinned = materialize(kept.unionByName(placed.where("NOT is_crowded")).select(*entries.df.columns))
+    kmers.release()
+    shared.release()
+    return thinned
+
+
+def _all_tiles(entries: Stored, sizes: Stored, members: Stored) -> DataFrame:
     """The members of open buckets, once for each block that theirs is to meet.
 
     The *strays* of a bucket, those outside its largest group, fill its first blocks, and that group fills the rest.
     Each block of strays meets itself and every later block, and only strays look for partners.
     """
-    is_stray, draw = "group <> key", "xxhash64(node, key)"
-    sizes = materialize(
-        entries.df.groupBy("key").agg(
-            *named(
-                count="count(*)",
-                main_blocks=f"ceil(count_if(NOT {is_stray}) / {block_nodes})",
-                stray_blocks=f"ceil(count_if({is_stray}) / {block_nodes})",
-            )
-        )
-    )
+    draw = "xxhash64(node, key)"
     placed = lookup(entries.df, sizes.df, ["key"], table_size=sizes.rows, key_counts=sizes.df)
     return placed.join(members.df.select("node", "size", "bitmap"), "node").selectExpr(
         "*",
-        f"if({is_stray}, pmod({draw}, stray_blocks), stray_blocks + pmod({draw}, main_blocks)) AS block",
-        f"explode(sequence(0L, stray_blocks + if({is_stray}, main_blocks, 0) - 1)) AS other_block",
-        f"{is_stray} AS is_asking",
+        f"if({_IS_STRAY}, pmod({draw}, stray_blocks), stray_blocks + pmod({draw}, main_blocks)) AS block",
+        f"explode(sequence(0L, stray_blocks + if({_IS_STRAY}, main_blocks, 0) - 1)) AS other_block",
+        f"{_IS_STRAY} AS is_asking",
     )
 
 
@@ -274,6 +311,16 @@ def _profile(batches: Batches, method: OrderMinHash) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(columns, ["doc_id", "digest", "size", "bitmap", "keys"])
 
 
+def _list_kmers(batches: Batches, method: OrderMinHash) -> Iterator[pa.RecordBatch]:
+    """Each occurrence-labelled k-mer of each node, with the number of them ``needed`` for a near copy."""
+    for rows in in_slices(batches):
+        labelled = [label_occurrences(kmers) for kmers in method.kmers(rows["text"])]
+        sizes = np.array([len(kmers) for kmers in labelled])
+        facts = {"node": rows["node"], "group": rows["group"], "needed": sizes - method.budget(sizes)}
+        columns = {name: np.repeat(np.asarray(fact), sizes) for name, fact in facts.items()}
+        yield pa.record_batch(columns | {"kmer": np.concatenate(labelled).view(np.int64)})
+
+
 def _align(batches: Batches, method: OrderMinHash) -> Iterator[pa.RecordBatch]:
     for pairs in in_slices(batches):
         verdicts = map(method.are_near, method.kmers(pairs["u_text"]), method.kmers(pairs["v_text"]))
