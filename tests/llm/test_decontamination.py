@@ -32,6 +32,40 @@ def test_matches_equal_those_of_aligning_everything(spark, error_rate, block_byt
     assert 10 < sum(bool(row.matches) for row in found) < 140
 
 
+def test_excerpts_of_long_items_match_as_if_every_passage_were_aligned(spark):
+    rng = random.Random(0)
+    items = [words(rng, size) for size in (9, 10, 11, 20, 43)]
+    excerpts = [item[rng.randrange(len(item) - 4) :][: rng.randint(5, 25)] for item in items * 20] + items
+    docs = [words(rng, 5) + edited(rng, excerpt, n % 3) + words(rng, 5) for n, excerpt in enumerate(excerpts)]
+    tables = (
+        table(spark, [(number, " ".join(text)) for number, text in enumerate(texts)], schema)
+        for texts, schema in [(docs, "doc_id BIGINT, text STRING"), (items, ITEMS)]
+    )
+    found = with_matches(*tables, passage_words=10).orderBy("doc_id").collect()
+
+    def expected(doc):
+        for number, item in enumerate(items):
+            passages = [item[start : start + 10] for start in range(0, len(item) - 10, 5)] + [item[-10:]]
+            for patterns in ([item], passages):
+                rows = [last_row(pattern, doc, free_start=True) for pattern in patterns]
+                distance, end = min((min(row), row.index(min(row))) for row in rows)
+                if distance <= len(patterns[0]) // 5:
+                    yield distance, number, end
+                    break
+
+    assert [[*map(tuple, row.matches)] for row in found] == [sorted(expected(doc)) for doc in docs]
+    assert 20 < sum(bool(row.matches) for row in found) < 90
+
+
+def test_by_default_a_long_excerpt_is_a_leak_and_a_short_quotation_is_none(spark):
+    item = words(random.Random(0), 1000)
+    docs = table(spark, [(1, " ".join(item[333:429])), (2, " ".join(item[333:360]))])
+    benchmark = table(spark, [(1, " ".join(item))], ITEMS)
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark).collect()] == [2]
+    with pytest.raises(ValueError, match="at least 5 words"):
+        with_matches(docs, benchmark, passage_words=4)
+
+
 def test_odd_rows(spark):
     question = "What is the café’s name, and who owns it?"
     items = [(1, question), (1, question), (None, "no id but enough words"), (2, None), (3, "?!"), (4, "Yes.")]

@@ -3,6 +3,8 @@
 An item that may differ by k edits is split into k + 1 pieces. The edits cannot touch them all, so every occurrence
 holds one piece unchanged. Exact hits of the pieces therefore point to all places worth a look, and the bit-parallel
 edit distance decides each of them. The result is the same as that of aligning every item with every document.
+
+A long item, such as a reading test, often leaks only in part. Its overlapping passages are looked for in the same way.
 """
 
 import math
@@ -16,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tricorne.llm.kernels.alignment import best_occurrence
-from tricorne.llm.kernels.ragged import Words, ranges
+from tricorne.llm.kernels.ragged import Words, bounds_of, ranges
 from tricorne.llm.kernels.trie import Trie
 from tricorne.llm.tasks import PerWorker, sliced_udf, text_of, unused_name
 from tricorne.plans.materialize import frees_scratch, materialize
 
 DEFAULT_ERROR_RATE = 0.2
 DEFAULT_MIN_WORDS = 5
+DEFAULT_PASSAGE_WORDS = 64
 DEFAULT_BLOCK_BYTES = 16 << 20
 
 _NOT_WORD = r"[^\p{L}\p{M}\p{N}]+"
@@ -39,6 +42,7 @@ def with_matches(
     error_rate: float = DEFAULT_ERROR_RATE,
     min_words: int = DEFAULT_MIN_WORDS,
     block_bytes: int = DEFAULT_BLOCK_BYTES,
+    passage_words: int = DEFAULT_PASSAGE_WORDS,
 ) -> DataFrame:
     """Add to each document the list of the ``item_id, text`` rows of a benchmark that occur in it.
 
@@ -46,6 +50,10 @@ def with_matches(
     document is at most ``floor(error_rate * n)`` inserted, deleted or replaced words away. Each entry gives the
     ``item_id``, the least ``distance``, and the ``end_word`` of the first stretch with it. The nearest come first.
 
+    An item of more than ``passage_words`` words also occurs where one of its passages of that length does. They overlap
+    by half, so every excerpt one and a half times as long holds one. Unless the whole item occurs too, the entry is
+    that of the nearest passage.
+
     An item of fewer than ``min_words`` words would turn up by chance, so it matches only a document that has no other
     words. Null, empty and wordless texts match nothing on either side. Repeated items count once, a null id is
     reported as null, and each document row is judged on its own and in full.
@@ -54,6 +62,8 @@ def with_matches(
     """
     if not 0 <= error_rate < 1:
         raise ValueError(f"the error rate must be at least 0 and below 1, got {error_rate}")
+    if passage_words < max(min_words, 2):
+        raise ValueError(f"a passage needs at least {max(min_words, 2)} words, got {passage_words}")
     stored = materialize(
         items.select("item_id", text_of("text").alias("text")).distinct(),
         size="coalesce(sum(octet_length(text) + 16), 1)",
@@ -62,7 +72,7 @@ def with_matches(
 
     def matches_in(block: int) -> Column:
         own = stored.df.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        return _matches(docs, text, own, error_rate, min_words)
+        return _matches(docs, text, own, error_rate, min_words, passage_words)
 
     found, previous = unused_name(docs, "found"), None
     docs = docs.withColumn(found, matches_in(0))
@@ -82,8 +92,10 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
     return with_matches(docs, items, output=found, **options).where(F.size(found) == 0).drop(found)
 
 
-def _matches(docs: DataFrame, text: str, items: pa.Table, error_rate: float, min_words: int) -> Column:
-    matcher = PerWorker(docs.sparkSession, _Matcher, items, error_rate, min_words)
+def _matches(
+    docs: DataFrame, text: str, items: pa.Table, error_rate: float, min_words: int, passage_words: int
+) -> Column:
+    matcher = PerWorker(docs.sparkSession, _Matcher, items, error_rate, min_words, passage_words)
     result = pa.list_(pa.struct({"distance": pa.int32(), "item_id": items["item_id"].type, "end_word": pa.int32()}))
 
     def benchmark_matches(texts: pa.Array) -> pa.Array:
@@ -98,49 +110,67 @@ def _plain_words(texts: pa.Array) -> Words:
     return words._replace(distinct=spaced).split_at(_NOT_WORD)
 
 
+def _with_passages(items: Words, size: int) -> tuple[Words, np.ndarray]:
+    """The items followed by the passages of the long ones, and for each of these the number of its item."""
+    spare, step = np.diff(items.bounds) - size, size // 2
+    counts = np.where(spare > 0, -(-spare // step) + 1, 0)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    starts = items.bounds[owners] + np.minimum(ranges(np.zeros_like(counts), counts) * step, spare[owners])
+    sizes = np.full(len(starts), size)
+    codes = np.append(items.codes, items.codes[ranges(starts, sizes)])
+    bounds = bounds_of(np.append(spare + size, sizes))
+    return Words(items.distinct, codes, bounds), np.append(np.arange(len(counts)), owners)
+
+
 class _Matcher:
-    """The pieces of a block of items."""
+    """The pieces of the *patterns* of a block of items, which are the items themselves and their passages."""
 
-    def __init__(self, items: pa.Table, error_rate: float, min_words: int):
+    def __init__(self, items: pa.Table, error_rate: float, min_words: int, passage_words: int):
         self._ids, self._min_words = items["item_id"].to_pylist(), min_words
-        self._items = _plain_words(items["text"].combine_chunks())
-        self._sizes = np.diff(self._items.bounds)
+        self._patterns, self._item_of = _with_passages(_plain_words(items["text"].combine_chunks()), passage_words)
+        self._sizes = np.diff(self._patterns.bounds)
         self._budgets = np.floor(np.round(error_rate * self._sizes, 9)).astype(np.int64)
 
         counts = np.minimum(self._budgets + 1, self._sizes)
-        self._item_of = np.repeat(np.arange(len(counts)), counts)
-        self._offset_of = ranges(np.zeros_like(counts), counts) * self._sizes[self._item_of] // counts[self._item_of]
-        starts = self._items.bounds[self._item_of] + self._offset_of
-        self._trie = Trie(self._items.codes, np.append(starts, len(self._items.codes)))
+        self._pattern_of = np.repeat(np.arange(len(counts)), counts)
+        self._offset_of = ranges(np.zeros_like(counts), counts) * self._sizes[self._pattern_of] // counts[self._pattern_of]
+        starts = self._patterns.bounds[self._pattern_of] + self._offset_of
+        self._trie = Trie(self._patterns.codes, np.append(starts, len(self._patterns.codes)))
         self._by_stand_in = np.argsort(self._trie.stand_in)
         self._twins = np.bincount(self._trie.stand_in, minlength=len(starts))
         self._first_twin = np.cumsum(self._twins) - self._twins
 
     def match(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, ``(distance, item_id, end_word)`` of the items that occur in it."""
-        words, unknown = _plain_words(texts), len(self._items.distinct)
-        vocabulary = self._items.distinct.cast(words.distinct.type)
+        words, unknown = _plain_words(texts), len(self._patterns.distinct)
+        vocabulary = self._patterns.distinct.cast(words.distinct.type)
         symbols = pc.index_in(words.distinct, vocabulary).fill_null(unknown).to_numpy()[words.codes]
+        occurrences = defaultdict(list)
+        for (doc, pattern), starts in self._candidates(symbols, words.bounds).items():
+            if found := self._verify(pattern, symbols[words.bounds[doc] : words.bounds[doc + 1]], starts):
+                is_passage = pattern >= len(self._ids)
+                occurrences[doc, self._item_of[pattern]].append((is_passage, *found))
         matches = [[] for _ in range(len(texts))]
-        for (doc, item), starts in self._candidates(symbols, words.bounds).items():
-            if found := self._verify(item, symbols[words.bounds[doc] : words.bounds[doc + 1]], starts):
-                matches[doc].append(found)
+        for (doc, item), found in occurrences.items():
+            _, distance, end = min(found)
+            matches[doc].append((distance, self._ids[item], end))
         return matches
 
     def _candidates(self, symbols: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """For each text and item with a piece in common, where the item would start if it were unchanged."""
+        """For each text and pattern with a piece in common, where the pattern would start if it were unchanged."""
         candidates = defaultdict(set)
         for places, stand_ins in self._trie.find(symbols):
             pieces = self._by_stand_in[ranges(self._first_twin[stand_ins], self._twins[stand_ins])]
             places = np.repeat(places, self._twins[stand_ins])
             docs = np.searchsorted(bounds, places, "right") - 1
             starts = places - bounds[docs] - self._offset_of[pieces]
-            for doc, item, start in zip(docs.tolist(), self._item_of[pieces].tolist(), starts.tolist(), strict=True):
-                candidates[doc, item].add(start)
+            for doc, pattern, start in np.column_stack([docs, self._pattern_of[pieces], starts]).tolist():
+                candidates[doc, pattern].add(start)
         return candidates
 
-    def _verify(self, item: int, doc: np.ndarray, starts: set[int]) -> tuple | None:
-        size, budget = int(self._sizes[item]), int(self._budgets[item])
+    def _verify(self, pattern: int, doc: np.ndarray, starts: set[int]) -> tuple[int, int] | None:
+        """The least distance of a pattern and the first end with it, if that is within the budget."""
+        size, budget = int(self._sizes[pattern]), int(self._budgets[pattern])
         if size < self._min_words and len(doc) > size:
             return None
         windows = []
@@ -148,7 +178,7 @@ class _Matcher:
             if not windows or start - budget > windows[-1][1]:
                 windows.append([max(start - budget, 0), 0])
             windows[-1][1] = start + size + budget
-        pattern = self._items.codes[self._items.bounds[item] :][:size].tolist()
-        found = ((*best_occurrence(pattern, doc[left:right].tolist()), left) for left, right in windows)
+        wanted = self._patterns.codes[self._patterns.bounds[pattern] :][:size].tolist()
+        found = ((*best_occurrence(wanted, doc[left:right].tolist()), left) for left, right in windows)
         distance, end = min((distance, left + end) for distance, end, left in found)
-        return (distance, self._ids[item], end) if distance <= budget else None
+        return (distance, end) if distance <= budget else None
