@@ -20,6 +20,21 @@ LAYOUTS = {
         "<div class='wide ad'>a</div><p id=x>b</p><i>c</i><b>d</b><u class=ad style='display:inline'>e</u>",
         "c\nd\ne",
     ),
+    "later rule wins": (
+        "<style>.on {display:inline} .off {display:none} .shown {display:inline}</style>"
+        "<i class='off on'>a</i><i class='shown off'>b</i>",
+        "b",
+    ),
+    "more specific rule wins": (
+        "<style>#x {display:inline} i.off {display:none} .on {display:inline}</style>"
+        "<i class='off on'>a</i><i id=x class=off>b</i>",
+        "b",
+    ),
+    "important rule wins": (
+        "<style>.off {display:none !important} .off, #x {display:inline}</style><i id=x class=off>a</i>"
+        "<i class=off style='display:inline'>b</i><i class=off style='display:inline!important'>c</i>",
+        "c",
+    ),
     "misnested": ("<b hidden><p>a</b></p>b</span></div>c", "bc"),
     "preformatted": ("x<pre>\n a  b\r\n\n  c</pre>y", "x\n\n a  b\n\n  c\n\ny"),
     "lists": (
@@ -27,6 +42,8 @@ LAYOUTS = {
         "- a\n  9. b\n  10. c\n      d\n\n- e\n\nf",
     ),
     "reversed list": ("<ol reversed><li>a<li><li>c</ol>", "3. a\n1. c"),
+    "lettered list": ("<ol type=a start=26><li>x<li>y<li value=0>z<li>w</ol>", "z. x\naa. y\n0. z\na. w"),
+    "roman list": ("<ol type=I start=4><li>a<li value=1994>b<li value=4000>c</ol>", "IV. a\nMCMXCIV. b\n4000. c"),
     "definitions": ("<dl><dt>term<dd>sense<dt>next</dl><blockquote>said</blockquote>", "term\n  sense\nnext\n\n  said"),
     "table": (
         "<table><caption>Stock<tr><th>Item<th>Count<tr><td>Nut<td align=right>7<tr><td>東京都<td>12</table>after",

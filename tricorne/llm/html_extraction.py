@@ -14,7 +14,7 @@ def extract_text(pages: DataFrame, html: str = "html", output: str = "text") ->
     - Heads, scripts, comments and fallback content are hidden. So is what the ``hidden`` attribute, ``display`` or
       ``visibility`` hides, be it inline or by a tag, class or id rule in the page's own style sheets.
     - Blocks get their own lines, and paragraphs a blank line between them. White space collapses outside ``pre``.
-    - List items get a dash or their number, and nested lists are indented.
+    - List items get a dash or their number, letter or Roman numeral, and nested lists are indented.
     - Table cells are padded into columns, spans included. A cell of over 60 characters pushes only its own row along.
 
     All visible text is kept, menus and footers too. A null or empty page gives an empty text. Pages of any length and

@@ -4,7 +4,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count, repeat
+from string import ascii_lowercase
 from typing import NamedTuple
 
 from tricorne.llm.kernels.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, TABLE_SECTIONS, Element, parse
@@ -22,20 +22,27 @@ _MAX_INDENT = 40
 _MAX_COLUMN_WIDTH = 60
 _MAX_COLUMN_SPAN = 1000
 
+# The Roman numerals, largest first.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+# An element's own style outweighs every selector.
+_OWN_STYLE_WEIGHT = 8
+
 _COLLAPSIBLE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)")
+_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)(\s*!\s*important)?")
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 # Steps yield the steps of their children instead of calling them, so that no depth of nesting overflows the stack.
 Steps = Iterator["Steps"]
+# The last normal and the last important declaration of each property.
+Declarations = dict[tuple[str, bool], "_Declaration"]
 
 
 def render(html: str) -> str:
     """The visible text of a page."""
     root, sheets = parse(html.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n"))
     page = _Flow()
-    steps = [_lay_out(root, page, _Context(_simple_rules(sheets), repeat("- ")))]
+    steps = [_lay_out(root, page, _Context(_simple_rules(sheets), _Markers()))]
     while steps:
         if inner := next(steps[-1], None):
             steps.append(inner)
@@ -44,11 +51,38 @@ def render(html: str) -> str:
     return page.text()
 
 
+class _Declaration(NamedTuple):
+    """Of several for one property, the greatest applies."""
+
+    is_important: bool
+    weight: int
+    place: int
+    name: str
+    value: str
+
+
+@dataclass
+class _Markers:
+    """Marks the items of a list: with dashes, or counting in the ``style`` that its ``type`` attribute names."""
+
+    style: str | None = None
+    number: int = 1
+    step: int = 1
+
+    def take(self, item: Element) -> str:
+        if self.style is None:
+            return "- "
+        number = _number(item, "value", self.number)
+        self.number = number + self.step
+        numeral = _numeral(number, self.style.lower())
+        return f"{numeral.upper() if self.style.isupper() else numeral}. "
+
+
 class _Context(NamedTuple):
     """What an element inherits."""
 
-    rules: dict[str, dict[str, str]]
-    markers: Iterator[str]
+    rules: dict[str, Declarations]
+    markers: _Markers
     is_visible: bool = True
     keeps_space: bool = False
 
@@ -103,7 +137,7 @@ def _lay_out(element: Element, flow: _Flow, context: _Context) -> Steps:
         return
     context = _inherit(element, style, context)
     margin = _margin(tag, style, is_nested=flow.indent > 0)
-    marker = next(context.markers) if tag == "li" and margin else ""
+    marker = context.markers.take(element) if tag == "li" and margin else ""
     indent = 2 if tag in ("blockquote", "dd") else len(marker)
     flow.separate(margin)
     flow.indent, flow.marker = flow.indent + indent, (flow.marker + marker)[-_MAX_INDENT:]
@@ -121,31 +155,41 @@ def _contents(children: list[Element | str], flow: _Flow, context: _Context) ->
 
 
 def _style(element: Element, context: _Context) -> dict[str, str]:
-    """The declarations that apply to an element: defaults, then rules by tag, class and id, then its own."""
+    """The declarations that apply to an element: defaults, then rules and its own style in cascade order."""
     tag, attributes = element.tag, element.attributes
     if tag in _HIDDEN:
         return {"display": "none"}
     is_hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
     style = {"display": "none"} if is_hidden else {}
+    declared: list[_Declaration] = []
     if context.rules:
         names = ["", *(f".{name}" for name in attributes.get("class", "").split()), f"#{attributes.get('id', '')}"]
-        for name in names:
-            style |= context.rules.get(name, {}) | context.rules.get(tag + name, {})
+        for selector in context.rules.keys() & [*names, *(tag + name for name in names)]:
+            declared += context.rules[selector].values()
     if "style" in attributes:
-        style.update(_DECLARATION.findall(attributes["style"].lower()))
+        declared += _declarations(attributes["style"], _OWN_STYLE_WEIGHT, 0).values()
+    for declaration in sorted(declared):
+        style[declaration.name] = declaration.value
     return style
 
 
-def _simple_rules(sheets: str) -> dict[str, dict[str, str]]:
+def _declarations(text: str, weight: int, place: int) -> Declarations:
+    found = _DECLARATION.findall(text.lower())
+    return {(name, bool(mark)): _Declaration(bool(mark), weight, place, name, value) for name, value, mark in found}
+
+
+def _simple_rules(sheets: str) -> dict[str, Declarations]:
     """The declarations that matter here, by selector. Rules nested in others, such as media queries, are left out."""
     rules, depth, selectors = {}, 0, ""
     pieces = re.split(r"([{}])", _COMMENT.sub("", sheets))
-    for text, brace in zip(pieces[::2], pieces[1::2]):
+    for place, (text, brace) in enumerate(zip(pieces[::2], pieces[1::2])):
         if brace == "{" and depth == 0:
             selectors = text.rpartition(";")[2]
-        elif brace == "}" and depth == 1 and (declarations := _DECLARATION.findall(text.lower())):
+        elif brace == "}" and depth == 1 and (declarations := _declarations(text, 0, place)):
             for selector in filter(None, map(str.strip, selectors.split(","))):
-                rules.setdefault(selector, {}).update(declarations)
+                weight = 4 * ("#" in selector) + 2 * ("." in selector) + selector[0].isalpha()
+                weighted = {key: declaration._replace(weight=weight) for key, declaration in declarations.items()}
+                rules.setdefault(selector, {}).update(weighted)
         depth = depth + 1 if brace == "{" else max(depth - 1, 0)
     return rules
 
@@ -158,8 +202,23 @@ def _inherit(element: Element, style: dict[str, str], context: _Context) -> _Con
     if element.tag == "ol":
         items = sum(not isinstance(child, str) and child.tag == "li" for child in element.children)
         first, step = (items, -1) if "reversed" in element.attributes else (1, 1)
-        return context._replace(markers=map("{}. ".format, count(_number(element, "start", first), step)))
-    return context._replace(markers=repeat("- ")) if element.tag in LISTS else context
+        markers = _Markers(element.attributes.get("type", "1"), _number(element, "start", first), step)
+        return context._replace(markers=markers)
+    return context._replace(markers=_Markers()) if element.tag in LISTS else context
+
+
+def _numeral(number: int, style: str) -> str:
+    """A number in letters for style ``a`` and in Roman numerals for ``i``, where it has such a form; else in digits."""
+    numeral = ""
+    if style == "a":
+        while number > 0:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            numeral = ascii_lowercase[letter] + numeral
+    elif style == "i" and 0 < number < 4000:
+        for letters, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            numeral += letters * times
+    return numeral or str(number)
 
 
 def _margin(tag: str, style: dict[str, str], is_nested: bool) -> int:
