@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tricorne.llm.kernels.ragged import Words, as_lists
+from tricorne.llm.model_files import load_model, save_model
 from tricorne.llm.tasks import PerWorker, sliced_udf, text_of
 
 UNDETERMINED = "und"
@@ -70,6 +71,16 @@ class LanguageIdentifier:
         in_order = sorted(counts, key=lambda lang: (-counts[lang], lang))
         return cls({lang: f" {lists.get(lang, '')} ".encode() for lang in in_order})
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote."""
+        dictionaries, _ = load_model(spark, path, cls)
+        return cls({lang: words.encode() for lang, words in dictionaries.items()})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the dictionaries in a new folder."""
+        save_model(spark, path, type(self), {lang: words.decode() for lang, words in self.dictionaries.items()})
+
     def identify(self, docs: DataFrame, text: str = "text", min_margin: float = DEFAULT_MIN_MARGIN) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``rejected`` to each row, in one pass without a shuffle.
 

@@ -17,12 +17,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricorne.functions.columns import named
 from tricorne.llm.kernels.lattice import WORD_START, PieceModel
 from tricorne.llm.kernels.ragged import Words, as_lists
+from tricorne.llm.model_files import load_model, save_model
 from tricorne.llm.tasks import PerWorker, in_slices, text_of
 from tricorne.llm.vocabularies import SCORED_VOCABULARY, read_vocabulary
 from tricorne.plans.joins import lookup
@@ -99,6 +100,23 @@ class LatticeModel:
         end = (documents + 1) / (total_uses + documents + 2)
         return cls(words, documents, pieces, np.log(weights * (1 - end)), math.log(end))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote. The word counts stay where they are."""
+        saved, words = load_model(spark, path, cls)
+        pieces = [bytes.fromhex(piece) for piece in saved["pieces"]]
+        return cls(words, saved["documents"], pieces, np.array(saved["log_weights"]), saved["log_end"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model in a new folder. Until then, its word counts last only as long as the application."""
+        parameters = {
+            "documents": self.documents,
+            "pieces": [piece.hex() for piece in self.pieces],
+            "log_weights": self.log_weights.tolist(),
+            "log_end": self.log_end,
+        }
+        save_model(spark, path, type(self), parameters, self.words)
+
     def score(
         self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", common_words: int = 250_000
     ) -> DataFrame:

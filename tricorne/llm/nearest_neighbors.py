@@ -11,11 +11,12 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tricorne.llm.kernels.hamming import MultiIndex, learn_projection
 from tricorne.llm.kernels.ragged import as_lists
+from tricorne.llm.model_files import load_model, save_model
 from tricorne.llm.tasks import sliced_udf
 from tricorne.plans.materialize import Stored, frees_scratch, materialize
 
@@ -80,6 +81,23 @@ class HammingIndex:
         radius = int(distances[max(math.ceil(recall * len(distances)) - 1, 0)])
         return replace(exhaustive, radius=radius, recall=float(np.mean(distances <= radius)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote. The entries stay where they are."""
+        saved, entries = load_model(spark, path, cls)
+        return cls(entries, np.array(saved.pop("center")), np.array(saved.pop("projection")), **saved)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the index in a new folder. Until then, its entries last only as long as the application."""
+        parameters = {
+            "center": self.center.tolist(),
+            "projection": self.projection.tolist(),
+            "radius": self.radius,
+            "recall": self.recall,
+            "shard_rows": self.shard_rows,
+        }
+        save_model(spark, path, type(self), parameters, self.entries)
+
     @frees_scratch
     def search(
         self,
