@@ -1,6 +1,7 @@
 """The running triangle estimate over a stream of edge-list files, with a fixed amount of state."""
 
 import logging
+import math
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,9 @@ from tricorne.streaming.state import Table
 
 POLICIES = ("phased", "uniform")
 
+_SAMPLE_COLUMNS = ("row_no", "src", "dst")
+_SAMPLE_ROWS_PER_TASK = 100_000
+
 log = logging.getLogger(__name__)
 
 
@@ -97,27 +101,37 @@ class EdgeFileEstimate(StreamJob):
         first_row_no = seen - batch_edges
         rows = lines.df.where(HAS_BOTH_ENDS).selectExpr(f"position + {first_row_no} AS row_no", "*")
 
-        admitted = self._offer(rows, first_row_no, seen)
-        sampled_at = wall_clock("batch sampled")
+        evicts = seen > self.capacity and (self.policy == "uniform" or first_row_no >= self.capacity)
+        if evicts:
+            sample = written = self._resample(rows, first_row_no, seen)
+        else:
+            written = rows.where(f"row_no < {self.capacity}").select(*_SAMPLE_COLUMNS)
+            sample = self.sample().unionByName(written)
+
+        def keep() -> tuple[int, str]:
+            write = self.state.replace if evicts else self.state.add
+            stored = write("sample", written, admitted=f"count_if(row_no >= {first_row_no})")
+            return stored.metrics["admitted"], wall_clock("batch sampled")
+
+        def recount() -> int:
+            return count_sample_triangles(Graph.view(sample, size=min(seen, self.capacity)))
 
-        triangles = count_sample_triangles(Graph.view(self.sample(), size=self.state.size("sample")))
+        # All draws are hashes of stored rows, so the count sees the same sample without waiting for it to be written.
+        triangles, (admitted, sampled_at) = side_by_side(self.spark, recount, keep)
         row = estimate_row(self._number_batch(), batch_edges, seen, self.capacity, admitted, triangles)
         times = {"started_at": started_at, "sampled_at": sampled_at, "finished_at": wall_clock("batch finished")}
         self.state.write_report(row | times)
 
-    def _offer(self, rows: DataFrame, first_row_no: int, seen: int) -> int:
-        """Offer a batch's numbered rows to the sample, and return how many it takes."""
-        columns = ("row_no", "src", "dst")
-        if seen <= self.capacity or (self.policy == "phased" and first_row_no < self.capacity):
-            return self.state.add("sample", rows.where(f"row_no < {self.capacity}").select(*columns)).rows
-        is_new = f"row_no >= {first_row_no}"
+    def _resample(self, rows: DataFrame, first_row_no: int, seen: int) -> DataFrame:
+        """The sample after a batch whose numbered rows can enter it only in place of others."""
         if self.policy == "uniform":
             draw = priority(self.seed, "row_no")
         else:
             rows = rows.where(f"draw < {PRIORITY_RANGE * self.capacity // seen}")
             # Admitted rows rank before all older ones, which a fresh draw puts in the order of their eviction.
-            half = F.expr(f"if({is_new}, 0, {PRIORITY_RANGE // 2})")
+            half = F.expr(f"if(row_no >= {first_row_no}, 0, {PRIORITY_RANGE // 2})")
             draw = half + F.shiftright(priority(self.seed, F.lit(seen), "row_no"), 1)
-        offered = self.sample().unionByName(rows.select(*columns))
+        offered = self.sample().unionByName(rows.select(*_SAMPLE_COLUMNS))
         kept = lowest(offered.withColumn("priority", draw), self.capacity, ["row_no"])
-        return self.state.replace("sample", kept.drop("priority"), admitted=f"count_if({is_new})").metrics["admitted"]
+        # Each union adds partitions, and without this the sample would be spread over more small files with each batch.
+        return kept.drop("priority").coalesce(math.ceil(self.capacity / _SAMPLE_ROWS_PER_TASK))
