@@ -133,7 +133,8 @@ class _Matcher:
 
         counts = np.minimum(self._budgets + 1, self._sizes)
         self._pattern_of = np.repeat(np.arange(len(counts)), counts)
-        self._offset_of = ranges(np.zeros_like(counts), counts) * self._sizes[self._pattern_of] // counts[self._pattern_of]
+        piece_numbers = ranges(np.zeros_like(counts), counts)
+        self._offset_of = piece_numbers * self._sizes[self._pattern_of] // counts[self._pattern_of]
         starts = self._patterns.bounds[self._pattern_of] + self._offset_of
         self._trie = Trie(self._patterns.codes, np.append(starts, len(self._patterns.codes)))
         self._by_stand_in = np.argsort(self._trie.stand_in)
