@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tricorne.functions.columns import named
 from tricorne.functions.times import MICROS_PER_SECOND, epoch_micros
 from tricorne.operators.graph import Graph
 from tricorne.operators.triangles import find_triangles, list_triangles, sort_corners
@@ -13,6 +14,8 @@ from tricorne.plans.ordering import top_places, with_position
 PATTERNS = ("cycle", "transitive", "third_sends", "third_receives", "third_relays", "two_mutual", "all_mutual")
 
 _MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+# Waits in one bin differ by about half a percent at most, and a day has fewer than 8,200 bins.
+_WAIT_BIN_SQL = f"int(log2(wait * {MICROS_PER_SECOND} + 1) * 128)"
 
 
 def closing_edge_counts(rows: DataFrame) -> DataFrame:
@@ -73,8 +76,8 @@ def four_clique_counts(graph: Graph) -> DataFrame:
 def closure_times(rows: DataFrame, time: str = "created_at") -> DataFrame:
     """Per UTC day ``closed_on``: the ``triangles`` that closed, and the mean, median and longest wait in seconds.
 
-    An edge dates from its earliest row. A triangle waits from its second edge to its third. The median is exact and is
-    found by numbering a day's waits across the cluster.
+    An edge dates from its earliest row. A triangle waits from its second edge to its third. The median is exact: a
+    histogram finds the bins that hold the middle of each day, and only their waits are numbered, across the cluster.
     """
     timed = rows.where(F.col(time).isNotNull()).withColumn("micros", epoch_micros(F.col(time)))
     last = "greatest(ab_time, ac_time, bc_time)"
@@ -85,16 +88,31 @@ def closure_times(rows: DataFrame, time: str = "created_at") -> DataFrame:
             f"({last} - {middle}) / {MICROS_PER_SECOND} AS wait",
             "hash(a, b, c) AS tie_breaker",
         )
-    ).df
-    days = materialize(
-        waits.groupBy("closed_on").agg(
-            F.expr("count(*) AS triangles"), F.expr("avg(wait) AS mean_wait"), F.expr("max(wait) AS max_wait")
-        )
-    )
-    middles = days.df.selectExpr("*", "explode(sequence((triangles - 1) div 2, triangles div 2)) AS position")
-    ranked = with_position(waits, ["wait", "tie_breaker"], within=["closed_on"])
+    ).df.withColumn("bin", F.expr(_WAIT_BIN_SQL))
+    middles, cell = materialize(_middle_places(waits)), ["closed_on", "bin"]
+    sizes = middles.df.select(*cell, "count").distinct()
+    central = lookup(waits, sizes.select(*cell), cell, "left_semi", table_size=middles.rows, key_counts=sizes)
+    ranked = with_position(central, ["wait", "tie_breaker"], within=cell)
     return (
-        lookup(ranked, middles, ["closed_on", "position"], table_size=2 * days.rows)
+        lookup(ranked, middles.df, [*cell, "position"], table_size=middles.rows)
         .groupBy("closed_on", "triangles", "mean_wait")
-        .agg(F.expr("avg(wait) AS median_wait"), F.expr("max(max_wait) AS max_wait"))
+        .agg(*named(median_wait="avg(wait)", max_wait="max(max_wait)"))
+    )
+
+
+def _middle_places(waits: DataFrame) -> DataFrame:
+    """The one or two middle waits of each day, as a ``position`` in a ``bin`` of ``count`` waits, with day totals."""
+    day = "PARTITION BY closed_on"
+    return (
+        waits.groupBy("closed_on", "bin")
+        .agg(*named(count="count(*)", total="sum(wait)", longest="max(wait)"))
+        .selectExpr(
+            "* EXCEPT (total, longest)",
+            f"sum(count) OVER ({day}) AS triangles",
+            f"sum(total) OVER ({day}) / sum(count) OVER ({day}) AS mean_wait",
+            f"max(longest) OVER ({day}) AS max_wait",
+            f"sum(count) OVER ({day} ORDER BY bin) - count AS earlier",
+        )
+        .selectExpr("*", "explode(sequence((triangles - 1) div 2 - earlier, triangles div 2 - earlier)) AS position")
+        .where("position BETWEEN 0 AND count - 1")
     )
