@@ -14,7 +14,7 @@ from tricorne.plans import joins
 from tricorne.plans.concurrency import side_by_side
 from tricorne.plans.materialize import CHECKPOINT_SETTING, frees_scratch, materialize, scratch_scope
 from tricorne.plans.ordering import with_position
-from tricorne.plans.selection import Histogram, lowest, lowest_per_group
+from tricorne.plans.selection import Histogram, lowest, lowest_per_group, shortlist
 from tricorne.sources.filesystem import Folder
 
 
@@ -162,6 +162,16 @@ def test_lowest_per_group(drawn, count):
     assert rows_of(lowest_per_group(df, count, ["id"], ["k"])) == expected
 
 
+@pytest.mark.parametrize("floor", [0, PRIORITY_RANGE // 5, PRIORITY_RANGE - 10**6], ids=["uniform", "high", "highest"])
+def test_shortlist_holds_the_lowest_of_every_group_whatever_its_priorities(spark, floor):
+    rng = random.Random(0)
+    groups = [sorted((k, rng.randrange(low, PRIORITY_RANGE)) for _ in range(2000)) for k, low in enumerate([0, floor])]
+    df = frame(spark, groups[0] + groups[1], "k BIGINT, priority BIGINT")
+    listed = rows_of(shortlist(df, 50, ["k"], groups=2, group_size=2000))
+    assert set(groups[0][:50] + groups[1][:50]) <= set(listed)
+    assert floor or len(listed) < 450
+
+
 def test_cutoffs_are_the_first_priorities_left_out(drawn):
     rows, df = drawn
     assert Histogram(df).cutoffs([0, 77, len(rows) - 1, len(rows)]) == [rows[0][0], rows[77][0], rows[-1][0], None]

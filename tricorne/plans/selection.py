@@ -5,6 +5,7 @@ the k-th lowest priority, lower bins pass a plain filter, and only that one bin
 ranked bin holds about half a percent of k rows however large the input is, and there are fewer than 8,000 bins.
 """
 
+import math
 from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
@@ -12,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tricorne.functions.draws import PRIORITY_RANGE
 from tricorne.plans.joins import lookup
 from tricorne.plans.materialize import materialize
 
@@ -19,6 +21,8 @@ BIN_SQL = "int(log2(priority + 1) * 128)"
 
 # Up to this k, Spark applies a rank filter on the map side, so a plain window is safe for groups of any size.
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+# A shortlist is longer than needed by this many standard deviations, and grows by this factor if it still falls short.
+_SHORTLIST_MARGIN, _SHORTLIST_GROWTH = 8, 4
 
 
 class Histogram:
@@ -67,6 +71,22 @@ def lowest(rows: DataFrame, count: int, ties: Sequence[str]) -> DataFrame:
     return Histogram(rows).lowest(count, ties)
 
 
+def shortlist(rows: DataFrame, count: int, by: Sequence[str], groups: int, group_size: int) -> DataFrame:
+    """Store a few more rows than the ``count`` lowest of each of ``groups`` groups that all have ``group_size`` rows.
+
+    The size tells where the cutoff will lie, so one filtered scan is enough. If a group falls short all the same, the
+    scan is repeated with a higher cutoff, so the list always holds the lowest rows of every group.
+    """
+    length = count + _SHORTLIST_MARGIN * (math.isqrt(count) + _SHORTLIST_MARGIN)
+    while length < group_size:
+        listed = materialize(rows.where(F.col("priority") < PRIORITY_RANGE * length // group_size))
+        if listed.df.groupBy(*by).count().where(F.col("count") >= count).count() == groups:
+            return listed.df
+        listed.release()
+        length *= _SHORTLIST_GROWTH
+    return materialize(rows).df
+
+
 def lowest_per_group(rows: DataFrame, count: int, ties: Sequence[str], by: Sequence[str]) -> DataFrame:
     """``lowest`` for each value of the non-null columns ``by``."""
     rank = F.row_number().over(Window.partitionBy(*by).orderBy("priority", *ties))
