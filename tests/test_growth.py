@@ -1,6 +1,7 @@
 """What the operators move and hold when nothing can be broadcast. All graphs are made up for the tests."""
 
 import random
+from datetime import date, datetime, timedelta
 from math import comb
 
 import pytest
@@ -9,6 +10,7 @@ from tests import brute_force
 from tests.datasets import clique, frame, graph_of, rows_of
 from tricorne.operators import backfill, triangles
 from tricorne.plans import joins
+from tricorne.streaming.windows import SlidingTriangles
 
 
 @pytest.fixture
@@ -33,3 +35,33 @@ def test_lists_that_point_to_linked_hubs_meet_each_of_them_once(spark, no_broadc
     settings({joins.HOT_KEY_ROWS_SETTING: "60", joins.TASK_ROWS_SETTING: "20"})
     links = [*clique(range(5)), *((hub, x) for x in range(5, 400) for hub in range(x % 6)), *clique(range(390, 410))]
     assert rows_of(triangles.list_triangles(graph_of(spark, links))) == sorted(brute_force.triangles(links))
+
+
+def dated(spark, rows):
+    return frame(spark, rows, "src BIGINT, dst BIGINT, created_at TIMESTAMP_NTZ")
+
+
+def test_longer_sliding_windows_shuffle_no_more(spark, no_broadcast, tmp_path, shuffled_bytes):
+    def shuffled_with(days):
+        before = shuffled_bytes()
+        SlidingTriangles(spark, str(tmp_path / str(days)), days).process(rows, 0)
+        return shuffled_bytes() - before
+
+    rows = dated(spark, [(*edge, datetime(2025, 3, 9)) for edge in clique(scattered_ids(70))])
+    assert shuffled_with(6) < 1.3 * shuffled_with(1)
+
+
+def test_late_repeats_correct_sliding_windows_in_small_and_large_batches(spark, tmp_path):
+    batches = [
+        [(u, v, (u + v) % 3) for u, v in clique(range(14))],
+        [(0, 1, 2), (0, 2, -1), (1, 2, 1)],
+        [(u, v, 3) for u, v in clique(range(9))],
+    ]
+    job = SlidingTriangles(spark, str(tmp_path))
+    for batch_id, rows in enumerate(batches):
+        job.process(dated(spark, [(u, v, datetime(1970, 1, 1) + timedelta(day)) for u, v, day in rows]), batch_id)
+    expected = []
+    for start in range(-4, 4):
+        edges = {(u, v) for rows in batches for u, v, day in rows if start <= day < start + 4}
+        expected.append((date(1970, 1, 1) + timedelta(start), len(edges), len(brute_force.triangles(edges))))
+    assert rows_of(job.windows()) == expected
