@@ -9,6 +9,7 @@ import pytest
 from tests import brute_force
 from tests.datasets import clique, frame, graph_of, rows_of
 from tricorne.operators import backfill, triangles
+from tricorne.operators.edges import vertex_degrees
 from tricorne.plans import joins
 from tricorne.streaming.windows import SlidingTriangles
 
@@ -65,3 +66,10 @@ def test_late_repeats_correct_sliding_windows_in_small_and_large_batches(spark,
         edges = {(u, v) for rows in batches for u, v, day in rows if start <= day < start + 4}
         expected.append((date(1970, 1, 1) + timedelta(start), len(edges), len(brute_force.triangles(edges))))
     assert rows_of(job.windows()) == expected
+
+
+def test_degrees_deal_out_their_pairs_and_combine_a_much_repeated_one(spark, settings):
+    settings({"spark.tricorne.taskRows": "100"})
+    degrees = vertex_degrees(frame(spark, [*clique(range(20)), *[(1, 0)] * 300, (30, 30), (None, 31)]))
+    assert rows_of(degrees) == [*((x, 19, 19 - x + (x == 1), x + (x == 0)) for x in range(20)), (30, 0, 0, 0)]
+    assert "REPARTITION_BY_NUM" in degrees._jdf.queryExecution().executedPlan().toString()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorne.functions.columns import named
-from tricorne.plans.joins import lookup
+from tricorne.plans.joins import group_evenly, lookup
 from tricorne.plans.materialize import Stored, materialize
 from tricorne.plans.ordering import with_position
 
@@ -29,15 +29,15 @@ def with_ordered_ends(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"least({ends}) AS u", f"greatest({ends}) AS v")
 
 
-def undirected_pairs(rows: DataFrame, by: Sequence[str] = (), **attributes: str) -> DataFrame:
+def undirected_pairs(
+    rows: DataFrame, by: Sequence[str] = (), row_count: int | None = None, **attributes: str
+) -> DataFrame:
     """One row per unordered pair ``u <= v`` and value of ``by``; loops are kept.
 
-    ``attributes`` are SQL aggregates over the rows of a pair, such as ``copies="count(*)"``.
+    ``attributes`` are SQL aggregates over the rows of a pair, such as ``copies="count(*)"``. With ``row_count``, an
+    upper bound on the rows, each task holds a fixed number of pairs.
     """
-    ordered = with_ordered_ends(complete_rows(rows))
-    if not attributes:
-        return ordered.select(*by, "u", "v").distinct()
-    return ordered.groupBy(*by, "u", "v").agg(*named(**attributes))
+    return group_evenly(with_ordered_ends(complete_rows(rows)), row_count, [*by, "u", "v"], *named(**attributes))
 
 
 def canonical_edges(rows: DataFrame, by: Sequence[str] = (), **attributes: str) -> DataFrame:
@@ -70,7 +70,7 @@ def store_weighted_arcs(edges: DataFrame, weight: str) -> Stored:
 
 def vertex_degrees(rows: DataFrame) -> DataFrame:
     """Per ``vertex``, its distinct other neighbours: ``degree`` in all, ``out_degree`` and ``in_degree`` as written."""
-    pairs = undirected_pairs(rows, upward="bool_or(src < dst)", downward="bool_or(src > dst)")
+    pairs = undirected_pairs(rows, row_count=rows.count(), upward="bool_or(src < dst)", downward="bool_or(src > dst)")
     return (
         symmetrize(pairs, "upward", "downward", ends=("u", "v"))
         .groupBy("vertex")

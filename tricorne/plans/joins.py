@@ -80,9 +80,8 @@ def task_count(spark: SparkSession, rows: int, load: float | None = None) -> int
 
     ``load`` is the memory that the rows take, counted in ordinary rows, if they are held in a denser form.
     """
-    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     cores = spark.sparkContext.defaultParallelism
-    needed = math.ceil((rows if load is None else load) / task_rows)
+    needed = math.ceil((rows if load is None else load) / _task_rows(spark))
     if needed > cores:
         return math.ceil(needed / cores) * cores
     return max(1, needed, min(cores, rows // _MIN_TASK_ROWS))
@@ -96,6 +95,28 @@ def spread(df: DataFrame, rows: int | None, *key: str) -> DataFrame:
     return df if rows is None else df.repartition(task_count(df.sparkSession, rows), *key)
 
 
+def group_evenly(df: DataFrame, rows: int | None, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key of at most ``rows`` rows, most of which have a key of their own.
+
+    Combining such rows before the shuffle saves nothing, and takes memory for a whole input split. So only the few keys
+    that would fill a task are combined there, and the others are ``spread`` first.
+    """
+
+    def group(part: DataFrame) -> DataFrame:
+        return part.groupBy(*key).agg(*aggregates) if aggregates else part.select(*key).distinct()
+
+    task_rows = _task_rows(df.sparkSession)
+    if rows is None or rows <= 2 * task_rows:
+        return group(df)
+    share = min(1.0, _PROBES_PER_PART / task_rows)
+    sightings = df.select(*key).sample(share, seed=0).groupBy(*key).count()
+    hot = materialize(sightings.where(f"count > {share * task_rows}").drop("count"))
+    if not hot.rows:
+        return group(spread(df, rows, *key))
+    rare, frequent = (df.join(F.broadcast(hot.df), list(key), how) for how in ("left_anti", "left_semi"))
+    return group(spread(rare, rows, *key)).unionByName(group(frequent))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task should get."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -196,6 +217,10 @@ def _parse_bytes(size: str) -> int:
     return int(size[:-1] if power else size) * 1024**power
 
 
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def _is_smaller(size: int | None, other: int | None) -> bool:
     return size is not None and (other is None or size < other)
 
