@@ -8,8 +8,10 @@ import pytest
 
 from tests import brute_force
 from tests.datasets import clique, frame, graph_of, rows_of
+from tricorne.functions.draws import priority
 from tricorne.operators import backfill, triangles
 from tricorne.operators.edges import vertex_degrees
+from tricorne.operators.rewiring import rewire
 from tricorne.plans import joins
 from tricorne.streaming.windows import SlidingTriangles
 
@@ -73,3 +75,14 @@ def test_degrees_deal_out_their_pairs_and_combine_a_much_repeated_one(spark, set
     degrees = vertex_degrees(frame(spark, [*clique(range(20)), *[(1, 0)] * 300, (30, 30), (None, 31)]))
     assert rows_of(degrees) == [*((x, 19, 19 - x + (x == 1), x + (x == 0)) for x in range(20)), (30, 0, 0, 0)]
     assert "REPARTITION_BY_NUM" in degrees._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rewiring_pairs_neighbouring_draws_in_one_shuffle(spark, settings, shuffled_bytes):
+    settings({"spark.tricorne.taskRows": "3000"})
+    graph = graph_of(spark, clique(range(150)))
+    before = shuffled_bytes()
+    pairs = rows_of(rewire(graph, trials=2, seed=5))
+    assert shuffled_bytes() - before < 36 * len(pairs)
+    ends = graph.arcs().selectExpr("*", "explode(array(0L, 1L)) AS trial")
+    drawn = rows_of(ends.select("trial", priority(5, "trial", "vertex", "neighbor"), "vertex"))
+    assert pairs == sorted((one[0], *sorted((one[2], other[2]))) for one, other in zip(drawn[::2], drawn[1::2]))
