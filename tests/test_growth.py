@@ -13,6 +13,7 @@ from tricorne.operators import backfill, triangles
 from tricorne.operators.edges import vertex_degrees
 from tricorne.operators.rewiring import rewire
 from tricorne.plans import joins
+from tricorne.streaming import exact
 from tricorne.streaming.windows import SlidingTriangles
 
 
@@ -86,3 +87,11 @@ def test_rewiring_pairs_neighbouring_draws_in_one_shuffle(spark, settings, shuff
     ends = graph.arcs().selectExpr("*", "explode(array(0L, 1L)) AS trial")
     drawn = rows_of(ends.select("trial", priority(5, "trial", "vertex", "neighbor"), "vertex"))
     assert pairs == sorted((one[0], *sorted((one[2], other[2]))) for one, other in zip(drawn[::2], drawn[1::2]))
+
+
+def test_a_large_batch_is_counted_without_shuffling_its_wedges(spark, no_broadcast, tmp_path, shuffled_bytes):
+    links, job = list(clique(scattered_ids(100))), exact.ExactTriangles(spark, str(tmp_path))
+    for batch_id in range(2):
+        job.process(frame(spark, links[batch_id::2]), batch_id)
+    assert rows_of(job.report())[-1][-1] == comb(100, 3)
+    assert shuffled_bytes() < 200 * len(links)

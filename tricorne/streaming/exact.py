@@ -1,7 +1,7 @@
 """Exact jobs on a growing graph, fed with ``batch_id, src, dst`` rows.
 
 They remember every distinct edge in an append-only table. A batch writes only its new edges, and adds only the
-triangles through them.
+triangles through them. What it shuffles to find them is in proportion to its own size.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tricorne.operators.edges import canonical_edges
 from tricorne.operators.graph import Graph
-from tricorne.operators.neighbors import new_triangles
+from tricorne.operators.neighbors import count_new_triangles, new_triangles
 from tricorne.operators.triangles import corners, sort_corners
 from tricorne.plans.materialize import materialize
 from tricorne.streaming.job import Batch, FeedJob
@@ -48,7 +48,7 @@ class ExactTriangles(FeedJob):
 
     def _apply(self, batch: Batch) -> None:
         old, new = grow(self.state, canonical_edges(batch.rows), batch.size)
-        closed = new_triangles(old, new).count() if new.size else 0
+        closed = count_new_triangles(old, new, self.state.counters.get("triangles", 0))
         self.state.write_report(
             {
                 "batch_id": batch.batch_id,
@@ -73,6 +73,8 @@ class ClosedTriangles(FeedJob):
 
     def _apply(self, batch: Batch) -> None:
         old, new = grow(self.state, canonical_edges(batch.rows, arrival="min(arrival_no)"), batch.size)
+        # Only a new side can be the last, and a constant takes next to no room in a shuffle.
+        old = Graph(old.pairs.withColumn("arrival", F.expr("0L")), old.size)
         ab, ac, bc = (f"if({side}_is_new, {side}_arrival, NULL)" for side in ("ab", "ac", "bc"))
         last = f"greatest({ab}, {ac}, {bc})"
         events = sort_corners(
