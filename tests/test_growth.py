@@ -95,3 +95,10 @@ def test_a_large_batch_is_counted_without_shuffling_its_wedges(spark, no_broadca
         job.process(frame(spark, links[batch_id::2]), batch_id)
     assert rows_of(job.report())[-1][-1] == comb(100, 3)
     assert shuffled_bytes() < 200 * len(links)
+
+
+@pytest.mark.parametrize("job_type", [exact.ClosedTriangles, exact.LocalTriangles])
+def test_a_large_batch_is_listed_without_shuffling_its_wedges(spark, no_broadcast, tmp_path, shuffled_bytes, job_type):
+    links = list(clique(scattered_ids(100)))
+    job_type(spark, str(tmp_path)).process(frame(spark, links).selectExpr("*", "xxhash64(src, dst) AS arrival_no"), 0)
+    assert shuffled_bytes() < 200 * len(links)
