@@ -11,6 +11,7 @@ from tests.datasets import clique, frame, graph_of, rows_of
 from tricorne.functions.draws import priority
 from tricorne.operators import backfill, triangles
 from tricorne.operators.edges import vertex_degrees
+from tricorne.operators.graph import Graph
 from tricorne.operators.rewiring import rewire
 from tricorne.plans import joins
 from tricorne.streaming import exact
@@ -102,3 +103,11 @@ def test_a_large_batch_is_listed_without_shuffling_its_wedges(spark, no_broadcas
     links = list(clique(scattered_ids(100)))
     job_type(spark, str(tmp_path)).process(frame(spark, links).selectExpr("*", "xxhash64(src, dst) AS arrival_no"), 0)
     assert shuffled_bytes() < 200 * len(links)
+
+
+@pytest.mark.parametrize("size", [8000, 32_000])
+def test_a_task_holds_a_fixed_number_of_a_graphs_pairs(spark, settings, size):
+    settings({"spark.tricorne.taskRows": "1000"})
+    pairs = Graph.view(spark.range(size).selectExpr("id AS src", "id + 1 AS dst")).pairs
+    shares = [count for _, count in pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(shares) == size and max(shares) < 1200

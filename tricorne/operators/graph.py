@@ -42,7 +42,8 @@ class Graph:
     def view(cls, rows: DataFrame, by: Sequence[str] = (), size: int | None = None, **attributes: str) -> Self:
         """``from_rows`` without storing anything, which is quicker for one search of rows that are cheap to read."""
         pair_rows = None if attributes else with_ordered_ends(complete_rows(rows))
-        return cls(undirected_pairs(rows, by, **attributes), rows.count() if size is None else size, by, pair_rows)
+        size = rows.count() if size is None else size
+        return cls(undirected_pairs(rows, by, size, **attributes), size, by, pair_rows)
 
     @cached_property
     def edges(self) -> DataFrame:
