@@ -1,14 +1,18 @@
 """What the operators move and hold when nothing can be broadcast. All graphs are made up for the tests."""
 
 import random
+import tracemalloc
 from datetime import date, datetime, timedelta
 from math import comb
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.datasets import clique, frame, graph_of, rows_of
 from tricorne.functions.draws import priority
+from tricorne.functions.edge_arrays import local_leaders
 from tricorne.operators import backfill, triangles
 from tricorne.operators.edges import vertex_degrees
 from tricorne.operators.graph import Graph
@@ -111,3 +115,21 @@ def test_a_task_holds_a_fixed_number_of_a_graphs_pairs(spark, settings, size):
     pairs = Graph.view(spark.range(size).selectExpr("id AS src", "id + 1 AS dst")).pairs
     shares = [count for _, count in pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
     assert sum(shares) == size and max(shares) < 1200
+
+
+def test_a_chunk_of_edges_is_released_before_the_next_is_read():
+    held = []
+
+    def batches():
+        for start in range(0, 150_000, 1000):
+            held.append(tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes())
+            yield pa.record_batch([np.arange(1000) + start + n % 2 for n in range(4)], ["u", "v", "u_draw", "v_draw"])
+
+    list(local_leaders(batches(), 50_000))
+    held.clear()
+    tracemalloc.start()
+    try:
+        assert list(map(len, local_leaders(batches(), 50_000))) == [50_001] * 3
+    finally:
+        tracemalloc.stop()
+    assert max(held[::50]) - held[0] < 100_000

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # The functions travel with their tasks, so executors need no copy of this package.
@@ -52,15 +53,27 @@ def local_leaders(batches: Batches, chunk_edges: int) -> Iterator[pa.RecordBatch
 
     ``count`` is the number of the vertex's edges in the chunk.
     """
-    for chunk in _chunks(batches, chunk_edges):
-        ids = pa.concat_arrays([batch[end] for end in "uv" for batch in chunk]).dictionary_encode()
-        vertices, ends = ids.dictionary, ids.indices.to_numpy()
-        draws = np.empty(len(vertices), np.int64)
-        draws[ends] = np.concatenate([batch[f"{end}_draw"] for end in "uv" for batch in chunk])
-        by_draw = np.argsort(draws)
-        leader = by_draw[_least_linked(*np.split(np.argsort(by_draw)[ends], 2), len(vertices))]
-        columns = [vertices.take(by_draw), vertices.take(leader), draws[leader], np.bincount(ends)[by_draw]]
-        yield pa.record_batch(columns, ["vertex", "leader", "draw", "count"])
+    return map(_chunk_leaders, _chunks(batches, chunk_edges))
+
+
+def _chunk_leaders(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """``local_leaders`` of one chunk, which is emptied, so that nothing of it is held while the next is read."""
+    vertices, ends = _numbered(pa.concat_arrays([batch[end] for end in "uv" for batch in chunk]))
+    draws = np.empty(len(vertices), np.int64)
+    draws[ends] = np.concatenate([batch[f"{end}_draw"] for end in "uv" for batch in chunk])
+    chunk.clear()
+    by_draw = np.argsort(draws)
+    leader = by_draw[_least_linked(*np.split(np.argsort(by_draw)[ends], 2), len(vertices))]
+    columns = [vertices.take(by_draw), vertices.take(leader), draws[leader], np.bincount(ends)[by_draw]]
+    return pa.record_batch(columns, ["vertex", "leader", "draw", "count"])
+
+
+def _numbered(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct ids, and the place of every id among them. A sort takes far less memory than a hash table."""
+    places = pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.int32) - 1
+    somewhere = np.empty(places.max() + 1, np.int32)
+    somewhere[places] = np.arange(len(places))
+    return ids.take(somewhere), places
 
 
 def _chunks(batches: Batches, rows: int) -> Iterator[list[pa.RecordBatch]]:
