@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tricorne.functions.times import interval_number
 from tricorne.operators.edges import canonical_edges
-from tricorne.operators.neighbors import new_triangles
+from tricorne.operators.neighbors import count_new_triangles
 from tricorne.sources.edge_list import classify_lines
 from tricorne.streaming.exact import EDGES, grow
 from tricorne.streaming.job import DEFAULT_INTERVAL_SECONDS, DEFAULT_WINDOW_SECONDS, Batch, FeedJob
@@ -116,7 +116,7 @@ class Timeline(_IntervalJob):
             self.state.clear("edges")
         if batch.measured["edge_rows"]:
             old, new = grow(self.state, canonical_edges(batch.rows), batch.measured["edge_rows"])
-            counters["triangles"] += new_triangles(old, new).count()
+            counters["triangles"] += count_new_triangles(old, new, counters["triangles"])
         edge_rows = self._count_in_batch("edge_rows", batch.measured["edge_rows"])
         self._report(
             interval,
