@@ -26,8 +26,8 @@ def pack_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = np.stack([batch[name].to_numpy() for name in ("u", "v", "color_pair")])
         rows = rows[:, np.lexsort(rows)]
-        rows = rows[:, np.logical_or.reduce([_starts_run(column) for column in rows])]
-        starts = np.flatnonzero(_starts_run(rows[2]))
+        rows = rows[:, np.logical_or.reduce([starts_run(column) for column in rows])]
+        starts = np.flatnonzero(starts_run(rows[2]))
         blocks = [block.tobytes() for block in np.split(rows[:2], starts[1:], axis=1)]
         yield pa.record_batch({"color_pair": rows[2, starts].astype(np.int32), "edges": blocks})
 
@@ -53,7 +53,7 @@ def local_leaders(batches: Batches, chunk_edges: int) -> Iterator[pa.RecordBatch
 
     ``count`` is the number of the vertex's edges in the chunk.
     """
-    return map(_chunk_leaders, _chunks(batches, chunk_edges))
+    return map(_chunk_leaders, chunks_of(batches, chunk_edges))
 
 
 def _chunk_leaders(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -63,7 +63,7 @@ def _chunk_leaders(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
     draws[ends] = np.concatenate([batch[f"{end}_draw"] for end in "uv" for batch in chunk])
     chunk.clear()
     by_draw = np.argsort(draws)
-    leader = by_draw[_least_linked(*np.split(np.argsort(by_draw)[ends], 2), len(vertices))]
+    leader = by_draw[least_linked(*np.split(np.argsort(by_draw)[ends], 2), len(vertices))]
     columns = [vertices.take(by_draw), vertices.take(leader), draws[leader], np.bincount(ends)[by_draw]]
     return pa.record_batch(columns, ["vertex", "leader", "draw", "count"])
 
@@ -76,7 +76,7 @@ def _numbered(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return ids.take(somewhere), places
 
 
-def _chunks(batches: Batches, rows: int) -> Iterator[list[pa.RecordBatch]]:
+def chunks_of(batches: Batches, rows: int) -> Iterator[list[pa.RecordBatch]]:
     """Runs of batches, each ending with the batch that brings it to the given number of rows."""
     chunk, size = [], 0
     for batch in batches:
@@ -88,7 +88,7 @@ def _chunks(batches: Batches, rows: int) -> Iterator[list[pa.RecordBatch]]:
         yield chunk
 
 
-def _least_linked(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
+def least_linked(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
     """For each number below ``count``, the least number that the given links connect it to."""
     parent = np.arange(count)
     while one.size:
@@ -110,7 +110,7 @@ def _triangles(ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
     one, other = np.split(np.argsort(by_degree).astype(np.int32)[ends], 2)
     keys = _key(np.minimum(one, other), np.maximum(one, other))
     edge_no = np.argsort(keys)
-    edge_no = edge_no[_starts_run(keys[edge_no])]
+    edge_no = edge_no[starts_run(keys[edge_no])]
     keys = keys[edge_no]
     tail, head = np.append(keys >> 32, -1).astype(np.int32), keys.astype(np.int32)
 
@@ -140,7 +140,7 @@ def _key(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return high.astype(np.int64) << 32 | low
 
 
-def _starts_run(values: np.ndarray) -> np.ndarray:
+def starts_run(values: np.ndarray) -> np.ndarray:
     return np.append(True, values[1:] != values[:-1])
 
 

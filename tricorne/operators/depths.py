@@ -7,138 +7,73 @@ All depths are found at once (Sariyuce et al., VLDB 2018). Every item has a *cap
 *level* of a unit is the least cap of its items, and the *support* of an item is the number of its units whose level
 reaches its cap. Passes lower the caps that exceed their support, and when none does, the caps are the depths.
 
-Most passes change very little. Their changes are kept in a small table beside the units, which are then scanned but
-not rewritten, and only the units of an item that was just lowered are shuffled.
+Most passes change very little. The units are stored once, in ``plans.blocks``, and are then scanned but never shuffled
+or rewritten. A pass shuffles only the caps that were just lowered, and the counts of the units that these touch.
 
 Along a chain, such as a path or a strip of triangles, a pass gets only one step further. When the passes stop getting
 smaller, a connected-components search therefore lowers whole chains at once.
 """
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tricorne.functions.columns import named
+from tricorne.functions import depth_arrays as steps
+from tricorne.functions.shard_arrays import SHARD_SCHEMA, Slots
 from tricorne.operators.components import component_labels
-from tricorne.plans.joins import fits_broadcast, lookup
+from tricorne.plans.blocks import Blocks
 from tricorne.plans.materialize import Stored, materialize
 
-# What is known of an item. ``old_cap`` is its cap before the latest pass, and ``support`` was counted under those caps.
-_FACTS = ("cap", "old_cap", "support")
-_UNKNOWN = 2**31 - 2
-# Every pass rewrites the table of changes. When those rows add up to this share of the units, folding it in costs less.
-_FOLD_SHARE = 0.25
 # Chains are looked for when this many passes have not halved the items lowered. A search in vain doubles the number.
 _PATIENCE = 6
-# The levels at which a lowered item's units are counted. With a fixed number of counters, a hub's units add up locally.
-_PROBES = (*(f"cap - {step}" for step in range(4)), "cap div 3 * 2", "cap div 3", "int(sqrt(cap))", "1")
 
 
-def peeling_depths(units: DataFrame, unit_count: int, only_depth: int | None = None) -> DataFrame:
-    """``item, depth``, once for every item of every unit. Each column of ``units`` holds an item.
+def peeling_depths(units: DataFrame, slots: Slots, unit_count: int, only_depth: int | None = None) -> DataFrame:
+    """The fields of every item in the ``slots`` of the units, with its ``depth`` and ``support``.
 
-    With ``only_depth``, just the units of the set for that k are returned, which takes fewer passes.
+    With ``only_depth``, just the items of the set for that k are returned, which takes fewer passes.
     """
-    slots, floor, start = units.columns, only_depth or 1, only_depth or _UNKNOWN
-    just_lowered = {"cap": start, "old_cap": start + 1, "support": "0L"}
-    facts = (f"{value} AS {slot}_{fact}" for slot in slots for fact, value in just_lowered.items())
-    current = units = units.selectExpr(*slots, *facts)
-    changes: Stored | None = None
-    folded: Stored | None = None
-    carried, patience, lowered = 0, _PATIENCE, []
+    blocks, floor = Blocks(units, slots, unit_count), only_depth or 1
+    caps = blocks.store(blocks.at_homes(partial(steps.first_caps, only_depth=only_depth), blocks.items))
+    levels: Stored | None = None
+    patience, lowered = _PATIENCE, []
     while True:
+        levels = _apply_changes(blocks, caps, levels)
         if is_stalled := len(lowered) > patience and 2 * lowered[-1] > lowered[-1 - patience]:
-            updated = _lower_chains(current, slots, floor)
+            updated = _lower_chains(blocks, caps, levels, floor)
         else:
-            updated = _update_items(_affected_items(current, slots), changes, ["cap"] if only_depth else _PROBES, floor)
-        earlier, changes = changes, materialize(updated, lowered="count_if(cap < old_cap)")
-        if is_stalled and changes.metrics["lowered"] < sum(lowered[-patience:]):
+            updated = blocks.at_homes(partial(steps.lower_caps, floor=floor), levels.df, caps)
+        earlier, caps = caps, blocks.store(updated, lowered="coalesce(sum(figures[0]), 0)")
+        earlier.release()
+        if is_stalled and caps.metrics["lowered"] < sum(lowered[-patience:]):
             patience *= 2
-        lowered = [] if is_stalled else [*lowered, changes.metrics["lowered"]]
-        if not changes.metrics["lowered"]:
-            return _by_item(current, slots).where(f"level >= {floor}").selectExpr("item", "cap AS depth")
-        if earlier:
-            earlier.release()
+        lowered = [] if is_stalled else [*lowered, caps.metrics["lowered"]]
+        if not caps.metrics["lowered"]:
+            levels.release()
+            schema = f"{blocks.item_schema}, depth BIGINT, support BIGINT"
+            return blocks.at_homes(steps.list_depths, blocks.items, caps, schema=schema).where(f"depth >= {floor}")
 
-        current = _apply_changes(units, slots, changes)
-        carried += changes.rows
-        if carried > _FOLD_SHARE * unit_count or not fits_broadcast(changes.df, changes.rows):
-            earlier, folded = folded, materialize(current.where(f"{_level(slots, 'old_cap')} >= {floor}"))
-            for superseded in filter(None, (earlier, changes)):
-                superseded.release()
-            current = units = folded.df
-            changes, carried = None, 0
-
-
-def _affected_items(units: DataFrame, slots: Sequence[str]) -> DataFrame:
-    """A row for every unit of an item that was just lowered, and one for every unit that another item just lost."""
-    touched = units.where(" OR ".join(f"{slot}_cap < {slot}_old_cap" for slot in slots))
-    return _by_item(touched, slots).where("cap > 0 AND cap < old_cap OR cap > level AND cap <= old_level")
 
+def _apply_changes(blocks: Blocks, caps: Stored, earlier: Stored | None) -> Stored:
+    """The levels of the units under the caps that were just lowered, with mail for the items that this concerns."""
+    levels = blocks.store(blocks.at_blocks(steps.lower_levels, caps.df, *filter(None, [earlier])))
+    if earlier:
+        earlier.release()
+    return levels
 
-def _update_items(affected: DataFrame, earlier: Stored | None, probes: Sequence[str], floor: int) -> DataFrame:
-    """The facts of the ``affected`` items and of those that changed ``earlier``, after one more pass.
 
-    A lowered item is counted anew: if only n of its units reach the level t, its depth is below t or at most n. Any
-    other item subtracts the units that it lost, and goes down one step if too few are left.
-    """
-    if earlier:
-        affected = affected.unionByName(earlier.df.select("item", "cap", "support"), allowMissingColumns=True)
-    bounds = ", ".join(f"greatest({probe} - 1, count_if(level >= {probe}))" for probe in probes)
-    is_recounted = "bool_or(cap < old_cap)"
-    counted = affected.groupBy("item", "cap").agg(
-        *named(
-            support=f"if({is_recounted}, count_if(level >= cap), max(support) - count(level))",
-            bound=f"if({is_recounted}, int(least(cap, {bounds})), cap - 1)",
-        )
-    )
-    new_cap = f"CASE WHEN support >= cap THEN cap WHEN bound >= {floor} THEN bound ELSE 0 END"
-    return counted.selectExpr("item", f"{new_cap} AS cap", "cap AS old_cap", "support")
-
-
-def _lower_chains(units: DataFrame, slots: Sequence[str], floor: int) -> DataFrame:
-    """The facts of all items after a pass that follows each chain of removals to its end.
+def _lower_chains(blocks: Blocks, caps: Stored, levels: Stored, floor: int) -> DataFrame:
+    """The caps after a pass that follows each chain of removals to its end.
 
     An item with no unit to spare goes down as soon as one of them does. So if such items share units and a cap with
     each other and with an item that is already short of units, they all go down.
     """
-    counts = named(support="count_if(level >= cap)", count="count(*)")
-    items = materialize(_by_item(units, slots).groupBy("item", "cap").agg(*counts))
-    tight = items.df.where("cap > 0 AND support <= cap")
-    marked = units
-    for slot in slots:
-        table = tight.selectExpr(f"item AS {slot}", f"cap AS {slot}_tight_cap", "count")
-        marked = lookup(marked, table.drop("count"), [slot], "left", table_size=items.rows, key_counts=table)
-    members = ", ".join(f"if({slot}_tight_cap = {_level(slots, 'cap')}, {slot}, NULL)" for slot in slots)
-    links = materialize(marked.selectExpr(f"least({members}) AS u", f"explode(array({members})) AS v").where("u < v"))
-
-    chains = materialize(component_labels(links.df, links.rows).toDF("item", "chain"))
-    broken = chains.df.join(items.df.where("support < cap"), "item", "left_semi").select("chain").distinct()
-    doomed = lookup(chains.df, broken, ["chain"], "left_semi", table_size=chains.rows)
-    new_cap = f"CASE WHEN support >= cap AND chain IS NULL THEN cap WHEN cap > {floor} THEN cap - 1 ELSE 0 END"
-    return items.df.join(doomed, "item", "left").selectExpr("item", f"{new_cap} AS cap", "cap AS old_cap", "support")
-
-
-def _apply_changes(units: DataFrame, slots: Sequence[str], changes: Stored) -> DataFrame:
-    """The units with the facts of their items brought up to date."""
-    joined = units
-    for slot in slots:
-        table = changes.df.select("item", *_FACTS).toDF(slot, *(f"new_{slot}_{fact}" for fact in _FACTS))
-        joined = lookup(joined, table, [slot], "left", table_size=changes.rows, probe=units)
-    if_unchanged = {"cap": "cap", "old_cap": "cap", "support": "support"}
-    facts = (f"coalesce(new_{slot}_{x}, {slot}_{if_unchanged[x]}) AS {slot}_{x}" for slot in slots for x in _FACTS)
-    return joined.selectExpr(*slots, *facts)
-
-
-def _by_item(units: DataFrame, slots: Sequence[str]) -> DataFrame:
-    """``level, old_level, item`` and the item's facts, once for every item of every unit."""
-
-    def member(slot: str) -> str:
-        return f"struct({slot} AS item, {', '.join(f'{slot}_{fact} AS {fact}' for fact in _FACTS)})"
-
-    levels = f"{_level(slots, 'cap')} AS level", f"{_level(slots, 'old_cap')} AS old_level"
-    return units.selectExpr(*levels, f"inline(array({', '.join(map(member, slots))}))")
-
-
-def _level(slots: Sequence[str], cap: str) -> str:
-    return f"least({', '.join(f'{slot}_{cap}' for slot in slots)})"
+    counted = blocks.store(blocks.at_homes(steps.offer_tight_items, levels.df, caps))
+    links = materialize(blocks.at_blocks(steps.chain_links, counted.df, levels, schema="u BIGINT, v BIGINT"))
+    chains = materialize(component_labels(links.df, links.rows)).df
+    broken = chains.where(f"vertex = {steps.SHORT}").select("label")
+    doomed = chains.join(F.broadcast(broken), "label", "left_semi").where(f"vertex <> {steps.SHORT}")
+    by_home = doomed.selectExpr("shiftright(vertex, 32) AS home", "vertex").groupBy("home")
+    mail = by_home.applyInArrow(steps.mail_doomed, SHARD_SCHEMA)
+    return blocks.at_homes(partial(steps.lower_doomed, floor=floor), mail, counted)

@@ -57,7 +57,7 @@ def count_triangles(graph: Graph) -> DataFrame:
 def _meet(graph: Graph, attributes: Sequence[str]) -> DataFrame:
     """Every arc from ``a`` to ``b``, with the out-lists of both, and the heads ``after_b`` in that of ``a``."""
     by, fields = graph.by, ("head", *attributes)
-    lists = _out_lists(_orient(graph, _rough_degrees(graph), attributes), graph.size, by, fields)
+    lists = _out_lists(oriented(graph, attributes), graph.size, by, fields)
 
     def arcs(rows: DataFrame, *keep: str) -> DataFrame:
         return rows.selectExpr("*", "posexplode(slice(head, 1, size(head) - 1)) AS (place, b)").selectExpr(
@@ -133,9 +133,9 @@ def _rough_degrees(graph: Graph) -> Stored:
     return ranks
 
 
-def _orient(graph: Graph, ranks: Stored, attributes: Sequence[str]) -> DataFrame:
+def oriented(graph: Graph, attributes: Sequence[str]) -> DataFrame:
     """Every edge from its lower ``tail`` to its higher ``head``, in the order of rough degree and then id."""
-    edges = graph.edges.select(*graph.by, "u", "v", *attributes)
+    edges, ranks = graph.edges.select(*graph.by, "u", "v", *attributes), _rough_degrees(graph)
     for end in "uv":
         on = [*graph.by, end]
         table, counts = ranks.df.toDF(*on, f"{end}_rank"), ranks.df.toDF(*on, "count")

@@ -5,42 +5,36 @@ from pyspark.sql import functions as F
 
 from tricorne.operators.depths import peeling_depths
 from tricorne.operators.graph import Graph
-from tricorne.operators.triangles import corners, find_triangles, number_edges, triangle_sides
-from tricorne.plans.joins import as_build_side, lookup
+from tricorne.operators.triangles import corners, find_packed_triangles, find_triangles, sort_corners
+from tricorne.plans.blocks import EDGE_ENDS, TRIANGLE_SIDES
+from tricorne.plans.joins import group_evenly, lookup
 from tricorne.plans.materialize import materialize
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``vertex, core_number``: the greatest k for which the vertex lies in a subgraph of minimum degree k."""
-    depths = peeling_depths(graph.edges.select("u", "v"), graph.size)
-    loops = graph.pairs.where("u = v").selectExpr("u AS item", "0 AS depth")
-    return (
-        depths.unionByName(loops)
-        .groupBy(F.col("item").alias("vertex"))
-        .agg(F.expr("bigint(max(depth)) AS core_number"))
-    )
+    depths = peeling_depths(graph.edges.select("u", "v"), EDGE_ENDS, graph.size).drop("support")
+    loops = graph.pairs.where("u = v").selectExpr("u AS vertex", "0L AS depth")
+    return depths.unionByName(loops).groupBy("vertex").agg(F.expr("max(depth) AS core_number"))
 
 
 def truss_numbers(graph: Graph) -> DataFrame:
     """``u, v, truss_number``: the greatest k for which the edge lies in the ``k_truss``."""
-    numbered = number_edges(graph)
-    triangles = materialize(triangle_sides(numbered))
-    sides = peeling_depths(triangles.df, triangles.rows)
-    depths = sides.groupBy(F.col("item").alias("edge_id")).agg(F.expr("max(depth) AS depth"))
-    return numbered.edges.join(as_build_side(depths, numbered.size), "edge_id", "left").selectExpr(
-        "u", "v", "coalesce(depth, 0) + 2L AS truss_number"
-    )
+    depths = materialize(_side_depths(graph).drop("support"))
+    mentions = graph.edge_rows.selectExpr("u", "v", "0L AS depth").unionByName(depths.df)
+    return group_evenly(mentions, graph.size, ["u", "v"], F.expr("max(depth) + 2 AS truss_number"))
 
 
 def k_truss(graph: Graph, k: int = 4) -> DataFrame:
     """``u, v, triangles`` for the largest edge set in which each edge lies in ``k - 2`` or more of its triangles."""
     if k < 3:
         raise ValueError(f"k must be at least 3, got {k}")
-    numbered = number_edges(graph)
-    triangles = materialize(triangle_sides(numbered))
-    sides = peeling_depths(triangles.df, triangles.rows, only_depth=k - 2)
-    support = sides.groupBy(F.col("item").alias("edge_id")).agg(F.expr("count(*) AS triangles"))
-    return numbered.edges.join(as_build_side(support, numbered.size), "edge_id").select("u", "v", "triangles")
+    return _side_depths(graph, only_depth=k - 2).selectExpr("u", "v", "support AS triangles")
+
+
+def _side_depths(graph: Graph, only_depth: int | None = None) -> DataFrame:
+    triangles = materialize(sort_corners(find_packed_triangles(graph)))
+    return peeling_depths(triangles.df, TRIANGLE_SIDES, triangles.rows, only_depth)
 
 
 def densest_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:

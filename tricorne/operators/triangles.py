@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorne.operators.graph import Graph
-from tricorne.operators.listing import out_lists
+from tricorne.operators.listing import out_lists, packed_lists
 
 
 def find_triangles(graph: Graph, *attributes: str) -> DataFrame:
@@ -15,6 +15,11 @@ def find_triangles(graph: Graph, *attributes: str) -> DataFrame:
     return out_lists.find_triangles(graph, attributes)
 
 
+def find_packed_triangles(graph: Graph) -> DataFrame:
+    """``find_triangles`` for jobs that go on in Python workers. Where the graph suits that, it shuffles far less."""
+    return packed_lists.find_triangles(graph) if packed_lists.suits(graph) else find_triangles(graph)
+
+
 def sort_corners(triangles: DataFrame, *keep: str) -> DataFrame:
     """``a < b < c``, followed by the expressions in ``keep``, which see the corners as they were."""
     middle = "greatest(least(a, b), least(greatest(a, b), c))"

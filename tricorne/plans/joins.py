@@ -83,7 +83,7 @@ def task_count(spark: SparkSession, rows: int, load: float | None = None) -> int
     ``load`` is the memory that the rows take, counted in ordinary rows, if they are held in a denser form.
     """
     cores = spark.sparkContext.defaultParallelism
-    needed = math.ceil((rows if load is None else load) / _task_rows(spark))
+    needed = math.ceil((rows if load is None else load) / task_rows(spark))
     if needed > cores:
         return min(math.ceil(needed / cores), _MAX_TASKS_PER_CORE) * cores
     return max(1, needed, min(cores, rows // _MIN_TASK_ROWS))
@@ -107,12 +107,12 @@ def group_evenly(df: DataFrame, rows: int | None, key: Sequence[str], *aggregate
     def group(part: DataFrame) -> DataFrame:
         return part.groupBy(*key).agg(*aggregates) if aggregates else part.select(*key).distinct()
 
-    task_rows = _task_rows(df.sparkSession)
-    if rows is None or rows <= 2 * task_rows:
+    per_task = task_rows(df.sparkSession)
+    if rows is None or rows <= 2 * per_task:
         return group(df)
-    share = min(1.0, _PROBES_PER_PART / task_rows)
+    share = min(1.0, _PROBES_PER_PART / per_task)
     sightings = df.select(*key).sample(share, seed=0).groupBy(*key).count()
-    hot = materialize(sightings.where(f"count > {share * task_rows}").drop("count"))
+    hot = materialize(sightings.where(f"count > {share * per_task}").drop("count"))
     if not hot.rows:
         return group(spread(df, rows, *key))
     rare, frequent = (df.join(F.broadcast(hot.df), list(key), how) for how in ("left_anti", "left_semi"))
@@ -219,7 +219,8 @@ def _parse_bytes(size: str) -> int:
     return int(size[:-1] if power else size) * 1024**power
 
 
-def _task_rows(spark: SparkSession) -> int:
+def task_rows(spark: SparkSession) -> int:
+    """The most rows that a single task should hold in memory."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 

@@ -64,7 +64,16 @@ def store_with(
 def materialize(df: DataFrame, **metrics: str) -> Stored:
     """``store`` a table in the application's scratch space."""
     scratch = _scratch(df.sparkSession)
-    stored = store(df, scratch, scratch.reserve("table"), **metrics)
+    return _in_scope(store(df, scratch, scratch.reserve("table"), **metrics))
+
+
+def materialize_with(write: Callable[[DataFrame, str], None], df: DataFrame, **metrics: str) -> Stored:
+    """``materialize`` with one's own way to write Parquet files to a path."""
+    scratch = _scratch(df.sparkSession)
+    return _in_scope(store_with(write, df, scratch, scratch.reserve("table"), **metrics))
+
+
+def _in_scope(stored: Stored) -> Stored:
     if (scope := _scope.get()) is not None:
         scope.append(stored)
     return stored
