@@ -7,6 +7,7 @@ import pytest
 
 from tests.datasets import graph_of, rows_of
 from tricorne.operators import peeling
+from tricorne.operators.modularity import triangle_partition
 from tricorne.plans import joins
 
 IDS = random.Random(0).sample(range(10**6), 1200)
@@ -24,3 +25,9 @@ def bytes_per_link(settings, shuffled_bytes):
 def test_truss_numbers_shuffle_no_triangle(spark, bytes_per_link):
     assert rows_of(peeling.truss_numbers(graph_of(spark, LINKS))) == [(*link, 12) for link in LINKS]
     assert bytes_per_link() < 115
+
+
+def test_a_sweep_of_the_partition_shuffles_no_edge(spark, bytes_per_link):
+    found = rows_of(triangle_partition(graph_of(spark, LINKS)))
+    assert found == sorted((vertex, circle[0]) for circle in CIRCLES for vertex in circle)
+    assert bytes_per_link() < 110

@@ -4,20 +4,22 @@ Vertices move to the neighbouring community that raises modularity most, all at
 community becomes one vertex and the moves start again on the smaller graph. In each sweep the communities get a fresh
 random order and vertices may only move down it, which keeps two neighbours from swapping places for ever. Moves
 made together can still undo each other; a sweep that does harm is taken back, and half as many vertices move next.
+
+The edges of each level are stored once, in ``plans.blocks``. A sweep shuffles only labels, volumes and sums of weights.
 """
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorne.functions.columns import named
+from tricorne.functions import modularity_arrays as steps
 from tricorne.functions.draws import DEFAULT_SEED
 from tricorne.operators.components import flatten_merges
-from tricorne.operators.edges import store_weighted_arcs
 from tricorne.operators.graph import Graph
 from tricorne.operators.triangles import edge_triangles
-from tricorne.plans.joins import lookup
+from tricorne.plans.blocks import EDGE_ENDS, Blocks
 from tricorne.plans.materialize import Stored, materialize
 
 
@@ -27,7 +29,8 @@ def triangle_partition(graph: Graph, min_gain: float = 0.005, seed: int = DEFAUL
     A vertex in no triangle has no weight, and stays in a community of its own.
     """
     weighted = edge_triangles(graph, include_zero=False).withColumnRenamed("triangles", "weight")
-    placed = graph.count_degrees().join(modularity_communities(weighted, min_gain, seed), "vertex", "left")
+    vertices = graph.pair_rows.selectExpr("explode(array(u, v)) AS vertex").distinct()
+    placed = vertices.join(modularity_communities(weighted, min_gain, seed), "vertex", "left")
     return placed.selectExpr("vertex", "coalesce(community, vertex) AS community")
 
 
@@ -38,30 +41,36 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.005, seed: int
     """
     if min_gain <= 0:
         raise ValueError(f"min_gain must be positive, got {min_gain}")
-    arcs = store_weighted_arcs(edges, "weight")
-    total = f"{arcs.metrics['total'] or 1}D"
+    weight = "weight" if dict(edges.dtypes)["weight"] == "bigint" else "double(weight)"
+    weighted = edges.selectExpr("u", "v", f"coalesce({weight}, 0) AS weight").dropna(subset=["u", "v"])
+    level = materialize(weighted, total="2D * sum(weight)")
+    total = level.metrics["total"] or 1.0
     merges: list[Stored] = []
     while True:
-        merge, gain = _move_vertices(arcs.df, total, min_gain, f"{seed}, {len(merges)}")
-        merges.append(merge)
+        blocks = Blocks(level.df, EDGE_ENDS, level.rows, keep=["weight"])
+        level.release()
+        best, gain = _move_vertices(blocks, total, min_gain, f"{seed}, {len(merges)}")
+        labels = blocks.at_homes(steps.list_labels, blocks.items, best, schema=f"{blocks.item_schema}, label BIGINT")
+        merges.append(materialize(labels))
         if gain < min_gain:
             return flatten_merges(merges, "community")
-        previous, arcs = arcs, materialize(_contract(arcs.df, merge))
-        previous.release()
+        level = materialize(_contract(blocks, best))
+        blocks.release()
+        best.release()
 
 
-def _move_vertices(arcs: DataFrame, total: str, min_gain: float, seed_sql: str) -> tuple[Stored, float]:
-    """The best ``vertex, label, strength, count`` table met while sweeping, and its gain over one community each."""
-    alone = arcs.groupBy("vertex").agg(*named(label="vertex", strength="sum(weight)", count="count(*)"))
-    state = best = materialize(alone)
+def _move_vertices(blocks: Blocks, total: float, min_gain: float, seed_sql: str) -> tuple[Stored, float]:
+    """The best state of the homes met while sweeping, and its gain over one community each."""
+    weights = blocks.at_blocks(steps.weigh, None).unionByName(blocks.items)
+    state = best = blocks.store(blocks.at_homes(partial(steps.start_alone, keepers=blocks.home_count), weights))
     start_quality, moving_share = None, 1.0
     for sweep in count():
         # A sweep also measures the state that it starts from, so its own result is known one sweep later.
-        moved = materialize(
-            _sweep(arcs, state, total, moving_share, f"{seed_sql}, {sweep}"),
-            quality=f"coalesce(sum(quality), 0) / {total}",
-            potential=f"coalesce(sum(potential), 0) * 2 / {total}",
-            moves="count_if(has_moved)",
+        moved = blocks.store(
+            _sweep(blocks, state, total, moving_share, f"{seed_sql}, {sweep}"),
+            quality=f"coalesce(sum(figures[0]), 0) / {total}D",
+            potential=f"coalesce(sum(figures[1]), 0) * 2 / {total}D",
+            moves="coalesce(sum(figures[2]), 0)",
         )
         quality = moved.metrics["quality"]
         if start_quality is None:
@@ -82,49 +91,19 @@ def _move_vertices(arcs: DataFrame, total: str, min_gain: float, seed_sql: str)
     return best, best_quality - start_quality
 
 
-def _sweep(arcs: DataFrame, state: Stored, total: str, moving_share: float, seed_sql: str) -> DataFrame:
-    """Every vertex after its best allowed move, with its share of the modularity before and its best gain."""
-    communities = state.df.groupBy("label").agg(F.expr("sum(strength) AS volume"), F.expr("count(*) AS count"))
-    members = lookup(state.df, communities.drop("count"), ["label"], table_size=state.rows, key_counts=communities)
-    neighbors = members.selectExpr("vertex AS neighbor", "label AS target", "volume AS target_volume")
-    pulls = (
-        lookup(arcs, neighbors, ["neighbor"], table_size=state.rows, key_counts=_as_neighbors(state))
-        .groupBy("vertex", "target", "target_volume")
-        .agg(F.expr("sum(if(vertex = neighbor, 0, weight)) AS pull"), F.expr("sum(weight) AS weight"))
-    )
-    score = f"pull - strength * ((target_volume - if(target = label, strength, 0)) / {total})"
-    may_move = f"pmod(hash({seed_sql}, vertex), {round(1 / moving_share)}) = 0"
-    is_allowed = f"{may_move} AND xxhash64({seed_sql}, target) < xxhash64({seed_sql}, label)"
-    stay = f"sum(if(target = label, pull, 0)) - strength * ((volume - strength) / {total})"
-    return (
-        lookup(pulls, members, ["vertex"], table_size=state.rows, key_counts=state.df)
-        .groupBy("vertex", "label", "strength", "count", "volume")
-        .agg(
-            F.expr(f"max(struct({score} AS score, target)) FILTER (WHERE {is_allowed}) AS choice"),
-            F.expr(f"max({score}) AS top_score"),
-            F.expr(f"{stay} AS stay"),
-            F.expr(f"sum(if(target = label, weight, 0)) - strength * (volume / {total}) AS quality"),
-        )
-        .selectExpr(
-            "vertex",
-            "if(choice.score > stay, choice.target, label) AS label",
-            "strength",
-            "count",
-            "quality",
-            "greatest(top_score - stay, 0) AS potential",
-            "choice.score > stay AS has_moved",
-        )
-    )
-
-
-def _contract(arcs: DataFrame, merge: Stored) -> DataFrame:
-    """The arcs between communities. The weight inside a community becomes an arc to itself."""
-    for end, table in (("vertex", merge.df), ("neighbor", _as_neighbors(merge))):
-        labels = table.selectExpr(end, f"label AS {end}_label")
-        arcs = lookup(arcs, labels, [end], table_size=merge.rows, key_counts=table)
-    ends = F.expr("vertex_label AS vertex"), F.expr("neighbor_label AS neighbor")
-    return arcs.groupBy(*ends).agg(F.expr("sum(weight) AS weight"))
+def _sweep(blocks: Blocks, state: Stored, total: float, moving_share: float, seed_sql: str) -> DataFrame:
+    """The homes after every vertex has made its best allowed move."""
+    keepers = blocks.home_count
+    seeds = tuple(state.df.sparkSession.sql(f"SELECT hash({seed_sql}), xxhash64({seed_sql}) FROM VALUES (0)").first())
+    volumes = blocks.at_recipients(steps.add_up_volumes, state.df)
+    communities = blocks.at_homes(partial(steps.tell_communities, keepers=keepers), volumes, state)
+    move = partial(steps.move, total=total, stride=round(1 / moving_share), seeds=seeds, keepers=keepers)
+    return blocks.at_homes(move, blocks.at_blocks(steps.add_up_pulls, communities), state)
 
 
-def _as_neighbors(state: Stored) -> DataFrame:
-    return state.df.withColumnRenamed("vertex", "neighbor")
+def _contract(blocks: Blocks, state: Stored) -> DataFrame:
+    """The edges between communities, in the order of ``u``. The weight inside a community becomes a loop."""
+    labels = blocks.at_homes(steps.tell_labels, None, state)
+    parts = blocks.at_blocks(steps.contract, labels, schema=f"u BIGINT, v BIGINT, weight {blocks.types['weight']}")
+    edges = parts.repartitionByRange("u", "v").groupBy("u", "v").agg(F.expr("sum(weight) AS weight"))
+    return edges.sortWithinPartitions("u")

@@ -1,10 +1,14 @@
 """Exact triangle listing and counting."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tricorne.functions import side_arrays
 from tricorne.operators.graph import Graph
 from tricorne.operators.listing import out_lists, packed_lists
+from tricorne.plans.relay import chunk_rows, relay, relay_tasks
 
 
 def find_triangles(graph: Graph, *attributes: str) -> DataFrame:
@@ -63,12 +67,27 @@ def vertex_counts(graph: Graph) -> DataFrame:
 
 def edge_triangles(graph: Graph, include_zero: bool = True) -> DataFrame:
     """``*by, u, v, triangles``: how many triangles each edge lies in."""
+    if not include_zero and packed_lists.suits(graph):
+        return _count_packed_sides(graph)
     sides = list_triangles(graph).selectExpr(*graph.by, "stack(3, a, b, a, c, b, c) AS (u, v)", "true AS is_side")
     if include_zero:
         sides = sides.unionByName(graph.edge_rows.selectExpr(*graph.by, "u", "v", "false AS is_side"))
     return sides.groupBy(*graph.by, "u", "v").agg(F.expr("count_if(is_side) AS triangles"))
 
 
+def _count_packed_sides(graph: Graph) -> DataFrame:
+    """Edges whose triangles share their lowest corner come out together, so a block of them has few vertices."""
+    rows = 2 * chunk_rows(graph.spark)
+    return relay(
+        packed_lists.find_triangles(graph),
+        relay_tasks(graph.spark, graph.size),
+        "u BIGINT, v BIGINT, triangles BIGINT",
+        side_arrays.deal_sides,
+        partial(side_arrays.total_sides, rows=rows),
+        partial(side_arrays.order_by_anchor, rows=rows),
+    )
+
+
 def number_edges(graph: Graph) -> Graph:
     """The graph with a unique ``edge_id`` on every edge. The ids are fixed once they are stored."""
     return Graph.from_pairs(graph.edges.withColumn("edge_id", F.monotonically_increasing_id()), graph.by)
