@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from tests import brute_force
 from tests.datasets import graph_of, rows_of
 from tricorne.operators import peeling
 from tricorne.operators.modularity import triangle_partition
@@ -31,3 +32,9 @@ def test_a_sweep_of_the_partition_shuffles_no_edge(spark, bytes_per_link):
     found = rows_of(triangle_partition(graph_of(spark, LINKS)))
     assert found == sorted((vertex, circle[0]) for circle in CIRCLES for vertex in circle)
     assert bytes_per_link() < 110
+
+
+def test_a_pass_over_the_cores_shuffles_only_what_changed(spark, bytes_per_link):
+    links = [*LINKS, (IDS[0], -1), (-1, -2), (-2, -3), (-3, -4)]
+    assert rows_of(peeling.core_numbers(graph_of(spark, links))) == sorted(brute_force.core_numbers(links).items())
+    assert bytes_per_link() < 20
