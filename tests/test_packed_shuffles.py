@@ -9,6 +9,7 @@ from tests import brute_force
 from tests.datasets import graph_of, rows_of
 from tricorne.operators import peeling
 from tricorne.operators.modularity import triangle_partition
+from tricorne.operators.ranking import triangle_pagerank
 from tricorne.plans import joins
 
 IDS = random.Random(0).sample(range(10**6), 1200)
@@ -38,3 +39,10 @@ def test_a_pass_over_the_cores_shuffles_only_what_changed(spark, bytes_per_link)
     links = [*LINKS, (IDS[0], -1), (-1, -2), (-2, -3), (-3, -4)]
     assert rows_of(peeling.core_numbers(graph_of(spark, links))) == sorted(brute_force.core_numbers(links).items())
     assert bytes_per_link() < 20
+
+
+def test_a_step_of_pagerank_shuffles_no_edge(spark, bytes_per_link):
+    links = [*LINKS, *((-1, vertex) for vertex in IDS[::2])]
+    scores = dict(triangle_pagerank(graph_of(spark, links)).collect())
+    assert scores == pytest.approx(brute_force.pagerank(brute_force.edge_triangles(links)), rel=0.01)
+    assert bytes_per_link() < 95

@@ -1,15 +1,14 @@
 """PageRank along edges that are weighted by their triangles."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tricorne.functions.columns import named
-from tricorne.operators.edges import store_weighted_arcs
+from tricorne.functions import rank_arrays as steps
 from tricorne.operators.graph import Graph
 from tricorne.operators.triangles import edge_triangles
-from tricorne.plans.joins import lookup
+from tricorne.plans.blocks import EDGE_ENDS, Blocks
 from tricorne.plans.materialize import materialize
 
 
@@ -19,44 +18,31 @@ def triangle_pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.
     The iteration stops on a proven bound and not after a fixed number of steps. Ranks are scaled to a mean of 1, and so
     is ``size``, a vertex's total edge weight, which one step of the walk leaves unchanged. If no residual exceeds
     ``slack * (1 - damping) * (1 + size)``, no rank is off by more than ``slack * (true rank + size)``.
+
+    The edges are stored once, in ``plans.blocks``, and a step shuffles only the changes of rank and their sums.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, got {damping}")
-    arcs = store_weighted_arcs(edge_triangles(graph, include_zero=False), "triangles")
-    start = named(strength="sum(weight)", count="count(*)", rank="1D", step="0D")
-    state = vertices = materialize(arcs.df.groupBy("vertex").agg(*start))
-    if not state.rows:
-        return state.df.selectExpr("vertex", "rank AS score")
-
-    size = f"strength / {arcs.metrics['total'] / state.rows}D"
-    degrees = vertices.df.withColumnRenamed("vertex", "neighbor")
+    edges = materialize(edge_triangles(graph, include_zero=False), total="2 * sum(triangles)")
+    if not edges.rows:
+        return edges.df.selectExpr("u AS vertex", "0D AS score")
+    blocks = Blocks(edges.df.selectExpr("u", "v", "triangles AS weight"), EDGE_ENDS, edges.rows, keep=["weight"])
+    edges.release()
+    state = blocks.store(blocks.at_homes(steps.start, blocks.at_blocks(steps.weigh, None)), count="sum(figures[0])")
+    vertex_count = int(state.metrics["count"])
+
+    advance = partial(steps.advance, damping=damping, mean_strength=edges.metrics["total"] / vertex_count)
     for momentum, gain in _chebyshev_weights(damping):
-        shares = state.df.selectExpr("vertex AS neighbor", "rank / strength AS share")
-        flows = lookup(arcs.df, shares, ["neighbor"], table_size=state.rows, key_counts=degrees)
-        inflows = flows.selectExpr("vertex", "weight * share AS inflow")
-        step = f"{momentum}D * step + {gain}D * (walked - checked)"
-        advanced = (
-            inflows.unionByName(state.df.select("vertex", "strength", "rank", "step"), allowMissingColumns=True)
-            .groupBy("vertex")
-            .agg(
-                F.expr("max(strength) AS strength"),
-                F.expr("max(step) AS step"),
-                F.expr("max(rank) AS checked"),
-                F.expr(f"{1 - damping}D + {damping}D * sum(inflow) AS walked"),
-            )
-            .selectExpr("vertex", "strength", "checked", "walked", f"checked + {step} AS rank", f"{step} AS step")
-        )
-        previous, state = state, materialize(
-            advanced,
-            slack=f"max(abs(walked - checked) / (1 + {size})) / {1 - damping}D",
-            rank_per_size=f"min(checked / ({size}))",
-        )
-        if previous is not vertices:
-            previous.release()
+        flows = blocks.at_blocks(steps.flow, blocks.at_homes(steps.tell_steps, None, state))
+        advanced = blocks.at_homes(partial(advance, momentum=momentum, gain=gain), flows, state)
+        previous, state = state, blocks.store(advanced, slack="max(figures[0])", rank_per_size="min(figures[1])")
+        previous.release()
         slack, rank_per_size = state.metrics["slack"], state.metrics["rank_per_size"]
         if rank_per_size > slack and slack * (rank_per_size + 1) <= tolerance * (rank_per_size - slack):
             break
-    return state.df.selectExpr("vertex", f"walked / {state.rows} AS score")
+    schema = f"{blocks.item_schema}, walked DOUBLE"
+    ranks = blocks.at_homes(partial(steps.list_ranks, damping=damping), blocks.items, state, schema=schema)
+    return ranks.selectExpr("vertex", f"walked / {vertex_count} AS score")
 
 
 def _chebyshev_weights(damping: float) -> Iterator[tuple[float, float]]:
