@@ -6,11 +6,12 @@ from itertools import combinations
 import pytest
 
 from tests import brute_force
-from tests.datasets import graph_of, rows_of
+from tests.datasets import frame, graph_of, rows_of
 from tricorne.operators import peeling
 from tricorne.operators.modularity import triangle_partition
 from tricorne.operators.ranking import triangle_pagerank
 from tricorne.plans import joins
+from tricorne.streaming.exact import ClosedTriangles
 
 IDS = random.Random(0).sample(range(10**6), 1200)
 CIRCLES = [sorted(IDS[start : start + 12]) for start in range(0, len(IDS), 12)]
@@ -46,3 +47,13 @@ def test_a_step_of_pagerank_shuffles_no_edge(spark, bytes_per_link):
     scores = dict(triangle_pagerank(graph_of(spark, links)).collect())
     assert scores == pytest.approx(brute_force.pagerank(brute_force.edge_triangles(links)), rel=0.01)
     assert bytes_per_link() < 95
+
+
+def test_closed_triangles_are_found_by_a_packed_search(spark, bytes_per_link, tmp_path):
+    job, rows = ClosedTriangles(spark, str(tmp_path)), [(number, *link) for number, link in enumerate(LINKS)]
+    for batch_id, batch in enumerate((rows[:6000], rows[6000:])):
+        job.process(frame(spark, batch, "arrival_no BIGINT, src BIGINT, dst BIGINT"), batch_id)
+    arrival = {link: number for number, link in enumerate(LINKS)}
+    expected = [(a, b, c, arrival[b, c] // 6000, arrival[b, c], a) for a, b, c in brute_force.triangles(LINKS)]
+    assert rows_of(job.triangles()) == expected
+    assert bytes_per_link() < 120
