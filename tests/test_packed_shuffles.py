@@ -11,7 +11,7 @@ from tricorne.operators import peeling
 from tricorne.operators.modularity import triangle_partition
 from tricorne.operators.ranking import triangle_pagerank
 from tricorne.plans import joins
-from tricorne.streaming.exact import ClosedTriangles
+from tricorne.streaming.exact import ClosedTriangles, LocalTriangles
 
 IDS = random.Random(0).sample(range(10**6), 1200)
 CIRCLES = [sorted(IDS[start : start + 12]) for start in range(0, len(IDS), 12)]
@@ -57,3 +57,11 @@ def test_closed_triangles_are_found_by_a_packed_search(spark, bytes_per_link, tm
     expected = [(a, b, c, arrival[b, c] // 6000, arrival[b, c], a) for a, b, c in brute_force.triangles(LINKS)]
     assert rows_of(job.triangles()) == expected
     assert bytes_per_link() < 120
+
+
+def test_local_counts_do_not_walk_the_edges_of_a_medium_batch(spark, bytes_per_link, tmp_path):
+    job = LocalTriangles(spark, str(tmp_path))
+    for batch_id, batch in enumerate((LINKS[:6000], LINKS[6000:])):
+        job.process(frame(spark, batch), batch_id)
+    assert rows_of(job.counts().select("vertex", "triangles")) == [(vertex, 55) for vertex in sorted(IDS)]
+    assert bytes_per_link() < 110
