@@ -65,3 +65,9 @@ def test_local_counts_do_not_walk_the_edges_of_a_medium_batch(spark, bytes_per_l
         job.process(frame(spark, batch), batch_id)
     assert rows_of(job.counts().select("vertex", "triangles")) == [(vertex, 55) for vertex in sorted(IDS)]
     assert bytes_per_link() < 110
+
+
+def test_a_truss_sheds_its_fringe_without_shuffling_triangles(spark, bytes_per_link):
+    fringe = [(-1, IDS[0]), (-1, IDS[1]), (-2, -1), (-2, IDS[0])]
+    assert rows_of(peeling.k_truss(graph_of(spark, [*LINKS, *fringe]))) == [(*link, 10) for link in LINKS]
+    assert bytes_per_link() < 85
