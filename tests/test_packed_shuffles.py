@@ -8,6 +8,7 @@ import pytest
 from tests import brute_force
 from tests.datasets import frame, graph_of, rows_of
 from tricorne.operators import peeling
+from tricorne.operators.links import suggest_links
 from tricorne.operators.modularity import triangle_partition
 from tricorne.operators.ranking import triangle_pagerank
 from tricorne.plans import joins
@@ -71,3 +72,10 @@ def test_a_truss_sheds_its_fringe_without_shuffling_triangles(spark, bytes_per_l
     fringe = [(-1, IDS[0]), (-1, IDS[1]), (-2, -1), (-2, IDS[0])]
     assert rows_of(peeling.k_truss(graph_of(spark, [*LINKS, *fringe]))) == [(*link, 10) for link in LINKS]
     assert bytes_per_link() < 85
+
+
+def test_suggestions_are_narrowed_down_in_parcels(spark, bytes_per_link):
+    missing = sorted(tuple(circle[:2]) for circle in CIRCLES)
+    found = rows_of(suggest_links(graph_of(spark, sorted({*LINKS} - {*missing}))))
+    assert found == [(*pair, 10, pytest.approx(10 / 11)) for pair in missing]
+    assert bytes_per_link() < 150

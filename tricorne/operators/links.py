@@ -1,16 +1,22 @@
 """Scoring and finding links by the triangles that they would close."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tricorne.functions import link_arrays as steps
 from tricorne.operators.edges import canonical_edges, with_ordered_ends
 from tricorne.operators.graph import Graph
-from tricorne.operators.neighbors import common_neighbors
-from tricorne.plans.joins import as_build_side, as_shuffled_side, lookup, many_to_many
+from tricorne.operators.neighbors import common_neighbors, new_triangles
+from tricorne.plans.joins import as_build_side, hot_key_rows, lookup, spread
 from tricorne.plans.materialize import Stored, materialize
+from tricorne.plans.relay import chunk_rows, relay, relay_tasks
 
 # Sums of fractions that equal a threshold on paper may fall just short of it in floating point.
 _ROUNDING = 1e-9
+# The part of the wanted score that a vertex may set aside. With more, fewer pairs are listed but more must be scored.
+_ASIDE_SHARE = 0.25
 
 
 def score_pairs(graph: Graph, candidates: DataFrame) -> DataFrame:
@@ -26,7 +32,7 @@ def score_pairs(graph: Graph, candidates: DataFrame) -> DataFrame:
         degrees = graph.degrees.df.toDF(end, f"{end}_degree")
         facts = lookup(facts, degrees, [end], "left", table_size=graph.degrees.rows, probe=pairs.df)
     scores = (
-        facts.join(_neighbor_sums(graph, pairs), ["u", "v"], "left")
+        facts.join(_neighbor_sums(graph, common_neighbors(graph, pairs.df, pairs.rows)), ["u", "v"], "left")
         .join(linked.selectExpr("u", "v", "true AS linked"), ["u", "v"], "left")
         .fillna(0)
         .selectExpr(
@@ -49,46 +55,60 @@ def suggest_links(graph: Graph, min_score: float = 0.5) -> DataFrame:
     """``u, v, common_neighbors, score`` for every unlinked pair whose common neighbours' ``1 / degree`` add up enough.
 
     The result is exact, by prefix filtering (Bayardo et al., WWW 2007). Each vertex sets aside its neighbours of
-    highest degree, as many as cannot reach ``min_score`` together. A qualifying pair must share a neighbour that
-    neither end set aside, and nearly every vertex sets a hub aside. Pairs that can still qualify are scored in full.
+    highest degree, as many as stay below a part of ``min_score`` together. A qualifying pair must get the rest from
+    neighbours that neither end set aside, and nearly every vertex sets a hub aside. Such pairs are scored in full.
     """
     if min_score <= 0:
         raise ValueError(f"min_score must be positive, got {min_score}")
-    reachable = f"{min_score - 2 * _ROUNDING}D"
-    arcs = graph.with_degrees(graph.arcs(), "neighbor").where("neighbor_degree > 1")
-    from_the_top = "OVER (PARTITION BY vertex ORDER BY neighbor_degree DESC)"
-    reaches = materialize(
-        arcs.groupBy("vertex", "neighbor_degree")
-        .count()
-        .selectExpr("*", f"sum(count / neighbor_degree) {from_the_top} AS tail")
-        .groupBy("vertex")
-        .agg(
-            F.expr(f"max(neighbor_degree) FILTER (WHERE tail >= {reachable}) AS reach"),
-            F.expr(f"coalesce(max(tail) FILTER (WHERE tail < {reachable}), 0D) AS aside"),
-        )
-        .where("reach IS NOT NULL")
+    reachable, spark = min_score - 2 * _ROUNDING, graph.spark
+    aside, id_type = _ASIDE_SHARE * reachable, dict(graph.pairs.dtypes)["u"]
+    lists = _close_lists(graph, reachable, aside, id_type)
+    promising = relay(
+        lists.df,
+        relay_tasks(spark, lists.metrics["pairs"]),
+        f"src {id_type}, dst {id_type}",
+        partial(steps.pair_members, rows=2 * chunk_rows(spark)),
+        partial(steps.add_up_pairs, min_sum=reachable - aside),
     )
-    close = materialize(graph.attach(arcs, "vertex", reaches.df, reaches.rows).where("neighbor_degree <= reach"))
-    one = close.df.selectExpr("neighbor", "neighbor_degree", "vertex AS u", "reach AS u_reach", "aside AS u_aside")
-    other = close.df.selectExpr("neighbor", "vertex AS v", "reach AS v_reach", "aside AS v_aside")
-    # Every common neighbour that is missing from this sum was set aside by the end with the shorter reach.
-    at_most = "sum(1 / neighbor_degree) + max(if(u_reach <= v_reach, u_aside, v_aside))"
-    candidates = materialize(
-        many_to_many(one, other, ["neighbor"], left_size=close.rows)
-        .where("u < v")
-        .groupBy("u", "v")
-        .agg(F.expr(f"{at_most} AS at_most"))
-        .where(f"at_most >= {reachable}")
-        .select("u", "v")
-        .join(as_shuffled_side(graph.edges, graph.size), ["u", "v"], "left_anti")
-    )
-    scored = _neighbor_sums(graph, candidates).selectExpr("u", "v", "common_neighbors", "resource_allocation AS score")
+    sides = with_ordered_ends(promising), graph.edges
+    pairs, edges = (spread(side.select("u", "v"), graph.size, "u", "v") for side in sides)
+    missing = Graph.from_pairs(pairs.join(edges.hint("shuffle_hash"), ["u", "v"], "left_anti"))
+
+    def facing(side: str, corner: str) -> str:
+        return f"{side}_is_new, least({', '.join(side)}), greatest({', '.join(side)}), {corner}"
+
+    wedges = ", ".join([facing("ab", "c"), facing("ac", "b"), facing("bc", "a")])
+    closed = new_triangles(graph, missing).where("int(ab_is_new) + int(ac_is_new) + int(bc_is_new) = 1")
+    common = closed.selectExpr(f"stack(3, {wedges}) AS (is_pair, u, v, neighbor)").where("is_pair").drop("is_pair")
+    scored = _neighbor_sums(graph, common).selectExpr("u", "v", "common_neighbors", "resource_allocation AS score")
     return scored.where(F.col("score") >= min_score - _ROUNDING)
 
 
-def _neighbor_sums(graph: Graph, pairs: Stored) -> DataFrame:
-    """``u, v, common_neighbors, adamic_adar, resource_allocation`` for the pairs that have a common neighbour."""
-    common = materialize(common_neighbors(graph, pairs.df, pairs.rows))
+def _close_lists(graph: Graph, min_score: float, aside: float, id_type: str) -> Stored:
+    """Per vertex, its ``degree`` and the ``members`` that did not set it aside, with the number of their ``pairs``.
+
+    All vertices set aside in one order, so whatever a pair misses in these lists was set aside by one and the same end.
+    """
+    hubs, arcs = materialize(graph.degrees.df.where(f"degree >= {hot_key_rows(graph.spark)}")), graph.arcs()
+    for end in ("vertex", "neighbor"):
+        table = hubs.df.toDF(end, f"{end}_hub")
+        arcs = lookup(arcs, table, [end], "left", table_size=hubs.rows, key_counts=hubs.df.toDF(end, "count"))
+    lists = relay(
+        arcs.fillna(0, ["vertex_hub", "neighbor_hub"]),
+        relay_tasks(graph.spark, 2 * graph.size),
+        f"degree BIGINT, members ARRAY<{id_type}>",
+        steps.deal_by_neighbor,
+        steps.add_degrees,
+        partial(steps.set_aside, min_score=min_score, aside=aside),
+        steps.list_members,
+    )
+    pairs = "coalesce(sum(size(members) * (size(members) - 1L)), 0) div 2"
+    return materialize(lists.where("size(members) > 1"), pairs=pairs)
+
+
+def _neighbor_sums(graph: Graph, neighbors: DataFrame) -> DataFrame:
+    """``u, v, common_neighbors, adamic_adar, resource_allocation`` from one ``u, v`` row per common ``neighbor``."""
+    common = materialize(neighbors)
     degrees = graph.degrees.df.withColumnRenamed("vertex", "neighbor")
     return (
         lookup(common.df, degrees, ["neighbor"], table_size=graph.degrees.rows, rows_size=common.rows)
