@@ -12,6 +12,7 @@ from tricorne.operators.links import suggest_links
 from tricorne.operators.modularity import triangle_partition
 from tricorne.operators.ranking import triangle_pagerank
 from tricorne.plans import joins
+from tricorne.streaming.estimates import LowVarianceEstimate
 from tricorne.streaming.exact import ClosedTriangles, LocalTriangles
 
 IDS = random.Random(0).sample(range(10**6), 1200)
@@ -79,3 +80,10 @@ def test_suggestions_are_narrowed_down_in_parcels(spark, bytes_per_link):
     found = rows_of(suggest_links(graph_of(spark, sorted({*LINKS} - {*missing}))))
     assert found == [(*pair, 10, pytest.approx(10 / 11)) for pair in missing]
     assert bytes_per_link() < 150
+
+
+def test_a_low_variance_estimate_shuffles_a_batch_as_rows_only_once(spark, bytes_per_link, tmp_path):
+    job = LowVarianceEstimate(spark, str(tmp_path), capacity=len(LINKS))
+    job.process(frame(spark, LINKS), 0)
+    assert rows_of(job.report()) == [(0, len(LINKS), 220 * len(CIRCLES))]
+    assert bytes_per_link() < 56
