@@ -8,6 +8,7 @@ import pytest
 from tests import brute_force
 from tests.datasets import frame, graph_of, rows_of
 from tricorne.operators import peeling
+from tricorne.operators.communities import triangle_communities
 from tricorne.operators.links import suggest_links
 from tricorne.operators.modularity import triangle_partition
 from tricorne.operators.ranking import triangle_pagerank
@@ -87,3 +88,9 @@ def test_a_low_variance_estimate_shuffles_a_batch_as_rows_only_once(spark, bytes
     job.process(frame(spark, LINKS), 0)
     assert rows_of(job.report()) == [(0, len(LINKS), 220 * len(CIRCLES))]
     assert bytes_per_link() < 56
+
+
+def test_communities_are_joined_across_blocks(spark, bytes_per_link):
+    found = rows_of(triangle_communities(graph_of(spark, LINKS)))
+    assert found == sorted((*circle[:2], vertex, 55) for circle in CIRCLES for vertex in circle)
+    assert bytes_per_link() < 90

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricorne.operators.components import connected_components
+from tricorne.functions import patch_arrays as steps
+from tricorne.operators.components import component_labels, connected_components
 from tricorne.operators.edges import symmetrize
 from tricorne.operators.graph import Graph
-from tricorne.operators.triangles import corners, edge_triangles, number_edges, sort_corners, triangle_sides
-from tricorne.plans.joins import lookup
+from tricorne.operators.triangles import edge_triangles, find_packed_triangles, sort_corners
+from tricorne.plans.blocks import TRIANGLE_SIDES, Blocks
+from tricorne.plans.joins import as_build_side, lookup
 from tricorne.plans.materialize import materialize
 
 
@@ -15,22 +17,32 @@ def triangle_communities(graph: Graph) -> DataFrame:
     """``community_u, community_v, vertex, triangles`` for the chains of triangles that share edges.
 
     A community is named by its least edge. Communities overlap where they share only a vertex (Palla et al., 2005).
-    They are the components of a graph on the edges, in which each triangle links one of its sides to the other two,
-    so the pairs of triangles on an edge are never listed.
+    Within a block of triangles, a task joins those that share edges into patches. Communities are the components of a
+    graph on the patches, in which each edge links its least patch to the others, so its pairs are never listed.
     """
-    triangles = materialize(sort_corners(triangle_sides(number_edges(graph), "a", "b", "c"), "ab", "ac", "bc")).df
-    components = connected_components(triangles.selectExpr("ab AS u", "explode(array(ac, bc)) AS v"))
-    labeled = materialize(
-        lookup(triangles.drop("ac", "bc"), components.toDF("ab", "component"), ["ab"], table_size=graph.size)
-    ).df
+    triangles = materialize(sort_corners(find_packed_triangles(graph)))
+    blocks = Blocks(triangles.df, TRIANGLE_SIDES, triangles.rows, keep=["a", "b", "c"])
+    triangles.release()
+    on_edges = blocks.at_blocks(steps.tell_patches, None)
+    links = materialize(blocks.at_homes(steps.link_patches, on_edges, schema="u BIGINT, v BIGINT").distinct())
+    patches = materialize(
+        blocks.at_blocks(steps.least_edges, None, schema=f"patch BIGINT, {blocks.item_schema}")
+        .join(component_labels(links.df, links.rows).toDF("patch", "label"), "patch", "left")
+        .selectExpr("patch", "coalesce(label, patch) AS component", "u", "v")
+    )
     names = materialize(
-        labeled.groupBy("component")
-        .agg(F.expr("min(struct(a, b)) AS edge"), F.expr("count(*) AS count"))
-        .selectExpr("component", "edge.a AS community_u", "edge.b AS community_v", "count")
+        patches.df.groupBy("component")
+        .agg(F.expr("min(struct(u, v)) AS edge"), F.expr("count(*) AS count"))
+        .selectExpr("component", "edge.u AS community_u", "edge.v AS community_v", "count")
+    )
+    named = lookup(patches.df.drop("u", "v"), names.df, ["component"], table_size=names.rows, key_counts=names.df)
+    schema = f"patch BIGINT, vertex {blocks.types['a']}, triangles BIGINT"
+    return (
+        blocks.at_blocks(steps.count_corners, None, schema=schema)
+        .join(as_build_side(named.select("patch", "community_u", "community_v"), patches.rows), "patch")
+        .groupBy("community_u", "community_v", "vertex")
+        .agg(F.expr("sum(triangles) AS triangles"))
     )
-    members = corners(labeled, "component").groupBy("component", "vertex").agg(F.expr("count(*) AS triangles"))
-    named = lookup(members, names.df, ["component"], table_size=names.rows, key_counts=names.df)
-    return named.select("community_u", "community_v", "vertex", "triangles")
 
 
 def structural_clusters(graph: Graph, min_similarity: float = 0.5, min_strong_edges: int = 3) -> DataFrame:

@@ -86,14 +86,3 @@ def _count_packed_sides(graph: Graph) -> DataFrame:
         partial(side_arrays.total_sides, rows=rows),
         partial(side_arrays.order_by_anchor, rows=rows),
     )
-
-
-def number_edges(graph: Graph) -> Graph:
-    """The graph with a unique ``edge_id`` on every edge. The ids are fixed once they are stored."""
-    return Graph.from_pairs(graph.edges.withColumn("edge_id", F.monotonically_increasing_id()), graph.by)
-
-
-def triangle_sides(numbered: Graph, *keep: str) -> DataFrame:
-    """``ab, ac, bc``: each triangle as the ids that ``number_edges`` gave its sides, after the columns ``keep``."""
-    sides = (f"{side}_edge_id AS {side}" for side in ("ab", "ac", "bc"))
-    return find_triangles(numbered, "edge_id").selectExpr(*keep, *sides)
