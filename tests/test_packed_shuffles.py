@@ -6,12 +6,13 @@ from itertools import combinations
 import pytest
 
 from tests import brute_force
-from tests.datasets import frame, graph_of, rows_of
+from tests.datasets import clique, frame, graph_of, rows_of
 from tricorne.operators import peeling
 from tricorne.operators.communities import triangle_communities
 from tricorne.operators.links import suggest_links
 from tricorne.operators.modularity import triangle_partition
 from tricorne.operators.ranking import triangle_pagerank
+from tricorne.operators.triangles import count_triangles, find_triangles
 from tricorne.plans import joins
 from tricorne.streaming.estimates import LowVarianceEstimate
 from tricorne.streaming.exact import ClosedTriangles, LocalTriangles
@@ -94,3 +95,13 @@ def test_communities_are_joined_across_blocks(spark, bytes_per_link):
     found = rows_of(triangle_communities(graph_of(spark, LINKS)))
     assert found == sorted((*circle[:2], vertex, 55) for circle in CIRCLES for vertex in circle)
     assert bytes_per_link() < 90
+
+
+@pytest.mark.parametrize(("last_id", "is_narrow"), [(2**31 - 1, True), (2**31, False)])
+def test_lists_travel_in_32_bits_only_if_their_ids_fit(spark, as_if_large, capsys, last_id, is_narrow):
+    graph = graph_of(spark, clique([*range(9), last_id]))
+    count = count_triangles(graph)
+    count.explain("formatted")
+    assert ("as array<int>" in capsys.readouterr().out) == is_narrow
+    assert rows_of(count) == [(120,)]
+    assert find_triangles(graph).dtypes == [(corner, "bigint") for corner in "abc"]
