@@ -16,6 +16,7 @@ from tricorne.operators.triangles import count_triangles, find_triangles
 from tricorne.plans import joins
 from tricorne.streaming.estimates import LowVarianceEstimate
 from tricorne.streaming.exact import ClosedTriangles, LocalTriangles
+from tricorne.streaming.stores import DynamicTriangles
 
 IDS = random.Random(0).sample(range(10**6), 1200)
 CIRCLES = [sorted(IDS[start : start + 12]) for start in range(0, len(IDS), 12)]
@@ -105,3 +106,13 @@ def test_lists_travel_in_32_bits_only_if_their_ids_fit(spark, as_if_large, capsy
     assert ("as array<int>" in capsys.readouterr().out) == is_narrow
     assert rows_of(count) == [(120,)]
     assert find_triangles(graph).dtypes == [(corner, "bigint") for corner in "abc"]
+
+
+def test_removed_edges_are_searched_together_and_not_walked(spark, bytes_per_link, tmp_path):
+    job, removed = DynamicTriangles(spark, str(tmp_path)), LINKS[::15]
+    job.load(frame(spark, LINKS))
+    before, changes = bytes_per_link(), [(number, "remove", *link) for number, link in enumerate(removed)]
+    job.process(frame(spark, changes, "change_no BIGINT, op STRING, src BIGINT, dst BIGINT"), 0)
+    left = len(brute_force.triangles({*LINKS} - {*removed}))
+    assert rows_of(job.report()) == [(0, len(LINKS) - len(removed), left, 0, 220 * len(CIRCLES) - left)]
+    assert bytes_per_link() - before < 48

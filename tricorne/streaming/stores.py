@@ -9,7 +9,7 @@ from tricorne.operators.graph import Graph
 from tricorne.operators.neighbors import new_triangles
 from tricorne.operators.triangles import count_triangles
 from tricorne.plans.concurrency import side_by_side
-from tricorne.plans.joins import narrow
+from tricorne.plans.joins import as_shuffled_side, narrow
 from tricorne.plans.materialize import Stored, materialize
 from tricorne.streaming.job import Batch, FeedJob
 from tricorne.streaming.state import Table
@@ -114,7 +114,7 @@ class DynamicTriangles(ChangingGraph):
         flipped = self.state.replace("flips", changed.where("flip <> 0"))
         ends = flipped.df.selectExpr("explode(array(u, v)) AS vertex")
         nearby = self.state.newest("pairs", narrow(self.state.versions("pairs"), ends, 2 * flipped.rows, ["u"], ["v"]))
-        unchanged = nearby.where("present").join(flipped.df, ["u", "v"], "left_anti")
+        unchanged = nearby.where("present").join(as_shuffled_side(flipped.df, flipped.rows), ["u", "v"], "left_anti")
         steady = materialize(unchanged.selectExpr("u", "v", "0 AS flip"))
         flips = "ab_flip, ac_flip, bc_flip"
         gained, lost = (
