@@ -1,12 +1,14 @@
 """What the iterative and incremental operators shuffle. All graphs are made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from tests import brute_force
 from tests.datasets import clique, frame, graph_of, rows_of
+from tricorne.models.spam import vertex_features
 from tricorne.operators import peeling
 from tricorne.operators.communities import triangle_communities
 from tricorne.operators.links import suggest_links
@@ -116,3 +118,10 @@ def test_removed_edges_are_searched_together_and_not_walked(spark, bytes_per_lin
     left = len(brute_force.triangles({*LINKS} - {*removed}))
     assert rows_of(job.report()) == [(0, len(LINKS) - len(removed), left, 0, 220 * len(CIRCLES) - left)]
     assert bytes_per_link() - before < 48
+
+
+def test_a_task_joins_the_features_of_a_fixed_number_of_vertices(spark, settings):
+    settings({joins.TASK_ROWS_SETTING: "1000"})
+    features = vertex_features(spark.range(8000).selectExpr("id AS src", "id + 1 AS dst"))
+    shares = Counter(task for (task,) in features.selectExpr("spark_partition_id()").collect())
+    assert shares.total() == 8001 and max(shares.values()) < 1200

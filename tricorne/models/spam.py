@@ -7,6 +7,7 @@ from tricorne.models.classifier import fit_and_score
 from tricorne.operators.edges import symmetrize, vertex_degrees
 from tricorne.operators.graph import Graph
 from tricorne.operators.triangles import edge_triangles
+from tricorne.plans.joins import spread
 
 FEATURES = (
     "ln(1 + degree)",
@@ -22,12 +23,15 @@ FEATURES = (
 
 def vertex_features(rows: DataFrame) -> DataFrame:
     """Per ``vertex`` of raw edge rows: its three degrees, ``triangles``, and ``lone_edges`` that lie in no triangle."""
+    graph = Graph.view(rows)
     embedding = (
-        symmetrize(edge_triangles(Graph.view(rows), include_zero=False), "triangles", ends=("u", "v"))
+        symmetrize(edge_triangles(graph, include_zero=False), "triangles", ends=("u", "v"))
         .groupBy("vertex")
         .agg(F.expr("sum(triangles) div 2 AS triangles"), F.expr("count(*) AS embedded_edges"))
     )
-    features = vertex_degrees(rows).join(embedding, "vertex", "left").fillna(0)
+    # Dealt out anew, the vertices are joined in tasks of a fixed size, apart from the tables that added them up.
+    degrees, embedding = (spread(side, graph.size, "vertex") for side in (vertex_degrees(rows), embedding))
+    features = degrees.join(embedding, "vertex", "left").fillna(0)
     return features.selectExpr("* EXCEPT (embedded_edges)", "degree - embedded_edges AS lone_edges")
 
 
