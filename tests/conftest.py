@@ -43,8 +43,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def shuffled_bytes(spark, tmp_path_factory):
-    """Tells how many bytes the jobs of a test have written to shuffles so far, from an event log kept only for it."""
+def shuffled_bytes(task_metrics):
+    """Tells how many bytes the jobs of a test have written to shuffles so far."""
+    return lambda: sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in task_metrics())
+
+
+@pytest.fixture
+def written_bytes(task_metrics):
+    """The same for the bytes written to files."""
+    return lambda: sum(task["Output Metrics"]["Bytes Written"] for task in task_metrics())
+
+
+@pytest.fixture
+def task_metrics(spark, tmp_path_factory):
+    """Lists the metrics of the tasks that a test has run so far, from an event log kept only for it."""
     context, jvm, folder = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, tmp_path_factory.mktemp("events")
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -56,8 +68,7 @@ def shuffled_bytes(spark, tmp_path_factory):
     def so_far():
         context.listenerBus().waitUntilEmpty()
         events = map(json.loads, (folder / "test.inprogress").read_text().splitlines())
-        tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+        return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
     yield so_far
     context.removeSparkListener(listener)

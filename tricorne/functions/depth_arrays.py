@@ -50,7 +50,7 @@ def offer_tight_items(home: Arrays, told: Arrays) -> pa.Table:
     item = home["places"][link]
     number = np.where(support[item] < cap[item], SHORT, home["shard"] << 32 | item)
     mail = along_links(home, link, cap=cap[item], number=number)
-    return outcome(home, {"cap": cap, "support": support, "bound": bound}, mail)
+    return outcome(home, {"cap": cap, "support": support, "is_fresh": home["is_fresh"], "excess": cap - bound}, mail)
 
 
 def chain_links(block: Arrays, tight: Arrays) -> Arrays:
@@ -73,8 +73,8 @@ def mail_doomed(key: tuple[pa.Scalar], doomed: pa.Table) -> pa.Table:
 
 def lower_doomed(home: Arrays, doomed: Arrays, floor: int) -> pa.Table:
     """Finish the pass of ``offer_tight_items``, taking the items of broken chains down a step as well."""
-    home["bound"][doomed["place"]] -= 1
-    return _lower(home, home["support"], home["bound"], floor)
+    home["excess"][doomed["place"]] += 1
+    return _lower(home, home["support"], home["cap"] - home["excess"], floor)
 
 
 def list_depths(home: Arrays, items: Arrays) -> Arrays:
@@ -108,4 +108,5 @@ def _lower(home: Arrays, support: np.ndarray, bound: np.ndarray, floor: int) ->
 def _announce(home: Arrays, cap: np.ndarray, support: np.ndarray, is_fresh: np.ndarray) -> pa.Table:
     link = np.flatnonzero(is_fresh[home["places"]])
     mail = along_links(home, link, cap=cap[home["places"][link]])
-    return outcome(home, {"cap": cap, "support": support, "is_fresh": is_fresh}, mail, [is_fresh.sum()])
+    state = {"cap": cap, "support": support, "is_fresh": is_fresh, "excess": np.zeros_like(cap)}
+    return outcome(home, state, mail, [is_fresh.sum()])

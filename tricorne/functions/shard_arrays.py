@@ -81,13 +81,30 @@ def run_step(
     return as_table(step(shard, told), schema) if schema else step(shard, told)
 
 
+def on_layers(shard: Arrays, told: Arrays, step: Step, layers: int, keep: int) -> pa.Table | Arrays:
+    """Call a step on whole-number state that is stored as a full copy, layer 0, and patches named ``array@layer``.
+
+    The state of its ``outcome`` becomes a patch of the lowest ``keep`` layers, or a full copy if none is kept.
+    """
+    names = shard["layered"].tolist() if layers else []
+    for layer in range(layers):
+        for name in names if layer else ():
+            places, values = shard.pop(f"{name}@{layer}")
+            shard[name][places] = values
+        if layer == keep - 1:
+            shard |= {f"{name}@kept": shard[name].copy() for name in names}
+    shard["layer"] = np.array(keep)
+    return step(shard, told)
+
+
 def outcome(
     shard: Arrays, state: Arrays | None = None, mail: dict[int, Arrays] | None = None, figures: Sequence[float] = ()
 ) -> pa.Table:
     """The rows that a step returns: what the shard keeps, its mail by recipient, and figures for Spark to aggregate."""
     rows = [{"recipient": recipient, "mail": pack(letter)} for recipient, letter in (mail or {}).items()]
     if state:
-        rows.append({"state": pack(state), "figures": list(map(float, figures))})
+        kept = _as_layer(shard, state) if "layer" in shard else state
+        rows.append({"state": pack(kept), "figures": list(map(float, figures))})
     return pa.Table.from_pylist([{"shard": int(shard["shard"]), **row} for row in rows], _ARROW_SCHEMA)
 
 
@@ -103,6 +120,13 @@ def along_links(shard: Arrays, link: np.ndarray | None = None, **values: np.ndar
     return mail
 
 
+def _as_layer(shard: Arrays, state: Arrays) -> Arrays:
+    if not shard["layer"]:
+        return state | {"layered": np.array(list(state))}
+    changed = {name: np.flatnonzero(values != shard[f"{name}@kept"]) for name, values in state.items()}
+    return {f"{name}@{shard['layer']}": np.stack([places, state[name][places]]) for name, places in changed.items()}
+
+
 def _opened(mail: pa.Table) -> tuple[list[int], list[Arrays]]:
     in_order = mail.sort_by("sender")
     return in_order["sender"].to_pylist(), list(map(unpack, in_order["mail"]))

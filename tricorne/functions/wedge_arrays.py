@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
+from tricorne.functions.edge_arrays import starts_run
 from tricorne.functions.parcels import (
     Addressed,
     Arrays,
@@ -24,6 +25,18 @@ from tricorne.functions.parcels import (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def deal_edges(chunks: Iterable[Arrays], hubs: np.ndarray) -> Iterator[Addressed]:
+    """Each edge of a chunk once, addressed to its end ``u``, or to ``v`` if ``u`` is one of the hubs."""
+    for u, v in (edges.values() for edges in chunks):
+        is_hub = np.isin(u, hubs)
+        arcs = _distinct(sorted_by({"tail": np.where(is_hub, v, u), "head": np.where(is_hub, u, v)}, "tail", "head"))
+        yield scramble(arcs["tail"]), arcs
+
+
+def list_arcs(parcels: Iterable[Arrays]) -> Iterator[Arrays]:
+    return (_distinct(sorted_by(share, "tail", "head")) for share in gathered(parcels))
+
+
 def deal_arcs(chunks: Iterable[Arrays]) -> Iterator[Addressed]:
     for arcs in (sorted_by(chunk, "tail") for chunk in chunks):
         yield scramble(arcs["tail"]), arcs
@@ -79,6 +92,11 @@ def fill_sieve(chunks: Iterable[Arrays], words: int) -> Iterator[dict[str, list[
     yield {"sieve": [sieve.tobytes()]}
 
 
+def _distinct(arcs: Arrays) -> Arrays:
+    """Sorted arcs without their repeats."""
+    return take(arcs, starts_run(arcs["tail"]) | starts_run(arcs["head"]))
+
+
 def _sieve_places(pairs: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Which word of the filter each pair belongs to, and its bits there."""
     draw = scramble(pairs)

@@ -8,7 +8,8 @@ All depths are found at once (Sariyuce et al., VLDB 2018). Every item has a *cap
 reaches its cap. Passes lower the caps that exceed their support, and when none does, the caps are the depths.
 
 Most passes change very little. The units are stored once, in ``plans.blocks``, and are then scanned but never shuffled
-or rewritten. A pass shuffles only the caps that were just lowered, and the counts of the units that these touch.
+or rewritten. A pass shuffles only the caps that were just lowered, and the counts of the units that these touch. It
+writes only the caps, supports and levels that changed, so more passes do not mean more copies of the graph.
 
 Along a chain, such as a path or a strip of triangles, a pass gets only one step further. When the passes stop getting
 smaller, a connected-components search therefore lowers whole chains at once.
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from tricorne.functions import depth_arrays as steps
 from tricorne.functions.shard_arrays import SHARD_SCHEMA, Slots
 from tricorne.operators.components import component_labels
-from tricorne.plans.blocks import Blocks
-from tricorne.plans.materialize import Stored, materialize
+from tricorne.plans.blocks import Blocks, Layers
+from tricorne.plans.materialize import materialize
 
 # Chains are looked for when this many passes have not halved the items lowered. A search in vain doubles the number.
 _PATIENCE = 6
@@ -35,45 +36,39 @@ def peeling_depths(units: DataFrame, slots: Slots, unit_count: int, only_depth:
     With ``only_depth``, just the items of the set for that k are returned, which takes fewer passes.
     """
     blocks, floor = Blocks(units, slots, unit_count), only_depth or 1
-    caps = blocks.store(blocks.at_homes(partial(steps.first_caps, only_depth=only_depth), blocks.items))
-    levels: Stored | None = None
-    patience, lowered = _PATIENCE, []
+    caps, levels = Layers(blocks, blocks.at_homes), Layers(blocks, blocks.at_blocks)
+    caps.advance(partial(steps.first_caps, only_depth=only_depth), blocks.items)
+    patience, history = _PATIENCE, []
     while True:
-        levels = _apply_changes(blocks, caps, levels)
-        if is_stalled := len(lowered) > patience and 2 * lowered[-1] > lowered[-1 - patience]:
-            updated = _lower_chains(blocks, caps, levels, floor)
+        _apply_changes(caps, levels)
+        if is_stalled := len(history) > patience and 2 * history[-1] > history[-1 - patience]:
+            lowered = _lower_chains(caps, levels, floor)
         else:
-            updated = blocks.at_homes(partial(steps.lower_caps, floor=floor), levels.df, caps)
-        earlier, caps = caps, blocks.store(updated, lowered="coalesce(sum(figures[0]), 0)")
-        earlier.release()
-        if is_stalled and caps.metrics["lowered"] < sum(lowered[-patience:]):
+            lowered = caps.advance(partial(steps.lower_caps, floor=floor), levels.mail)
+        if is_stalled and lowered < sum(history[-patience:]):
             patience *= 2
-        lowered = [] if is_stalled else [*lowered, caps.metrics["lowered"]]
-        if not caps.metrics["lowered"]:
+        history = [] if is_stalled else [*history, lowered]
+        if not lowered:
             levels.release()
             schema = f"{blocks.item_schema}, depth BIGINT, support BIGINT"
-            return blocks.at_homes(steps.list_depths, blocks.items, caps, schema=schema).where(f"depth >= {floor}")
+            return caps.read(steps.list_depths, blocks.items, schema).where(f"depth >= {floor}")
 
 
-def _apply_changes(blocks: Blocks, caps: Stored, earlier: Stored | None) -> Stored:
-    """The levels of the units under the caps that were just lowered, with mail for the items that this concerns."""
-    levels = blocks.store(blocks.at_blocks(steps.lower_levels, caps.df, *filter(None, [earlier])))
-    if earlier:
-        earlier.release()
-    return levels
+def _apply_changes(caps: Layers, levels: Layers) -> None:
+    """Bring the levels of the units under the caps that were just lowered, and tell the items that this concerns."""
+    levels.advance(steps.lower_levels, caps.mail)
 
 
-def _lower_chains(blocks: Blocks, caps: Stored, levels: Stored, floor: int) -> DataFrame:
-    """The caps after a pass that follows each chain of removals to its end.
+def _lower_chains(caps: Layers, levels: Layers, floor: int) -> float:
+    """A pass that follows each chain of removals to its end. Returns the number of caps lowered.
 
     An item with no unit to spare goes down as soon as one of them does. So if such items share units and a cap with
     each other and with an item that is already short of units, they all go down.
     """
-    counted = blocks.store(blocks.at_homes(steps.offer_tight_items, levels.df, caps))
-    links = materialize(blocks.at_blocks(steps.chain_links, counted.df, levels, schema="u BIGINT, v BIGINT"))
+    caps.advance(steps.offer_tight_items, levels.mail)
+    links = materialize(levels.read(steps.chain_links, caps.mail, "u BIGINT, v BIGINT"))
     chains = materialize(component_labels(links.df, links.rows)).df
     broken = chains.where(f"vertex = {steps.SHORT}").select("label")
     doomed = chains.join(F.broadcast(broken), "label", "left_semi").where(f"vertex <> {steps.SHORT}")
     by_home = doomed.selectExpr("shiftright(vertex, 32) AS home", "vertex").groupBy("home")
-    mail = by_home.applyInArrow(steps.mail_doomed, SHARD_SCHEMA)
-    return blocks.at_homes(partial(steps.lower_doomed, floor=floor), mail, counted)
+    return caps.advance(partial(steps.lower_doomed, floor=floor), by_home.applyInArrow(steps.mail_doomed, SHARD_SCHEMA))

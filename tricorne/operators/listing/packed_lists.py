@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tricorne.functions import wedge_arrays as steps
 from tricorne.operators.graph import Graph
 from tricorne.operators.listing.out_lists import oriented
-from tricorne.plans.joins import hot_key_rows
+from tricorne.plans.joins import hot_key_rows, hot_values
 from tricorne.plans.relay import chunk_rows, relay, relay_tasks
 
 _SIDES = ("ab", "ac", "bc")
@@ -31,6 +31,13 @@ def suits(graph: Graph, attributes: Sequence[str] = ()) -> bool:
     return not graph.by and types["u"] == types["v"] == "bigint" and all(types[x] in _PACKED_TYPES for x in attributes)
 
 
+def grouped_edges(graph: Graph) -> DataFrame:
+    """Every edge once, as ``tail, head``. Those of a tail come out together, and no tail has very many."""
+    rows = graph.edge_rows.select("u", "v")
+    deal = partial(steps.deal_edges, hubs=np.array(hot_values(rows, "u"), np.int64))
+    return relay(rows, relay_tasks(graph.spark, graph.size), "tail BIGINT, head BIGINT", deal, steps.list_arcs)
+
+
 def find_triangles(graph: Graph) -> DataFrame:
     """See ``operators.triangles.find_triangles``."""
     return _search(graph, (), None)

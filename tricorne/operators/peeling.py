@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tricorne.operators.depths import peeling_depths
 from tricorne.operators.graph import Graph
+from tricorne.operators.listing import packed_lists
 from tricorne.operators.triangles import corners, find_packed_triangles, find_triangles, sort_corners
 from tricorne.plans.blocks import EDGE_ENDS, TRIANGLE_SIDES
 from tricorne.plans.joins import group_evenly, lookup
@@ -13,8 +14,9 @@ from tricorne.plans.materialize import materialize
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``vertex, core_number``: the greatest k for which the vertex lies in a subgraph of minimum degree k."""
-    depths = peeling_depths(graph.edges.select("u", "v"), EDGE_ENDS, graph.size).drop("support")
-    loops = graph.pairs.where("u = v").selectExpr("u AS vertex", "0L AS depth")
+    edges = packed_lists.grouped_edges(graph) if packed_lists.suits(graph) else graph.edges.select("u", "v")
+    depths = peeling_depths(edges.toDF("u", "v"), EDGE_ENDS, graph.size).drop("support")
+    loops = graph.pair_rows.where("u = v").selectExpr("u AS vertex", "0L AS depth")
     return depths.unionByName(loops).groupBy("vertex").agg(F.expr("max(depth) AS core_number"))
 
 

@@ -9,12 +9,12 @@ bare values in the order of the links. Every shard has its number ``shard``, and
 ``bounds[i]`` on. A block has ``members``, the link of each slot of each unit; a home ``places``, the item of each link.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData
 
-from tricorne.functions.shard_arrays import SHARD_SCHEMA, Slots, Step, cut_blocks, found_home, run_step
+from tricorne.functions.shard_arrays import SHARD_SCHEMA, Slots, Step, cut_blocks, found_home, on_layers, run_step
 from tricorne.plans.joins import task_count, task_rows
 from tricorne.plans.materialize import Stored, materialize_with
 from tricorne.plans.relay import arrow_schema
@@ -27,6 +27,8 @@ TRIANGLE_SIDES: Slots = {"u": ("a", "a", "b"), "v": ("b", "c", "c")}
 _MEMBERS_PER_ROW = 6
 # Where shards outnumber the cores, a task handles about this many in turn, as a quiet pass is mostly starting tasks.
 _SHARDS_PER_TASK = 2
+# A layer of state is kept while it is this many times as large as all newer ones together.
+_LAYER_RATIO = 2
 
 
 class Blocks:
@@ -95,3 +97,39 @@ class Blocks:
     def _deliver(self, outcomes: DataFrame) -> GroupedData:
         mail = outcomes.where("recipient IS NOT NULL").selectExpr("recipient AS shard", "shard AS sender", "mail")
         return self._buckets.deal(mail).groupBy("shard")
+
+
+class Layers:
+    """Whole-number state that passes change little by little, stored so that each writes only its own changes.
+
+    ``run`` is ``at_blocks`` or ``at_homes``, and every step keeps arrays of the same names and lengths. Layers of like
+    size are merged, so their number, and the times that a change is written again, are logarithmic.
+    """
+
+    def __init__(self, blocks: Blocks, run: Callable[..., DataFrame]):
+        self._blocks, self._run = blocks, run
+        self._tables: list[Stored] = []
+
+    @property
+    def mail(self) -> DataFrame:
+        """What the latest step sent."""
+        return self._tables[-1].df
+
+    def advance(self, step: Step, mail: DataFrame) -> float:
+        """Run a step on every shard and store its outcome. Returns the total of the first figure."""
+        sizes = [table.metrics["size"] for table in self._tables]
+        keep = next((at for at, size in enumerate(sizes) if size <= _LAYER_RATIO * sum(sizes[at + 1 :])), len(sizes))
+        outcomes = self._run(partial(on_layers, step=step, layers=len(sizes), keep=keep), mail, *self._tables)
+        top = self._blocks.store(outcomes, size="coalesce(sum(length(state)), 0)", total="sum(get(figures, 0))")
+        self.release(keep)
+        self._tables.append(top)
+        return top.metrics["total"] or 0.0
+
+    def read(self, step: Step, mail: DataFrame, schema: str) -> DataFrame:
+        """The rows that a step makes of the current state."""
+        current = partial(on_layers, step=step, layers=len(self._tables), keep=0)
+        return self._run(current, mail, *self._tables, schema=schema)
+
+    def release(self, keep: int = 0) -> None:
+        while len(self._tables) > keep:
+            self._tables.pop().release()

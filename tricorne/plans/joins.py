@@ -124,6 +124,12 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def hot_values(rows: DataFrame, column: str) -> list:
+    """A bounded list of the values of a fixed-width column that seem to have more than ``hot_key_rows`` rows."""
+    limit = hot_key_rows(rows.sparkSession)
+    return [key[0] for key in _hot_keys(_estimate_key_counts(rows, [column], limit), [column], limit).collect()]
+
+
 def with_useful_size(df: DataFrame, upper_bound: int) -> tuple[DataFrame, int]:
     """A table and a bound on its rows. If the known bound is too loose for a broadcast, it is stored and counted."""
     if fits_broadcast(df, upper_bound):
@@ -241,7 +247,7 @@ def _hot_keys(key_counts: DataFrame, on: list[str], rows_per_part: int) -> DataF
     hot = hottest.selectExpr(*keys, parts)
     if not has_fixed_width(key_counts.select(*on)):
         hot = hot.groupBy(*hot.columns[:-1]).agg(F.expr("max(_parts) AS _parts"))
-    return F.broadcast(hot)
+    return hot
 
 
 def _short_keys(rows: DataFrame, on: list[str]) -> dict[str, str]:
@@ -252,7 +258,7 @@ def _short_keys(rows: DataFrame, on: list[str]) -> dict[str, str]:
 
 def _with_parts(rows: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
     is_listed = " AND ".join(f"{key} = _hot_{name}" for name, key in _short_keys(rows, on).items())
-    return rows.join(hot, F.expr(is_listed), "left")
+    return rows.join(F.broadcast(hot), F.expr(is_listed), "left")
 
 
 def _deal(rows: DataFrame, hot: DataFrame, on: list[str], part: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tricorne.queries.inputs import feed_graph, feed_view
 @frees_scratch
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's core number."""
-    return peeling.core_numbers(feed_graph(spark, data_dir))
+    return peeling.core_numbers(feed_view(spark, data_dir))
 
 
 @frees_scratch
