@@ -1,6 +1,7 @@
 """What peeling and the stream jobs write and shuffle. All graphs are made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 from tests import brute_force
@@ -8,6 +9,7 @@ from tests.datasets import frame, rows_of
 from tricorne.operators import depths, peeling
 from tricorne.operators.graph import Graph
 from tricorne.plans import joins
+from tricorne.streaming.exact import LocalTriangles
 
 
 def random_links(vertices, count):
@@ -35,3 +37,24 @@ def test_cores_count_a_link_once_however_its_copies_are_spread(spark, settings):
     rows = [*links, (500, 500), (500, 500), (3, 3), (None, 501), *((v, u) for u, v in links)]
     expected = sorted((brute_force.core_numbers(links) | {500: 0}).items())
     assert rows_of(peeling.core_numbers(Graph.view(frame(spark, rows).repartition(3)))) == expected
+
+
+def test_a_batch_shuffles_the_stored_edges_only_once(spark, tmp_path, shuffled_bytes):
+    ids = random.Random(0).sample(range(2**62), 100_000)
+    links = [*zip(ids[::2], ids[1::2]), *combinations(range(3), 2)]
+    job = LocalTriangles(spark, str(tmp_path))
+    job.process(frame(spark, links[:47_000]), 0)
+    before = shuffled_bytes()
+    job.process(frame(spark, links[47_000:]), 1)
+    # The two random ids of a link take 16 bytes in any form.
+    assert shuffled_bytes() - before < 24 * len(links)
+    assert rows_of(job.counts()) == [(vertex, 1, 1, 1, 1) for vertex in range(3)]
+
+
+def test_local_counts_add_up_across_tasks_and_copied_hubs(spark, settings, tmp_path):
+    settings({joins.HOT_KEY_ROWS_SETTING: "8", joins.TASK_ROWS_SETTING: "200"})
+    links, job = random_links(70, 2000), LocalTriangles(spark, str(tmp_path))
+    for batch_id in range(2):
+        job.process(frame(spark, links[batch_id::2]), batch_id)
+    expected = Counter(corner for triangle in brute_force.triangles(links) for corner in triangle)
+    assert dict(job.counts().select("vertex", "triangles").collect()) == expected

@@ -1,4 +1,4 @@
-"""The steps that count the triangles on each edge, on the arrays of one task."""
+"""The steps that count the triangles on each edge or vertex, on the arrays of one task."""
 
 import sys
 from collections.abc import Iterable, Iterator
@@ -46,6 +46,24 @@ def order_by_anchor(parcels: Iterable[Arrays], rows: int) -> Iterator[Arrays]:
     return (sorted_by(edges, "anchor", "u") for edges in gathered(parcels, rows))
 
 
+def deal_corners(chunks: Iterable[Arrays]) -> Iterator[Addressed]:
+    """The corners of ``a, b, c`` triangles, counted per chunk."""
+    for triangles in chunks:
+        vertex, count = np.unique(np.concatenate([*triangles.values()]), return_counts=True)
+        yield scramble(vertex), {"vertex": vertex, "triangles": count}
+
+
+def total_corners(parcels: Iterable[Arrays], rows: int) -> Iterator[Arrays]:
+    """The count of each of a task's vertices."""
+    totals: Arrays = {}
+    for chunk in gathered(parcels, rows):
+        counts = joined([totals, chunk])
+        (vertex,), places = numbered(counts["vertex"])
+        totals = {"vertex": vertex, "triangles": sum_by(places, counts["triangles"], len(vertex))}
+    if totals:
+        yield totals
+
+
 def _add_up(sides: Arrays) -> Arrays:
     (u, v), places = numbered(sides["u"], sides["v"])
     anchor = one_by(places, sides["anchor"], len(u))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tricorne.operators.edges import canonical_edges
 from tricorne.operators.graph import Graph
-from tricorne.operators.neighbors import count_new_triangles, new_triangles
-from tricorne.operators.triangles import corners, sort_corners
+from tricorne.operators.neighbors import count_new_triangles, new_triangles, new_vertex_triangles
+from tricorne.operators.triangles import sort_corners
 from tricorne.plans.materialize import materialize
 from tricorne.streaming.job import Batch, FeedJob
 from tricorne.streaming.state import JobState, Table
@@ -101,7 +101,7 @@ class LocalTriangles(FeedJob):
 
     def _apply(self, batch: Batch) -> None:
         old, new = grow(self.state, canonical_edges(batch.rows), batch.size)
-        gains = materialize(corners(new_triangles(old, new)).groupBy("vertex").agg(F.expr("count(*) AS gain")))
+        gains = materialize(new_vertex_triangles(old, new).withColumnRenamed("triangles", "gain"))
         changed = self.state.match("counts", gains.df, gains.rows).selectExpr(
             "vertex",
             "coalesce(triangles, 0) + gain AS triangles",
