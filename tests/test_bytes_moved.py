@@ -58,3 +58,11 @@ def test_local_counts_add_up_across_tasks_and_copied_hubs(spark, settings, tmp_p
         job.process(frame(spark, links[batch_id::2]), batch_id)
     expected = Counter(corner for triangle in brute_force.triangles(links) for corner in triangle)
     assert dict(job.counts().select("vertex", "triangles").collect()) == expected
+
+
+def test_a_truss_drops_repeated_links_without_a_shuffle_of_their_own(spark, shuffled_bytes):
+    ids = random.Random(0).sample(range(2**62), 100_000)
+    backbone, fringe = list(combinations(range(5), 2)), [(0, 9), (1, 9)]
+    links = [*backbone, *fringe, *zip(ids[::2], ids[1::2]), *fringe, *((v, u) for u, v in 3 * backbone)]
+    assert rows_of(peeling.k_truss(Graph.view(frame(spark, links)))) == [(*link, 3) for link in backbone]
+    assert shuffled_bytes() < 24 * len(links)

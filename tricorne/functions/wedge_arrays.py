@@ -42,6 +42,12 @@ def deal_arcs(chunks: Iterable[Arrays]) -> Iterator[Addressed]:
         yield scramble(arcs["tail"]), arcs
 
 
+def deal_distinct_arcs(chunks: Iterable[Arrays]) -> Iterator[Addressed]:
+    """Each arc of a chunk once, so that a much-repeated one does not fill a task."""
+    for arcs in (_distinct(sorted_by(chunk, "tail", "head")) for chunk in chunks):
+        yield scramble(arcs["tail"]), arcs
+
+
 def send_wedges(
     parcels: Iterable[Arrays], attributes: Sequence[str], sieve: np.ndarray | None, hot: int, tasks: int, rows: int
 ) -> Iterator[Addressed]:
@@ -50,7 +56,7 @@ def send_wedges(
     The lists stay where they are, but a hub's is first copied to the following tasks. With a ``sieve`` of the edges
     that are ``is_new``, a wedge stays behind if none of its three sides can be one of them.
     """
-    for arcs in (sorted_by(share, "tail", "head_rank", "head") for share in gathered(parcels)):
+    for arcs in (_distinct(sorted_by(share, "tail", "head_rank", "head")) for share in gathered(parcels)):
         tail_copies, head_copies = (np.minimum(arcs.pop(f"{end}_rank") // hot + 1, tasks) for end in ("tail", "head"))
         tail_hash, head_hash = scramble(arcs["tail"]), scramble(arcs["head"])
         copied = np.repeat(np.arange(len(tail_hash)), tail_copies - 1)
@@ -77,6 +83,9 @@ def close_wedges(parcels: Iterable[Arrays], attributes: Sequence[str], rows: int
             ends, vertices = pd.Index(np.append(arcs.pop("tail"), arcs.pop("head"))).factorize()
             tail, head = np.split(ends, 2)
             edges = pd.Index(tail << 32 | head)
+            if not edges.is_unique:
+                is_first = ~edges.duplicated()
+                edges, arcs = edges[is_first], take(arcs, is_first)
         elif arcs is not None:
             for wedges in gathered(run, rows):
                 bc = edges.get_indexer(vertices.get_indexer(wedges["b"]) << 32 | vertices.get_indexer(wedges["c"]))

@@ -141,9 +141,14 @@ def _rough_degrees(graph: Graph) -> Stored:
     return ranks
 
 
-def oriented(graph: Graph, attributes: Sequence[str]) -> DataFrame:
-    """Every edge from its lower ``tail`` to its higher ``head``, in the order of rough degree and then id."""
-    edges, ranks = graph.edges.select(*graph.by, "u", "v", *attributes), _rough_degrees(graph)
+def oriented(graph: Graph, attributes: Sequence[str], may_repeat: bool = False) -> DataFrame:
+    """Every edge from its lower ``tail`` to its higher ``head``, in the order of rough degree and then id.
+
+    If edges ``may_repeat``, the shuffle that makes them distinct is left out, unless the joins here shuffle them too.
+    """
+    ranks = _rough_degrees(graph)
+    rows = graph.edge_rows if may_repeat and fits_broadcast(ranks.df, ranks.rows) else graph.edges
+    edges = rows.select(*graph.by, "u", "v", *attributes)
     for end in "uv":
         on = [*graph.by, end]
         table, counts = ranks.df.toDF(*on, f"{end}_rank"), ranks.df.toDF(*on, "count")

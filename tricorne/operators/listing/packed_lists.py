@@ -51,7 +51,7 @@ def find_new_triangles(graph: Graph, attributes: Sequence[str], new_count: int)
 
 
 def _search(graph: Graph, attributes: Sequence[str], sieve: np.ndarray | None) -> DataFrame:
-    arcs, spark = oriented(graph, attributes), graph.spark
+    arcs, spark = oriented(graph, attributes, may_repeat=not attributes), graph.spark
     nullable = [x for x in attributes if arcs.schema[x].nullable]
     for x in nullable:
         zero = F.lit(0).cast(arcs.schema[x].dataType)
@@ -62,7 +62,7 @@ def _search(graph: Graph, attributes: Sequence[str], sieve: np.ndarray | None) -
         arcs,
         tasks,
         ", ".join(["a BIGINT, b BIGINT, c BIGINT", *(f"{side}_{x} {types[x]}" for x in carried for side in _SIDES)]),
-        steps.deal_arcs,
+        steps.deal_arcs if attributes else steps.deal_distinct_arcs,
         partial(steps.send_wedges, attributes=carried, sieve=sieve, hot=hot_key_rows(spark), tasks=tasks, rows=rows),
         partial(steps.close_wedges, attributes=carried, rows=rows),
         read_twice=True,

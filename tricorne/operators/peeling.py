@@ -9,7 +9,8 @@ from tricorne.operators.listing import packed_lists
 from tricorne.operators.triangles import corners, find_packed_triangles, find_triangles, sort_corners
 from tricorne.plans.blocks import EDGE_ENDS, TRIANGLE_SIDES
 from tricorne.plans.joins import group_evenly, lookup
-from tricorne.plans.materialize import materialize
+from tricorne.plans.materialize import materialize, materialize_with
+from tricorne.sources.tables import compact_writer
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -35,8 +36,9 @@ def k_truss(graph: Graph, k: int = 4) -> DataFrame:
 
 
 def _side_depths(graph: Graph, only_depth: int | None = None) -> DataFrame:
-    triangles = materialize(sort_corners(find_packed_triangles(graph)))
-    return peeling_depths(triangles.df, TRIANGLE_SIDES, triangles.rows, only_depth)
+    # As they are found, neighbouring triangles share their first corners, which then take little room.
+    triangles = materialize_with(lambda rows, path: compact_writer(rows).save(path), find_packed_triangles(graph))
+    return peeling_depths(sort_corners(triangles.df), TRIANGLE_SIDES, triangles.rows, only_depth)
 
 
 def densest_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:

@@ -91,9 +91,14 @@ class Blocks:
         run, result = partial(run_step, step, arrow_schema(schema) if schema else None), schema or SHARD_SCHEMA
         if mail is None:
             return shards.applyInArrow(lambda key, kept: run(key[0].as_py(), kept, None), result)
-        with_mail = shards.cogroup(self._deliver(mail))
+        with_mail = shards.cogroup(self._items_at_home() if mail is self.items else self._deliver(mail))
         return with_mail.applyInArrow(lambda key, kept, told: run(key[0].as_py(), kept, told), result)
 
+    def _items_at_home(self) -> GroupedData:
+        """``items`` lies in the buckets of its recipients already, and needs no shuffle."""
+        stored = self._buckets.read(self._spark, SHARD_SCHEMA, self._homes.folder.child(self._homes.name))
+        return stored.where("recipient IS NOT NULL").selectExpr("shard", "recipient AS sender", "mail").groupBy("shard")
+
     def _deliver(self, outcomes: DataFrame) -> GroupedData:
         mail = outcomes.where("recipient IS NOT NULL").selectExpr("recipient AS shard", "shard AS sender", "mail")
         return self._buckets.deal(mail).groupBy("shard")

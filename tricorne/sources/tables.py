@@ -30,3 +30,8 @@ def parquet_writer(df: DataFrame) -> DataFrameWriter:
     """A writer that builds dictionaries only for tables with text. Vertex ids rarely repeat within a page."""
     has_text = any(isinstance(field.dataType, StringType) for field in df.schema)
     return df.write.format("parquet").option("parquet.enable.dictionary", has_text)
+
+
+def compact_writer(df: DataFrame) -> DataFrameWriter:
+    """A ``parquet_writer`` for large working tables of ids, which Spark's default codec shrinks far less."""
+    return parquet_writer(df).option("compression", "zstd")
