@@ -9,6 +9,7 @@ from tests.datasets import frame, rows_of
 from tricorne.operators import depths, peeling
 from tricorne.operators.graph import Graph
 from tricorne.plans import joins
+from tricorne.streaming.estimates import LowVarianceEstimate
 from tricorne.streaming.exact import LocalTriangles
 
 
@@ -66,3 +67,11 @@ def test_a_truss_drops_repeated_links_without_a_shuffle_of_their_own(spark, shuf
     links = [*backbone, *fringe, *zip(ids[::2], ids[1::2]), *fringe, *((v, u) for u, v in 3 * backbone)]
     assert rows_of(peeling.k_truss(Graph.view(frame(spark, links)))) == [(*link, 3) for link in backbone]
     assert shuffled_bytes() < 24 * len(links)
+
+
+def test_an_estimate_remembers_an_edge_in_a_few_bytes(spark, tmp_path, written_bytes):
+    links, job = random_links(10**6, 100_000), LowVarianceEstimate(spark, str(tmp_path), capacity=100)
+    for batch_id in range(2):
+        job.process(frame(spark, links), batch_id)
+    assert rows_of(job.report()) == [(0, len(links), len(brute_force.triangles(links)))]
+    assert written_bytes() < 7 * len(links)

@@ -11,7 +11,7 @@ from tricorne.functions.times import epoch_micros
 from tricorne.plans.materialize import scratch_path
 from tricorne.sources.edge_list import stream_lines
 from tricorne.sources.filesystem import Folder
-from tricorne.sources.tables import parquet_writer
+from tricorne.sources.tables import compact_writer
 from tricorne.streaming.job import StreamJob
 
 # A look at the folder that was under way when a delivery landed can miss it, so the stream is asked again.
@@ -36,7 +36,7 @@ class Replay:
         """Replay typed rows as Parquet files, grouped by a non-null whole number."""
         folder = _new_folder(rows)
         staged = rows.withColumn("delivery", F.col(delivery) if isinstance(delivery, str) else delivery)
-        parquet_writer(staged).partitionBy("delivery").save(folder.child("staged"))
+        compact_writer(staged).partitionBy("delivery").save(folder.child("staged"))
         reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         return cls(folder, reader.parquet(folder.child("landed")))
 

@@ -23,8 +23,9 @@ class Buckets:
         """The rows in one partition per bucket, so that writing them makes one file for each."""
         return rows.repartition(self.count, *self.key)
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        with self._declared(rows.sparkSession, rows.schema.toNullable().toDDL(), path) as name:
+    def write(self, rows: DataFrame, path: str, compact: bool = False) -> None:
+        """A ``compact`` folder is sorted by the key and compressed harder, which about halves a table of ids."""
+        with self._declared(rows.sparkSession, rows.schema.toNullable().toDDL(), path, compact) as name:
             rows.write.insertInto(name)
 
     def read(self, spark: SparkSession, schema: str, pattern: str) -> DataFrame:
@@ -33,12 +34,14 @@ class Buckets:
             return spark.table(name)
 
     @contextmanager
-    def _declared(self, spark: SparkSession, schema: str, path: str) -> Iterator[str]:
+    def _declared(self, spark: SparkSession, schema: str, path: str, compact: bool = False) -> Iterator[str]:
         name = f"spark_catalog.default.tricorne_{uuid4().hex}"
         location = path.replace("\\", "\\\\").replace("'", "\\'")
+        key = ", ".join(self.key)
+        codec, order = (", compression 'zstd'", f" SORTED BY ({key})") if compact else ("", "")
         spark.sql(
-            f"CREATE TABLE {name} ({schema}) USING parquet OPTIONS ('parquet.enable.dictionary' false)"
-            f" CLUSTERED BY ({', '.join(self.key)}) INTO {self.count} BUCKETS LOCATION '{location}'"
+            f"CREATE TABLE {name} ({schema}) USING parquet OPTIONS ('parquet.enable.dictionary' false{codec})"
+            f" CLUSTERED BY ({key}){order} INTO {self.count} BUCKETS LOCATION '{location}'"
         )
         try:
             yield name

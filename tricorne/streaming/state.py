@@ -19,6 +19,7 @@ import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -172,7 +173,8 @@ class JobState:
             rows = rows.selectExpr("*", f"{self._commit.number}L AS _version")
         part, buckets = self._folder.reserve(f"_state/{name}/part"), self._buckets(name)
         if buckets.key:
-            written = store_with(buckets.write, buckets.deal(self._typed(name, rows)), self._folder, part, **metrics)
+            write = partial(buckets.write, compact=True)
+            written = store_with(write, buckets.deal(self._typed(name, rows)), self._folder, part, **metrics)
         else:
             written = store(rows, self._folder, part, **metrics)
         self._commit.parts.setdefault(name, {})[part] = written.rows
